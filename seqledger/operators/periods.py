@@ -1,0 +1,47 @@
+"""Validity periods of a key's partners, from the times at which each pair was sighted.
+
+A pair is in force from its earliest sighting until the key's next new partner appears, so going
+back to an old partner reopens nothing. Partners that appear together follow each other by id.
+"""
+
+from pyspark.sql import DataFrame
+
+from seqledger.functions.times import period_end
+from seqledger.operators.picking import aggregate, greatest_per_key
+from seqledger.operators.timeline import Timeline
+from seqledger.storage.files import checkpointed
+from seqledger.storage.table import StoredTable
+
+
+def first_sightings(sightings: DataFrame, *pair: str) -> DataFrame:
+    """One row per pair, with the earliest ``effective_from`` and the least of any other column."""
+    others = (f"min({name}) AS {name}" for name in sightings.columns if name not in pair)
+    return aggregate(sightings, pair, *others)
+
+
+def current_partners(sightings: DataFrame, key: list[str], partner: str) -> DataFrame:
+    """The pair that is in force for each key, without working out the earlier periods."""
+    firsts = first_sightings(sightings, *key, partner)
+    return greatest_per_key(firsts, key, ["effective_from", partner])
+
+
+def periods(sightings: DataFrame, key: str, partner: str) -> DataFrame:
+    """One row per pair, with ``effective_from``, ``effective_to`` and ``is_current``."""
+    firsts = first_sightings(sightings, key, partner)
+    timeline = Timeline.of(firsts, [key], ["effective_from", partner])
+    return timeline.following("effective_from", "next_from").rows.selectExpr(
+        *firsts.columns, *period_end("next_from IS NULL", "next_from")
+    )
+
+
+def revised_periods(sightings: DataFrame, stored: StoredTable, key: str, partner: str) -> DataFrame:
+    """The periods of only the keys that new sightings touch, ready to be merged into ``stored``.
+
+    A stored period stands in for all earlier sightings of its pair, so the result is the same in
+    whatever order and slices the sightings arrive.
+    """
+    if stored.exists():
+        sightings = checkpointed(first_sightings(sightings, key, partner))
+        earlier = stored.matching(sightings.select(key))
+        sightings = sightings.unionByName(earlier.selectExpr(*sightings.columns))
+    return periods(sightings, key, partner)

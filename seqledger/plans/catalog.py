@@ -1,0 +1,80 @@
+"""All models of the warehouse by layer, selecting among them, and the whole build."""
+
+from collections.abc import Iterable
+from datetime import datetime
+from fnmatch import fnmatchcase
+
+from pyspark.sql import DataFrame
+
+from seqledger.business import object_paths, object_state, same_as, workflow_state
+from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
+from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
+from seqledger.marts.lims import MART_LIMS
+from seqledger.marts.workflows import MART_WORKFLOW
+from seqledger.plans.load import Load
+from seqledger.plans.model import Model
+from seqledger.plans.warehouse import Warehouse
+from seqledger.quality.checks import report_failures
+from seqledger.staging.sheets import STAGE_LIMS_SHEET, STAGE_RUN_ALIASES, STAGE_TRACKING_SHEET
+from seqledger.staging.usage import STAGE_USAGE_REPORT
+from seqledger.vault.hubs import HUBS
+from seqledger.vault.laboratory_satellites import LABORATORY_SATELLITES
+from seqledger.vault.links import LINKS
+from seqledger.vault.object_satellites import OBJECT_SATELLITES
+from seqledger.vault.sequencing_satellites import SEQUENCING_SATELLITES
+from seqledger.vault.workflow_satellites import WORKFLOW_SATELLITES
+
+LAYERS: dict[str, tuple[Model, ...]] = {
+    "staging": (STAGE_TRACKING_SHEET, STAGE_LIMS_SHEET, STAGE_USAGE_REPORT, STAGE_RUN_ALIASES),
+    "raw_vault": (
+        *OBJECT_SATELLITES,
+        *HUBS,
+        *WORKFLOW_SATELLITES,
+        *LINKS,
+        *LABORATORY_SATELLITES,
+        *SEQUENCING_SATELLITES,
+    ),
+    "business_vault": (
+        object_state.SAT_OBJECT_CURRENT,
+        object_state.COVERED_BUCKETS,
+        object_state.LIVE_FILES,
+        object_paths.OBJECT_BY_RUN,
+        object_paths.OBJECT_BY_LIBRARY,
+        *EFFECTIVITY_SATELLITES,
+        same_as.SAME_AS_LIBRARY,
+        same_as.SAME_AS_WORKFLOW_RUN,
+        workflow_state.WORKFLOW_RUN_CURRENT,
+        workflow_state.WORKFLOW_RUN_WITH_ALIASES,
+    ),
+    "marts": (MART_LIMS, MART_FASTQ, MART_BAM, MART_WORKFLOW, MART_WORKFLOW_OUTPUT),
+}
+MODELS = tuple(model for layer in LAYERS.values() for model in layer)
+
+# Models that read the whole file feed again, and so are loaded only when asked for by name.
+ON_DEMAND = (object_state.OBJECT_DAILY_PERIODS,)
+
+
+def select(names: Iterable[str]) -> list[Model]:
+    """The models picked by model names, layer names or patterns such as ``hub_*``."""
+    chosen: dict[Model, None] = {}
+    for name in names:
+        found = [
+            *LAYERS.get(name, ()),
+            *(model for model in MODELS if fnmatchcase(model.table.name, name)),
+            *(model for model in ON_DEMAND if model.table.name == name),
+        ]
+        if not found:
+            raise LookupError(f"no model or layer matches {name!r}")
+        chosen |= dict.fromkeys(found)
+    return list(chosen)
+
+
+def build(warehouse: Warehouse, run_time: datetime, legacy: bool = False) -> DataFrame:
+    """Load all that the sources hold into every model, then test; returns the test results.
+
+    Failed tests are reported and remove no rows. Building again, also after a stop, doubles none.
+    """
+    warehouse.run(MODELS, Load(run_time, legacy=legacy, open_ended=True))
+    results = warehouse.test(MODELS)
+    report_failures(results)
+    return results

@@ -1,0 +1,56 @@
+"""Finding the source tables and reading them with their declared schemas."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seqledger.session import prepare
+from seqledger.sources import landing
+from seqledger.sources.schemas import REQUIRED_SOURCES, SOURCE_SCHEMAS
+from seqledger.sources.spreadsheets import read_sheet
+from seqledger.storage import files
+
+
+class Sources:
+    """The source tables in one folder, each as ``NAME.parquet`` or else as ``NAME.csv``.
+
+    ``given`` supplies tables from elsewhere, such as a metastore. ``object_landing`` names the day
+    folders of the file feed (see ``landing``); loads then open only the days that they need.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        given: Mapping[str, DataFrame] | None = None,
+        object_landing: str | None = None,
+    ):
+        self.spark = prepare(spark)
+        self.folder = folder
+        self._given = dict(given or {})
+        self._object_landing = object_landing
+        for name, rows in self._given.items():
+            SOURCE_SCHEMAS[name].require(rows, name)
+
+    def has(self, name: str) -> bool:
+        """False for an optional table that is absent. A missing required one fails when read."""
+        if name in REQUIRED_SOURCES or name in self._given:
+            return True
+        return self._holds(f"{name}.parquet") or self._holds(f"{name}.csv")
+
+    def read(self, name: str, changed_after: datetime | None = None) -> DataFrame:
+        """A whole table. With ``changed_after``, rows that are not newer may be left out."""
+        if name in self._given:
+            return self._given[name]
+        if name == "object_changes" and self._object_landing:
+            return landing.read_landed(self.spark, self._object_landing, changed_after)
+        schema = SOURCE_SCHEMAS[name]
+        if not self._holds(f"{name}.parquet") and self._holds(f"{name}.csv"):
+            return read_sheet(self.spark, f"{self.folder}/{name}.csv", schema)
+        return self.spark.read.schema(schema.ddl).parquet(f"{self.folder}/{name}.parquet")
+
+    def _holds(self, file_name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{file_name}")

@@ -1,0 +1,66 @@
+"""Folder access through the session's Hadoop file systems, and the cluster's scratch space."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below the folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the sub-folders that a Spark write has marked as complete."""
+    plain = "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in folder)
+    file_system, pattern = _resolve(spark, f"{plain}/*/_SUCCESS")
+    markers = file_system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared checkpoint folder, which goes when the application ends."""
+    folder = f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared checkpoint folder, where they outlive any executor."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, so that later joins are planned on the true size."""
+    folder = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None:
+        if named is None and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="seqledger-"))
+    return named or context.getCheckpointDir()
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
