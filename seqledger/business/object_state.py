@@ -46,10 +46,13 @@ def _version_periods(states: DataFrame, version: tuple[str, ...], *recorded: str
 
 def _current_periods(inputs: Inputs) -> DataFrame:
     """The periods of the versions that have new history. A state that recurs keeps its last."""
+    if inputs.target is not None and SAT_OBJECT_HISTORY not in inputs.stored:
+        raise ValueError("stored object periods can only be revised from a stored history")
     version = ("s3object_hk", "version_id")
     touched = inputs.new_rows(SAT_OBJECT_HISTORY).select(*version) if inputs.horizon else None
     history = inputs.read(SAT_OBJECT_HISTORY, among=touched).where("version_id IS NOT NULL")
-    states = history.selectExpr("* EXCEPT (hash_diff)", f"{flag('is_current_state')} version_active")
+    is_active = flag("is_current_state")
+    states = history.selectExpr("* EXCEPT (hash_diff)", f"{is_active} AS version_active")
     periods = _version_periods(states, version, "load_datetime", "cdc_timestamp")
     hashed = periods.selectExpr("*", f"{hash_diff(*_STATE.names)} AS hash_diff")
     last = f"max(position) OVER (PARTITION BY {', '.join(version)}, hash_diff)"

@@ -67,7 +67,8 @@ def object_partition_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the file feed in day folders, and size the increment since go-live from its days only."""
     folder = f"{scratch_folder(spark, 'landing')}/object_changes"
     landing.land_changes(_feed(spark, source_dir), folder)
-    return feed_audit.increment_summary(landing.read_landed(spark, folder, GO_LIVE_TIME))
+    increment = landing.changes_after(landing.read_landed(spark, folder), GO_LIVE_TIME)
+    return feed_audit.increment_summary(increment)
 
 
 def object_path_search(spark: SparkSession, source_dir: str) -> DataFrame:

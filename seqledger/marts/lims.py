@@ -47,7 +47,7 @@ def _library_profiles(inputs: Inputs) -> DataFrame:
     attributes = greatest_per_key(
         history.selectExpr("library_id", "load_datetime", *TRACKING_ATTRIBUTES),
         ["library_id"],
-        ["load_datetime", *TRACKING_ATTRIBUTES],
+        ["load_datetime"],
     )
     partners = partners_in_force(inputs, EFFECTIVITY_SATELLITES)
     return partners.join(attributes, "library_id", "full")

@@ -19,15 +19,17 @@ def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by the SQL sort fields. Null is a key like any other."""
-    return _pick("max_by", rows, key, order)
+    return _pick("max", rows, key, order)
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is least by the SQL sort fields. Null is a key like any other."""
-    return _pick("min_by", rows, key, order)
+    return _pick("min", rows, key, order)
 
 
 def _pick(function: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The other columns settle any ties, so a task that is rerun picks the same row."""
     others = struct(column for column in rows.columns if column not in key)
-    picked = aggregate(rows, key, f"{function}({others}, {struct(order)}) AS picked")
+    ranked = struct([*order, f"{others} AS picked"])
+    picked = aggregate(rows, key, f"{function}({ranked}).picked AS picked")
     return picked.selectExpr(*key, "picked.*")

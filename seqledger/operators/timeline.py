@@ -28,7 +28,7 @@ class Timeline:
     placed: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    segments: int
+    single_segment: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -39,7 +39,7 @@ class Timeline:
         """
         ranged = rows.repartitionByRange(*key, *order)
         placed = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS segment"))
-        return cls(placed, tuple(key), tuple(order), placed.rdd.getNumPartitions())
+        return cls(placed, tuple(key), tuple(order), placed.where("segment > 0").isEmpty())
 
     @property
     def rows(self) -> DataFrame:
@@ -81,7 +81,7 @@ class Timeline:
 
     def _add(self, column: str, summary: str, beyond: str) -> Timeline:
         """Add a column that may use ``beyond``, a window over the ``summary`` of each segment."""
-        if self.segments <= 1:
+        if self.single_segment:
             rows = self.placed.selectExpr("*", "NULL AS beyond")
         else:
             part = [*self.key, "segment"]

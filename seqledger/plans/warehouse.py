@@ -51,6 +51,11 @@ class Warehouse:
         """A model's stored rows; none if it was never loaded."""
         return self.table(model.table).read()
 
+    def create_views(self, specs: Iterable[TableSpec]) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        for spec in specs:
+            self.table(spec).read().createOrReplaceTempView(spec.name)
+
     def run(
         self,
         models: Sequence[Model],
@@ -64,6 +69,7 @@ class Warehouse:
         A full refresh rebuilds the selected models, and no others, from the beginning. After an
         error no further model is started; running the same load again finishes the work.
         """
+        self.sources = self.sources.reopened()
         loaded = _with_upstream(models, load) if upstream is Upstream.LOAD else list(models)
 
         def load_model(model: Model) -> None:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqledger.functions.sql import literal, one_of
 from seqledger.operators.joins import union_all
@@ -25,9 +26,7 @@ log = logging.getLogger(__name__)
 NOT_NULL, UNIQUE, RELATIONSHIP, ACCEPTED = "not_null", "unique", "relationship", "accepted_values"
 _ROW_COUNT = "row_count"
 
-RESULTS = Schema(
-    "model, kind, check_name, checked_rows bigint, failures bigint, passed boolean"
-)
+RESULTS = Schema("model, kind, check_name, checked_rows bigint, failures bigint, passed boolean")
 
 
 class Named(Protocol):
@@ -85,24 +84,8 @@ def accepted_values(table: Named, column: str, values: Sequence[str]) -> Check:
 
 def violations(checks: Sequence[Check], read: Reader) -> DataFrame:
     """One row per check and offending ``value``, an array of text, with its ``row_count``."""
-    by_table = defaultdict(list)
-    for check in checks:
-        by_table[check.table].append(check)
-    suspects = union_all(
-        read(table).selectExpr(f"inline(array({', '.join(map(_probe, own))}))")
-        for table, own in by_table.items()
-    )
-    counted = aggregate(
-        suspects.where("kind IS NOT NULL"), suspects.columns, "count(*) AS row_count"
-    ).where(f"kind <> '{UNIQUE}' OR row_count > 1")
-    parents = dict.fromkeys(check.parent for check in checks if check.parent)
-    if parents:
-        known = union_all(
-            read(table).selectExpr(f"{_label((table, key))} AS parent", f"{_texts([key])} AS value")
-            for table, key in parents
-        )
-        counted = counted.join(known.distinct(), ["parent", "value"], "left_anti")
-    return counted.selectExpr("model", "kind", "check_name", "value", "row_count")
+    name = _of_check(check.name for check in checks)
+    return _offending_values(checks, read).selectExpr(f"{name} AS check_name", "value", "row_count")
 
 
 def check_results(spark: SparkSession, checks: Sequence[Check], read: Reader) -> DataFrame:
@@ -110,17 +93,21 @@ def check_results(spark: SparkSession, checks: Sequence[Check], read: Reader) ->
     if not checks:
         return RESULTS.frame(spark)
     tables = dict.fromkeys(check.table for check in checks)
-    found = violations([*checks, *(Check(table, _ROW_COUNT, (), "true") for table in tables)], read)
-    declared = Schema("model, kind, check_name, row_count bigint").frame(
-        spark, [(check.table.name, check.kind, check.name, 0) for check in checks]
+    checks = [*checks, *(Check(table, _ROW_COUNT, (), "true") for table in tables)]
+    kind = _of_check(check.kind for check in checks)
+    failures = _offending_values(checks, read).selectExpr(
+        "number", f"IF({kind} = '{UNIQUE}', 1, row_count) AS failures"
     )
-    tallies = aggregate(
-        found.drop("value").unionByName(declared),
-        ["model", "kind", "check_name"],
-        f"sum(IF(kind = '{UNIQUE}', least(row_count, 1), row_count)) AS failures",
+    none_so_far = spark.range(0, len(checks), numPartitions=1).selectExpr("int(id)", "0L")
+    tallies = aggregate(failures.union(none_so_far), ["number"], "sum(failures) AS failures")
+    named = tallies.selectExpr(
+        f"{_of_check(check.table.name for check in checks)} AS model",
+        f"{kind} AS kind",
+        f"{_of_check(check.name for check in checks)} AS check_name",
+        "failures",
     )
     table_size = f"max(IF(kind = '{_ROW_COUNT}', failures, 0)) OVER (PARTITION BY model)"
-    results = tallies.selectExpr("*", f"{table_size} AS checked_rows", "failures = 0 AS passed")
+    results = named.selectExpr("*", f"{table_size} AS checked_rows", "failures = 0 AS passed")
     return results.where(f"kind <> '{_ROW_COUNT}'").selectExpr(*RESULTS.names)
 
 
@@ -141,18 +128,33 @@ def require_passed(results: DataFrame) -> None:
         raise ChecksFailed("; ".join(lines))
 
 
-def _probe(check: Check) -> str:
-    """SQL for what a row contributes to a check: a struct if it is suspect, else null."""
-    fields = (
-        f"'model', {literal(check.table.name)}, 'kind', '{check.kind}', "
-        f"'check_name', {literal(check.name)}, 'parent', {_label(check.parent)}, "
-        f"'value', {_texts(check.columns)}"
+def _offending_values(checks: Sequence[Check], read: Reader) -> DataFrame:
+    """The offending values with their row counts, under the ``number`` of their check."""
+    probes = defaultdict(list)
+    for number, check in enumerate(checks):
+        finding = f"struct({number} AS number, {_texts(check.columns)} AS value)"
+        probes[check.table].append(f"IF({check.suspect}, {finding}, NULL)")
+    suspects = union_all(
+        read(table).selectExpr(f"array({', '.join(own)}) AS probes") for table, own in probes.items()
+    ).selectExpr("inline(probes)")
+    counted = aggregate(suspects.dropna(), ["number", "value"], "count(*) AS row_count")
+    tolerated = _of_check(int(check.kind == UNIQUE) for check in checks)
+    offending = counted.where(f"row_count > {tolerated}")
+    parents = list(dict.fromkeys(check.parent for check in checks if check.parent))
+    if not parents:
+        return offending
+    known = union_all(
+        read(table).selectExpr(f"{position} AS parent", f"CAST({key} AS string) AS key")
+        for position, (table, key) in enumerate(parents)
     )
-    return f"IF({check.suspect}, named_struct({fields}), NULL)"
+    parent = _of_check(parents.index(check.parent) if check.parent else -1 for check in checks)
+    has_parent = F.expr(f"parent = {parent} AND key = array_join(value, ' ')")
+    return offending.join(known.distinct(), has_parent, "left_anti")
 
 
-def _label(parent: tuple[Named, str] | None) -> str:
-    return literal(f"{parent[0].name}.{parent[1]}" if parent else "")
+def _of_check(values: Iterable[object]) -> str:
+    """SQL for the one of the values that belongs to a row's check ``number``."""
+    return f"array({', '.join(map(literal, values))})[number]"
 
 
 def _texts(columns: Sequence[str]) -> str:

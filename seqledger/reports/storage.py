@@ -72,12 +72,13 @@ def daily_balance(changes: DataFrame) -> DataFrame:
 def versions_live_at(changes: DataFrame, instant: datetime) -> DataFrame:
     """The versions that were live at an instant, and their ``fate`` since, in a single pass."""
     facts = struct(("size_bytes", "e_tag", "storage_class"))
-    state = objects.latest_state(f"{facts} AS facts", f"{IS_LIVE} AS is_live")
-    states = aggregate(
+    state = (f"{facts} AS facts", f"{IS_LIVE} AS is_live")
+    until_then = f"cdc_timestamp <= {literal(instant)}"
+    states = objects.per_object(
         changes.where(HAS_VERSION),
         VERSION,
-        f"{state} FILTER (WHERE cdc_timestamp <= {literal(instant)}) AS past",
-        f"{state} AS present",
+        f"{objects.latest_state(*state, among=until_then)} AS past",
+        f"{objects.latest_state(*state)} AS present",
     )
     return states.where("past.is_live").selectExpr(
         *VERSION,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from seqledger.functions.sql import literal
 from seqledger.operators.picking import aggregate
 from seqledger.search.index import PathIndex, search_words
-from seqledger.storage.files import written
+from seqledger.storage.files import checkpointed, written
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 
@@ -53,17 +53,21 @@ class PathVectors:
         return model
 
     def search(self, searches: Sequence[str], limit: int = 20) -> DataFrame:
-        """Each search's most similar paths. A word counts once, by its best spelling in a path."""
+        """Each search's most similar paths.
+
+        A word counts once, by its best spelling in a path. The cosine is scaled by the share of the
+        words that the path has, so a short path with one of them does not beat a long one with all.
+        """
         matches = aggregate(
             self.vectors.read().join(self.spellings(searches), "term"),
-            ["search_text", "object_id", "word"],
+            ["search_text", "object_id", "word", "known_words"],
             "max(weight * word_weight) AS score",
         )
         hits = aggregate(
             matches,
             ["search_text", "object_id"],
             "CAST(count(*) AS int) AS matched_terms",
-            "sum(score) AS score",
+            "sum(score) * count(*) / max(known_words) AS score",
         )
         return self.index.best(hits, limit)
 
@@ -73,31 +77,38 @@ class PathVectors:
         A word weighs as much as its closest term is rare. The result is written out, so that Spark
         knows its size when it decides how to join it with the vectors.
         """
-        pairs = search_words(searches) or [("", "")]
-        words = ", ".join(f"{literal(text)}, {literal(word)}" for text, word in pairs)
-        alike = (
-            self.vocabulary.read()
-            .selectExpr("*", f"stack({len(pairs)}, {words}) AS (search_text, word)")
-            .selectExpr("*", f"{_likeness('word', 'term')} AS likeness")
-            .where(f"likeness >= {MIN_LIKENESS}")
-        )
+        alike = checkpointed(_alike_terms(self.vocabulary.read(), search_words(searches)))
         word = ["search_text", "word"]
         closest = aggregate(alike, word, "max_by(rarity, struct(likeness, -rarity)) AS importance")
-        length = "sqrt(sum(importance * importance) OVER (PARTITION BY search_text))"
-        unit = closest.selectExpr(*word, f"importance / {length} AS importance")
+        in_search = "OVER (PARTITION BY search_text)"
+        unit = closest.selectExpr(
+            *word,
+            f"importance / sqrt(sum(importance * importance) {in_search}) AS importance",
+            f"count(*) {in_search} AS known_words",
+        )
         weight = f"importance * pow(likeness, {SHARPNESS}) AS word_weight"
-        return written(alike.join(unit, word).selectExpr(*word, "term", weight), "spellings")
+        weighted = alike.join(unit, word).selectExpr(*word, "known_words", "term", weight)
+        return written(weighted, "spellings")
 
 
-def _likeness(word: str, term: str) -> str:
-    """From 0 to 1: the better of the cosine of the letter pairs and the share of unedited letters.
+def _alike_terms(vocabulary: DataFrame, asked: Sequence[tuple[str, str]]) -> DataFrame:
+    """The terms that resemble a word, from one pass over the vocabulary.
 
-    Letter pairs recognise other forms of a word (align, alignment), edits its typing errors.
+    ``likeness`` runs from 0 to 1. It is the better of the cosine of the letter pairs, which knows
+    other forms of a word (align, alignment), and the share of unedited letters, which knows typing
+    errors.
     """
-    first, second = _letter_pairs(word), _letter_pairs(term)
-    cosine = f"size(array_intersect({first}, {second})) / sqrt(size({first}) * size({second}))"
-    unedited = f"1 - levenshtein({word}, {term}) / greatest(length({word}), length({term}))"
-    return f"greatest({cosine}, {unedited})"
+    words = [f"{literal(text)}, '{word}', {_letter_pairs(literal(word))}" for text, word in asked]
+    words = words or ["'', '', array('')"]
+    shared = "size(array_intersect(word_pairs, term_pairs))"
+    cosine = f"{shared} / sqrt(size(word_pairs) * size(term_pairs))"
+    unedited = "1 - levenshtein(word, term) / greatest(length(word), length(term))"
+    return (
+        vocabulary.selectExpr("*", f"{_letter_pairs('term')} AS term_pairs")
+        .selectExpr("*", f"stack({len(words)}, {', '.join(words)}) (search_text, word, word_pairs)")
+        .selectExpr("* EXCEPT (word_pairs, term_pairs)", f"greatest({cosine}, {unedited}) likeness")
+        .where(f"likeness >= {MIN_LIKENESS}")
+    )
 
 
 def _letter_pairs(word: str) -> str:

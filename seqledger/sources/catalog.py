@@ -32,9 +32,14 @@ class Sources:
         self.folder = folder
         self._given = dict(given or {})
         self._object_landing = object_landing
+        self._opened = dict(self._given)
         for name, rows in self._given.items():
             SOURCE_SCHEMAS[name].require(rows, name)
 
+    def reopened(self) -> Sources:
+        """The same sources, including the files that have arrived since they were first read."""
+        return Sources(self.spark, self.folder, self._given, self._object_landing)
+
     def has(self, name: str) -> bool:
         """False for an optional table that is absent. A missing required one fails when read."""
         if name in REQUIRED_SOURCES or name in self._given:
@@ -43,10 +48,19 @@ class Sources:
 
     def read(self, name: str, changed_after: datetime | None = None) -> DataFrame:
         """A whole table. With ``changed_after``, rows that are not newer may be left out."""
-        if name in self._given:
-            return self._given[name]
         if name == "object_changes" and self._object_landing:
-            return landing.read_landed(self.spark, self._object_landing, changed_after)
+            return landing.changes_after(self._table(name), changed_after)
+        return self._table(name)
+
+    def _table(self, name: str) -> DataFrame:
+        """A table's files are listed once, so all readers see the same ones."""
+        if name not in self._opened:
+            self._opened.setdefault(name, self._open(name))
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
+        if name == "object_changes" and self._object_landing:
+            return landing.read_landed(self.spark, self._object_landing)
         schema = SOURCE_SCHEMAS[name]
         if not self._holds(f"{name}.parquet") and self._holds(f"{name}.csv"):
             return read_sheet(self.spark, f"{self.folder}/{name}.csv", schema)

@@ -20,13 +20,17 @@ def land_changes(changes: DataFrame, folder: str) -> None:
     dated.write.partitionBy(*LANDING_DAY.names).mode("append").parquet(folder)
 
 
-def read_landed(spark: SparkSession, folder: str, after: datetime | None = None) -> DataFrame:
-    """The landed records, or only those committed strictly after a horizon.
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed records, with the declared schema."""
+    return spark.read.schema(OBJECT_CHANGES.ddl).parquet(folder)
+
+
+def changes_after(changes: DataFrame, after: datetime | None) -> DataFrame:
+    """The landed records that were committed strictly after a horizon; all without one.
 
     The three folder levels are compared as one date, so pruning holds across month and year ends
     and no file of an earlier day is opened.
     """
-    changes = spark.read.schema(OBJECT_CHANGES.ddl).parquet(folder)
     if after is None:
         return changes
     first_day = literal(after.date() - CLOCK_MARGIN)

@@ -35,14 +35,20 @@ def recency(of: str = "") -> str:
     return struct((f"{of}cdc_timestamp", *event, operation, f"{of}change_seq"))
 
 
-def latest_state(*values: str) -> str:
-    """An aggregate: a struct of the SQL values of a group's latest change."""
-    return f"max_by({struct(values)}, {recency()})"
+def latest_state(*values: str, among: str = "true") -> str:
+    """An aggregate: a struct of the SQL values of the latest change that meets a condition."""
+    return f"(max(struct({recency()}, {struct(values)} AS state)) FILTER (WHERE {among})).state"
+
+
+def per_object(changes: DataFrame, key: tuple[str, ...], *measures: str) -> DataFrame:
+    """Aggregate by columns that begin alike in most rows; a leading hash makes them sort fast."""
+    grouping = (f"xxhash64({', '.join(key)}) AS key_hash", *key)
+    return aggregate(changes, grouping, *measures).drop("key_hash")
 
 
 def latest_changes(changes: DataFrame, key: tuple[str, ...], *values: str) -> DataFrame:
     """One row per key with the SQL values of its latest change, reduced before the shuffle."""
-    latest = aggregate(changes, key, f"{latest_state(*values)} AS latest")
+    latest = per_object(changes, key, f"{latest_state(*values)} AS latest")
     return latest.selectExpr(*key, "latest.*")
 
 

@@ -43,22 +43,30 @@ class TrackingHistory(Model):
         )
 
     def rows(self, inputs: Inputs) -> DataFrame:
-        # With no stored history to compare with, the earlier exports have to be read instead.
-        seen = self.sightings(inputs if inputs.target else inputs.unbounded)
-        forms = aggregate(
-            seen, [*TRACKING_CELLS.names, "record_source"], "min(load_datetime) AS load_datetime"
-        )
-        if inputs.horizon is None:
-            exports = inputs.sources.read("tracking_sheet")
-            earliest = literal(exports.selectExpr("min(exported_at)").first()[0])
-            first_export = seen.where(f"load_datetime = {earliest}")
-            forms = first_export.unionByName(forms.where(f"load_datetime > {earliest}"))
+        seen = self.sightings(inputs)
+        if inputs.horizon is not None:
+            return _distinct_forms(seen)
+        exports = inputs.sources.read("tracking_sheet")
+        earliest = literal(exports.selectExpr("min(exported_at)").first()[0])
+        later_forms = _distinct_forms(seen).where(f"load_datetime > {earliest}")
+        return seen.where(f"load_datetime = {earliest}").unionByName(later_forms)
+
+    def new_forms(self, inputs: Inputs) -> DataFrame:
+        """For a model downstream: the rows that no export before its horizon had."""
+        if self in inputs.stored:
+            return inputs.new_rows(self)
+        forms = _distinct_forms(self.sightings(inputs.unbounded))
         return forms.where(inputs.window("load_datetime"))
 
     def writer(self, inputs: Inputs) -> Writer:
         return StoredTable.append_unseen
 
 
+def _distinct_forms(rows: DataFrame) -> DataFrame:
+    form = [*TRACKING_CELLS.names, "record_source"]
+    return aggregate(rows, form, "min(load_datetime) AS load_datetime")
+
+
 def typed_run_sheet(sheet: DataFrame) -> DataFrame:
     """The run sheet's non-blank rows, cleaned, with the run number and the date typed."""
     day = strict_date(clean("lims_timestamp"))

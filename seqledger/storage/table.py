@@ -105,9 +105,16 @@ class StoredTable:
             batches = [batch for batch in batches if (batch.horizon or since) >= since]
         return self._combine(batches, lambda rows: rows)
 
+    def candidates(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """At least the rows that agree with a wanted row in the columns, for a join to follow."""
+        batches = self._live_batches()
+        if batches and files.size_in_bytes(self.spark, self.folder) >= LARGE_TABLE_BYTES:
+            return self._combine(batches, key_sieve(wanted, columns))
+        return self._combine(batches, lambda rows: rows)
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all of its columns."""
-        return with_keys(self._candidates(keys, keys.columns), keys)
+        return with_keys(self.candidates(keys, keys.columns), keys)
 
     def replace(self, rows: DataFrame, horizon: datetime | None = None) -> None:
         """Make the rows the whole table. This is also the way to change its declared columns."""
@@ -128,7 +135,7 @@ class StoredTable:
         """
         self._refuse_drift(rows)
         if self.exists():
-            stored = self._candidates(rows, self.spec.key).where(among)
+            stored = self.candidates(rows, self.spec.key).where(among)
             rows = without_keys(rows, stored.selectExpr(*self.spec.key))
         self._write(APPEND, rows, horizon)
 
@@ -149,12 +156,12 @@ class StoredTable:
         if batches and update is not None:
             rows = self._changed_rows(rows, update, when)
         self._write(MERGE if batches else FULL, rows, horizon)
-        if len(batches) >= MERGES_BEFORE_COMPACTION:
-            self.compact()
+        self.compact(beyond=MERGES_BEFORE_COMPACTION)
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch with the same rows and horizon."""
-        self._write(FULL, self.read(), self.horizon())
+    def compact(self, beyond: int = 1) -> None:
+        """Rewrite a table of more than ``beyond`` batches as one, with the same rows and horizon."""
+        if len(self._live_batches()) > beyond:
+            self._write(FULL, self.read(), self.horizon())
 
     def superseded_folders(self) -> list[str]:
         """Batches that no read needs any more. Removing them is left to the storage's owner."""
@@ -163,7 +170,7 @@ class StoredTable:
 
     def _changed_rows(self, rows: DataFrame, update: Mapping[str, str], when: str) -> DataFrame:
         key, names = self.spec.key, self.spec.schema.names
-        stored = self._candidates(rows, key).selectExpr("*", "true AS matched")
+        stored = self.candidates(rows, key).selectExpr("*", "true AS matched")
         before, after = struct(f"old.{name}" for name in update), struct(update.values())
         values = (
             f"IF(matched, {update.get(name, f'old.{name}')}, new.{name}) AS {name}"
@@ -177,13 +184,6 @@ class StoredTable:
             .selectExpr(*key, *values)
         )
 
-    def _candidates(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """At least the stored rows that agree with a wanted row in the columns."""
-        batches = self._live_batches()
-        if batches and files.size_in_bytes(self.spark, self.folder) >= LARGE_TABLE_BYTES:
-            return self._combine(batches, key_sieve(wanted, columns))
-        return self._combine(batches, lambda rows: rows)
-
     def _combine(self, batches: list[Batch], sieve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         merges = [batch for batch in batches if batch.kind == MERGE]
         rows = sieve(self._scan([batch for batch in batches if batch.kind != MERGE]))

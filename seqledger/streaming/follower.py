@@ -1,10 +1,12 @@
 """Following a change feed's landing folder with Structured Streaming."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from seqledger.operators.joins import splittable, with_keys
 from seqledger.session import prepare
 from seqledger.sources.feeds import FeedId
 from seqledger.sources.schemas import SOURCE_SCHEMAS
@@ -12,6 +14,11 @@ from seqledger.storage.files import checkpointed
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 
+log = logging.getLogger(__name__)
+
+# A stream appends far more often than a nightly load, so it compacts its tables by itself.
+APPENDS_BEFORE_COMPACTION = 500
+
 
 class Follower(ABC):
     """Keeps one table up to date from the Parquet files that land for one feed.
@@ -28,6 +35,7 @@ class Follower(ABC):
         self.spark = prepare(spark)
         self.warehouse_folder = warehouse_folder
         self.table = StoredTable(spark, warehouse_folder, self.spec)
+        self.tables = [self.table]
 
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
@@ -43,7 +51,7 @@ class Follower(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             reader.parquet(landing_folder)
-            .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.warehouse_folder}/progress/{self.spec.name}")
             .trigger(**trigger)
             .start()
@@ -53,6 +61,12 @@ class Follower(ABC):
         """Absorb the files that have landed since the last time, then stop."""
         self.start(landing_folder, files_per_batch=files_per_batch).awaitTermination()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.absorb(batch)
+        for table in self.tables:
+            table.compact(beyond=APPENDS_BEFORE_COMPACTION)
+        log.info("%s absorbed batch %d", self.spec.name, batch_id)
+
 
 def held_table(spec: TableSpec, target: FeedId, referring: Schema) -> TableSpec:
     """What a ``JoiningFollower`` remembers: a reference with its id or with referring columns."""
@@ -73,6 +87,7 @@ class JoiningFollower(Follower):
     def __init__(self, spark: SparkSession, warehouse_folder: str):
         super().__init__(spark, warehouse_folder)
         self.held = StoredTable(spark, warehouse_folder, self.held_spec)
+        self.tables.append(self.held)
 
     @abstractmethod
     def referring(self, batch: DataFrame) -> DataFrame:
@@ -91,6 +106,7 @@ class JoiningFollower(Follower):
 
     def resolved(self, refs: DataFrame) -> DataFrame:
         """The held referring rows of these references, once per id that their target has had."""
-        held, name = self.held.matching(refs), self.target.name
-        ids = held.where(f"{name} IS NOT NULL").select(self.target.ref, name)
-        return held.where(f"{name} IS NULL").drop(name).join(ids, self.target.ref)
+        ref, name = self.target.ref, self.target.name
+        held = self.held.candidates(refs, [ref])
+        ids = with_keys(held.where(f"{name} IS NOT NULL").select(ref, name), refs)
+        return held.where(f"{name} IS NULL").drop(name).join(splittable(ids), ref)

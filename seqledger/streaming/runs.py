@@ -56,7 +56,7 @@ class WorkflowStatusFollower(JoiningFollower):
         # A run can be registered under several records, and the states of all of them count.
         runs = self.held.matching(refs).where("portal_run_id IS NOT NULL").select("portal_run_id")
         records = checkpointed(self.held.matching(runs).select("run_ref", "portal_run_id"))
-        states = self.held.matching(records.select("run_ref")).where("portal_run_id IS NULL")
+        states = self.held.candidates(records, ["run_ref"]).where("portal_run_id IS NULL")
         self.table.merge(
             aggregate(
                 states.drop("portal_run_id").join(records, "run_ref"),

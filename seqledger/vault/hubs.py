@@ -1,6 +1,7 @@
 """Hubs: one row per business key, with its best source and its first and last sighting."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -77,17 +78,23 @@ class ObjectHub(Hub):
         self.hash_key = "s3object_hk"
         self.hash_value = hash_key(object_address(*ADDRESS))
         self.origins = sources
-        # A bucket name with a slash could give two objects one address; the bucket tells them apart.
+        # A slash in a bucket's name could give two objects one address.
         key = (self.hash_key, "bucket")
         self.table = TableSpec("hub_object", self._schema, key, cluster_by=(self.hash_key,))
 
 
+def _tracked_rows(inputs: Inputs) -> DataFrame:
+    """A row that is merely exported again is no sighting. In a first load that cannot matter."""
+    origin = origins.TRACKING_SIGHTINGS if inputs.horizon is None else origins.TRACKING_CHANGES
+    return origin.read(inputs)
+
+
 def _laboratory_hub(entity: str, register_id: feeds.FeedId | None = None) -> Hub:
     """A hub of ids that the sheets know, and that the register may know as well."""
     id_column = f"{entity}_id"
     register = [origins.REGISTER.ids(register_id)] if register_id else []
-    sheets = (origins.TRACKING_CHANGES, *origins.retired_sheets(id_column))
-    return Hub(entity, id_column, (*sheets, *register))
+    tracked = replace(origins.TRACKING_CHANGES, read=_tracked_rows)
+    return Hub(entity, id_column, (tracked, *origins.retired_sheets(id_column), *register))
 
 
 HUB_LIBRARY = _laboratory_hub("library", feeds.LIBRARY)

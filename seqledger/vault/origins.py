@@ -154,12 +154,9 @@ SEQUENCING = Feed("sequencing_changes")
 WORKFLOWS = Feed("workflow_changes")
 FILE_FEED = Origin("object_changes", lambda inputs: inputs.changes("object_changes"))
 
-# The tracking sheet's rows in a form not seen before, and the same with repeats allowed.
+# The tracking sheet's rows in a form not seen before; and the same with repeats allowed.
 TRACKING_CHANGES = Origin(
-    "tracking_sheet",
-    lambda inputs: inputs.new_rows(STAGE_TRACKING_SHEET),
-    SHEET_NAMES,
-    STAGE_TRACKING_SHEET,
+    "tracking_sheet", STAGE_TRACKING_SHEET.new_forms, SHEET_NAMES, STAGE_TRACKING_SHEET
 )
 TRACKING_SIGHTINGS = replace(
     TRACKING_CHANGES, read=lambda inputs: inputs.new_rows(STAGE_TRACKING_SHEET, repeats_ok=True)

@@ -27,6 +27,13 @@ RUN_NOTE_WIDTHS = {
     "trello": 255,
 }
 
+_SNAPSHOT = Schema(
+    """record_id, run_volume_name, run_folder_path, run_data_uri, status, start_time timestamp_ntz,
+    end_time timestamp_ntz, reagent_barcode, flowcell_barcode, sample_sheet_name, basespace_run_id,
+    sequence_run_name, v1pre3_id, ica_project_id, api_url, experiment_name, op,
+    cdc_timestamp timestamp_ntz"""
+)
+
 
 class DailySatellite(Satellite):
     """A satellite in which each day counts as one load, however many days a run catches up on."""
@@ -35,14 +42,17 @@ class DailySatellite(Satellite):
         return "CAST(CAST(cdc_timestamp AS date) + 1 AS timestamp_ntz) AS load_datetime"
 
 
-def _sequences_of_ended_days(inputs: Inputs) -> DataFrame:
-    """The records of whole days only: a stored day is never revised, so an open one must wait."""
+def _last_change_of_ended_days(inputs: Inputs) -> DataFrame:
+    """Only whole days are taken: a stored day is never revised, so an open one must wait."""
     sequences = rows_of(inputs.sources.read(SEQUENCING.name), "sequence")
     if inputs.start is not None:
         sequences = sequences.where(f"cdc_timestamp >= {_midnight_before(inputs.start)}")
     if not inputs.load.open_ended:
         sequences = sequences.where(f"cdc_timestamp < {_midnight_before(inputs.load.run_time)}")
-    return sequences
+    snapshots = sequences.withColumnRenamed("sequence_run_id", "basespace_run_id").selectExpr(
+        SEQUENCING_RUN.column, "CAST(cdc_timestamp AS date) AS day", "change_seq", *_SNAPSHOT.names
+    )
+    return greatest_per_key(snapshots, ["sequencing_run_id", "day"], CHANGE_ORDER)
 
 
 def _midnight_before(moment: datetime) -> str:
@@ -83,19 +93,9 @@ def _portal_snapshot(name: str, origin: Origin) -> Satellite:
 SAT_SEQUENCING_RUN_DAILY = DailySatellite(
     "sat_sequencing_run_daily",
     HUB_SEQUENCING_RUN,
-    Origin(
-        SEQUENCING.name,
-        _sequences_of_ended_days,
-        {"sequencing_run_id": "instrument_run_id", "basespace_run_id": "sequence_run_id"},
-    ),
-    Schema(
-        """record_id, run_volume_name, run_folder_path, run_data_uri, status,
-        start_time timestamp_ntz, end_time timestamp_ntz, reagent_barcode, flowcell_barcode,
-        sample_sheet_name, basespace_run_id, sequence_run_name, v1pre3_id, ica_project_id, api_url,
-        experiment_name, op, cdc_timestamp timestamp_ntz"""
-    ),
-    fold=lambda rows, key: greatest_per_key(rows, key, CHANGE_ORDER),
-    carried=Schema("sequencing_run_id") + CHANGE_SEQ,
+    Origin(SEQUENCING.name, _last_change_of_ended_days),
+    _SNAPSHOT,
+    carried=Schema("sequencing_run_id"),
     key=("sequencing_run_hk", "load_datetime"),
 )
 SAT_SEQUENCING_RUN_STATE = _full_history(
