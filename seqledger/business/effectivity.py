@@ -1,13 +1,14 @@
 """Effectivity satellites: when each of a library's links was in force, and which one is now."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from seqledger.business.periods import first_sightings, periods, revised_periods
 from seqledger.functions.cells import filled
 from seqledger.functions.hashing import hash_diff
 from seqledger.operators.joins import union_all
-from seqledger.operators.periods import current_partners, periods, revised_periods
 from seqledger.operators.picking import aggregate
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Writer
@@ -22,9 +23,13 @@ from seqledger.vault.origins import REGISTER, RUN_SHEET, TRACKING_SIGHTINGS, Fro
 
 PERIOD = Schema("effective_from timestamp_ntz, effective_to timestamp_ntz, is_current smallint")
 
+_SHEETS = [
+    sheet.with_values(effective_from="load_datetime") for sheet in (TRACKING_SIGHTINGS, RUN_SHEET)
+]
+
 
 class Effectivity(FromOrigins):
-    """The validity periods of one library link, by the rule in ``operators.periods``.
+    """The validity periods of one library link, by the rule in ``periods``.
 
     Each library has exactly one current row, and its periods neither overlap nor leave gaps. A load
     works out again only the libraries that it has new sightings of.
@@ -33,9 +38,8 @@ class Effectivity(FromOrigins):
     def __init__(self, link: Link, *register: Origin):
         self.link = link
         self.partner_id = link.partner.ids[0]
-        sheets = [sheet for sheet in (TRACKING_SIGHTINGS, RUN_SHEET) if sheet in link.origins]
-        timed_sheets = (sheet.with_values(effective_from="load_datetime") for sheet in sheets)
-        self.origins = (*timed_sheets, *register)
+        linking = {origin.source for origin in link.origins}
+        self.origins = (*(sheet for sheet in _SHEETS if sheet.source in linking), *register)
         columns = Schema(link.hash_key, "load_datetime timestamp_ntz, hash_diff", *link.ids)
         name = link.table.name.replace("link_", "effsat_")
         self.table = TableSpec(name, columns + PERIOD, key=(link.hash_key,))
@@ -43,7 +47,7 @@ class Effectivity(FromOrigins):
     def sightings(self, inputs: Inputs) -> DataFrame:
         """The pairs with each time ``effective_from`` that they were seen; no period is closed."""
         seen = self.offers(inputs, [*self.link.ids, "effective_from"])
-        return seen.where(f"{filled(*self.link.ids)} AND effective_from IS NOT NULL").selectExpr(
+        return seen.where(_is_sighting(self.partner_id)).selectExpr(
             *self.link.ids, "effective_from", inputs.load.stamp
         )
 
@@ -71,20 +75,38 @@ class Effectivity(FromOrigins):
 
 def partners_in_force(inputs: Inputs, satellites: Sequence[Effectivity]) -> DataFrame:
     """One row per ``library_id``, with one column per satellite for its current partner."""
+    if all(satellite in inputs.stored for satellite in satellites):
+        candidates = union_all(
+            _by_kind(inputs.read(satellite).where("is_current = 1"), [satellite.partner_id])
+            for satellite in satellites
+        )
+    else:
+        candidates = first_sightings(_all_sightings(inputs, satellites), "library_id", "kind", "id")
+    newest = (
+        f"(max(struct(effective_from, id)) FILTER (WHERE kind = '{kind}')).id AS {kind}"
+        for kind in (satellite.partner_id for satellite in satellites)
+    )
+    return aggregate(candidates, ["library_id"], *newest)
+
+
+def _all_sightings(inputs: Inputs, satellites: Sequence[Effectivity]) -> DataFrame:
+    """The sightings of several satellites. An origin that they share is read once."""
+    kinds = defaultdict(list)
+    for satellite in satellites:
+        for origin in satellite.present_origins(inputs.unbounded):
+            kinds[origin].append(satellite.partner_id)
+    return union_all(
+        _by_kind(origin.select(inputs.unbounded, ["library_id", "effective_from", *own]), own)
+        for origin, own in kinds.items()
+    ).where(_is_sighting("id"))
+
+
+def _by_kind(rows: DataFrame, partner_ids: list[str]) -> DataFrame:
+    return rows.unpivot(["library_id", "effective_from"], partner_ids, "kind", "id")
+
 
-    def candidates(satellite: Effectivity) -> DataFrame:
-        rows = inputs.read(satellite, repeats_ok=True)
-        if satellite in inputs.stored:
-            rows = rows.where("is_current = 1")
-        kind = satellite.partner_id
-        return rows.selectExpr("library_id", f"'{kind}' AS kind", f"{kind} AS id", "effective_from")
-
-    current = union_all(map(candidates, satellites))
-    if any(satellite not in inputs.stored for satellite in satellites):
-        current = current_partners(current, ["library_id", "kind"], "id")
-    kinds = (satellite.partner_id for satellite in satellites)
-    pivot = (f"max(id) FILTER (WHERE kind = '{kind}') AS {kind}" for kind in kinds)
-    return aggregate(current, ["library_id"], *pivot)
+def _is_sighting(partner_id: str) -> str:
+    return f"{filled('library_id', partner_id)} AND effective_from IS NOT NULL"
 
 
 def _register(ref: str, partners: Callable[[DataFrame], DataFrame], held_in: str = "") -> Origin:

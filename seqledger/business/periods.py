@@ -6,10 +6,10 @@ back to an old partner reopens nothing. Partners that appear together follow eac
 
 from pyspark.sql import DataFrame
 
+from seqledger.files import checkpointed
 from seqledger.functions.times import period_end
-from seqledger.operators.picking import aggregate, greatest_per_key
+from seqledger.operators.picking import aggregate
 from seqledger.operators.timeline import Timeline
-from seqledger.storage.files import checkpointed
 from seqledger.storage.table import StoredTable
 
 
@@ -19,12 +19,6 @@ def first_sightings(sightings: DataFrame, *pair: str) -> DataFrame:
     return aggregate(sightings, pair, *others)
 
 
-def current_partners(sightings: DataFrame, key: list[str], partner: str) -> DataFrame:
-    """The pair that is in force for each key, without working out the earlier periods."""
-    firsts = first_sightings(sightings, *key, partner)
-    return greatest_per_key(firsts, key, ["effective_from", partner])
-
-
 def periods(sightings: DataFrame, key: str, partner: str) -> DataFrame:
     """One row per pair, with ``effective_from``, ``effective_to`` and ``is_current``."""
     firsts = first_sightings(sightings, key, partner)

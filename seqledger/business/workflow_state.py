@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from seqledger.business.same_as import SAME_AS_WORKFLOW_RUN
+from seqledger.files import checkpointed
 from seqledger.functions.hashing import hash_diff
-from seqledger.functions.sql import flag, nulls_greatest, one_of, struct
+from seqledger.functions.sql import flag, greatest_first, nulls_greatest, one_of, struct
 from seqledger.operators.joins import splittable, union_all, with_keys
 from seqledger.operators.picking import aggregate, least_per_key
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
 from seqledger.quality.checks import Check, not_null, relationship, unique
-from seqledger.sources.feeds import CHANGE_ORDER
-from seqledger.storage.files import checkpointed
+from seqledger.sources.feeds import CHANGE_ORDER, ENDED_STATUSES, STARTED_STATUSES
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 from seqledger.vault.hubs import HUB_WORKFLOW_RUN
@@ -22,10 +22,6 @@ from seqledger.vault.workflow_satellites import (
     SAT_WORKFLOW_RUN_STATE,
 )
 
-# Statuses that show that a run has begun, waiting included, and that it is over.
-STARTED_STATUSES = ("READY", "INITIALIZING", "QUEUED", "PREPARING_INPUTS", "RUNNING")
-ENDED_STATUSES = ("SUCCEEDED", "FAILED", "ABORTED")
-
 # Aggregates over a run's state records.
 RUN_START = f"min(state_timestamp) FILTER (WHERE {one_of('status', STARTED_STATUSES)})"
 RUN_END = f"max(state_timestamp) FILTER (WHERE {one_of('status', ENDED_STATUSES)})"
@@ -70,13 +66,11 @@ def current_state(details: DataFrame, states: DataFrame, comments: DataFrame) ->
 
 
 def _touched_runs(inputs: Inputs) -> DataFrame:
+    """The current state of the runs that have any new history."""
     touched = None
     if inputs.horizon is not None:
-        touched = union_all(
-            inputs.new_rows(history, repeats_ok=True).select("portal_run_id")
-            for history in _HISTORIES
-        )
-        touched = checkpointed(touched.distinct())
+        news = (inputs.new_rows(history, repeats_ok=True) for history in _HISTORIES)
+        touched = checkpointed(_run_ids(*news).distinct())
     histories = (inputs.read(history, among=touched, repeats_ok=True) for history in _HISTORIES)
     return current_state(*histories).selectExpr(_RUN_HASH, inputs.load.stamp, "*")
 
@@ -98,7 +92,9 @@ def _portal_states(runs: DataFrame) -> DataFrame:
     )
 
 
-def _offer(states: DataFrame, source: str, rank: int, base: str = "''", age: str = "0L") -> DataFrame:
+def _offer(
+    states: DataFrame, source: str, rank: int, base: str = "''", age: str = "0L"
+) -> DataFrame:
     """States as candidates for their run id, of which the least by ``preference`` wins."""
     return states.selectExpr(
         "portal_run_id",
@@ -110,32 +106,33 @@ def _offer(states: DataFrame, source: str, rank: int, base: str = "''", age: str
 
 def _completed_runs(inputs: Inputs) -> DataFrame:
     """A run's own state beats a copy of its smallest base's, which beats the portal's last."""
-    aliases = inputs.read(SAME_AS_WORKFLOW_RUN).selectExpr(
-        "alias_portal_run_id AS portal_run_id", "base_portal_run_id"
-    )
-    touched = None
-    if inputs.horizon is not None:
-        changed = map(inputs.new_rows, (WORKFLOW_RUN_CURRENT, SAT_WORKFLOW_RUN_LEGACY))
-        touched = union_all(rows.select("portal_run_id") for rows in (aliases, *changed))
-    current = inputs.read(WORKFLOW_RUN_CURRENT)
+    base = "base_portal_run_id"
+    same_as = inputs.read(SAME_AS_WORKFLOW_RUN)
+    aliases = same_as.selectExpr("alias_portal_run_id AS portal_run_id", base)
+    own = inputs.read(WORKFLOW_RUN_CURRENT).select("portal_run_id", *RUN_STATE.names)
     if WORKFLOW_RUN_CURRENT not in inputs.stored:
-        current = checkpointed(current.select("portal_run_id", *RUN_STATE.names))
-    bases = splittable(current.withColumnRenamed("portal_run_id", "base_portal_run_id"))
+        own = checkpointed(own)
+    copies = aliases.join(splittable(own.withColumnRenamed("portal_run_id", base)), base)
     portal = _portal_states(inputs.read(SAT_WORKFLOW_RUN_LEGACY))
     offers = union_all(
         [
-            _offer(current, "workflow_changes", 1),
-            _offer(aliases.join(bases, "base_portal_run_id"), "run_aliases", 2, "base_portal_run_id"),
-            _offer(portal, "legacy_workflows", 3, age="~id"),
+            _offer(own, "workflow_changes", rank=1),
+            _offer(copies, "run_aliases", rank=2, base=base),
+            _offer(portal, "legacy_workflows", rank=3, age=greatest_first("id")),
         ]
     )
-    if touched is not None:
-        offers = with_keys(offers, touched)
+    if inputs.horizon is not None:
+        changed = map(inputs.new_rows, (WORKFLOW_RUN_CURRENT, SAT_WORKFLOW_RUN_LEGACY))
+        offers = with_keys(offers, _run_ids(aliases, *changed))
     best = least_per_key(offers, ["portal_run_id"], ["preference"]).drop("preference")
     state_hash = hash_diff(*_DEFINITION, "is_deleted", "run_status", "run_start", "run_end")
     return best.selectExpr(_RUN_HASH, inputs.load.stamp, f"{state_hash} AS hash_diff", "*")
 
 
+def _run_ids(*frames: DataFrame) -> DataFrame:
+    return union_all(rows.select("portal_run_id") for rows in frames)
+
+
 def _run_checks(table: TableSpec) -> tuple[Check, ...]:
     return (
         *not_null(table, "workflow_run_hk", "load_datetime"),

@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger import catalog
 from seqledger.jobs import (
     business,
     hubs,
@@ -20,15 +21,14 @@ from seqledger.jobs import (
     satellites,
     staging,
 )
-from seqledger.plans import catalog
 from seqledger.plans.load import Load
 from seqledger.plans.warehouse import TEST_RESULTS, Upstream, Warehouse
 from seqledger.quality.checks import report_failures
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
 from seqledger.session import build_session
-from seqledger.sources.catalog import Sources
 from seqledger.sources.objects import addresses
+from seqledger.sources.tables import Sources
 from seqledger.streaming.objects import ObjectHubFollower, ObjectStateFollower
 from seqledger.streaming.runs import LibraryRunFollower, WorkflowStatusFollower
 from seqledger.streaming.samples import SampleEffectivityFollower
@@ -195,7 +195,8 @@ def _session() -> SparkSession:
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
-    sources = Sources(_session(), arguments.sources, object_landing=arguments.object_landing)
+    landing = arguments.object_landing
+    sources = Sources(_session(), arguments.sources, object_landing=landing, verify=True)
     return Warehouse(arguments.warehouse, sources)
 
 

@@ -48,6 +48,11 @@ def nulls_greatest(*values: str) -> tuple[str, ...]:
     return tuple(field for value in values for field in (f"{value} IS NULL", value))
 
 
+def greatest_first(integer: str) -> str:
+    """A sort field that is least for the greatest integer. Unlike negation, it cannot overflow."""
+    return f"~{integer}"
+
+
 def flag(condition: str) -> str:
     """A condition as the 1, 0 or null that the vault stores."""
     return f"CAST({condition} AS smallint)"

@@ -7,6 +7,7 @@ from seqledger.business.effectivity import Effectivity
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
 from seqledger.business.object_state import (
     COVERED_BUCKETS,
+    LIVE_FILES,
     OBJECT_DAILY_PERIODS,
     SAT_OBJECT_CURRENT,
 )
@@ -102,6 +103,11 @@ def object_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay(spark, source_dir, [OBJECT_DAILY_PERIODS], [CATCH_UP]).read(OBJECT_DAILY_PERIODS)
 
 
+def live_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every live file: from the feed, or from the retired index in buckets that the feed lacks."""
+    return replay(spark, source_dir, [LIVE_FILES], [EVERYTHING]).read(LIVE_FILES)
+
+
 def covered_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every bucket, and whether the file feed serves it or only the retired index does."""
     warehouse = replay(spark, source_dir, [COVERED_BUCKETS], [CATCH_UP])

@@ -189,3 +189,11 @@ BUCKET_COVERAGE_SQL = f"""
 SELECT bucket, bool_or(record_source = 'object_changes') AS covered
 FROM {sql.ALL_OBJECTS} GROUP BY bucket
 """
+
+LIVE_FILES_SQL = f"""
+SELECT bucket, object_key, true AS from_feed, size_bytes, storage_class, e_tag, last_modified_date
+FROM {sql.LATEST_VERSIONS} WHERE {sql.LIVE}
+UNION ALL
+SELECT bucket, object_key, false, size_bytes, NULL, e_tag, last_modified_date FROM legacy_objects
+WHERE {sql.ADDRESSED} AND bucket NOT IN (SELECT bucket FROM object_changes WHERE {sql.ADDRESSED})
+"""

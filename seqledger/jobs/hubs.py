@@ -13,7 +13,7 @@ def hub_library(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hub_metadata_entities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The seven hubs of samples, subjects, projects, owners and experiments, one below the other."""
+    """The seven hubs of samples, subjects, projects, owners and experiments, as one table."""
     warehouse = replay(spark, source_dir, LIBRARY_PARTNER_HUBS, upstream=Upstream.LOAD)
     return labelled(
         "entity",

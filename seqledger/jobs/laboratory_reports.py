@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.business import effectivity
 from seqledger.business.workflow_state import WORKFLOW_RUN_CURRENT
+from seqledger.files import checkpointed
 from seqledger.functions.cells import cleaned, filled
 from seqledger.functions.sql import literal
 from seqledger.jobs.trial import CATCH_UP, EVERYTHING, preview, replay
 from seqledger.marts.files import MART_BAM, MART_FASTQ
 from seqledger.marts.lims import MART_LIMS
 from seqledger.marts.workflows import MART_WORKFLOW
-from seqledger.reports import billing, identities, libraries, timelines
-from seqledger.reports.durations import DurationModel, finished_runs
+from seqledger.reports import billing, durations, identities, libraries, timelines
 from seqledger.sources import feeds
-from seqledger.sources.catalog import Sources
 from seqledger.sources.objects import addresses
+from seqledger.sources.tables import Sources
 from seqledger.staging.usage import STAGE_USAGE_REPORT
-from seqledger.storage.files import checkpointed
 from seqledger.vault.links import LINK_LIBRARY_WORKFLOW_RUN, LINK_SUBJECT_EXTERNAL
 
 # The duration model learns from the runs that started before this, and is tried on the others.
 TRAINING_END = datetime(2025, 2, 15)
+# A run is overdue after this many times its predicted duration.
+PATIENCE = 3.0
 
 
 def library_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,17 +100,25 @@ def run_alias_closure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def workflow_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The actual and predicted durations of the runs that the model was not trained on."""
-    vault = preview(spark, source_dir, CATCH_UP)
-    examples = checkpointed(
-        finished_runs(vault.read(WORKFLOW_RUN_CURRENT), vault.read(LINK_LIBRARY_WORKFLOW_RUN))
-    )
+    examples = durations.finished_runs(_sized_runs(spark, source_dir))
     is_early = f"run_start < {literal(TRAINING_END)}"
-    model = DurationModel.fit(examples.where(is_early))
+    model = durations.DurationModel.fit(examples.where(is_early))
     return model.predict(examples.where(f"NOT {is_early}")).select(
         "portal_run_id", "workflow_name", "actual_seconds", "predicted_seconds"
     )
 
 
+def overdue_workflow_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The runs that at the catch-up load had been going far longer than the model expects."""
+    return durations.overdue_runs(_sized_runs(spark, source_dir), CATCH_UP.run_time, PATIENCE)
+
+
+def _sized_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    vault = preview(spark, source_dir, CATCH_UP)
+    runs, pairs = vault.read(WORKFLOW_RUN_CURRENT), vault.read(LINK_LIBRARY_WORKFLOW_RUN)
+    return checkpointed(durations.sized_runs(runs, pairs))
+
+
 def _associations(workflows: DataFrame) -> DataFrame:
     junction = feeds.rows_of(workflows, "association")
     return feeds.junction_pairs(junction, workflows, feeds.WORKFLOW_RUN, feeds.LIBRARY)

@@ -17,7 +17,8 @@ SELECT *, fastq_files > 0 AND bam_files > 0 AND succeeded_runs > 0 AS is_complet
            (SELECT count(DISTINCT (bucket, object_key)) FROM bam
             WHERE bam.library_id = l.library_id AND format = 'bam') AS bam_files,
            (SELECT count(DISTINCT portal_run_id) FROM runs
-            WHERE runs.library_id = l.library_id AND workflow_status = 'SUCCEEDED') AS succeeded_runs
+            WHERE runs.library_id = l.library_id
+              AND workflow_status = 'SUCCEEDED') AS succeeded_runs
     FROM ({marts_sql.LABORATORY_LISTING_SQL}) l WHERE library_id <> '' GROUP BY library_id)
 """
 
@@ -26,7 +27,8 @@ WITH libraries AS (
     SELECT * FROM (SELECT {tidy("library_id")} AS library_id FROM tracking_sheet
                    UNION SELECT {tidy("library_id")} FROM {records("metadata", "library")})
     WHERE library_id <> ''
-), runs AS (SELECT DISTINCT portal_run_id FROM {records("workflow", "run")} WHERE portal_run_id <> ''
+), runs AS (
+    SELECT DISTINCT portal_run_id FROM {records("workflow", "run")} WHERE portal_run_id <> ''
 ), pairs AS (
     SELECT DISTINCT portal_run_id, library_id FROM {ASSOCIATIONS} JOIN libraries USING (library_id)
     WHERE portal_run_id <> ''

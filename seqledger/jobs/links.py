@@ -64,7 +64,11 @@ def _one(spark: SparkSession, source_dir: str, link: Link) -> DataFrame:
 
 
 def _several(
-    spark: SparkSession, source_dir: str, chosen: Mapping[str, Link], partner_key: str, owner_key: str
+    spark: SparkSession,
+    source_dir: str,
+    chosen: Mapping[str, Link],
+    partner_key: str,
+    owner_key: str,
 ) -> DataFrame:
     warehouse = replay(spark, source_dir, list(chosen.values()))
     names = ("link_hk", partner_key, owner_key, "load_datetime", "record_source")

@@ -1,7 +1,7 @@
 """What the mart jobs return, in DuckDB SQL."""
 
 from seqledger.jobs import trial_sql as sql
-from seqledger.jobs.business_sql import COMPLETED_RUNS_SQL, PERIODS, current
+from seqledger.jobs.business_sql import COMPLETED_RUNS_SQL, LIVE_FILES_SQL, PERIODS, current
 from seqledger.jobs.hubs_sql import LIBRARY_HUB_SQL
 from seqledger.jobs.links_sql import ANALYSED_PAIRS, SEQUENCED_PAIRS
 from seqledger.jobs.satellites_sql import LATEST_TRACKED, SEQUENCING_RUN_DAYS_SQL, TRACKED
@@ -9,18 +9,13 @@ from seqledger.jobs.satellites_sql import LATEST_TRACKED, SEQUENCING_RUN_DAYS_SQ
 _FACTS = "size_bytes, storage_class, e_tag, last_modified_date"
 _COHORT = "nullif(regexp_extract({}, 'byob-icav2/([^/]+)/', 1), '') AS cohort_id"
 _RUN_DATE = f"""CASE WHEN regexp_matches(sequencing_run_id, '^({sql.FLOWCELL_RUN})') THEN
-    CAST(try_strptime(lpad(regexp_extract(sequencing_run_id, '^[0-9]+'), 8, '20'), '%Y%m%d') AS DATE)
-    END AS sequencing_run_date"""
+    CAST(try_strptime(lpad(regexp_extract(sequencing_run_id, '^[0-9]+'), 8, '20'), '%Y%m%d')
+         AS DATE) END AS sequencing_run_date"""
 
 _FILES = f"""(
     SELECT *, {sql.FILENAME} AS filename, {sql.PATH_RUN} AS portal_run_id,
            {sql.PATH_FLOWCELL_RUN} AS sequencing_run_id, {_COHORT.format("object_key")}
-    FROM (SELECT bucket, object_key, {_FACTS}, true AS fed
-          FROM {sql.LATEST_VERSIONS} WHERE {sql.LIVE}
-          UNION ALL
-          SELECT bucket, object_key, size_bytes, NULL, e_tag, last_modified_date, false
-          FROM legacy_objects WHERE {sql.ADDRESSED}
-          AND bucket NOT IN (SELECT bucket FROM object_changes WHERE {sql.ADDRESSED})))"""
+    FROM ({LIVE_FILES_SQL}))"""
 
 READ_FILES_SQL = f"""
 SELECT DISTINCT sequencing_run_id, {_RUN_DATE}, portal_run_id, cohort_id, bucket, object_key,
@@ -40,7 +35,7 @@ SELECT portal_run_id, {_COHORT.format("prefix")}, bucket, prefix, key_count FROM
     SELECT portal_run_id, bucket, count(*) AS key_count,
            min(regexp_extract(object_key, '(?s).*{sql.RUN}/')) AS prefix
     FROM {_FILES}
-    WHERE NOT fed
+    WHERE NOT from_feed
        OR regexp_matches(object_key, '(?s)(^v1|^byob-icav2/.*(analysis|primary))/.*{sql.RUN}/')
     GROUP BY portal_run_id, bucket)
 """
@@ -71,5 +66,6 @@ SELECT sequencing_run_id, {_RUN_DATE}, base_id AS library_id, alias_library_id,
 FROM sequenced
 {" ".join(f"LEFT JOIN {current(partner)} USING (library_id)" for partner in PERIODS)}
 LEFT JOIN (SELECT library_id, {TRACKED}, {sql.SECOND_LOAD} AS load_datetime
-           FROM {sql.TRACKING_FORMS} {sql.first_of("library_id", LATEST_TRACKED)}) USING (library_id)
+           FROM {sql.TRACKING_FORMS} {sql.first_of("library_id", LATEST_TRACKED)})
+     USING (library_id)
 """

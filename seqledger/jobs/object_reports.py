@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.business.effectivity import EFFSAT_LIBRARY_PROJECT, partners_in_force
+from seqledger.files import scratch_folder
 from seqledger.jobs.trial import GO_LIVE_TIME, preview
 from seqledger.reports import feed_audit, storage
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
 from seqledger.sources import landing
-from seqledger.sources.catalog import Sources
 from seqledger.sources.objects import addresses
-from seqledger.storage.files import scratch_folder
+from seqledger.sources.tables import Sources
 
 STOCKTAKE_TIME = datetime(2025, 2, 1)
 LOOKBACK_DAYS = 7
@@ -63,8 +63,13 @@ def legacy_object_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     return feed_audit.reconcile_retired_index(read("object_changes"), read("legacy_objects"))
 
 
+def rival_live_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The objects that the file feed shows with more than one live version."""
+    return feed_audit.rival_versions(_feed(spark, source_dir))
+
+
 def object_partition_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the file feed in day folders, and size the increment since go-live from its days only."""
+    """Land the file feed in day folders, and size the increment since go-live from those."""
     folder = f"{scratch_folder(spark, 'landing')}/object_changes"
     landing.land_changes(_feed(spark, source_dir), folder)
     increment = landing.changes_after(landing.read_landed(spark, folder), GO_LIVE_TIME)

@@ -60,6 +60,13 @@ SELECT landing_day, count(*) AS landed, count(*) FILTER (cdc_timestamp <= landin
 FROM (SELECT DISTINCT ON (change_seq) * FROM {_LANDED}) GROUP BY landing_day
 """
 
+RIVAL_VERSIONS_SQL = f"""
+SELECT bucket, object_key, count(*) AS live_versions,
+       last(version_id ORDER BY cdc_timestamp, version_id) AS newest_version_id,
+       max(cdc_timestamp) AS newest_change
+FROM {LATEST_VERSIONS} WHERE {LIVE} GROUP BY bucket, object_key HAVING count(*) > 1
+"""
+
 INCREMENT_SUMMARY_SQL = f"""
 SELECT landing_day, op, count(*) AS change_count, count(DISTINCT change_seq) AS distinct_changes,
        max(cdc_timestamp) AS newest_change

@@ -1,17 +1,19 @@
 """Jobs that take a warehouse through its life: build, daily run, restart, backfill and refresh."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger import catalog
 from seqledger.business.object_paths import OBJECT_BY_RUN
 from seqledger.functions.sql import literal
 from seqledger.jobs import trial
 from seqledger.jobs.trial import CATCH_UP, CATCH_UP_TIME, labelled, replay, trial_warehouse
 from seqledger.operators.picking import aggregate
-from seqledger.plans import catalog
 from seqledger.plans.model import Model
 from seqledger.plans.warehouse import Upstream, Warehouse
+from seqledger.quality.checks import report_failures
 from seqledger.staging.sheets import STAGE_LIMS_SHEET
 from seqledger.vault import hubs
 from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY
@@ -37,7 +39,8 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog.build(warehouse, CATCH_UP_TIME, legacy=True)
 
     def size(mart: Model) -> DataFrame:
-        run_id = mart.table.schema.names[0]
+        lists_sequencing = "sequencing_run_id" in mart.table.schema.names
+        run_id = "sequencing_run_id" if lists_sequencing else "portal_run_id"
         counts = ("count(*) AS row_count", f"count(DISTINCT {run_id}) AS run_count")
         return warehouse.read(mart).selectExpr(*counts)
 
@@ -46,11 +49,13 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse and list every declared test with its outcome.
+    """Store the whole warehouse, and list every declared test with its outcome.
 
-    ``quality.checks.require_passed`` turns the list into an error, as the ``test`` command does.
+    ``suite_passed`` is false if any test finds rows; the ``test`` command then exits with an error.
     """
-    return catalog.build(trial_warehouse(spark, source_dir), CATCH_UP_TIME, legacy=True)
+    warehouse = replay(spark, source_dir, catalog.MODELS, [trial.EVERYTHING], Upstream.LOAD)
+    results = warehouse.test(catalog.MODELS)
+    return results.selectExpr("*", f"{literal(not report_failures(results))} AS suite_passed")
 
 
 def warehouse_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,9 +99,8 @@ def legacy_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The alias list is left out, since it names runs without being a record of them.
     """
-    run_hub = hubs.HUB_WORKFLOW_RUN
-    recorded = [origin for origin in run_hub.origins if origin.source != "run_aliases"]
-    recorded_runs = hubs.Hub(run_hub.entity, *run_hub.ids, recorded)
+    recorded = [each for each in hubs.HUB_WORKFLOW_RUN.origins if each.source != "run_aliases"]
+    recorded_runs = replace(hubs.HUB_WORKFLOW_RUN, origins=recorded)
     chosen = (hubs.HUB_LIBRARY, hubs.HUB_SEQUENCING_RUN, recorded_runs, hubs.HUB_OBJECT)
     warehouse = replay(spark, source_dir, chosen, [CATCH_UP, trial.BACKFILL])
     keys = {

@@ -6,7 +6,8 @@ from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
 from seqledger.jobs.trial import BACKFILL, CATCH_UP, GO_LIVE_WITHOUT_LEGACY, replay
 from seqledger.quality import source_checks
 from seqledger.quality.source_checks import audit
-from seqledger.sources.catalog import Sources
+from seqledger.reports.feed_audit import early_references
+from seqledger.sources.tables import Sources
 from seqledger.staging.usage import cast_rejects
 from seqledger.vault.hubs import HUB_OBJECT
 from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY, SAT_OBJECT_LEGACY
@@ -38,6 +39,11 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def early_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The references that come before their target, and the lookback that would catch them."""
+    return early_references(Sources(spark, source_dir).read)
+
+
 def usage_cast_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The billing cells that cannot take their declared type."""
     return cast_rejects(Sources(spark, source_dir).read("usage_report"))

@@ -3,6 +3,7 @@
 from seqledger.jobs import business_sql, hubs_sql, satellites_sql
 from seqledger.jobs.staging_sql import NUMBER, as_decimal
 from seqledger.jobs.trial_sql import as_date, tidy, union
+from seqledger.sources.schemas import REQUIRED_SOURCES
 
 
 def _values(place: str) -> str:
@@ -84,6 +85,23 @@ UNLISTED_VALUES_SQL = union(
     )
 )
 
+EARLY_REFERENCES_SQL = union(
+    *(
+        f"""SELECT '{feed}' AS feed, source_table, '{ref.removesuffix("_ref")}' AS target_table,
+                   count(*) AS change_count, count(*) - count(wait) AS dangling,
+                   count(*) FILTER (wait > 0) AS before_target,
+                   CAST(coalesce(max(wait) FILTER (wait > 0), 0) AS INTEGER) AS max_wait_days
+            FROM (SELECT DISTINCT change_seq, source_table, (
+                      SELECT date_diff('day', c.cdc_timestamp, min(t.cdc_timestamp)) FROM {feed} t
+                      WHERE t.source_table || '_ref' = '{ref}' AND t.record_id = c.{ref}) AS wait
+                  FROM {feed} c WHERE {ref} IS NOT NULL)
+            GROUP BY source_table"""
+        for feed, schema in REQUIRED_SOURCES.items()
+        for ref in schema.names
+        if ref.endswith("_ref")
+    )
+)
+
 _BAD_NUMBER = f"CASE WHEN regexp_full_match(cell, '{NUMBER}') THEN 'overflow' ELSE 'malformed' END"
 CAST_REJECTS_SQL = union(
     *(

@@ -1,7 +1,15 @@
 """What the satellite jobs return, in DuckDB SQL."""
 
 from seqledger.jobs import trial_sql as sql
-from seqledger.jobs.trial_sql import FIRST_LOAD, digest, digest_of, first_of, load_of, records, tidied
+from seqledger.jobs.trial_sql import (
+    FIRST_LOAD,
+    digest,
+    digest_of,
+    first_of,
+    load_of,
+    records,
+    tidied,
+)
 
 _OBJECT_KEY = "sha256('s3://' || bucket || '/' || object_key) AS s3object_hk"
 _LIBRARY_KEY = "sha256(library_id) AS library_hk"
@@ -28,8 +36,8 @@ def _under_parent(feed: str, child: str, parent: str, parent_id: str) -> str:
 
 
 def _flag(name: str) -> str:
-    word = f"lower({name})"
-    return f"CASE WHEN {word} IN {sql.YES} THEN true WHEN {word} IN {sql.NO} THEN false END AS {name}"
+    return f"""CASE WHEN lower({name}) IN {sql.YES} THEN true
+                    WHEN lower({name}) IN {sql.NO} THEN false END AS {name}"""
 
 
 _RAW_OBJECT_HISTORY = _stamped(
@@ -184,7 +192,8 @@ RUN_COMMENTS = _under_parent("workflow", "comment", "run", "portal_run_id")
 WORKFLOW_RUN_DETAILS_SQL = _every_change(
     _RUN_KEY,
     "workflow",
-    f"execution_id, workflow_run_name, comment_text, analysis_run_id, definition_ref, {_DEFINITION}",
+    f"""execution_id, workflow_run_name, comment_text, analysis_run_id, definition_ref,
+    {_DEFINITION}""",
     DEFINED_RUNS,
 )
 WORKFLOW_RUN_STATES_SQL = _every_change(

@@ -7,7 +7,7 @@ from seqledger.functions.sql import one_of
 from seqledger.jobs.trial import CATCH_UP, GO_LIVE, replay, trial_warehouse
 from seqledger.plans.warehouse import Warehouse
 from seqledger.quality.checks import require_passed
-from seqledger.sources.catalog import Sources
+from seqledger.sources.tables import Sources
 from seqledger.staging.sheets import STAGE_LIMS_SHEET, STAGE_TRACKING_SHEET
 from seqledger.staging.usage import STAGE_USAGE_REPORT
 

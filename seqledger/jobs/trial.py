@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger.files import scratch_folder
 from seqledger.functions.sql import literal
 from seqledger.operators.joins import union_all
 from seqledger.plans.load import Inputs, Load
 from seqledger.plans.model import Model
 from seqledger.plans.warehouse import Upstream, Warehouse
-from seqledger.sources.catalog import Sources
-from seqledger.storage.files import scratch_folder
+from seqledger.sources.tables import Sources
 
 # The warehouse goes live, catches up with all that came since, and backfills the retired index.
 GO_LIVE_TIME = datetime(2025, 1, 1)

@@ -6,9 +6,9 @@ costs at most one pass.
 
 from pyspark.sql import DataFrame
 
+from seqledger.files import written
 from seqledger.operators.joins import splittable
 from seqledger.operators.picking import aggregate
-from seqledger.storage.files import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

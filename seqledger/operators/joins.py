@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqledger.files import checkpointed
 from seqledger.functions.sql import struct
-from seqledger.storage.files import checkpointed
 
 # At eight bytes each, this many key fingerprints make a broadcast of some tens of megabytes.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
+_MORE_THAN_ANY_SHUFFLE = 2**24
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,9 +27,10 @@ def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a side that was just grouped by the join key for a join with hot keys.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. A grouped side would be joined in place and so pin the hot key to a single task.
+    shuffle; a grouped side would be joined in place and pin the key to one task. Coalescing to more
+    partitions than there are moves no row, but makes Spark forget the grouping.
     """
-    return lookup.hint("rebalance")
+    return lookup.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

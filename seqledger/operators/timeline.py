@@ -14,9 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqledger.files import checkpointed
 from seqledger.functions.sql import struct
 from seqledger.operators.picking import aggregate
-from seqledger.storage.files import checkpointed
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 

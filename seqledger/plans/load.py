@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from seqledger.functions.sql import literal
 from seqledger.operators.joins import with_keys
-from seqledger.sources.catalog import Sources
+from seqledger.sources.tables import Sources
 from seqledger.storage.table import StoredTable
 
 if TYPE_CHECKING:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from seqledger.plans.load import Inputs, Load
 from seqledger.plans.model import Model
 from seqledger.quality.checks import RESULTS, Check, check_results
-from seqledger.sources.catalog import Sources
+from seqledger.sources.tables import Sources
 from seqledger.storage.table import StoredTable, TableSpec
 
 log = logging.getLogger(__name__)
@@ -70,19 +70,19 @@ class Warehouse:
         error no further model is started; running the same load again finishes the work.
         """
         self.sources = self.sources.reopened()
-        loaded = _with_upstream(models, load) if upstream is Upstream.LOAD else list(models)
+        loading = _with_upstream(models, load) if upstream is Upstream.LOAD else list(models)
 
         def load_model(model: Model) -> None:
-            needed = model.needs(load)
-            as_they_are = [] if upstream is Upstream.DERIVE else set(needed) - set(loaded)
-            stored = {other: self.table(other.table) for other in (*loaded, *as_they_are)}
-            complete_until = [load.run_time, *(self._horizon(other) for other in as_they_are)]
-            inputs = self._inputs(model, load, stored, full_refresh and model in models)
-            self._store(model, inputs, _next_horizon(inputs, complete_until))
+            left_out = [other for other in model.needs(load) if other not in loading]
+            read_as_stored = left_out if upstream is Upstream.STORED else []
+            tables = {other: self.table(other.table) for other in (*loading, *read_as_stored)}
+            inputs = self._inputs(model, load, tables, full_refresh and model in models)
+            input_horizons = [self._horizon(other) for other in read_as_stored]
+            self._store(model, inputs, _next_horizon(inputs, input_horizons))
             on_stored(model)
 
-        graph = {model: set(model.needs(load)) & set(loaded) for model in loaded}
-        self._in_order(graph, load_model)
+        waits_for = {model: set(model.needs(load)).intersection(loading) for model in loading}
+        self._in_order(waits_for, load_model)
 
     def check(self, checks: Sequence[Check]) -> DataFrame:
         """One row per check, with its outcome on the stored tables."""
@@ -123,6 +123,7 @@ class Warehouse:
         log.info("loaded %s in %.1f s", model.table.name, time.monotonic() - started)
 
     def _in_order(self, graph: Mapping[Model, set[Model]], task: Callable[[Model], None]) -> None:
+        """Run the task for each model as soon as those that it waits for are done."""
         order = TopologicalSorter(graph)
         order.prepare()
         ready: deque[Model] = deque()
@@ -146,8 +147,8 @@ def _with_upstream(models: Iterable[Model], load: Load) -> list[Model]:
     return list(found)
 
 
-def _next_horizon(inputs: Inputs, complete_until: list[datetime | None]) -> datetime | None:
+def _next_horizon(inputs: Inputs, input_horizons: list[datetime | None]) -> datetime | None:
     """A model is complete only as far as all its inputs are; a backfill moves no horizon."""
-    if not inputs.load.active or None in complete_until:
+    if not inputs.load.active or None in input_horizons:
         return inputs.horizon
-    return max(min(complete_until), inputs.horizon or datetime.min)
+    return min([inputs.load.run_time, *input_horizons])

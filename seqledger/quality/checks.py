@@ -135,7 +135,8 @@ def _offending_values(checks: Sequence[Check], read: Reader) -> DataFrame:
         finding = f"struct({number} AS number, {_texts(check.columns)} AS value)"
         probes[check.table].append(f"IF({check.suspect}, {finding}, NULL)")
     suspects = union_all(
-        read(table).selectExpr(f"array({', '.join(own)}) AS probes") for table, own in probes.items()
+        read(table).selectExpr(f"array({', '.join(own)}) AS probes")
+        for table, own in probes.items()
     ).selectExpr("inline(probes)")
     counted = aggregate(suspects.dropna(), ["number", "value"], "count(*) AS row_count")
     tolerated = _of_check(int(check.kind == UNIQUE) for check in checks)

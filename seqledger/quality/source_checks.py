@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from seqledger.business.workflow_state import ENDED_STATUSES, STARTED_STATUSES
+from seqledger.files import written
 from seqledger.functions.sql import literal
 from seqledger.operators.joins import union_all
 from seqledger.quality.checks import (
@@ -17,10 +17,9 @@ from seqledger.quality.checks import (
     unique,
     violations,
 )
-from seqledger.sources.catalog import Sources
-from seqledger.sources.feeds import rows_of
+from seqledger.sources.feeds import ENDED_STATUSES, STARTED_STATUSES, rows_of
 from seqledger.sources.spreadsheets import latest_export
-from seqledger.storage.files import written
+from seqledger.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqledger.files import checkpointed
+from seqledger.functions.sql import literal
 from seqledger.functions.times import seconds_between
 from seqledger.operators.picking import aggregate
-from seqledger.storage.files import checkpointed
 
 # The guess when there is nothing to learn from.
 PRIOR_SECONDS = 3600.0
@@ -30,19 +32,31 @@ RIDGE_PENALTY = 2.0
 _SIZE = "ln(1 + library_count)"
 
 
-def finished_runs(runs: DataFrame, run_libraries: DataFrame) -> DataFrame:
-    """The successful runs among current states, with ``actual_seconds`` and ``library_count``."""
-    succeeded = runs.where("is_deleted = 0 AND run_status = 'SUCCEEDED' AND run_end > run_start")
+def sized_runs(runs: DataFrame, run_libraries: DataFrame) -> DataFrame:
+    """The current states of the runs that are not deleted, with their ``library_count``."""
     counts = aggregate(run_libraries, ["portal_run_id"], "count(*) AS libraries")
-    return succeeded.join(counts, "portal_run_id", "left").selectExpr(
-        "portal_run_id",
-        "workflow_name",
-        "run_start",
+    kept = runs.where("is_deleted = 0")
+    return kept.join(counts, "portal_run_id", "left").selectExpr(
+        *("portal_run_id", "workflow_name", "run_status", "run_start", "run_end"),
         "coalesce(libraries, 0) AS library_count",
-        f"CAST({seconds_between('run_start', 'run_end')} AS double) AS actual_seconds",
     )
 
 
+def finished_runs(sized: DataFrame) -> DataFrame:
+    """The successful ones among ``sized_runs``, with their ``actual_seconds``."""
+    return sized.where("run_status = 'SUCCEEDED' AND run_end > run_start").selectExpr(
+        "*", f"CAST({seconds_between('run_start', 'run_end')} AS double) AS actual_seconds"
+    )
+
+
+def overdue_runs(sized: DataFrame, now: datetime, patience: float) -> DataFrame:
+    """The runs without an end that have lasted over ``patience`` times their predicted time."""
+    elapsed = f"CAST({seconds_between('run_start', literal(now))} AS double) AS elapsed_seconds"
+    running = sized.where("run_end IS NULL").selectExpr("* EXCEPT (run_end)", elapsed)
+    predicted = DurationModel.fit(finished_runs(sized)).predict(running)
+    return predicted.where(f"elapsed_seconds > {patience} * predicted_seconds")
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """Typical values per workflow, the shared slope, and the fallback for unknown workflows."""
@@ -69,7 +83,9 @@ class DurationModel:
             .selectExpr(f"sum({extra} * {miss}) / (sum(pow({extra}, 2)) + {RIDGE_PENALTY})", median)
             .first()
         )
-        return cls(workflows, slope or 0.0, math.log(PRIOR_SECONDS) if fallback is None else fallback)
+        if fallback is None:
+            fallback = math.log(PRIOR_SECONDS)
+        return cls(workflows, slope or 0.0, fallback)
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds`` to rows with a ``workflow_name`` and a ``library_count``."""

@@ -1,8 +1,11 @@
-"""Whether the file feed can be trusted: how late it runs, and what it lacks of the old index."""
+"""Whether the feeds can be trusted: how late they run, and what they lack or hold twice."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from seqledger.operators.joins import splittable, with_keys
+from seqledger.functions.sql import one_of
+from seqledger.operators.joins import splittable, union_all, with_keys
 from seqledger.operators.picking import aggregate
 from seqledger.sources import objects
 from seqledger.sources.landing import LANDING_DATE
@@ -10,6 +13,13 @@ from seqledger.sources.objects import ADDRESS, HAS_ADDRESS, IS_LIVE, VERSION
 
 _CONTENT = "struct(size_bytes, e_tag)"
 
+# The source tables that other records of each feed refer to.
+REFERRED_TABLES = {
+    "metadata_changes": ("library", "sample", "subject", "individual", "project", "contact"),
+    "sequencing_changes": ("sequence",),
+    "workflow_changes": ("definition", "run", "library"),
+}
+
 
 def late_changes(changes: DataFrame, lookback_days: int) -> DataFrame:
     """Per landing day, the changes that a nightly load skips and those that a lookback saves.
@@ -29,6 +39,50 @@ def late_changes(changes: DataFrame, lookback_days: int) -> DataFrame:
     )
 
 
+def early_references(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Per kind of reference, the changes committed on an earlier day than their target.
+
+    A nightly load finds such a reference dangling and moves its horizon past it. A lookback of
+    ``max_wait_days`` would have caught every one whose target ever came.
+    """
+    references, targets = [], []
+    for feed, tables in REFERRED_TABLES.items():
+        changes = read(feed).selectExpr(f"'{feed}' AS feed", "date(cdc_timestamp) AS day", "*")
+        columns = ", ".join(f"'{table}', {table}_ref" for table in tables)
+        each_reference = f"stack({len(tables)}, {columns}) AS (target_table, ref)"
+        references.append(
+            changes.selectExpr("feed", "source_table", "change_seq", "day", each_reference)
+        )
+        targets.append(
+            changes.where(one_of("source_table", tables)).selectExpr(
+                "feed", "source_table AS target_table", "record_id AS ref", "day"
+            )
+        )
+    target = ["feed", "target_table", "ref"]
+    first_days = aggregate(union_all(targets), target, "min(day) AS target_day")
+    referring = union_all(references).where("ref IS NOT NULL").distinct()
+    return aggregate(
+        referring.join(splittable(first_days), target, "left"),
+        ["feed", "source_table", "target_table"],
+        "count(*) AS change_count",
+        "count_if(target_day IS NULL) AS dangling",
+        "count_if(day < target_day) AS before_target",
+        "greatest(max(datediff(target_day, day)), 0) AS max_wait_days",
+    )
+
+
+def rival_versions(changes: DataFrame) -> DataFrame:
+    """The objects of which the feed has several versions live, so that marts list each of them."""
+    per_object = aggregate(
+        objects.live_versions(changes, "cdc_timestamp"),
+        ADDRESS,
+        "count(*) AS live_versions",
+        "max(struct(cdc_timestamp, version_id)).version_id AS newest_version_id",
+        "max(cdc_timestamp) AS newest_change",
+    )
+    return per_object.where("live_versions > 1")
+
+
 def increment_summary(increment: DataFrame) -> DataFrame:
     """The size of an increment of landed changes, per landing day and operation."""
     return aggregate(
@@ -56,7 +110,7 @@ def reconcile_retired_index(changes: DataFrame, index: DataFrame) -> DataFrame:
     versions = objects.latest_changes(
         changes, VERSION, f"{_CONTENT} AS content", f"version_id IS NOT NULL AND {IS_LIVE} AS live"
     )
-    # One placeholder per listed object makes this an inner join, in which a hot object can be split.
+    # With a placeholder per listed object the join is an inner one, which can split a hot object.
     candidates = versions.unionByName(listed.select(*ADDRESS), allowMissingColumns=True)
     return aggregate(
         candidates.join(splittable(listed), list(ADDRESS)),

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from seqledger.files import written
 from seqledger.functions.cells import filled
 from seqledger.operators.graph import connected_components, follow_pointers
 from seqledger.operators.joins import splittable
 from seqledger.operators.picking import aggregate
-from seqledger.storage.files import written
 
 
 def subject_clusters(ties: DataFrame) -> DataFrame:

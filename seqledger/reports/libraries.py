@@ -75,7 +75,10 @@ def file_lineage(addresses: DataFrame, run_libraries: DataFrame) -> DataFrame:
         "library_id", "objects AS by_lineage", "0L AS by_path", "0L AS by_both"
     )
     by_path = mentions.join(analysed, ["portal_run_id", "library_id"], "left").selectExpr(
-        "library_id", "0L AS by_lineage", "objects AS by_path", "IF(analysed, objects, 0) AS by_both"
+        "library_id",
+        "0L AS by_lineage",
+        "objects AS by_path",
+        "IF(analysed, objects, 0) AS by_both",
     )
     return aggregate(
         by_lineage.unionByName(by_path),
@@ -88,7 +91,8 @@ def file_lineage(addresses: DataFrame, run_libraries: DataFrame) -> DataFrame:
 
 def source_conflicts(tracking_exports: DataFrame, register: DataFrame) -> DataFrame:
     """The attributes on which the newest tracking sheet and the register's latest row differ."""
-    values = [f"nullif({clean(name)}, '') AS {name}" for name in ("library_id", *REGISTER_ATTRIBUTES)]
+    columns = ("library_id", *REGISTER_ATTRIBUTES)
+    values = [f"nullif({clean(name)}, '') AS {name}" for name in columns]
     records = rows_of(register, "library").selectExpr(*values, "op", *CHANGE_ORDER)
     registered = greatest_per_key(records, ["library_id"], CHANGE_ORDER).where("op <> 'D'")
     listed = latest_export(tracking_exports).selectExpr(*values)

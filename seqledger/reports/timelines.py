@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from seqledger.business.periods import first_sightings
 from seqledger.functions.times import END_OF_TIME, period_end, seconds_between
 from seqledger.operators.joins import splittable
-from seqledger.operators.periods import first_sightings
 from seqledger.operators.picking import aggregate, greatest_per_key
 from seqledger.operators.timeline import Timeline
 from seqledger.sources.feeds import CHANGE_ORDER, rows_of

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from seqledger.files import checkpointed, written
 from seqledger.functions.sql import literal
 from seqledger.operators.picking import aggregate
 from seqledger.search.index import PathIndex, search_words
-from seqledger.storage.files import checkpointed, written
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 

@@ -12,6 +12,10 @@ from seqledger.functions.cells import clean, filled
 from seqledger.functions.sql import literal
 from seqledger.operators.picking import aggregate
 
+# Statuses that show that a workflow run has begun, waiting included, and that it is over.
+STARTED_STATUSES = ("READY", "INITIALIZING", "QUEUED", "PREPARING_INPUTS", "RUNNING")
+ENDED_STATUSES = ("SUCCEEDED", "FAILED", "ABORTED")
+
 # Sort fields by which the later of two changes is the greater.
 CHANGE_ORDER = ("cdc_timestamp", "change_seq")
 

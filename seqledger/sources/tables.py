@@ -7,11 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger import files
 from seqledger.session import prepare
 from seqledger.sources import landing
 from seqledger.sources.schemas import REQUIRED_SOURCES, SOURCE_SCHEMAS
 from seqledger.sources.spreadsheets import read_sheet
-from seqledger.storage import files
 
 
 class Sources:
@@ -19,6 +19,7 @@ class Sources:
 
     ``given`` supplies tables from elsewhere, such as a metastore. ``object_landing`` names the day
     folders of the file feed (see ``landing``); loads then open only the days that they need.
+    ``verify`` refuses a Parquet table that lacks a declared column, which would read as null.
     """
 
     def __init__(
@@ -27,18 +28,20 @@ class Sources:
         folder: str,
         given: Mapping[str, DataFrame] | None = None,
         object_landing: str | None = None,
+        verify: bool = False,
     ):
         self.spark = prepare(spark)
         self.folder = folder
         self._given = dict(given or {})
         self._object_landing = object_landing
+        self._verify = verify
         self._opened = dict(self._given)
         for name, rows in self._given.items():
             SOURCE_SCHEMAS[name].require(rows, name)
 
     def reopened(self) -> Sources:
         """The same sources, including the files that have arrived since they were first read."""
-        return Sources(self.spark, self.folder, self._given, self._object_landing)
+        return Sources(self.spark, self.folder, self._given, self._object_landing, self._verify)
 
     def has(self, name: str) -> bool:
         """False for an optional table that is absent. A missing required one fails when read."""
@@ -64,7 +67,11 @@ class Sources:
         schema = SOURCE_SCHEMAS[name]
         if not self._holds(f"{name}.parquet") and self._holds(f"{name}.csv"):
             return read_sheet(self.spark, f"{self.folder}/{name}.csv", schema)
-        return self.spark.read.schema(schema.ddl).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if self._verify:
+            found = self.spark.read.parquet(path)
+            schema.require(found.drop(*set(found.columns).difference(schema.names)), name)
+        return self.spark.read.schema(schema.ddl).parquet(path)
 
     def _holds(self, file_name: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{file_name}")

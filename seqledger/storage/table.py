@@ -17,10 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqledger import files
 from seqledger.functions.sql import struct
 from seqledger.operators.joins import key_sieve, with_keys, without_keys
 from seqledger.operators.picking import greatest_per_key
-from seqledger.storage import files
 from seqledger.storage.schema import Schema
 
 FULL, APPEND, MERGE = "full", "append", "merge"
@@ -30,7 +30,7 @@ NO_HORIZON = "none"
 # A table is rewritten as one batch after this many merges, which bounds the cost of reading it.
 MERGES_BEFORE_COMPACTION = 32
 # From this size on, stored rows are sieved by the incoming keys before they are shuffled.
-LARGE_TABLE_BYTES = 2 * 1024**3
+LARGE_TABLE_BYTES = 256 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ class StoredTable:
         self._write(APPEND, rows, horizon)
 
     def append_unseen(
-        self, rows: DataFrame, horizon: datetime | None = None, among: str = "true"
+        self, rows: DataFrame, horizon: datetime | None = None, among: str | None = None
     ) -> None:
         """Add the rows whose key is not stored yet; nulls in a key equal each other.
 
@@ -135,7 +135,7 @@ class StoredTable:
         """
         self._refuse_drift(rows)
         if self.exists():
-            stored = self.candidates(rows, self.spec.key).where(among)
+            stored = self.read().where(among) if among else self.candidates(rows, self.spec.key)
             rows = without_keys(rows, stored.selectExpr(*self.spec.key))
         self._write(APPEND, rows, horizon)
 
@@ -159,7 +159,7 @@ class StoredTable:
         self.compact(beyond=MERGES_BEFORE_COMPACTION)
 
     def compact(self, beyond: int = 1) -> None:
-        """Rewrite a table of more than ``beyond`` batches as one, with the same rows and horizon."""
+        """Rewrite a table of more than ``beyond`` batches as one, keeping rows and horizon."""
         if len(self._live_batches()) > beyond:
             self._write(FULL, self.read(), self.horizon())
 

@@ -6,11 +6,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from seqledger.files import checkpointed
 from seqledger.operators.joins import splittable, with_keys
 from seqledger.session import prepare
 from seqledger.sources.feeds import FeedId
 from seqledger.sources.schemas import SOURCE_SCHEMAS
-from seqledger.storage.files import checkpointed
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 

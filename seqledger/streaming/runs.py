@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from seqledger.business.workflow_state import RUN_END, RUN_START, STATE_RECENCY
+from seqledger.files import checkpointed
 from seqledger.functions.cells import filled
 from seqledger.operators.picking import aggregate
 from seqledger.sources.feeds import SEQUENCED_LIBRARY, SEQUENCING_RUN, WORKFLOW_RUN, rows_of
 from seqledger.sources.schemas import WORKFLOW_CHANGES
-from seqledger.storage.files import checkpointed
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import TableSpec
 from seqledger.streaming.follower import JoiningFollower, held_table

@@ -1,13 +1,13 @@
 """Hubs: one row per business key, with its best source and its first and last sighting."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from seqledger.functions import hashing
 from seqledger.functions.cells import filled
-from seqledger.functions.hashing import hash_key, object_address
 from seqledger.functions.sql import literal
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Writer
@@ -21,6 +21,7 @@ from seqledger.vault import origins
 from seqledger.vault.origins import FromOrigins, Origin, best_offers
 
 
+@dataclass(frozen=True, eq=False, repr=False)
 class Hub(FromOrigins):
     """The keys of one kind of entity.
 
@@ -28,13 +29,23 @@ class Hub(FromOrigins):
     ``last_seen_datetime``. Nothing is ever removed, not even by a delete in the source.
     """
 
-    def __init__(self, entity: str, id_column: str, sources: Sequence[Origin]):
-        self.entity = entity
-        self.ids: tuple[str, ...] = (id_column,)
-        self.hash_key = f"{entity}_hk"
-        self.hash_value = hash_key(id_column)
-        self.origins = sources
-        self.table = TableSpec(f"hub_{entity}", self._schema, key=(self.hash_key,))
+    entity: str
+    ids: tuple[str, ...]
+    origins: Sequence[Origin]
+
+    @property
+    def hash_key(self) -> str:
+        """The name of the hash key column."""
+        return f"{self.entity}_hk"
+
+    @property
+    def hash_value(self) -> str:
+        """SQL for the hash key, from the business key."""
+        return hashing.hash_key(*self.ids)
+
+    @cached_property
+    def table(self) -> TableSpec:
+        return TableSpec(f"hub_{self.entity}", self._schema, key=(self.hash_key,))
 
     def sightings(self, inputs: Inputs) -> DataFrame:
         return self._stamped(self._keys(inputs), inputs)
@@ -72,15 +83,14 @@ class Hub(FromOrigins):
 class ObjectHub(Hub):
     """The hub of stored objects, whose business key is a bucket and a path. It is the largest."""
 
-    def __init__(self, sources: Sequence[Origin]):
-        self.entity = "object"
-        self.ids = ADDRESS
-        self.hash_key = "s3object_hk"
-        self.hash_value = hash_key(object_address(*ADDRESS))
-        self.origins = sources
+    hash_key = "s3object_hk"
+    hash_value = hashing.hash_key(hashing.object_address(*ADDRESS))
+
+    @cached_property
+    def table(self) -> TableSpec:
         # A slash in a bucket's name could give two objects one address.
         key = (self.hash_key, "bucket")
-        self.table = TableSpec("hub_object", self._schema, key, cluster_by=(self.hash_key,))
+        return TableSpec("hub_object", self._schema, key, cluster_by=(self.hash_key,))
 
 
 def _tracked_rows(inputs: Inputs) -> DataFrame:
@@ -94,7 +104,7 @@ def _laboratory_hub(entity: str, register_id: feeds.FeedId | None = None) -> Hub
     id_column = f"{entity}_id"
     register = [origins.REGISTER.ids(register_id)] if register_id else []
     tracked = replace(origins.TRACKING_CHANGES, read=_tracked_rows)
-    return Hub(entity, id_column, (tracked, *origins.retired_sheets(id_column), *register))
+    return Hub(entity, (id_column,), (tracked, *origins.retired_sheets(id_column), *register))
 
 
 HUB_LIBRARY = _laboratory_hub("library", feeds.LIBRARY)
@@ -108,7 +118,7 @@ HUB_EXPERIMENT = _laboratory_hub("experiment")
 
 HUB_SEQUENCING_RUN = Hub(
     "sequencing_run",
-    "sequencing_run_id",
+    ("sequencing_run_id",),
     (
         origins.PORTAL_SEQUENCE_EVENTS,
         origins.PORTAL_SEQUENCES,
@@ -120,7 +130,7 @@ HUB_SEQUENCING_RUN = Hub(
 )
 HUB_WORKFLOW_RUN = Hub(
     "workflow_run",
-    "portal_run_id",
+    ("portal_run_id",),
     (
         origins.frozen("legacy_workflows"),
         origins.WORKFLOWS.ids(feeds.WORKFLOW_RUN),
@@ -129,7 +139,7 @@ HUB_WORKFLOW_RUN = Hub(
         ),
     ),
 )
-HUB_OBJECT = ObjectHub((origins.FILE_FEED, origins.frozen("legacy_objects")))
+HUB_OBJECT = ObjectHub("object", ADDRESS, (origins.FILE_FEED, origins.frozen("legacy_objects")))
 
 LIBRARY_PARTNER_HUBS = (
     HUB_SAMPLE,

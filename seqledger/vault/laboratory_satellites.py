@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seqledger.functions.cells import clean, cleaned
-from seqledger.functions.sql import nulls_greatest
+from seqledger.functions.sql import greatest_first, nulls_greatest
 from seqledger.functions.times import latest_first
 from seqledger.operators.picking import greatest_per_key, least_per_key
 from seqledger.sources import feeds
@@ -21,6 +21,7 @@ RUN_SHEET_ATTRIBUTES = (*REGISTER_ATTRIBUTES, "sample_source")
 TRACKING_ATTRIBUTES = (*RUN_SHEET_ATTRIBUTES, "truseq_index")
 
 _COMMIT = "op, cdc_timestamp timestamp_ntz"
+_LAST_RECORD_FIRST = greatest_first("change_seq")
 
 
 def _latest_register_row(libraries: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def _latest_register_row(libraries: DataFrame) -> DataFrame:
     return least_per_key(
         libraries.selectExpr(*texts, "op", *feeds.CHANGE_ORDER),
         ["library_id"],
-        [latest_first("cdc_timestamp"), *nulls_greatest("phenotype"), "~change_seq"],
+        [latest_first("cdc_timestamp"), *nulls_greatest("phenotype"), _LAST_RECORD_FIRST],
     )
 
 
@@ -57,7 +58,7 @@ def _register_satellite(hub: Hub, business_id: feeds.FeedId, *attributes: str) -
     """Every distinct change of a register record. A change belongs to exactly one hub key."""
 
     def under_one_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return least_per_key(rows, key, [hub.hash_key, "~change_seq"])
+        return least_per_key(rows, key, [hub.hash_key, _LAST_RECORD_FIRST])
 
     texts = ("record_id", *attributes)
     return Satellite(

@@ -69,13 +69,13 @@ class FromOrigins(Model):
         return [each.staged for each in self.origins if each.staged and each.takes_part(load)]
 
     def has_input(self, inputs: Inputs) -> bool:
-        return bool(self._present(inputs))
+        return bool(self.present_origins(inputs))
 
     def offers(self, inputs: Inputs, names: Sequence[str]) -> DataFrame:
         """The named columns of all origins' rows, with the origin's ``source_rank`` from 1."""
         return union_all(
             origin.select(inputs, names, f"{self.origins.index(origin) + 1} AS source_rank")
-            for origin in self._present(inputs)
+            for origin in self.present_origins(inputs)
         )
 
     @property
@@ -84,7 +84,8 @@ class FromOrigins(Model):
         sources = ", ".join(literal(origin.source) for origin in self.origins)
         return f"elt(source_rank, {sources}) AS record_source"
 
-    def _present(self, inputs: Inputs) -> list[Origin]:
+    def present_origins(self, inputs: Inputs) -> list[Origin]:
+        """The origins that take part in the load, and whose source exists."""
         return [
             origin
             for origin in self.origins

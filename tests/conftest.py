@@ -15,7 +15,6 @@ from tests.site import Site
 SETTINGS = {
     "spark.sql.session.timeZone": "Australia/Melbourne",
     "spark.sql.shuffle.partitions": "4",
-    "spark.buffer.pageSize": "1m",
     "spark.log.level": "ERROR",
 }
 

@@ -80,7 +80,12 @@ POOLS = {
         ("is_current_state", "is_delete_marker", "is_accessible", "id_matches_reference"), FLAGS
     ),
 }
-POOLS_BY_TYPE = {"string": TEXTS, "timestamp_ntz": TIMES, "bigint": [0, 5, 2**62], "smallint": [0, 1]}
+POOLS_BY_TYPE = {
+    "string": TEXTS,
+    "timestamp_ntz": TIMES,
+    "bigint": [0, 5, 2**62],
+    "smallint": [0, 1],
+}
 NEVER_NULL = {
     *("op", "cdc_timestamp", "source_table", "record_id", "s3_object_id", "exported_at"),
     *("partition_0", "partition_1", "partition_2", "workflow_id", "libraryrun_id"),

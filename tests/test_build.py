@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from seqledger import MODELS, Sources, Warehouse, build
+from seqledger.catalog import LAYERS, select
 from seqledger.jobs import marts_sql
 from seqledger.jobs.trial import CATCH_UP_TIME, EVERYTHING, preview
-from seqledger.plans.catalog import LAYERS, select
 from seqledger.plans.warehouse import TEST_RESULTS
 from seqledger.quality.checks import ChecksFailed, require_passed
 from tests.comparing import assert_matches_sql, assert_same_rows

@@ -3,15 +3,17 @@
 import math
 import statistics
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import pytest
 
 from seqledger.jobs import laboratory_reports, object_reports
 from seqledger.jobs.business_sql import CURRENT_RUNS_SQL
+from seqledger.jobs.trial import CATCH_UP_TIME
 from seqledger.reports.durations import PRIOR_SECONDS, DurationModel
 from seqledger.storage.schema import Schema
 from tests.comparing import run_sql
-from tests.site import rows
+from tests.site import day, record, rows
 
 EXAMPLES = Schema("workflow_name, library_count bigint, actual_seconds double")
 
@@ -88,3 +90,26 @@ def test_without_examples_the_model_falls_back_on_its_prior(spark):
     model = DurationModel.fit(EXAMPLES.frame(spark))
     predicted = model.predict(EXAMPLES.frame(spark, [("qc", 3, None)]))
     assert rows(predicted, "predicted_seconds") == [(pytest.approx(PRIOR_SECONDS),)]
+
+
+def test_only_runs_far_beyond_their_usual_time_are_overdue(spark, site):
+    def run(name: str, op: str = "I", **hours_ago: int) -> list[dict]:
+        times = {status: CATCH_UP_TIME - timedelta(hours=ago) for status, ago in hours_ago.items()}
+        return [record("run", name, day(1), portal_run_id=name, definition_ref="d", op=op)] + [
+            record("state", name + status, day(1), run_ref=name, status=status, state_timestamp=at)
+            for status, at in times.items()
+        ]
+
+    site.add(
+        "workflow_changes",
+        record("definition", "d", day(1), workflow_name="qc"),
+        *run("usual", READY=50, SUCCEEDED=48),
+        *run("failed", READY=50, FAILED=1),
+        *run("stuck", READY=7),
+        *run("slow", READY=5),
+        *run("deleted", "D", READY=7),
+        *run("never started", DRAFT=90),
+    )
+    overdue = laboratory_reports.overdue_workflow_runs(spark, str(site.source_dir))
+    shown = rows(overdue, "portal_run_id", "elapsed_seconds", "predicted_seconds")
+    assert shown == [("stuck", 7 * 3600, pytest.approx(2 * 3600))]

@@ -1,4 +1,4 @@
-"""The retired portal's optional tables: their five satellites, and their place among the sources."""
+"""The retired portal's optional tables: their satellites, and their place among the sources."""
 
 from datetime import date
 

@@ -69,6 +69,16 @@ def test_a_given_table_must_have_the_declared_columns(spark, tmp_path):
         Sources(spark, str(tmp_path), given={"run_aliases": spark.range(1)})
 
 
+def test_a_verified_table_may_have_more_columns_but_not_fewer(spark, site, tmp_path):
+    wider = site.source("run_aliases").selectExpr("*", "1 AS extra")
+    wider.write.parquet(str(tmp_path / "run_aliases.parquet"))
+    site.source("lims_sheet").drop("notes").write.parquet(str(tmp_path / "lims_sheet.parquet"))
+    sources = Sources(spark, str(tmp_path), verify=True)
+    assert "extra" not in sources.read("run_aliases").columns
+    with pytest.raises(SchemaDriftError, match="column notes is missing"):
+        sources.read("lims_sheet")
+
+
 def test_an_increment_opens_no_earlier_day_folder(spark, site, tmp_path):
     new_year = day(1)
     landed_early = {"partition_0": "2024", "partition_1": "12", "partition_2": "31"}

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from seqledger.cli import FOLLOWERS
-from seqledger.sources.catalog import Sources
+from seqledger.sources.tables import Sources
 from seqledger.streaming.runs import WorkflowStatusFollower
 from tests.site import day, record, rows, write_source
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from seqledger import files
 from seqledger.operators import joins
-from seqledger.storage import files
 from seqledger.storage import table as storage
 from seqledger.storage.schema import Schema, SchemaDriftError
 from seqledger.storage.table import StoredTable, TableSpec, take_new
@@ -58,7 +58,8 @@ def test_merge_updates_listed_columns_and_stores_only_what_changed(table, batch)
     table.merge(batch(("a", "red", 1), ("b", "red", None), ("c", "red", 3)), day(1))
     incoming = batch(("a", "blue", 1), ("b", "blue", 2), ("d", "blue", 4))
     table.merge(incoming, day(2), update=take_new("size"))
-    assert rows(table.read()) == [("a", "red", 1), ("b", "red", 2), ("c", "red", 3), ("d", "blue", 4)]
+    expected = [("a", "red", 1), ("b", "red", 2), ("c", "red", 3), ("d", "blue", 4)]
+    assert rows(table.read()) == expected
     assert rows(table.read(since=day(2)), "name") == [("b",), ("d",)]
 
 
