@@ -3,6 +3,8 @@
 No conversion raises: a cell that is not exactly of the expected form becomes null.
 """
 
+from collections.abc import Iterable
+
 from seqledger.functions.sql import regex
 
 # Spellings of the file feed's flags, in any letter case.
@@ -30,9 +32,9 @@ def filled(*cells: str) -> str:
     return " AND ".join(f"{cell} <> ''" for cell in cells)
 
 
-def joined(*cells: str) -> str:
-    """The cells run together, nulls left out; empty only for a blank row."""
-    return f"concat_ws('', {', '.join(cells)})"
+def any_filled(cells: Iterable[str]) -> str:
+    """True unless all of the cells are null or empty."""
+    return "(" + " OR ".join(map(filled, cells)) + ")"
 
 
 def has_form(cell: str, form: str) -> str:

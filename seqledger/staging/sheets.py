@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from seqledger.functions.cells import clean, cleaned, joined, strict_date, strict_integer
+from seqledger.functions.cells import any_filled, clean, cleaned, strict_date, strict_integer
 from seqledger.functions.sql import literal
 from seqledger.operators.picking import aggregate
 from seqledger.plans.load import Inputs
@@ -31,10 +31,9 @@ class TrackingHistory(Model):
     table = TableSpec("stage_tracking_sheet", TRACKING_CELLS + LINEAGE, key=TRACKING_CELLS.names)
 
     def sightings(self, inputs: Inputs) -> DataFrame:
-        content = joined(*(name for name in TRACKING_CELLS.names if name != "sheet_name"))
         return (
             inputs.exports("tracking_sheet")
-            .where(f"{content} <> ''")
+            .where(any_filled(TRACKING_CELLS.without("sheet_name").names))
             .selectExpr(
                 *cleaned(*TRACKING_CELLS.names),
                 "exported_at AS load_datetime",
@@ -76,7 +75,7 @@ def typed_run_sheet(sheet: DataFrame) -> DataFrame:
         "load_datetime": f"CAST({day} AS timestamp_ntz) + INTERVAL {RUN_SHEET_HOUR} HOURS",
         "record_source": "'lims_sheet'",
     }
-    rows = sheet.where(f"{joined(*LIMS_CELLS.names)} <> ''")
+    rows = sheet.where(any_filled(LIMS_CELLS.names))
     return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 

@@ -22,20 +22,28 @@ TYPED_CELLS = Schema(
 
 def first_reported_lines(exports: DataFrame) -> DataFrame:
     """The typed rows of each usage line from the first export that has it, repeats included."""
-    lines = exports.where(f"{clean(cells.joined(*USAGE_CELLS.names))} <> ''").selectExpr(
-        f"{hash_diff(clean('usage_id'), clean('billing_date'))} AS usage_hash",
+    # One test of the whole row: the optimizer would restate a test of each cleaned cell for every
+    # combination of the cells' aliases below.
+    whole_row = f"concat_ws('', {', '.join(USAGE_CELLS.names)})"
+    lines = exports.where(cells.filled(clean(whole_row))).selectExpr(
+        "*",
+        f"coalesce({clean('usage_id')}, '') AS line_id",
+        f"coalesce({clean('billing_date')}, '') AS line_date",
+    )
+    line = ["line_id", "line_date"]
+    first_exports = aggregate(lines, line, "min(exported_at) AS exported_at")
+    return lines.join(splittable(first_exports), [*line, "exported_at"], "left_semi").selectExpr(
+        f"{hash_diff(*line)} AS usage_hash",
         *(f"{_typed(name)} AS {name}" for name in USAGE_CELLS.names),
         "exported_at AS load_datetime",
         "'usage_report' AS record_source",
     )
-    first_exports = aggregate(lines, ["usage_hash"], "min(load_datetime) AS load_datetime")
-    return lines.join(splittable(first_exports), ["usage_hash", "load_datetime"], "left_semi")
 
 
 def cast_rejects(exports: DataFrame) -> DataFrame:
     """The distinct filled cells that staging would turn into null, with the reason."""
     suspects = ", ".join(
-        f"'{name}', IF({_typed(name)} IS NULL, {clean(name)}, NULL), {data_type.startswith('dec')}"
+        f"'{name}', IF({_typed(name)} IS NULL, {clean(name)}, NULL), {'decimal' in data_type}"
         for name, data_type in TYPED_CELLS.types.items()
     )
     rejects = exports.selectExpr(
