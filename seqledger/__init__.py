@@ -1,8 +1,19 @@
 """A Data Vault warehouse for a genome sequencing centre, loaded and queried with PySpark."""
 
 from seqledger.catalog import MODELS, build, select
+from seqledger.errors import WarehouseError
 from seqledger.plans.load import Inputs, Load
 from seqledger.plans.warehouse import Upstream, Warehouse
 from seqledger.sources.tables import Sources
 
-__all__ = ["MODELS", "Inputs", "Load", "Sources", "Upstream", "Warehouse", "build", "select"]
+__all__ = [
+    "MODELS",
+    "Inputs",
+    "Load",
+    "Sources",
+    "Upstream",
+    "Warehouse",
+    "WarehouseError",
+    "build",
+    "select",
+]

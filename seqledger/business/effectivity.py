@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from seqledger.business.periods import first_sightings, periods, revised_periods
+from seqledger.business.periods import PERIOD, first_sightings, periods, revised_periods
 from seqledger.functions.cells import filled
 from seqledger.functions.hashing import hash_diff
 from seqledger.operators.joins import union_all
@@ -21,8 +21,6 @@ from seqledger.vault import links
 from seqledger.vault.links import Link
 from seqledger.vault.origins import REGISTER, RUN_SHEET, TRACKING_SIGHTINGS, FromOrigins, Origin
 
-PERIOD = Schema("effective_from timestamp_ntz, effective_to timestamp_ntz, is_current smallint")
-
 _SHEETS = [
     sheet.with_values(effective_from="load_datetime") for sheet in (TRACKING_SIGHTINGS, RUN_SHEET)
 ]

@@ -53,6 +53,7 @@ def _mine(inputs: Inputs, **ids: str) -> DataFrame:
     )
 
 
+# One row per object, to find the files of a run or of a format.
 _BY_RUN = _mined_table("object_by_run", "portal_run_id, sequencing_run_id")
 OBJECT_BY_RUN = Computed(
     _BY_RUN,
@@ -66,6 +67,7 @@ OBJECT_BY_RUN = Computed(
     tests=object_satellite_checks(_BY_RUN),
 )
 
+# One row per object and library that its path mentions, to find a library's files.
 _BY_LIBRARY = _mined_table("object_by_library", "library_id")
 OBJECT_BY_LIBRARY = Computed(
     _BY_LIBRARY,

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from seqledger.business.effectivity import PERIOD
 from seqledger.business.object_paths import object_satellite_checks
+from seqledger.business.periods import PERIOD
+from seqledger.errors import WarehouseError
 from seqledger.functions.hashing import hash_diff
 from seqledger.functions.sql import flag, nulls_greatest
 from seqledger.functions.times import period_end
@@ -47,7 +48,7 @@ def _version_periods(states: DataFrame, version: tuple[str, ...], *recorded: str
 def _current_periods(inputs: Inputs) -> DataFrame:
     """The periods of the versions that have new history. A state that recurs keeps its last."""
     if inputs.target is not None and SAT_OBJECT_HISTORY not in inputs.stored:
-        raise ValueError("stored object periods can only be revised from a stored history")
+        raise WarehouseError("stored object periods can only be revised from a stored history")
     version = ("s3object_hk", "version_id")
     touched = inputs.new_rows(SAT_OBJECT_HISTORY).select(*version) if inputs.horizon else None
     history = inputs.read(SAT_OBJECT_HISTORY, among=touched).where("version_id IS NOT NULL")
@@ -72,6 +73,7 @@ def daily_periods(changes: DataFrame) -> DataFrame:
 
 
 def _covered_buckets(inputs: Inputs) -> DataFrame:
+    """The buckets that the file feed serves. In these the retired index is out of date."""
     from_feed = inputs.read(HUB_OBJECT, repeats_ok=True).where("record_source = 'object_changes'")
     return from_feed.select("bucket").distinct()
 
@@ -86,9 +88,8 @@ def _live_files(inputs: Inputs) -> DataFrame:
     else:
         # Without stored periods, the same rows come far cheaper straight from the sources.
         live = objects.live_versions(inputs.unbounded.changes("object_changes"), *FILE_FACTS.names)
-        retired = inputs.sources.read("legacy_objects").where(
-            f"{objects.HAS_ADDRESS} AND {inputs.load.legacy}"
-        )
+        index = inputs.sources.read("legacy_objects")
+        retired = index.where(objects.HAS_ADDRESS if inputs.load.legacy else "false")
     fallback = retired.join(splittable(inputs.read(COVERED_BUCKETS)), "bucket", "left_anti")
     indexed_facts = FILE_FACTS.without("storage_class").names
     return live.selectExpr(*ADDRESS, *FILE_FACTS.names, "true AS from_feed").unionByName(

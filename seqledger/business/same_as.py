@@ -43,6 +43,7 @@ def _same_as(hub: Hub, upstream: Model, pairs: Callable[[Inputs], DataFrame]) ->
 
 
 def _library_aliases(inputs: Inputs) -> DataFrame:
+    """New top-up and rerun ids with the library that they extend, which need not be known."""
     aliases = inputs.new_rows(HUB_LIBRARY).where(is_library_alias("library_id"))
     return aliases.selectExpr(
         f"{base_library_id('library_id')} AS base_library_id",
@@ -52,6 +53,7 @@ def _library_aliases(inputs: Inputs) -> DataFrame:
 
 
 def _run_aliases(inputs: Inputs) -> DataFrame:
+    """The whole list as it stands; ``reports.identities`` follows its chains and finds cycles."""
     ids = ("base_portal_run_id", "alias_portal_run_id")
     pairs = inputs.read(STAGE_RUN_ALIASES).where(filled(*ids))
     return pairs.selectExpr(*ids, "'run_aliases' AS record_source").distinct()

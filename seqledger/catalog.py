@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from seqledger.business import object_paths, object_state, same_as, workflow_state
 from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
+from seqledger.errors import WarehouseError
 from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
 from seqledger.marts.lims import MART_LIMS
 from seqledger.marts.workflows import MART_WORKFLOW
 from seqledger.plans.load import Load
 from seqledger.plans.model import Model
-from seqledger.plans.warehouse import Warehouse
+from seqledger.plans.warehouse import Warehouse, with_upstream
 from seqledger.quality.checks import report_failures
 from seqledger.staging.sheets import STAGE_LIMS_SHEET, STAGE_RUN_ALIASES, STAGE_TRACKING_SHEET
 from seqledger.staging.usage import STAGE_USAGE_REPORT
@@ -55,17 +56,14 @@ ON_DEMAND = (object_state.OBJECT_DAILY_PERIODS,)
 
 
 def select(names: Iterable[str]) -> list[Model]:
-    """The models picked by model names, layer names or patterns such as ``hub_*``."""
+    """The models picked by model names, layer names or patterns such as ``hub_*``.
+
+    A trailing ``+`` adds everything downstream, which a full refresh of a history should include.
+    """
     chosen: dict[Model, None] = {}
     for name in names:
-        found = [
-            *LAYERS.get(name, ()),
-            *(model for model in MODELS if fnmatchcase(model.table.name, name)),
-            *(model for model in ON_DEMAND if model.table.name == name),
-        ]
-        if not found:
-            raise LookupError(f"no model or layer matches {name!r}")
-        chosen |= dict.fromkeys(found)
+        found = _matching(name.removesuffix("+"))
+        chosen |= dict.fromkeys(found + _readers(found) if name.endswith("+") else found)
     return list(chosen)
 
 
@@ -78,3 +76,20 @@ def build(warehouse: Warehouse, run_time: datetime, legacy: bool = False) -> Dat
     results = warehouse.test(MODELS)
     report_failures(results)
     return results
+
+
+def _matching(name: str) -> list[Model]:
+    found = [
+        *LAYERS.get(name, ()),
+        *(model for model in MODELS if fnmatchcase(model.table.name, name)),
+        *(model for model in ON_DEMAND if model.table.name == name),
+    ]
+    if not found:
+        raise WarehouseError(f"no model or layer matches {name!r}")
+    return found
+
+
+def _readers(models: list[Model]) -> list[Model]:
+    """The models that read one of these, directly or not, in a load of all sources."""
+    load = Load(datetime.min, legacy=True)
+    return [each for each in MODELS if set(models).intersection(with_upstream([each], load))]

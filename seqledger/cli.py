@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from seqledger import catalog
+from seqledger.errors import WarehouseError
 from seqledger.jobs import (
     business,
     hubs,
@@ -34,6 +35,8 @@ from seqledger.streaming.runs import LibraryRunFollower, WorkflowStatusFollower
 from seqledger.streaming.samples import SampleEffectivityFollower
 from seqledger.vault.hubs import HUB_OBJECT
 
+log = logging.getLogger("seqledger")
+
 JOBS = {
     name: function
     for module in (
@@ -75,7 +78,9 @@ def run(arguments: Namespace) -> None:
 
 def test(arguments: Namespace) -> int:
     """Run the selected models' data tests; the exit status is 1 if any finds rows."""
-    failures = report_failures(_warehouse(arguments).test(catalog.select(arguments.select)))
+    results = _warehouse(arguments).test(catalog.select(arguments.select))
+    failures = report_failures(results)
+    log.info("%d of %d tests failed", len(failures), results.count())
     return 1 if failures else 0
 
 
@@ -125,17 +130,27 @@ def search(arguments: Namespace) -> None:
     _deliver(searcher.search(arguments.searches, arguments.limit), arguments)
 
 
+def jobs(arguments: Namespace) -> None:
+    """List the ready-made jobs and what each returns."""
+    for name, function in JOBS.items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
 def job(arguments: Namespace) -> None:
     """Run a ready-made job on a source folder."""
     _deliver(JOBS[arguments.name](_session(), arguments.sources), arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command and return its exit status, which is 2 if the request is refused."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("seqledger").setLevel(logging.INFO)
-    return arguments.command(arguments) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return arguments.command(arguments) or 0
+    except WarehouseError as refusal:
+        log.error("%s", refusal)
+        return 2
 
 
 def _parser() -> ArgumentParser:
@@ -144,7 +159,7 @@ def _parser() -> ArgumentParser:
     stored.set_defaults(sources="", object_landing=None)
     loading.add_argument("--sources", required=True, help="folder of the source tables")
     loading.add_argument("--object-landing", help="day folders to read the file feed from")
-    loading.add_argument("--run-time", required=True, type=_utc, help="as 2025-05-01T00:00, UTC")
+    loading.add_argument("--run-time", required=True, type=utc_time, help="as 2025-05-01T00:00")
     loading.add_argument("--legacy", action="store_true", help="also read the retired sources")
     selecting.add_argument("select", nargs="*", default=["*"], help="models, layers or patterns")
     delivering.add_argument("--output", help="new folder for the result; otherwise it is shown")
@@ -179,13 +194,15 @@ def _parser() -> ArgumentParser:
     options.add_argument("--index", required=True, help="folder of the index")
     options.add_argument("--loose", action="store_true", help="forgive typing errors")
     options.add_argument("--limit", type=int, default=20, help="hits per search")
+    add(jobs)
     options = add(job, delivering)
-    options.add_argument("name", choices=sorted(JOBS), metavar="name", help="one of %(choices)s")
+    options.add_argument("name", choices=JOBS, metavar="name", help="see the jobs command")
     options.add_argument("--sources", required=True, help="folder of the source tables")
     return parser
 
 
-def _utc(text: str) -> datetime:
+def utc_time(text: str) -> datetime:
+    """An ISO 8601 date or time as the zoneless UTC that the warehouse stores."""
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 

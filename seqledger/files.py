@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger.errors import WarehouseError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,6 +16,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def verbatim(location: str) -> str:
+    """The location as a pattern that matches only itself; Spark reads paths as patterns."""
+    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in location)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below the folder."""
     file_system, path = _resolve(spark, folder)
@@ -22,8 +29,7 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the sub-folders that a Spark write has marked as complete."""
-    plain = "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in folder)
-    file_system, pattern = _resolve(spark, f"{plain}/*/_SUCCESS")
+    file_system, pattern = _resolve(spark, f"{verbatim(folder)}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
@@ -56,7 +62,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if in_use is None:
         if named is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise WarehouseError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="seqledger-"))
     return named or context.getCheckpointDir()
 

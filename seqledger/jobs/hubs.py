@@ -9,7 +9,7 @@ from seqledger.vault.hubs import HUB_LIBRARY, HUB_OBJECT, HUB_WORKFLOW_RUN, LIBR
 
 def hub_library(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every library id of the sheets and the register, with its best source and its sightings."""
-    return replay(spark, source_dir, [HUB_LIBRARY]).read(HUB_LIBRARY)
+    return replay(spark, source_dir, [HUB_LIBRARY], upstream=Upstream.LOAD).read(HUB_LIBRARY)
 
 
 def hub_metadata_entities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
 from seqledger.jobs.trial import BACKFILL, CATCH_UP, GO_LIVE_WITHOUT_LEGACY, replay
-from seqledger.quality import source_checks
-from seqledger.quality.source_checks import audit
+from seqledger.quality.source_checks import (
+    KEY_CHECKS,
+    RELATIONSHIP_CHECKS,
+    UNIQUE_CHECKS,
+    VALUE_CHECKS,
+    audit,
+    blank_counts,
+)
 from seqledger.reports.feed_audit import early_references
 from seqledger.sources.tables import Sources
 from seqledger.staging.usage import cast_rejects
@@ -15,26 +21,26 @@ from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY, SAT_OBJECT_LEG
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls and empty text in the source columns that the vault needs as keys."""
-    return source_checks.blank_counts(Sources(spark, source_dir), source_checks.KEY_CHECKS)
+    return blank_counts(Sources(spark, source_dir), KEY_CHECKS)
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values that break a source's unique key."""
-    return audit(Sources(spark, source_dir), source_checks.UNIQUE_CHECKS).selectExpr(
+    return audit(Sources(spark, source_dir), UNIQUE_CHECKS).violations.selectExpr(
         "check_name", "get(value, 0) AS value_1", "get(value, 1) AS value_2", "row_count"
     )
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """The references in the sources whose parent row is missing."""
-    return audit(Sources(spark, source_dir), source_checks.RELATIONSHIP_CHECKS).selectExpr(
+    return audit(Sources(spark, source_dir), RELATIONSHIP_CHECKS).violations.selectExpr(
         "check_name", "value[0] AS missing_value", "row_count AS child_rows"
     )
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The codes and flags in the sources that are outside their declared lists."""
-    return audit(Sources(spark, source_dir), source_checks.VALUE_CHECKS).selectExpr(
+    return audit(Sources(spark, source_dir), VALUE_CHECKS).violations.selectExpr(
         "check_name", "value[0] AS bad_value", "row_count"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.jobs.trial import BACKFILL, CATCH_UP, GO_LIVE, labelled, replay
 from seqledger.plans.load import Load
+from seqledger.plans.warehouse import Upstream
 from seqledger.vault import laboratory_satellites as laboratory
 from seqledger.vault import object_satellites as objects
 from seqledger.vault import sequencing_satellites as sequencing
@@ -30,7 +31,7 @@ def sat_library_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sat_library_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each library's attributes in the tracking sheet, whenever they are new for it."""
-    return _loaded(spark, source_dir, laboratory.SAT_LIBRARY_TRACKING)
+    return _loaded(spark, source_dir, laboratory.SAT_LIBRARY_TRACKING, upstream=Upstream.LOAD)
 
 
 def sat_library_lims(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,6 +109,7 @@ def _loaded(
     source_dir: str,
     satellite: Satellite,
     loads: Sequence[Load] = (GO_LIVE, CATCH_UP),
+    upstream: Upstream = Upstream.DERIVE,
 ) -> DataFrame:
-    stored = replay(spark, source_dir, [satellite], loads).read(satellite)
+    stored = replay(spark, source_dir, [satellite], loads, upstream).read(satellite)
     return stored.selectExpr(*satellite.columns.names)

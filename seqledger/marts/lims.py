@@ -72,7 +72,7 @@ MART_LIMS = Computed(
             *TRACKING_ATTRIBUTES,
             "load_datetime timestamp_ntz",
         ),
-        descending_by=("sequencing_run_date", "library_id"),
+        descending_by=("sequencing_run_date", "library_id", "sequencing_run_id"),
     ),
     _listing,
     upstream=(

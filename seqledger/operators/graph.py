@@ -29,8 +29,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """For unique ``(node, target)`` rows: the ``root`` where each chain ends, and its ``hops``.
 
     A root is a target that points nowhere. Both columns are null for a node on, or leading into, a
-    cycle. Each pass doubles the distance covered. Any endless chain aside, a pass always finishes
-    some node, so the first pass that finishes none leaves exactly the cycles.
+    cycle. Each pass doubles the distance covered. As long as a chain with an end is open, a pass
+    finishes some node, so the first pass that finishes none leaves only the endless chains.
     """
     goes_on = pointers.selectExpr("node AS target", "true AS goes_on")
     chains = pointers.join(splittable(goes_on), "target", "left").selectExpr(

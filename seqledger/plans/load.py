@@ -9,6 +9,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
+from seqledger.errors import WarehouseError
 from seqledger.functions.sql import literal
 from seqledger.operators.joins import with_keys
 from seqledger.sources.tables import Sources
@@ -40,9 +41,9 @@ class Load:
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
-            raise ValueError("the run time is meant as UTC and must not carry a time zone")
+            raise WarehouseError("the run time is meant as UTC and must not carry a time zone")
         if self.lookback < timedelta(0):
-            raise ValueError("a negative lookback would skip rows")
+            raise WarehouseError("a negative lookback would skip rows")
 
     @property
     def stamp(self) -> str:

@@ -13,8 +13,9 @@ from graphlib import TopologicalSorter
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from seqledger.errors import WarehouseError
 from seqledger.plans.load import Inputs, Load
-from seqledger.plans.model import Model
+from seqledger.plans.model import Model, Writer
 from seqledger.quality.checks import RESULTS, Check, check_results
 from seqledger.sources.tables import Sources
 from seqledger.storage.table import StoredTable, TableSpec
@@ -70,23 +71,26 @@ class Warehouse:
         error no further model is started; running the same load again finishes the work.
         """
         self.sources = self.sources.reopened()
-        loading = _with_upstream(models, load) if upstream is Upstream.LOAD else list(models)
+        loading = with_upstream(models, load) if upstream is Upstream.LOAD else list(models)
 
         def load_model(model: Model) -> None:
             left_out = [other for other in model.needs(load) if other not in loading]
             read_as_stored = left_out if upstream is Upstream.STORED else []
             tables = {other: self.table(other.table) for other in (*loading, *read_as_stored)}
-            inputs = self._inputs(model, load, tables, full_refresh and model in models)
-            input_horizons = [self._horizon(other) for other in read_as_stored]
-            self._store(model, inputs, _next_horizon(inputs, input_horizons))
+            from_scratch = full_refresh and model in models
+            inputs = self._inputs(model, load, tables, from_scratch)
+            write = StoredTable.replace if from_scratch else model.writer(inputs)
+            input_horizons = [tables[other].required().horizon() for other in read_as_stored]
+            self._store(model, inputs, write, _next_horizon(inputs, input_horizons))
             on_stored(model)
 
         waits_for = {model: set(model.needs(load)).intersection(loading) for model in loading}
         self._in_order(waits_for, load_model)
 
     def check(self, checks: Sequence[Check]) -> DataFrame:
-        """One row per check, with its outcome on the stored tables."""
-        return check_results(self.spark, checks, cache(lambda spec: self.table(spec).read()))
+        """One row per check, with its outcome on the stored tables, which must have been loaded."""
+        read = cache(lambda spec: self.table(spec).required().read())
+        return check_results(self.spark, checks, read)
 
     def test(self, models: Sequence[Model]) -> DataFrame:
         """Run all checks that the models declare, and keep the results in the warehouse."""
@@ -94,12 +98,6 @@ class Warehouse:
         results.replace(self.check([check for model in models for check in model.checks()]))
         return results.read()
 
-    def _horizon(self, model: Model) -> datetime | None:
-        table = self.table(model.table)
-        if not table.exists():
-            raise LookupError(f"{model.table.name} is needed, but has never been loaded")
-        return table.horizon()
-
     def _inputs(
         self, model: Model, load: Load, stored: Mapping[Model, StoredTable], from_scratch: bool
     ) -> Inputs:
@@ -108,14 +106,13 @@ class Warehouse:
             return Inputs(self.sources, load, stored=stored)
         horizon = table.horizon()
         if horizon is not None and horizon > load.run_time:
-            raise ValueError(f"{model.table.name} is already loaded up to {horizon}")
+            raise WarehouseError(f"{model.table.name} is already loaded up to {horizon}")
         # A table without rows takes everything, whatever earlier loads have looked at.
         return Inputs(self.sources, load, None if table.is_empty() else horizon, table, stored)
 
-    def _store(self, model: Model, inputs: Inputs, horizon: datetime | None) -> None:
+    def _store(self, model: Model, inputs: Inputs, write: Writer, horizon: datetime | None) -> None:
         started = time.monotonic()
         table = self.table(model.table)
-        write = StoredTable.replace if inputs.target is None else model.writer(inputs)
         if model.has_input(inputs):
             write(table, model.rows(inputs), horizon)
         elif inputs.target is None:
@@ -139,11 +136,11 @@ class Warehouse:
                     order.done(running.pop(finished))
 
 
-def _with_upstream(models: Iterable[Model], load: Load) -> list[Model]:
+def with_upstream(models: Iterable[Model], load: Load) -> list[Model]:
     """The models and everything that they read, directly or not."""
     found: dict[Model, None] = {}
     for model in models:
-        found |= dict.fromkeys([*_with_upstream(model.needs(load), load), model])
+        found |= dict.fromkeys([*with_upstream(model.needs(load), load), model])
     return list(found)
 
 

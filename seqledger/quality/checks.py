@@ -16,6 +16,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqledger.errors import WarehouseError
 from seqledger.functions.sql import literal, one_of
 from seqledger.operators.joins import union_all
 from seqledger.operators.picking import aggregate
@@ -38,7 +39,7 @@ class Named(Protocol):
 Reader = Callable[[Named], DataFrame]
 
 
-class ChecksFailed(AssertionError):
+class ChecksFailed(WarehouseError):
     """At least one data test found rows."""
 
 

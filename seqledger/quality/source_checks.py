@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -88,8 +89,15 @@ VALUE_CHECKS = {
 }
 
 
-def audit(sources: Sources, checks: dict[str, Check]) -> DataFrame:
-    """Log whether each of the named checks passes, and return their ``violations``."""
+class Audit(NamedTuple):
+    """Whether each named check passed, and the offending values of those that did not."""
+
+    passed: dict[str, bool]
+    violations: DataFrame
+
+
+def audit(sources: Sources, checks: dict[str, Check]) -> Audit:
+    """Run the named checks, and log the verdict of each."""
     named = [check.called(name) for name, check in checks.items()]
     found = written(violations(named, lambda raw: raw.read(sources)), "violations")
     offenders = dict(found.groupBy("check_name").count().collect())
@@ -98,7 +106,7 @@ def audit(sources: Sources, checks: dict[str, Check]) -> DataFrame:
             log.warning("%s fails for %d values", name, offenders[name])
         else:
             log.info("%s passes", name)
-    return found
+    return Audit({name: name not in offenders for name in checks}, found)
 
 
 def blank_counts(sources: Sources, checks: Sequence[Check]) -> DataFrame:

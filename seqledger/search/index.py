@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqledger.errors import WarehouseError
 from seqledger.functions.sql import one_of
 from seqledger.operators.picking import aggregate
 from seqledger.sources.objects import ADDRESS
@@ -49,7 +50,7 @@ class PathIndex:
         """
         index = cls(addresses.sparkSession, folder)
         if index.postings.exists():
-            raise FileExistsError(f"{folder} already holds an index")
+            raise WarehouseError(f"{folder} already holds an index")
         numbered = addresses.distinct().selectExpr("monotonically_increasing_id() object_id", "*")
         index.objects.replace(numbered)
         terms = f"explode({terms_of('object_key')}) AS term"
@@ -60,7 +61,8 @@ class PathIndex:
         """Each search's best hits. A term that a path shares with it scores ln(N / its objects)."""
         pairs = search_words(searches)
         asked = Schema("search_text, term").frame(self.spark, pairs)
-        postings = self.postings.read().where(one_of("term", {term for _, term in pairs}))
+        is_asked = one_of("term", sorted({term for _, term in pairs}))
+        postings = self.postings.required().read().where(is_asked)
         weight = f"ln({self.objects.read().count()}L / count(*)) AS weight"
         weights = aggregate(postings, ["term"], weight).join(asked, "term")
         # There is at most one weight per word of the searches.

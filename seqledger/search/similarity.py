@@ -59,7 +59,7 @@ class PathVectors:
         words that the path has, so a short path with one of them does not beat a long one with all.
         """
         matches = aggregate(
-            self.vectors.read().join(self.spellings(searches), "term"),
+            self.vectors.required().read().join(self.spellings(searches), "term"),
             ["search_text", "object_id", "word", "known_words"],
             "max(weight * word_weight) AS score",
         )

@@ -28,7 +28,9 @@ class TrackingHistory(Model):
     included; a later one adds one copy of each row that is not stored yet.
     """
 
-    table = TableSpec("stage_tracking_sheet", TRACKING_CELLS + LINEAGE, key=TRACKING_CELLS.names)
+    table = TableSpec(
+        "stage_tracking_sheet", TRACKING_CELLS + LINEAGE, key=TRACKING_CELLS.names, key_repeats=True
+    )
 
     def sightings(self, inputs: Inputs) -> DataFrame:
         return (

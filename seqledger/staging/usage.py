@@ -75,6 +75,7 @@ _TABLE = TableSpec(
     "stage_usage_report",
     Schema("usage_hash") + USAGE_CELLS + TYPED_CELLS + LINEAGE,
     key=("usage_hash",),
+    key_repeats=True,
 )
 STAGE_USAGE_REPORT = Computed(
     _TABLE,

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger.errors import WarehouseError
 from seqledger.functions.sql import literal
 
 _COLUMN = re.compile(r"(\w+)(?:\s+(\w+(?:\(\d+,\d+\))?))?")
 
 
-class SchemaDriftError(ValueError):
+class SchemaDriftError(WarehouseError):
     """Columns or types differ from the declared ones; ``column`` is the first that does."""
 
     def __init__(self, subject: str, column: str, declared: str | None, found: str | None):

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqledger import files
+from seqledger.errors import WarehouseError
 from seqledger.functions.sql import struct
-from seqledger.operators.joins import key_sieve, with_keys, without_keys
+from seqledger.operators.joins import key_sieve, splittable, with_keys, without_keys
 from seqledger.operators.picking import greatest_per_key
 from seqledger.storage.schema import Schema
 
@@ -39,7 +40,7 @@ class TableSpec:
 
     ``cluster_by`` puts equal values into the same file, or into several if a value is too frequent
     for one. ``sort_by`` orders each file further. ``descending_by`` instead orders the whole
-    table, nulls last.
+    table, nulls last. ``key_repeats`` marks a history that may hold any number of rows per key.
     """
 
     name: str
@@ -48,6 +49,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     descending_by: tuple[str, ...] = ()
+    key_repeats: bool = False
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
         """The rows with the declared column order and file layout."""
@@ -90,6 +92,12 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._batches())
 
+    def required(self) -> StoredTable:
+        """This table, for a reader that must not mistake a missing table for an empty one."""
+        if not self.exists():
+            raise WarehouseError(f"{self.folder} has never been loaded")
+        return self
+
     def is_empty(self) -> bool:
         return self._scan(self._live_batches()).isEmpty()
 
@@ -136,7 +144,10 @@ class StoredTable:
         self._refuse_drift(rows)
         if self.exists():
             stored = self.read().where(among) if among else self.candidates(rows, self.spec.key)
-            rows = without_keys(rows, stored.selectExpr(*self.spec.key))
+            keys = stored.selectExpr(*self.spec.key)
+            if self.spec.key_repeats:
+                keys = splittable(keys.distinct())
+            rows = without_keys(rows, keys)
         self._write(APPEND, rows, horizon)
 
     def merge(
@@ -192,19 +203,19 @@ class StoredTable:
         merged = sieve(self._scan(merges).selectExpr("*", "_metadata.file_path AS batch_file"))
         if len(merges) > 1:
             merged = greatest_per_key(merged, self.spec.key, ["batch_file"])
-        merged = merged.drop("batch_file")
+        merged = merged.selectExpr(*self.spec.schema.names)
         return merged.unionByName(rows.join(merged, list(self.spec.key), "left_anti"))
 
     def _scan(self, batches: list[Batch]) -> DataFrame:
         if not batches:
             return self.spec.schema.frame(self.spark)
         reader = self.spark.read.schema(self.spec.schema.ddl)
-        return reader.parquet(*(batch.folder for batch in batches))
+        return reader.parquet(*(files.verbatim(batch.folder) for batch in batches))
 
     def _refuse_drift(self, rows: DataFrame) -> None:
         self.spec.schema.require(rows, self.spec.name)
         for batch in self._batches()[-1:]:
-            stored = self.spark.read.parquet(batch.folder)
+            stored = self.spark.read.parquet(files.verbatim(batch.folder))
             self.spec.schema.require(stored, f"stored {self.spec.name}")
 
     def _write(self, kind: str, rows: DataFrame, horizon: datetime | None) -> None:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from seqledger.business.effectivity import PERIOD
-from seqledger.business.periods import revised_periods
+from seqledger.business.periods import PERIOD, revised_periods
 from seqledger.functions.cells import filled
 from seqledger.operators.picking import aggregate
 from seqledger.sources.feeds import LIBRARY, SAMPLE, rows_of

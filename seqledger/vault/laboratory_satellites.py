@@ -25,6 +25,7 @@ _LAST_RECORD_FIRST = greatest_first("change_seq")
 
 
 def _latest_register_row(libraries: DataFrame) -> DataFrame:
+    """Changes of one instant are settled by their phenotype, then by their place in the feed."""
     texts = cleaned("library_id", "record_id", *REGISTER_ATTRIBUTES)
     return least_per_key(
         libraries.selectExpr(*texts, "op", *feeds.CHANGE_ORDER),
@@ -72,6 +73,7 @@ def _register_satellite(hub: Hub, business_id: feeds.FeedId, *attributes: str) -
     )
 
 
+# Each source's word on a library has its own satellite, so that their disagreements stay visible.
 SAT_LIBRARY_CHANGES = Satellite(
     "sat_library_changes",
     HUB_LIBRARY,

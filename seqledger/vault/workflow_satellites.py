@@ -25,6 +25,7 @@ _RUN_ID = Schema("portal_run_id")
 
 
 def _with_latest_definition(runs: DataFrame, feed: DataFrame) -> DataFrame:
+    """Run records with the latest form of their definition; those without one are left out."""
     definitions = rows_of(feed, "definition").selectExpr(
         "record_id AS definition_ref", *DEFINITION, *CHANGE_ORDER
     )
@@ -66,6 +67,7 @@ SAT_WORKFLOW_RUN_COMMENT = _full_history(
     """comment_text, created_at, created_by, updated_at, is_deleted, run_ref, analysis_run_id,
     severity""",
 )
+# The retired portal's runs, row for row. It reused some run ids.
 SAT_WORKFLOW_RUN_LEGACY = Satellite(
     "sat_workflow_run_legacy",
     HUB_WORKFLOW_RUN,

@@ -1,13 +1,14 @@
 """The whole warehouse, built once from odd sources."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
-from seqledger import MODELS, Sources, Warehouse, build
+from seqledger import MODELS, Load, Sources, Upstream, Warehouse, build
 from seqledger.catalog import LAYERS, select
 from seqledger.jobs import marts_sql
-from seqledger.jobs.trial import CATCH_UP_TIME, EVERYTHING, preview
+from seqledger.jobs.trial import CATCH_UP, CATCH_UP_TIME, EVERYTHING, GO_LIVE, preview
 from seqledger.plans.warehouse import TEST_RESULTS
 from seqledger.quality.checks import ChecksFailed, require_passed
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -21,9 +22,10 @@ def built(spark, odd_dir, tmp_path_factory) -> Warehouse:
     return warehouse
 
 
-def contents(warehouse: Warehouse) -> dict:
+def contents(warehouse: Warehouse, models=MODELS, *ignored: str) -> dict:
     with ThreadPoolExecutor(8) as pool:
-        return dict(zip(MODELS, pool.map(lambda model: rows(warehouse.read(model)), MODELS)))
+        tables = pool.map(lambda model: rows(warehouse.read(model).drop(*ignored)), models)
+        return dict(zip(models, tables, strict=True))
 
 
 @pytest.mark.parametrize(
@@ -68,6 +70,24 @@ def test_loading_again_changes_no_table(built):
     assert [model for model in MODELS if before[model] != after[model]] == []
 
 
+def test_merging_load_by_load_equals_a_rebuild_of_the_business_vault(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(str(tmp_path), Sources(spark, odd_dir))
+    derived = select(["business_vault", "marts"])
+    for load in (Load(datetime(2024, 11, 15)), GO_LIVE, CATCH_UP):
+        warehouse.run(derived, load)
+    merged = contents(warehouse, derived, "load_datetime")
+    warehouse.run(derived, EVERYTHING, Upstream.STORED, full_refresh=True)
+    rebuilt = contents(warehouse, derived, "load_datetime")
+    assert [model for model in derived if merged[model] != rebuilt[model]] == []
+
+
+def test_a_selection_can_include_everything_downstream():
+    assert [model.table.name for model in select(["sat_object_history+", "mart_bam"])] == [
+        *("sat_object_history", "sat_object_current", "live_files"),
+        *("mart_fastq", "mart_bam", "mart_workflow_output"),
+    ]
+
+
 def test_empty_sources_give_an_empty_warehouse_that_passes_its_tests(site):
     results = build(site.warehouse, CATCH_UP_TIME, legacy=True)
     assert set(rows(results, "checked_rows", "failures", "passed")) == {(0, 0, True)}

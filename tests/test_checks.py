@@ -60,5 +60,6 @@ def test_every_check_gets_a_result(spark, read):
 def test_an_audit_reports_passes_as_well_as_failures(site, caplog):
     site.add("object_changes", object_change("a", day(1), op="X"))
     with caplog.at_level(logging.INFO, "seqledger"):
-        source_checks.audit(site.warehouse.sources, source_checks.VALUE_CHECKS)
+        audit = source_checks.audit(site.warehouse.sources, source_checks.VALUE_CHECKS)
+    assert audit.passed == {name: name != "op" for name in source_checks.VALUE_CHECKS}
     assert {"op fails for 1 values", "event_type passes"} <= set(caplog.messages)

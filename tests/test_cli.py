@@ -38,6 +38,19 @@ def test_a_selection_is_loaded_tested_and_queried(command):
     assert "legacy_objects" in command("sql WAREHOUSE", "SELECT record_source FROM hub_object")[1]
 
 
+@pytest.mark.parametrize(
+    ("line", "reason"),
+    [
+        ("test WAREHOUSE", "has never been loaded"),
+        ("search bam --index nowhere", "has never been loaded"),
+        ("run hub_libary WAREHOUSE SOURCES --run-time 2025-01-02", "no model or layer matches"),
+    ],
+)
+def test_a_mistaken_command_is_refused_with_its_reason(command, caplog, line, reason):
+    assert command(line)[0] == 2
+    assert reason in caplog.text
+
+
 def test_paths_are_indexed_and_searched(command, tmp_path):
     command("run hub_object WAREHOUSE SOURCES --run-time 2025-01-02 --legacy")
     command("index WAREHOUSE --index", tmp_path / "index")
@@ -56,5 +69,7 @@ def test_a_job_writes_its_result(spark, command, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [("main", True), ("old", False)]
 
 
-def test_every_job_says_what_it_does():
-    assert all(job.__doc__ for job in JOBS.values())
+def test_every_job_is_listed_with_what_it_does(command):
+    listed = dict(line.split(": ", 1) for line in command("jobs")[1].splitlines())
+    assert listed.keys() == JOBS.keys()
+    assert all(listed.values())

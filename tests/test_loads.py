@@ -5,8 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from seqledger import Load, Upstream, Warehouse, select
-from tests.site import day, object_change, record, sha
+from seqledger import Load, Upstream, Warehouse, WarehouseError, select
+from seqledger.sources import feeds
+from seqledger.storage.schema import Schema
+from seqledger.vault.hubs import HUB_SAMPLE
+from seqledger.vault.origins import REGISTER
+from seqledger.vault.satellite import CHANGE_SEQ, Satellite, last_change
+from tests.site import day, object_change, record, rows, sha
 
 FOREVER = datetime(9999, 12, 31)
 HUB_ROW = ("library_id", "record_source", "load_datetime", "last_seen_datetime")
@@ -77,15 +82,15 @@ def test_a_model_run_ahead_of_its_input_catches_up_later(site):
 
 def test_loads_that_make_no_sense_are_refused(site):
     site.load("hub_object sat_object_current", day(5))
-    with pytest.raises(ValueError, match="already loaded up to"):
+    with pytest.raises(WarehouseError, match="already loaded up to"):
         site.load("hub_object", day(4))
-    with pytest.raises(ValueError, match="stored history"):
+    with pytest.raises(WarehouseError, match="stored history"):
         site.load("sat_object_current", day(6), Upstream.DERIVE)
-    with pytest.raises(LookupError, match="never been loaded"):
+    with pytest.raises(WarehouseError, match="never been loaded"):
         site.load("hub_library", day(6), Upstream.STORED)
-    with pytest.raises(LookupError, match="no model"):
+    with pytest.raises(WarehouseError, match="no model"):
         site.load("hub_of_nothing", day(6))
-    with pytest.raises(ValueError, match="time zone"):
+    with pytest.raises(WarehouseError, match="time zone"):
         Load(day(6).replace(tzinfo=UTC))
 
 
@@ -231,3 +236,21 @@ def test_an_alias_follows_its_base_until_it_has_a_run_of_its_own(site):
     assert alias_after(1, "base", "RUNNING") == ("alias", "run_aliases", "RUNNING")
     assert alias_after(2, "base", "FAILED") == ("alias", "run_aliases", "FAILED")
     assert alias_after(3, "alias", "READY") == ("alias", "workflow_changes", "READY")
+
+
+def test_a_declared_satellite_is_loaded_and_tested_like_any_other(site):
+    satellite = Satellite(
+        "sat_sample_changes",
+        HUB_SAMPLE,
+        REGISTER.ids(feeds.SAMPLE),
+        Schema("record_id, external_sample_id, op, cdc_timestamp timestamp_ntz"),
+        fold=last_change,
+        carried=CHANGE_SEQ,
+    )
+    for number in (1, 2):
+        change = record("sample", "s", day(number), sample_id="S", external_sample_id=f"x{number}")
+        site.add("metadata_changes", change, change)
+        site.warehouse.run([HUB_SAMPLE, satellite], Load(day(number)))
+    stored = rows(site.warehouse.read(satellite), "sample_hk", "external_sample_id")
+    assert stored == [(sha("S"), "x1"), (sha("S"), "x2")]
+    assert rows(site.warehouse.test([satellite]), "passed") == [(True,)] * 5

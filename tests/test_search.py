@@ -7,6 +7,7 @@ import string
 
 import pytest
 
+from seqledger import WarehouseError
 from seqledger.jobs.object_reports import LOOSE_SEARCHES, object_path_similarity_search
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
@@ -52,7 +53,7 @@ def test_searches_without_words_find_nothing(vectors):
 
 
 def test_an_index_is_never_rebuilt_in_place(spark, vectors):
-    with pytest.raises(FileExistsError):
+    with pytest.raises(WarehouseError, match="already holds an index"):
         index_of(spark, vectors.index.folder, PATHS)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from seqledger import files
+from seqledger import WarehouseError, files
 from seqledger.operators import joins
 from seqledger.storage import table as storage
 from seqledger.storage.schema import Schema, SchemaDriftError
@@ -54,6 +54,13 @@ def test_merge_replaces_matched_rows_whole(table, batch):
     assert rows(table.read()) == [("a", "red", 1), ("b", None, 4), ("c", "green", 3)]
 
 
+def test_merges_keep_the_declared_column_order(spark, tmp_path, batch):
+    by_size = StoredTable(spark, str(tmp_path), replace(SPEC, key=("size",)))
+    for colour in ("red", "green", "blue"):
+        by_size.merge(batch(("a", colour, 1)))
+    assert rows(by_size.read()) == [("a", "blue", 1)]
+
+
 def test_merge_updates_listed_columns_and_stores_only_what_changed(table, batch):
     table.merge(batch(("a", "red", 1), ("b", "red", None), ("c", "red", 3)), day(1))
     incoming = batch(("a", "blue", 1), ("b", "blue", 2), ("d", "blue", 4))
@@ -128,6 +135,13 @@ def test_drifted_rows_are_refused_before_writing(table, batch, write, columns, o
     assert not Path(table.folder).exists()
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path, batch):
+    odd_place = StoredTable(spark, str(tmp_path / "ware house [1] {a,b}"), SPEC)
+    for colour in ("red", "blue"):
+        odd_place.merge(batch(("a", colour, 1)))
+    assert rows(odd_place.read()) == [("a", "blue", 1)]
+
+
 def test_values_land_by_name(table, batch):
     table.append(batch(("a", "red", 1)).select("size", "colour", "name"))
     assert rows(table.read()) == [("a", "red", 1)]
@@ -171,5 +185,5 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(files, "CHECKPOINT_SETTING", "spark.unset.dir")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with pytest.raises(RuntimeError, match="all executors share"):
+    with pytest.raises(WarehouseError, match="all executors share"):
         files.scratch_folder(spark, "probe")
