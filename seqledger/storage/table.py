@@ -172,7 +172,9 @@ class StoredTable:
     def compact(self, beyond: int = 1) -> None:
         """Rewrite a table of more than ``beyond`` batches as one, keeping rows and horizon."""
         if len(self._live_batches()) > beyond:
-            self._write(FULL, self.read(), self.horizon())
+            rows = self.read()
+            self._refuse_drift(rows)
+            self._write(FULL, rows, self.horizon())
 
     def superseded_folders(self) -> list[str]:
         """Batches that no read needs any more. Removing them is left to the storage's owner."""
