@@ -64,11 +64,9 @@ def _current_periods(inputs: Inputs) -> DataFrame:
 def daily_periods(changes: DataFrame) -> DataFrame:
     """The periods that one load per day would have recorded, from the whole feed at once."""
     tracked = changes.where(f"{objects.HAS_VERSION} AND NOT {objects.IS_UPLOAD_TEST}")
-    days = objects.latest_changes(
-        tracked.selectExpr("*", "CAST(cdc_timestamp AS date) AS change_day"),
-        (*VERSION, "change_day"),
-        *("size_bytes", "storage_class", "event_time", "sequencer", "event_type"),
-    )
+    dated = tracked.selectExpr("*", "CAST(cdc_timestamp AS date) AS change_day")
+    state = ("size_bytes", "storage_class", "event_time", "sequencer", "event_type")
+    days = objects.latest_changes(dated, (*VERSION, "change_day"), *state)
     return _version_periods(days, VERSION, "change_day").selectExpr(*_DAILY.schema.names)
 
 

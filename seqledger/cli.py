@@ -28,6 +28,7 @@ from seqledger.quality.checks import report_failures
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
 from seqledger.session import build_session
+from seqledger.sources.landing import land_changes
 from seqledger.sources.objects import addresses
 from seqledger.sources.tables import Sources
 from seqledger.streaming.objects import ObjectHubFollower, ObjectStateFollower
@@ -37,12 +38,21 @@ from seqledger.vault.hubs import HUB_OBJECT
 
 log = logging.getLogger("seqledger")
 
+JOB_MODULES = (
+    staging,
+    hubs,
+    links,
+    satellites,
+    business,
+    marts,
+    operations,
+    quality,
+    object_reports,
+    laboratory_reports,
+)
 JOBS = {
     name: function
-    for module in (
-        *(staging, hubs, links, satellites, business, marts),
-        *(operations, quality, object_reports, laboratory_reports),
-    )
+    for module in JOB_MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -111,6 +121,12 @@ def sql(arguments: Namespace) -> None:
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
+def land(arguments: Namespace) -> None:
+    """Add a delivery of the file feed to its day folders."""
+    delivery = Sources(_session(), arguments.sources, verify=True).read("object_changes")
+    land_changes(delivery, arguments.object_landing)
+
+
 def follow(arguments: Namespace) -> None:
     """Keep a table up to date from the files that land for its feed."""
     follower = FOLLOWERS[arguments.table](_session(), arguments.warehouse)
@@ -183,6 +199,9 @@ def _parser() -> ArgumentParser:
     for command in (test, status, compact):
         add(command, stored, selecting)
     add(sql, stored, delivering).add_argument("statement")
+    options = add(land)
+    options.add_argument("--sources", required=True, help="folder that holds the delivery")
+    options.add_argument("--object-landing", required=True, help="the day folders")
     options = add(follow, stored)
     options.add_argument("table", choices=FOLLOWERS)
     options.add_argument("--landing", required=True, help="folder in which the feed's files land")

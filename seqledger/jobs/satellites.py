@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seqledger.jobs.trial import BACKFILL, CATCH_UP, GO_LIVE, labelled, replay
 from seqledger.plans.load import Load
 from seqledger.plans.warehouse import Upstream
+from seqledger.storage.schema import Schema
 from seqledger.vault import laboratory_satellites as laboratory
 from seqledger.vault import object_satellites as objects
 from seqledger.vault import sequencing_satellites as sequencing
@@ -42,18 +43,16 @@ def sat_library_lims(spark: SparkSession, source_dir: str) -> DataFrame:
 def sat_register_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct change of projects, owners and subjects, from their four satellites."""
     warehouse = replay(spark, source_dir, laboratory.REGISTER_SATELLITES)
+    columns = Schema(
+        """load_datetime, record_source, hash_diff, record_id, display_name, description, email,
+        individual_source, op, cdc_timestamp"""
+    ).names
 
     def in_common_form(satellite: Satellite) -> DataFrame:
-        attributes = (
-            name if name in satellite.payload.names else f"CAST(NULL AS string) AS {name}"
-            for name in ("display_name", "description", "email", "individual_source")
-        )
-        return warehouse.read(satellite).selectExpr(
-            f"{satellite.parent.hash_key} AS entity_hk",
-            *("load_datetime", "record_source", "hash_diff", "record_id"),
-            *attributes,
-            *("op", "cdc_timestamp"),
-        )
+        own = satellite.columns.names
+        values = (name if name in own else f"CAST(NULL AS string) AS {name}" for name in columns)
+        key = f"{satellite.parent.hash_key} AS entity_hk"
+        return warehouse.read(satellite).selectExpr(key, *values)
 
     entities = {each.parent.entity: in_common_form(each) for each in laboratory.REGISTER_SATELLITES}
     return labelled("entity", entities)

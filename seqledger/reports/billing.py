@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from seqledger.files import checkpointed
 from seqledger.operators.joins import splittable
 from seqledger.operators.picking import aggregate
 
@@ -22,17 +23,19 @@ def cost_by_project(usage: DataFrame, run_libraries: DataFrame, projects: DataFr
         ["trunc(billing_date, 'month') AS billing_month", "cost_unit", "portal_run_id"],
         "CAST(sum(CAST(cost AS decimal(38, 20))) AS double) AS cost",
     )
+    pairs = checkpointed(run_libraries.select("portal_run_id", "library_id"))
+    run_sizes = aggregate(pairs, ["portal_run_id"], "count(*) AS run_size")
+    sized = checkpointed(run_costs.join(run_sizes, "portal_run_id", "left"))
     stakes = aggregate(
-        run_libraries.join(splittable(projects), "library_id", "left"),
+        pairs.join(splittable(projects), "library_id", "left"),
         ["portal_run_id", "project_id"],
         "count(*) AS libraries",
     )
-    run_sizes = aggregate(stakes, ["portal_run_id"], "sum(libraries) AS run_libraries")
-    sized = run_costs.join(run_sizes, "portal_run_id", "left")
-    traced = splittable(sized).join(stakes, "portal_run_id").selectExpr(
-        "* EXCEPT (cost, libraries)", "cost * libraries / run_libraries AS cost"
+    # An inner join and a union, because an outer join could not split a run with many projects.
+    traced = sized.join(stakes, "portal_run_id").selectExpr(
+        "* EXCEPT (cost, libraries)", "cost * libraries / run_size AS cost"
     )
-    shares = traced.unionByName(sized.where("run_libraries IS NULL"), allowMissingColumns=True)
+    shares = traced.unionByName(sized.where("run_size IS NULL"), allowMissingColumns=True)
     return aggregate(
         shares,
         ["billing_month", "project_id", "cost_unit"],

@@ -34,11 +34,12 @@ _SIZE = "ln(1 + library_count)"
 
 def sized_runs(runs: DataFrame, run_libraries: DataFrame) -> DataFrame:
     """The current states of the runs that are not deleted, with their ``library_count``."""
-    counts = aggregate(run_libraries, ["portal_run_id"], "count(*) AS libraries")
-    kept = runs.where("is_deleted = 0")
-    return kept.join(counts, "portal_run_id", "left").selectExpr(
-        *("portal_run_id", "workflow_name", "run_status", "run_start", "run_end"),
-        "coalesce(libraries, 0) AS library_count",
+    counts = aggregate(run_libraries, ["portal_run_id"], "count(*) AS library_count")
+    return (
+        runs.where("is_deleted = 0")
+        .select("portal_run_id", "workflow_name", "run_status", "run_start", "run_end")
+        .join(counts, "portal_run_id", "left")
+        .fillna({"library_count": 0})
     )
 
 

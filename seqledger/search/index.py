@@ -51,7 +51,7 @@ class PathIndex:
         index = cls(addresses.sparkSession, folder)
         if index.postings.exists():
             raise WarehouseError(f"{folder} already holds an index")
-        numbered = addresses.distinct().selectExpr("monotonically_increasing_id() object_id", "*")
+        numbered = addresses.distinct().withColumn("object_id", F.monotonically_increasing_id())
         index.objects.replace(numbered)
         terms = f"explode({terms_of('object_key')}) AS term"
         index.postings.replace(index.objects.read().selectExpr(terms, "object_id"))

@@ -14,42 +14,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seqledger.files import checkpointed, written
-from seqledger.functions.sql import literal
+from seqledger.functions.sql import literal, one_of
 from seqledger.operators.picking import aggregate
 from seqledger.search.index import PathIndex, search_words
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 
 VOCABULARY = TableSpec("path_vocabulary", Schema("term, rarity double"))
-VECTORS = TableSpec(
-    "path_vectors", Schema("term, object_id bigint, weight double"), sort_by=("term",)
-)
+LENGTHS = TableSpec("path_vector_lengths", Schema("object_id bigint, vector_length double"))
 
 # A term counts as a spelling of a word from this likeness on.
 MIN_LIKENESS = 0.6
 # Likeness is raised to this power, so that the closest spelling outweighs a rarer, remoter one.
 SHARPNESS = 4
+# Up to this many terms are looked up in the index by name; beyond it the index is scanned.
+MAX_NAMED_TERMS = 1000
+# Stands in when the searches have no word at all; it resembles no term.
+_NO_WORD = "'', '', array('')"
 
 
 class PathVectors:
-    """The vectors of an index's paths, stored beside it."""
+    """The vectors of an index's paths: its postings, each term's rarity and each path's length."""
 
     def __init__(self, index: PathIndex):
         self.index = index
         self.vocabulary = StoredTable(index.spark, index.folder, VOCABULARY)
-        self.vectors = StoredTable(index.spark, index.folder, VECTORS)
+        self.lengths = StoredTable(index.spark, index.folder, LENGTHS)
 
     @classmethod
     def learn(cls, index: PathIndex) -> PathVectors:
-        """Learn the terms' rarities from all paths, and store every path's vector."""
+        """Learn the terms' rarities from all paths, and from them the vectors' lengths."""
         model = cls(index)
         postings = index.postings.read()
         rarity = f"ln(1 + {index.objects.read().count()}L / count(*)) AS rarity"
         model.vocabulary.replace(aggregate(postings, ["term"], rarity))
-        # The window holds the terms of one path.
-        length = "sqrt(sum(rarity * rarity) OVER (PARTITION BY object_id))"
         weighted = postings.join(model.vocabulary.read(), "term")
-        model.vectors.replace(weighted.selectExpr("term", "object_id", f"rarity / {length} weight"))
+        length = "sqrt(sum(rarity * rarity)) AS vector_length"
+        model.lengths.replace(aggregate(weighted, ["object_id"], length))
         return model
 
     def search(self, searches: Sequence[str], limit: int = 20) -> DataFrame:
@@ -58,24 +59,30 @@ class PathVectors:
         A word counts once, by its best spelling in a path. The cosine is scaled by the share of the
         words that the path has, so a short path with one of them does not beat a long one with all.
         """
+        lengths = self.lengths.required().read()
+        spellings, postings = self.spellings(searches), self.index.postings.read()
+        terms = [row.term for row in spellings.take(MAX_NAMED_TERMS + 1)]
+        if len(terms) <= MAX_NAMED_TERMS:
+            postings = postings.where(one_of("term", terms))
         matches = aggregate(
-            self.vectors.required().read().join(self.spellings(searches), "term"),
+            postings.join(spellings, "term"),
             ["search_text", "object_id", "word", "known_words"],
-            "max(weight * word_weight) AS score",
+            "max(rarity * word_weight) AS product",
         )
         hits = aggregate(
             matches,
             ["search_text", "object_id"],
             "CAST(count(*) AS int) AS matched_terms",
-            "sum(score) * count(*) / max(known_words) AS score",
+            "sum(product) * count(*) / max(known_words) AS product",
         )
-        return self.index.best(hits, limit)
+        scored = hits.join(lengths, "object_id").selectExpr("*", "product / vector_length AS score")
+        return self.index.best(scored, limit)
 
     def spellings(self, searches: Sequence[str]) -> DataFrame:
         """The indexed terms that each word of a search may stand for, with their ``word_weight``.
 
         A word weighs as much as its closest term is rare. The result is written out, so that Spark
-        knows its size when it decides how to join it with the vectors.
+        knows its size when it decides how to join it with the postings.
         """
         alike = checkpointed(_alike_terms(self.vocabulary.read(), search_words(searches)))
         word = ["search_text", "word"]
@@ -87,7 +94,7 @@ class PathVectors:
             f"count(*) {in_search} AS known_words",
         )
         weight = f"importance * pow(likeness, {SHARPNESS}) AS word_weight"
-        weighted = alike.join(unit, word).selectExpr(*word, "known_words", "term", weight)
+        weighted = alike.join(unit, word).selectExpr(*word, "known_words", "term", "rarity", weight)
         return written(weighted, "spellings")
 
 
@@ -99,14 +106,16 @@ def _alike_terms(vocabulary: DataFrame, asked: Sequence[tuple[str, str]]) -> Dat
     errors.
     """
     words = [f"{literal(text)}, '{word}', {_letter_pairs(literal(word))}" for text, word in asked]
-    words = words or ["'', '', array('')"]
+    words = words or [_NO_WORD]
+    each_word = f"stack({len(words)}, {', '.join(words)}) AS (search_text, word, word_pairs)"
     shared = "size(array_intersect(word_pairs, term_pairs))"
     cosine = f"{shared} / sqrt(size(word_pairs) * size(term_pairs))"
     unedited = "1 - levenshtein(word, term) / greatest(length(word), length(term))"
+    likeness = f"greatest({cosine}, {unedited}) AS likeness"
     return (
         vocabulary.selectExpr("*", f"{_letter_pairs('term')} AS term_pairs")
-        .selectExpr("*", f"stack({len(words)}, {', '.join(words)}) (search_text, word, word_pairs)")
-        .selectExpr("* EXCEPT (word_pairs, term_pairs)", f"greatest({cosine}, {unedited}) likeness")
+        .selectExpr("*", each_word)
+        .selectExpr("search_text", "word", "term", "rarity", likeness)
         .where(f"likeness >= {MIN_LIKENESS}")
     )
 

@@ -21,12 +21,12 @@ from seqledger import files
 from seqledger.errors import WarehouseError
 from seqledger.functions.sql import struct
 from seqledger.operators.joins import key_sieve, splittable, with_keys, without_keys
-from seqledger.operators.picking import greatest_per_key
 from seqledger.storage.schema import Schema
 
 FULL, APPEND, MERGE = "full", "append", "merge"
 HORIZON_FORMAT = "%Y%m%dT%H%M%S.%f"
 NO_HORIZON = "none"
+_BATCH_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '_', 1))"
 
 # A table is rewritten as one batch after this many merges, which bounds the cost of reading it.
 MERGES_BEFORE_COMPACTION = 32
@@ -198,15 +198,18 @@ class StoredTable:
         )
 
     def _combine(self, batches: list[Batch], sieve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        merges = [batch for batch in batches if batch.kind == MERGE]
-        rows = sieve(self._scan([batch for batch in batches if batch.kind != MERGE]))
+        """The batches' rows, except those whose key a later merge has written again."""
+        merges = [batch for batch in batches[1:] if batch.kind == MERGE]
         if not merges:
-            return rows
-        merged = sieve(self._scan(merges).selectExpr("*", "_metadata.file_path AS batch_file"))
-        if len(merges) > 1:
-            merged = greatest_per_key(merged, self.spec.key, ["batch_file"])
-        merged = merged.selectExpr(*self.spec.schema.names)
-        return merged.unionByName(rows.join(merged, list(self.spec.key), "left_anti"))
+            return sieve(self._scan(batches))
+
+        def numbered(some: list[Batch], name: str) -> DataFrame:
+            return sieve(self._scan(some).selectExpr("*", f"{_BATCH_NUMBER} AS batch")).alias(name)
+
+        same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in self.spec.key)
+        hides = F.expr(f"{same_key} AND later.batch > earlier.batch")
+        kept = numbered(batches[:-1], "earlier").join(numbered(merges, "later"), hides, "left_anti")
+        return sieve(self._scan(batches[-1:])).unionByName(kept.drop("batch"))
 
     def _scan(self, batches: list[Batch]) -> DataFrame:
         if not batches:

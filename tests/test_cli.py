@@ -58,6 +58,14 @@ def test_paths_are_indexed_and_searched(command, tmp_path):
     assert "tumor.bam" in command("search tumour --loose --index", tmp_path / "index")[1]
 
 
+def test_the_file_feed_is_landed_and_loaded_from_day_folders(command, site, tmp_path):
+    days = f"--object-landing={tmp_path}/days"
+    for _ in range(2):
+        command("land SOURCES", days)
+    command("run sat_object_history WAREHOUSE --sources none --run-time 2025-01-02", days)
+    assert site.stored("sat_object_history", "version_id") == [("v1",)]
+
+
 def test_a_feed_is_followed(command, site):
     landing = site.source_dir / "object_changes.parquet"
     command("follow stream_object_hub WAREHOUSE --landing", landing)

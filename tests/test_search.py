@@ -9,6 +9,7 @@ import pytest
 
 from seqledger import WarehouseError
 from seqledger.jobs.object_reports import LOOSE_SEARCHES, object_path_similarity_search
+from seqledger.search import similarity
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
 from seqledger.storage.schema import Schema
@@ -73,7 +74,9 @@ def test_exact_words_score_the_cosine_of_the_rarity_vectors(vectors):
     assert found == pytest.approx({path: score(path) for path in PATHS[:3]})
 
 
-def test_other_spellings_and_word_forms_are_found(vectors):
+@pytest.mark.parametrize("named_terms", [1000, 1])
+def test_other_spellings_and_word_forms_are_found(vectors, monkeypatch, named_terms):
+    monkeypatch.setattr(similarity, "MAX_NAMED_TERMS", named_terms)
     best = vectors.search(["tumour bams", "nromal", "align reports"], limit=1)
     assert dict(rows(best, "search_text", "object_key")) == {
         "tumour bams": PATHS[0],
