@@ -1,5 +1,6 @@
 """The whole warehouse, built once from odd sources."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -8,6 +9,7 @@ import pytest
 from seqledger import MODELS, Load, Sources, Upstream, Warehouse, build
 from seqledger.catalog import LAYERS, select
 from seqledger.jobs import marts_sql
+from seqledger.jobs.operations import warehouse_test_suite
 from seqledger.jobs.trial import CATCH_UP, CATCH_UP_TIME, EVERYTHING, GO_LIVE, preview
 from seqledger.plans.warehouse import TEST_RESULTS
 from seqledger.quality.checks import ChecksFailed, require_passed
@@ -63,6 +65,37 @@ def test_only_faults_of_the_sources_fail_the_declared_tests(built):
         require_passed(results)
 
 
+def test_the_stored_results_agree_with_counting_row_by_row(built):
+    stored = {model.table: table for model, table in contents(built).items()}
+
+    def values(table, *columns) -> list[tuple]:
+        places = [table.schema.names.index(column) for column in columns]
+        return [tuple(row[place] for place in places) for row in stored[table]]
+
+    def failures(check) -> int:
+        own = values(check.table, *check.columns)
+        if check.kind == "not_null":
+            return own.count((None,))
+        if check.kind == "unique":
+            return sum(count > 1 for value, count in Counter(own).items() if value != (None,))
+        allowed = {(None,), *(values(*check.parent) if check.parent else [("usage_report",)])}
+        return sum(value not in allowed for value in own)
+
+    results = built.table(TEST_RESULTS).read()
+    assert rows(results, "model", "check_name", "checked_rows", "failures") == sorted(
+        (model.table.name, check.name, len(stored[model.table]), failures(check))
+        for model in MODELS
+        for check in model.checks()
+    )
+
+
+def test_one_fault_fails_the_whole_suite(spark, site):
+    site.add("legacy_objects", *({"id": n, "bucket": "old", "object_key": "twice"} for n in (1, 2)))
+    results = warehouse_test_suite(spark, str(site.source_dir))
+    assert rows(results.where("NOT passed"), "model", "kind") == [("sat_object_legacy", "unique")]
+    assert set(rows(results, "suite_passed")) == {(False,)}
+
+
 def test_loading_again_changes_no_table(built):
     before = contents(built)
     built.run(MODELS, EVERYTHING)
