@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but the folder goes as soon as the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared checkpoint folder, where they outlive any executor."""
     _checkpoint_folder(rows.sparkSession)
