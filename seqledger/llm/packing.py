@@ -21,6 +21,8 @@ from seqledger.llm.workspace import stored
 
 # A sequence's id is the number of its pool times this, plus its number in the pool.
 _IDS_PER_POOL = 2**24
+# The more text is encoded at once, the more of its words repeat. It takes ten times this in memory.
+_BYTES_AT_ONCE, _BYTES_PER_ROW = 12 * 1024**2, 32
 
 
 def cut_documents(
@@ -95,11 +97,22 @@ def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0)
 def _cut(tokenizer: Broadcast, capacity: int, max_tail: int, end_id: int, texts: Rows) -> Rows:
     encoder, width = Encoder.of(tokenizer), TOKEN_ID.itemsize
     end = np.array([end_id], TOKEN_ID).tobytes()
+    for batch in _batches(texts):
+        for doc_id, body in zip(batch, encoder.encode(list(batch.values()))):
+            ids, n_tokens = body + end, len(body) // width + 1
+            for start, stop in _piece_bounds(n_tokens, capacity, max_tail):
+                yield doc_id, start, stop - start, n_tokens, ids[start * width : stop * width]
+
+
+def _batches(texts: Rows) -> Iterator[dict[int, bytes]]:
+    batch, n_bytes = {}, 0
     for doc_id, text in texts:
-        ids = encoder.encode(text) + end
-        n_tokens = len(ids) // width
-        for start, stop in _piece_bounds(n_tokens, capacity, max_tail):
-            yield doc_id, start, stop - start, n_tokens, ids[start * width : stop * width]
+        batch[doc_id], n_bytes = text, n_bytes + len(text) + _BYTES_PER_ROW
+        if n_bytes >= _BYTES_AT_ONCE:
+            yield batch
+            batch, n_bytes = {}, 0
+    if batch:
+        yield batch
 
 
 def _piece_bounds(n_tokens: int, capacity: int, max_tail: int) -> Iterator[tuple[int, int]]:

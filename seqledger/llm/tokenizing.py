@@ -1,10 +1,21 @@
-"""Token ids from a byte-level BPE tokenizer, computed once per distinct word."""
+"""The token ids that a ``tokenizers`` file defines, computed fast where it is a byte-level BPE.
+
+Such a tokenizer never merges across words, so each distinct word of a batch is encoded once. Its
+merges are replayed by ``tiktoken``, which keeps no offsets and takes a quarter of the time. Any
+other tokenizer, and any word on which the two libraries could differ, goes through ``tokenizers``.
+"""
+
+from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -12,85 +23,123 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
-# About 130 MB in each Python worker.
-_MAX_REMEMBERED_WORDS = 1_000_000
-# No UTF-8 text holds this byte.
-_CUT = 0xFF
+# The pattern by which a byte-level tokenizer splits text, and the bytes it writes as themselves.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Words of this form can be joined and encoded in one go. It has no character of over two bytes,
+# where what is a letter depends on a library's version of Unicode.
+_USUAL_WORD = r"^ [\x21-\x7F\xC0-\x{7FF}][\x00-\x{7FF}]*$"
+
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file to the executors; by default the one in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = file.read_text(encoding="utf-8")
-    by_word = _never_merges_across_words(json.loads(definition))
-    return spark.sparkContext.broadcast({"definition": definition, "by_word": by_word})
+    ranks = merge_ranks(definition)
+    return spark.sparkContext.broadcast({"definition": definition, "ranks": ranks})
+
+
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes with its id, if merging by these ids is the same as the file's merges.
+
+    It is if ids rise with the merges and every merged token is what its own bytes encode to.
+    """
+    settings = json.loads(definition)
+    if not _is_plain_byte_level(settings):
+        return None
+    ids, model = settings["model"]["vocab"], Tokenizer.from_str(definition).model
+    hidden = sorted(set(range(256)).difference(_VISIBLE_BYTES))
+    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
+    byte_of |= {chr(256 + number): byte for number, byte in enumerate(hidden)}
+    merged = ["".join(pair).replace(" ", "") for pair in settings["model"]["merges"]]
+    if (
+        not byte_of.keys() <= ids.keys()
+        or merged != sorted(set(merged), key=ids.get)
+        or any(len(model.tokenize(token)) > 1 for token in merged)
+    ):
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in (*byte_of, *merged)}
 
 
 class Encoder:
-    """Gives the tokenizer's own ids for a text, and remembers those of the first words it meets."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        self._replayer = None
+        if ranks:
+            self._replayer = tiktoken.Encoding(
+                "replayed", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     @staticmethod
-    def of(shared: Broadcast) -> "Encoder":
-        """The worker's encoder. It is kept with the broadcast, so later tasks find it warm."""
+    def of(shared: Broadcast) -> Encoder:
+        """The worker's encoder. It is kept with the broadcast, so later tasks need not build it."""
         held = shared.value
         if "encoder" not in held:
-            held["encoder"] = Encoder(held["definition"], held["by_word"])
+            held["encoder"] = Encoder(held["definition"], held["ranks"])
         return held["encoder"]
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of valid UTF-8, as ``TOKEN_ID`` values end to end."""
-        if not self._by_word:
-            return self._encode_each([text])[0]
-        words = _words(text)
-        parts = list(map(self._known.get, words))
-        gaps = [index for index, part in enumerate(parts) if part is None]
-        unknown = list({words[index] for index in gaps})
-        learnt = dict(zip(unknown, self._encode_each(unknown)))
-        for index in gaps:
-            parts[index] = learnt[words[index]]
-        if len(self._known) < _MAX_REMEMBERED_WORDS:
-            self._known.update(item for item in learnt.items() if len(item[0]) <= 32)
-        return b"".join(parts)
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode() for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(each.ids, TOKEN_ID).tobytes() for each in encoded]
-
-
-def _words(text: bytes) -> list[bytes]:
-    """Cut where the byte-level pattern always cuts too, so that no token spans a cut.
-
-    That is before a space which precedes a visible character, and between a letter and the
-    punctuation that ends a clause.
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """For each of one or more texts in valid UTF-8, its ``TOKEN_ID`` values end to end."""
+        if not self._replayer:
+            return [np.array(self._ids(text.decode()), TOKEN_ID).tobytes() for text in texts]
+        words, firsts = _words(texts)
+        coded = words.dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()[firsts[1:]]
+        return [part.tobytes() for part in np.split(flat.astype(TOKEN_ID, copy=False), bounds)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_usual = pc.match_substring_regex(words, _USUAL_WORD)
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            is_usual = pc.and_not(is_usual, pc.match_substring(words, added.content))
+        usual, others = words.filter(is_usual), words.filter(pc.invert(is_usual))
+        joined = "".join(usual.to_numpy(zero_copy_only=False))
+        ids = self._replayer.encode_to_numpy(joined, disallowed_special=())
+        word_ends = pc.binary_length(usual).to_numpy().cumsum()
+        stops = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, side="right")
+        replayed = pa.LargeListArray.from_arrays(np.append(0, stops), ids)
+        encoded = pa.array(list(map(self._ids, others.to_pylist())), replayed.type)
+        places = np.argsort(~is_usual.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([replayed, encoded]).take(np.argsort(places, kind="stable"))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the number of each text's first word.
+
+    A word begins at a space that precedes a visible character, where the pattern always cuts too.
     """
-    content = np.frombuffer(text, np.uint8)
-    before, after = content[:-1], content[1:]
-    cuts = np.zeros(len(content), bool)
-    cuts[:-1] = (before == ord(" ")) & ~_MAY_BEGIN_BLANK.take(after)
-    cuts[1:] |= _IS_LETTER.take(before) & _ENDS_CLAUSE.take(after)
-    return np.insert(content, np.flatnonzero(cuts), _CUT).tobytes().split(bytes([_CUT]))
-
-
-def _never_merges_across_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
+    content = np.frombuffer(b"".join(texts), np.uint8)
+    starts = np.cumsum([0, *map(len, texts)])
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    cuts = np.zeros(len(content) + 1, bool)
+    cuts[starts] = cuts[spaces[~_MAY_BEGIN_BLANK[content[spaces + 1]]]] = True
+    offsets = np.flatnonzero(cuts)
+    buffers = pa.py_buffer(offsets), pa.py_buffer(content)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    return words, np.searchsorted(offsets, starts[:-1])
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    added = settings.get("added_tokens", [])
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        settings.get("normalizer") is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(set(token["content"]) & set(" .,;:!?") for token in added)
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(each["lstrip"] or each["rstrip"] or each["single_word"] for each in added)
+        and not any(" " in each["content"] for each in added)
     )

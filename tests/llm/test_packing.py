@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from seqledger.llm.differencing import balanced_windows, fitting_windows
 from seqledger.llm.packing import assemble_sequences, cut_documents, place_pieces
-from seqledger.llm.tokenizing import DEFAULT_TOKENIZER, TOKEN_ID, Encoder, share_tokenizer
+from seqledger.llm.tokenizing import DEFAULT_TOKENIZER, TOKEN_ID, Encoder, merge_ranks
 from tests.llm.corpora import by_id, frame, prose, with_odd_rows
 
 FRAGMENTS = [*" \n\t\u00a0\u2003\u3000\x85\x1c.,!'ab1é字😀", "  ", "'s", "'ll", "<|endoftext|>", "the"]
@@ -34,19 +34,30 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer) -> Encoder:
-    return Encoder(tokenizer.to_str(), by_word=True)
+    return Encoder(tokenizer.to_str(), merge_ranks(tokenizer.to_str()))
 
 
 @settings(deadline=None, database=None, max_examples=1000)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer, encoder, text):
-    expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert ids_in(encoder.encode(text.encode())) == expected
-
-
-def test_only_byte_level_tokenizers_are_applied_word_by_word(spark):
-    assert share_tokenizer(spark).value["by_word"]
-    assert not share_tokenizer(spark, tokenizer_file("word_bpe_49k.json")).value["by_word"]
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1))
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer, encoder, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(ids_in, encoder.encode([text.encode() for text in texts]))) == expected
+
+
+def test_both_libraries_agree_on_every_character_and_token_that_is_replayed(tokenizer, encoder):
+    characters = " ".join("a{0}{0}1{0}.{0} {0}\n{0}b".format(chr(code)) for code in range(0x900))
+    tokens = tokenizer.decode(random.Random(0).choices(range(50_000), k=50_000))
+    for text in (characters, tokens):
+        (found,) = encoder.encode([text.encode()])
+        assert ids_in(found) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_only_a_byte_level_tokenizer_is_replayed(tokenizer):
+    other, text = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), "Two  Words"
+    assert len(merge_ranks(tokenizer.to_str())) == 50_256
+    assert merge_ranks(other.to_str()) is None
+    (found,) = Encoder(other.to_str(), None).encode([text.encode()])
+    assert ids_in(found) == other.encode(text, add_special_tokens=False).ids
 
 
 def test_differencing_gives_the_textbook_partitions():
