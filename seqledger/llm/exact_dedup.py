@@ -31,6 +31,8 @@ _STATE_SETTINGS = {
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Otherwise every partition of the state reserves megabytes of disk, however little it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
