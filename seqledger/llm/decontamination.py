@@ -100,7 +100,7 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _sketched(forms: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each item's ``size``, its ``sketch``, and the ``min_hits`` of a document that holds it."""
+    """Add an item's ``size``, its ``sketch`` and the ``min_hits`` of a document that holds it."""
     size, upper = F.col("size"), F.col("partition_size")
     sketch_length = (upper - _needed(upper, threshold) + _SPARE_HASHES).cast("int")
     hashes = F.sort_array(F.array_distinct(F.transform("shingles", lambda one: F.xxhash64(one))))

@@ -30,7 +30,7 @@ class Feistel:
         self._direction = -1 if inverse else 1
 
     def permute(self, digits: Column, radices: Column, domain: str) -> Column:
-        """Map an array of digits to another. Each domain and list of radices has its own mapping."""
+        """Map an array of digits to another. Each domain and list of radices has its own map."""
         passes = F.lit(list(range(_PASSES))[:: self._direction])
         return let(
             radices,

@@ -218,7 +218,8 @@ class _GroupJoin:
 
     def _bitmaps_allow(self) -> str:
         differing = " + ".join(f"bit_count(x.{bits} ^ y.{bits})" for bits in _BITS)
-        return self._overlap_suffices(f"(x.size + y.size - ({differing}) + x.slack + y.slack) DIV 2")
+        unshared = f"{differing} - x.slack - y.slack"
+        return self._overlap_suffices(f"(x.size + y.size - ({unshared})) DIV 2")
 
     def _overlap_suffices(self, overlap: str, first: str = "x.size", second: str = "y.size") -> str:
         part, whole = self.threshold.numerator, self.threshold.denominator

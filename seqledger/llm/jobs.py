@@ -1,8 +1,8 @@
 """Ready-made jobs: each applies one operator to the whole of a table in a corpus folder.
 
-The folder holds ``documents``, and for some jobs ``labels``, ``benchmark`` or ``pages``, as Parquet.
-Where an operator rewrites texts or makes token ids, the job reports digests of them, by which two
-runs can be compared.
+The folder holds ``documents`` as Parquet, and for some jobs ``labels``, ``benchmark`` or
+``pages``. Where an operator shortens texts or makes token ids, the job reports digests of them, by
+which two runs can be compared.
 """
 
 import logging

@@ -89,7 +89,10 @@ _CLAUSES = {
         _BSD_THIRD_CONDITION,
         f"{_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}",
     ),
-    "GPL-2.0": ("GNU General Public License Version 2, June 1991", _GNU_HEADER.format("General", 2)),
+    "GPL-2.0": (
+        "GNU General Public License Version 2, June 1991",
+        _GNU_HEADER.format("General", 2),
+    ),
     "GPL-3.0": (
         "GNU General Public License Version 3, 29 June 2007",
         _GNU_HEADER.format("General", 3),

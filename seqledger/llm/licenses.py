@@ -80,7 +80,7 @@ class _Vectors:
         self.vectors = [self._unit_vector(terms) for terms in counts]
 
     def cues(self, min_cosine: float) -> list[str]:
-        """Terms of which a passage must hold one: each template's others cannot reach the cosine."""
+        """Terms of which a passage must hold one: a template's others cannot reach the cosine."""
         cues = set()
         for vector in self.vectors:
             rest = 1.0

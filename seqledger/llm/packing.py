@@ -76,7 +76,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, pool_size: int = 4096)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` padded to ``capacity``, ``n_tokens`` and ``piece_offsets``."""
+    """Per ``sequence_id``: ``ids`` padded to ``capacity``, ``n_tokens`` and ``piece_offsets``."""
     padding = F.lit(np.array([pad_id], TOKEN_ID).tobytes())
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (

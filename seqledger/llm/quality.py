@@ -56,7 +56,7 @@ def score_quality(
     confidence: float = 0.95,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``keep``, ``quality_score``, ``toxic_score`` and both views' scores.
+    """Per document: ``doc_id``, ``keep``, ``quality_score``, ``toxic_score`` and a score per view.
 
     ``labels`` gives some ``doc_id`` a ``quality`` and, optionally, a ``toxic`` of 0 or 1; each is
     learnt by its own pair of classifiers. A document is kept unless its probability of quality is

@@ -30,7 +30,7 @@ class View(NamedTuple):
     @classmethod
     def of(cls, numbers: Sequence[Sequence[float]], tokens: Sequence[bytes]) -> View:
         """From one or more examples, each with its tokens as 32-bit values end to end."""
-        rows = np.repeat(np.arange(len(tokens), dtype=np.int32), [len(each) // 4 for each in tokens])
+        rows = np.arange(len(tokens), dtype=np.int32).repeat([len(each) // 4 for each in tokens])
         return cls(np.array(numbers, float), np.frombuffer(b"".join(tokens), np.int32), rows)
 
     def where(self, chosen: np.ndarray) -> View:

@@ -31,7 +31,7 @@ def test_clashing_digests_are_told_apart_by_their_bytes_across_restarts(spark, t
     for number, ids in enumerate([range(100, 140), range(0, 90)]):
         delivery = {doc_id: f"text{' ' * (1 + doc_id % 3)}{doc_id % 50}" for doc_id in ids}
         write(tmp_path / "landing" / f"{number}.parquet", delivery.items())
-        stream = DedupStream(spark, str(tmp_path / "landing"), str(tmp_path / "own"), digest_length=1)
+        stream = DedupStream(spark, f"{tmp_path}/landing", f"{tmp_path}/own", digest_length=1)
         stream.start().awaitTermination()
         arrived |= delivery
     assert results(stream.verdicts(), *VERDICT) == brute_force(arrived)

@@ -1,4 +1,4 @@
-"""The ready-made jobs and the pipeline: on a sample corpus, on planted cases and on empty tables."""
+"""The ready-made jobs and the pipeline: on a sample corpus, planted cases and empty tables."""
 
 import random
 import re
@@ -44,7 +44,8 @@ def corpus_with(data_dir: Path, folder: Path, **replaced: list[dict]) -> str:
 
 @pytest.fixture(scope="module")
 def corpus_dir(data_dir, tmp_path_factory) -> str:
-    odd = [{"doc_id": -n, "text": text} for n, text in enumerate([None, "", " \n", "A b", "a B"], 1)]
+    texts = [None, "", " \n", "A b", "a B"]
+    odd = [{"doc_id": -number, "text": text} for number, text in enumerate(texts, start=1)]
     return corpus_with(
         data_dir,
         tmp_path_factory.mktemp("corpus"),
@@ -93,10 +94,11 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, data_d
     rng, good, bad = random.Random(12), [], []
     for label in labels:
         doc, words = docs[label["doc_id"]], docs[label["doc_id"]]["text"].split(" ")
-        if len(words) > 150 and not label["toxic"]:
+        if len(words) > 150 and not label["quality"]:
+            bad.append(doc)
+        elif len(words) > 150 and not label["toxic"]:
             # Shuffling keeps a text's character but undoes any likeness to another.
-            shuffled = {**doc, "text": " ".join(rng.sample(words, len(words)))}
-            (good if label["quality"] else bad).append(shuffled if label["quality"] else doc)
+            good.append({**doc, "text": " ".join(rng.sample(words, len(words)))})
     item = sample(data_dir, "benchmark")["text"][0].as_py()
     copy = {**good[0], "doc_id": 5001, "text": good[0]["text"].replace(" ", "  ", 1)}
     near_copy = {**good[1], "doc_id": 5002, "text": good[1]["text"] + " the end."}

@@ -27,7 +27,7 @@ def brute_force(texts: dict[int, str]) -> dict[int, tuple]:
 @pytest.mark.parametrize("max_filter_bytes", [2**20, 4], ids=["roomy", "saturated"])
 def test_the_result_does_not_depend_on_the_filters(spark, max_filter_bytes):
     rng = random.Random(1)
-    shared = ["Accept all cookies", "  ACCEPT ALL COOKIES\r", "123456789", "éééééééééé", "ÉÉÉÉÉÉÉÉÉÉ"]
+    shared = ["Accept all cookies", "  ACCEPT ALL COOKIES\r", "123456789", "é" * 10, "É" * 10]
     pool = [*shared, "", "ééééé", *(" ".join(prose(rng, 4)) for _ in range(300))]
     texts = ["\n".join(rng.choices(pool, k=5) + rng.choices(shared, k=2)) for _ in range(100)]
     rows = with_odd_rows([*texts, shared[0], shared[0]])

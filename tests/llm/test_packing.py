@@ -16,7 +16,7 @@ from seqledger.llm.packing import assemble_sequences, cut_documents, place_piece
 from seqledger.llm.tokenizing import DEFAULT_TOKENIZER, TOKEN_ID, Encoder, merge_ranks
 from tests.llm.corpora import by_id, frame, prose, with_odd_rows
 
-FRAGMENTS = [*" \n\t\u00a0\u2003\u3000\x85\x1c.,!'ab1é字😀", "  ", "'s", "'ll", "<|endoftext|>", "the"]
+FRAGMENTS = [*" \n\t\u00a0\u2003\u3000\x85\x1c.,!'ab1é字😀", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str) -> str:

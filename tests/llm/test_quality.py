@@ -32,7 +32,8 @@ def test_the_text_view_teaches_the_metadata_view_a_source_without_labels(spark):
         # Made-up spam: shouting, with exclamation marks.
         text = "!! ".join(prose(rng, 60)).upper() if is_spam else " ".join(prose(rng, 60))
         rows.append((doc_id, text, "en", source, 300))
-    docs, labels = frame(spark, rows, DOCS), frame(spark, [(n, 1 - n % 2) for n in range(200)], LABELS)
+    docs = frame(spark, rows, DOCS)
+    labels = frame(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(200)], LABELS)
     before, after = (
         results(score_quality(docs, labels, exchanges=n), "metadata_score") for n in (0, 2)
     )

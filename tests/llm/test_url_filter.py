@@ -67,7 +67,7 @@ def test_the_longest_of_many_rules_wins(spark):
         return host, path, rule, verdict
 
     rules = [(*place(3), rng.choice(["allow", "block"])) for _ in range(80)]
-    unusable = [(None, "/", "block"), ("a", "/xxx", None), ("a/x", "/", "block"), ("a", "x", "block")]
+    unusable = [(None, "/", "block"), ("a", "/", None), ("a/x", "/", "block"), ("a", "x", "block")]
     places = [place(5) for _ in range(2000)]
     pages = [(number, f"https://{host}{path}") for number, (host, path) in enumerate(places)]
     found = judge_urls(frame(spark, pages, PAGES), frame(spark, rules + unusable, RULES), "block")
