@@ -21,7 +21,7 @@ from seqledger.llm.hashing import window_hashes
 from seqledger.llm.tasks import Rows, compress, decompress, map_rows
 
 _ROUTE = ("doc_id", "start", "earlier_id", "earlier_start")
-_WINDOWS_AT_ONCE = 1_000_000
+_WINDOWS_AT_ONCE = 400_000
 # A word and its space take two bytes or more, so a bucket holds four million windows at most.
 _TEXT_BYTES_PER_BUCKET = 8 * 1024**2
 _MIN_BUCKETS = 256

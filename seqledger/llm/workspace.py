@@ -16,8 +16,12 @@ Store = Callable[[DataFrame], DataFrame]
 # So many rows of a few numbers each make a broadcast of well under a hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Once a step's result is written, nothing reads its shuffle files again.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step's result is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds several copies of a batch while it works on it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
@@ -39,6 +43,6 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 def _store(spark: SparkSession, parent: str, rows: DataFrame) -> DataFrame:
     folder = f"{parent}/{uuid.uuid4().hex}"
-    with configured(spark, _RELEASE_SHUFFLES):
+    with configured(spark, _STEP_SETTINGS):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(files.verbatim(folder))
