@@ -29,6 +29,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's files and sub-folders."""
+    file_system, path = _resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the sub-folders that a Spark write has marked as complete."""
     file_system, pattern = _resolve(spark, f"{verbatim(folder)}/*/_SUCCESS")

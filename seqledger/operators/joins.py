@@ -1,15 +1,14 @@
 """Joins and unions that stay balanced under hot keys and cheap against very large tables."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqledger.files import checkpointed
 from seqledger.functions.sql import struct
 
-# At eight bytes each, this many key fingerprints make a broadcast of some tens of megabytes.
-MAX_BROADCAST_FINGERPRINTS = 4_000_000
+# A sieve has at most this many marks of eight bytes, which bounds its broadcast.
+SIEVE_MARKS = 2**22
 _MORE_THAN_ANY_SHUFFLE = 2**24
 
 
@@ -45,16 +44,13 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(known, F.expr(f"{key} = known_key"), "left_anti")
 
 
-def key_sieve(wanted: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter that drops, without a shuffle, nearly all rows whose key is not wanted.
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that agree with some row of ``keys`` in its columns, without a shuffle.
 
-    A daily batch touches a sliver of a large table. Sieving the table by fingerprints of the
-    batch's keys leaves only that sliver for the exact join that follows. If the batch has too many
-    keys to broadcast, the filter passes everything and that join does all the work.
+    A daily batch touches a sliver of a large table. Sieving the table by hashes of the batch's keys
+    leaves only that sliver for the exact join that follows. The more keys there are, the more other
+    rows get through, until that join does all the work.
     """
-    fingerprint = f"xxhash64({', '.join(columns)})"
-    fingerprints = checkpointed(wanted.selectExpr(f"{fingerprint} AS fingerprint").distinct())
-    if fingerprints.count() > MAX_BROADCAST_FINGERPRINTS:
-        return lambda rows: rows
-    matches = F.expr(f"{fingerprint} = fingerprint")
-    return lambda rows: rows.join(F.broadcast(fingerprints), matches, "left_semi")
+    mark = f"pmod(xxhash64({', '.join(keys.columns)}), {SIEVE_MARKS})"
+    marks = keys.selectExpr(f"{mark} AS sieve_mark").distinct()
+    return rows.join(F.broadcast(marks), F.expr(f"{mark} = sieve_mark"), "left_semi")

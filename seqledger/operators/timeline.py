@@ -28,7 +28,6 @@ class Timeline:
     placed: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    single_segment: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -39,7 +38,7 @@ class Timeline:
         """
         ranged = rows.repartitionByRange(*key, *order)
         placed = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS segment"))
-        return cls(placed, tuple(key), tuple(order), placed.where("segment > 0").isEmpty())
+        return cls(placed, tuple(key), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -81,15 +80,12 @@ class Timeline:
 
     def _add(self, column: str, summary: str, beyond: str) -> Timeline:
         """Add a column that may use ``beyond``, a window over the ``summary`` of each segment."""
-        if self.single_segment:
-            rows = self.placed.selectExpr("*", "NULL AS beyond")
-        else:
-            part = [*self.key, "segment"]
-            crossings = (
-                aggregate(self.placed, part, f"{summary} AS summary")
-                .selectExpr(*part, f"{beyond} AS beyond")
-                .where("beyond IS NOT NULL")
-            )
-            # Only one key can span each boundary, so there are fewer crossings than segments.
-            rows = self.placed.join(F.broadcast(crossings), part, "left")
+        part = [*self.key, "segment"]
+        crossings = (
+            aggregate(self.placed, part, f"{summary} AS summary")
+            .selectExpr(*part, f"{beyond} AS beyond")
+            .where("beyond IS NOT NULL")
+        )
+        # Only one key can span each boundary, so there are fewer crossings than segments.
+        rows = self.placed.join(F.broadcast(crossings), part, "left")
         return replace(self, placed=rows.selectExpr("*", column).drop("beyond"))

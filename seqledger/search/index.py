@@ -18,8 +18,14 @@ from seqledger.storage.table import StoredTable, TableSpec
 TERM = "[A-Za-z0-9]+"
 
 OBJECTS = TableSpec("path_index_objects", Schema("object_id bigint", *ADDRESS))
-# Each file is sorted by term, so a search reads a few pages of it. No term has a file of its own.
-POSTINGS = TableSpec("path_index_postings", Schema("term, object_id bigint"), sort_by=("term",))
+# A search opens only the parts of its terms, and reads a few pages of their sorted files.
+POSTINGS = TableSpec(
+    "path_index_postings",
+    Schema("term, object_id bigint"),
+    key=("term", "object_id"),
+    divide_by="term",
+    sort_by=("object_id",),
+)
 
 
 def terms_of(text: str) -> str:
@@ -62,7 +68,7 @@ class PathIndex:
         pairs = search_words(searches)
         asked = Schema("search_text, term").frame(self.spark, pairs)
         is_asked = one_of("term", sorted({term for _, term in pairs}))
-        postings = self.postings.required().read().where(is_asked)
+        postings = self.postings.required().candidates(asked.select("term")).where(is_asked)
         weight = f"ln({self.objects.read().count()}L / count(*)) AS weight"
         weights = aggregate(postings, ["term"], weight).join(asked, "term")
         # There is at most one weight per word of the searches.
@@ -77,13 +83,19 @@ class PathIndex:
     def best(self, hits: DataFrame, limit: int) -> DataFrame:
         """Rank scored objects per search; among equals the shorter path comes first.
 
-        Spark applies a limit on a row number inside each task before the shuffle, so a search that
-        hits every object still sends only ``limit`` rows per task to its final ranking.
+        Only the best scores, with their ties, are joined to the paths. Spark applies each limit on
+        a rank inside the tasks first, so a search's hits are never gathered in one.
         """
-        order = "round(score, 9) DESC, length(object_key), bucket, object_key"
-        rank = f"row_number() OVER (PARTITION BY search_text ORDER BY {order}) AS hit_rank"
+        by_score = "PARTITION BY search_text ORDER BY round(score, 9) DESC"
+        levels = hits.selectExpr("search_text", "score", f"row_number() OVER ({by_score}) AS place")
+        cutoff = "min(round(score, 9)) AS cutoff"
+        cutoffs = aggregate(levels.where(f"place <= {limit}"), ["search_text"], cutoff)
+        rank = f"row_number() OVER ({by_score}, length(object_key), bucket, object_key) AS hit_rank"
+        # There is one cutoff per search.
         return (
-            hits.join(self.objects.read(), "object_id")
+            hits.join(F.broadcast(cutoffs), "search_text")
+            .where("score > cutoff - 1e-8")
+            .join(self.objects.read(), "object_id")
             .selectExpr("search_text", rank, *ADDRESS, "matched_terms", "score")
             .where(f"hit_rank <= {limit}")
         )

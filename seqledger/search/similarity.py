@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seqledger.files import checkpointed, written
-from seqledger.functions.sql import literal, one_of
+from seqledger.functions.sql import literal
 from seqledger.operators.picking import aggregate
 from seqledger.search.index import PathIndex, search_words
 from seqledger.storage.schema import Schema
@@ -27,8 +27,6 @@ LENGTHS = TableSpec("path_vector_lengths", Schema("object_id bigint, vector_leng
 MIN_LIKENESS = 0.6
 # Likeness is raised to this power, so that the closest spelling outweighs a rarer, remoter one.
 SHARPNESS = 4
-# Up to this many terms are looked up in the index by name; beyond it the index is scanned.
-MAX_NAMED_TERMS = 1000
 # Stands in when the searches have no word at all; it resembles no term.
 _NO_WORD = "'', '', array('')"
 
@@ -60,10 +58,8 @@ class PathVectors:
         words that the path has, so a short path with one of them does not beat a long one with all.
         """
         lengths = self.lengths.required().read()
-        spellings, postings = self.spellings(searches), self.index.postings.read()
-        terms = [row.term for row in spellings.take(MAX_NAMED_TERMS + 1)]
-        if len(terms) <= MAX_NAMED_TERMS:
-            postings = postings.where(one_of("term", terms))
+        spellings = self.spellings(searches)
+        postings = self.index.postings.candidates(spellings.select("term"))
         matches = aggregate(
             postings.join(spellings, "term"),
             ["search_text", "object_id", "word", "known_words"],
@@ -103,14 +99,20 @@ def _alike_terms(vocabulary: DataFrame, asked: Sequence[tuple[str, str]]) -> Dat
 
     ``likeness`` runs from 0 to 1. It is the better of the cosine of the letter pairs, which knows
     other forms of a word (align, alignment), and the share of unedited letters, which knows typing
-    errors.
+    errors. Lengths bound both, so most terms are turned away before either is computed, and the
+    count of edits stops as soon as there are too many.
     """
     words = [f"{literal(text)}, '{word}', {_letter_pairs(literal(word))}" for text, word in asked]
     words = words or [_NO_WORD]
     each_word = f"stack({len(words)}, {', '.join(words)}) AS (search_text, word, word_pairs)"
+    fewer, more = (f"{pick}(size(word_pairs), size(term_pairs))" for pick in ("least", "greatest"))
     shared = "size(array_intersect(word_pairs, term_pairs))"
-    cosine = f"{shared} / sqrt(size(word_pairs) * size(term_pairs))"
-    unedited = "1 - levenshtein(word, term) / greatest(length(word), length(term))"
+    scale = f"sqrt({fewer} * {more})"
+    cosine = f"IF({fewer} / {scale} >= {MIN_LIKENESS}, {shared} / {scale}, 0)"
+    longer = "greatest(length(word), length(term))"
+    max_edits = f"int({longer} * (1 - {MIN_LIKENESS}))"
+    edits = f"nullif(levenshtein(word, term, {max_edits}), -1)"
+    unedited = f"IF(abs(length(word) - length(term)) <= {max_edits}, 1 - {edits} / {longer}, 0)"
     likeness = f"greatest({cosine}, {unedited}) AS likeness"
     return (
         vocabulary.selectExpr("*", f"{_letter_pairs('term')} AS term_pairs")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seqledger.errors import WarehouseError
 from seqledger.functions.sql import literal
 
-_COLUMN = re.compile(r"(\w+)(?:\s+(\w+(?:\(\d+,\d+\))?))?")
+_SEPARATOR = re.compile(r",(?![^()]*\))")
+_COLUMN = re.compile(r"\s*([A-Za-z_]\w*)(?:\s+(\w+\s*(?:\(\s*\d+\s*,\s*\d+\s*\))?))?\s*")
 
 
 class SchemaDriftError(WarehouseError):
@@ -25,14 +26,15 @@ class SchemaDriftError(WarehouseError):
 
 
 class Schema:
-    """Column names and types, written as ``"id bigint, name"``; no type means string."""
+    """Column names and plain types, written as ``"id bigint, name"``; no type means string."""
 
     def __init__(self, *declarations: str):
-        self.types = {
-            name: data_type or "string"
+        self.types = dict(
+            _name_and_type(column)
             for declaration in declarations
-            for name, data_type in _COLUMN.findall(declaration)
-        }
+            if declaration
+            for column in _SEPARATOR.split(declaration)
+        )
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -70,3 +72,11 @@ class Schema:
         )
         tuples = ", ".join(f"({', '.join(map(literal, row))})" for row in values)
         return spark.sql(f"SELECT {casts} FROM VALUES {tuples} WHERE {literal(bool(rows))}")
+
+
+def _name_and_type(column: str) -> tuple[str, str]:
+    match = _COLUMN.fullmatch(column)
+    if match is None:
+        raise WarehouseError(f"{column.strip()!r} is not a column name with a plain type")
+    name, data_type = match.groups("string")
+    return name, "".join(data_type.lower().split())

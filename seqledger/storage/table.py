@@ -4,12 +4,16 @@ A batch counts only once Spark has put its ``_SUCCESS`` marker there, so a write
 is never seen, and no write touches a file that exists. A merge stores just the rows it inserts or
 changes; they hide the older rows of the same key when the table is read. A table has one writer at
 a time.
+
+A large table is divided into *parts* by the first digits of a hashed key column, with Spark's own
+partition folders. A lookup opens, and a compaction rewrites, only the parts that it needs.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -20,39 +24,61 @@ from pyspark.sql import functions as F
 from seqledger import files
 from seqledger.errors import WarehouseError
 from seqledger.functions.sql import struct
-from seqledger.operators.joins import key_sieve, splittable, with_keys, without_keys
+from seqledger.operators.joins import sieved, splittable, with_keys, without_keys
 from seqledger.storage.schema import Schema
 
-FULL, APPEND, MERGE = "full", "append", "merge"
+# A full batch supersedes the whole table, a compacted one the parts that it holds.
+FULL, COMPACTED, APPEND, MERGE = "full", "compacted", "append", "merge"
 HORIZON_FORMAT = "%Y%m%dT%H%M%S.%f"
 NO_HORIZON = "none"
-_BATCH_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '_', 1))"
+# Ends the name of a merge's part folder if all keys in it are new, so that it hides nothing.
+_NEW_KEYS = "_new"
 
-# A table is rewritten as one batch after this many merges, which bounds the cost of reading it.
+# A part is rewritten as one after this many merges, which bounds the cost of reading it.
 MERGES_BEFORE_COMPACTION = 32
-# From this size on, stored rows are sieved by the incoming keys before they are shuffled.
-LARGE_TABLE_BYTES = 256 * 1024**2
+# A table is divided by one more digit when its parts outgrow this, which bounds a lookup's cost.
+MAX_PART_BYTES = 256 * 1024**2
+# Up to this size on disk, the keys of merged rows are broadcast and the older rows stay in place.
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns, key and file layout.
 
-    ``cluster_by`` puts equal values into the same file, or into several if a value is too frequent
-    for one. ``sort_by`` orders each file further. ``descending_by`` instead orders the whole
-    table, nulls last. ``key_repeats`` marks a history that may hold any number of rows per key.
+    ``divide_by`` names a key column by whose hash the table is divided into parts, each sorted by
+    it; a column named ``*_hk`` is its own hash. ``cluster_by`` puts equal values into the same
+    file, or into several if a value is too frequent for one. ``sort_by`` orders each file further.
+    ``descending_by`` instead orders the whole table, nulls last. ``key_repeats`` marks a history
+    that may hold any number of rows per key.
     """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
+    divide_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     descending_by: tuple[str, ...] = ()
     key_repeats: bool = False
 
-    def lay_out(self, rows: DataFrame) -> DataFrame:
-        """The rows with the declared column order and file layout."""
+    def __post_init__(self) -> None:
+        if self.divide_by not in (None, *self.key):
+            raise WarehouseError(f"{self.name} can only be divided by a column of its key")
+
+    def part(self, digits: int) -> str:
+        """SQL for the part that a row belongs to."""
+        column = self.divide_by
+        hashed = column if column.endswith("_hk") else f"md5(coalesce(string({column}), ''))"
+        return f"left({hashed}, {digits})"
+
+    def lay_out(self, rows: DataFrame, digits: int) -> DataFrame:
+        """The rows with the declared column order and file layout, and their ``part`` if any."""
+        if self.divide_by:
+            ending = f"IF(is_new, '{_NEW_KEYS}', '')" if "is_new" in rows.columns else "''"
+            rows = rows.selectExpr(*self.schema.names, f"{self.part(digits)} || {ending} AS part")
+            order = ("part", self.divide_by, *self.sort_by)
+            return rows.hint("rebalance", "part").sortWithinPartitions(*order)
         rows = rows.selectExpr(*self.schema.names)
         if self.descending_by:
             return rows.orderBy(*map(F.desc_nulls_last, self.descending_by))
@@ -77,6 +103,15 @@ class Batch(NamedTuple):
         return cls(f"{table_folder}/{name}", int(number), kind, horizon)
 
 
+class Piece(NamedTuple):
+    """What one batch holds of one part. An undivided table has a single part without a name."""
+
+    folder: str
+    batch: Batch
+    part: str
+    hides: bool
+
+
 class StoredTable:
     """Reads and writes one table below a warehouse folder.
 
@@ -88,6 +123,7 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self.folder = f"{warehouse_folder}/{spec.name}"
+        self._listed: dict[Batch, list[Piece]] = {}
 
     def exists(self) -> bool:
         return bool(self._batches())
@@ -99,7 +135,8 @@ class StoredTable:
         return self
 
     def is_empty(self) -> bool:
-        return self._scan(self._live_batches()).isEmpty()
+        pieces = self._live_pieces()
+        return not pieces if self.spec.divide_by else self._scan(pieces).isEmpty()
 
     def horizon(self) -> datetime | None:
         """The horizon of the last write."""
@@ -108,24 +145,29 @@ class StoredTable:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The table's rows, or only those written with a horizon at or after ``since``."""
-        batches = self._live_batches()
+        pieces = self._live_pieces()
         if since is not None:
-            batches = [batch for batch in batches if (batch.horizon or since) >= since]
-        return self._combine(batches, lambda rows: rows)
+            pieces = [piece for piece in pieces if (piece.batch.horizon or since) >= since]
+        return self._combine(pieces)
 
-    def candidates(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """At least the rows that agree with a wanted row in the columns, for a join to follow."""
-        batches = self._live_batches()
-        if batches and files.size_in_bytes(self.spark, self.folder) >= LARGE_TABLE_BYTES:
-            return self._combine(batches, key_sieve(wanted, columns))
-        return self._combine(batches, lambda rows: rows)
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that ``matching`` gives, found without shuffling the table.
+
+        ``keys`` is read more than once, so it should be stored or cheap to compute.
+        """
+        pieces = self._live_pieces()
+        if pieces and self.spec.divide_by in keys.columns:
+            parts = keys.selectExpr(self.spec.part(_digits(pieces))).distinct()
+            touched = {part for (part,) in parts.collect()}
+            pieces = [piece for piece in pieces if piece.part in touched]
+        return self._combine(pieces, keys)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all of its columns."""
-        return with_keys(self.candidates(keys, keys.columns), keys)
+        return with_keys(self.candidates(keys), keys).selectExpr(*self.spec.schema.names)
 
     def replace(self, rows: DataFrame, horizon: datetime | None = None) -> None:
-        """Make the rows the whole table. This is also the way to change its declared columns."""
+        """Make the rows the whole table. This is also the way to change its declaration."""
         self.spec.schema.require(rows, self.spec.name)
         self._write(FULL, rows, horizon)
 
@@ -143,7 +185,11 @@ class StoredTable:
         """
         self._refuse_drift(rows)
         if self.exists():
-            stored = self.read().where(among) if among else self.candidates(rows, self.spec.key)
+            if among:
+                stored = self.read().where(among)
+            else:
+                rows = files.checkpointed(rows)
+                stored = self.candidates(rows.selectExpr(*self.spec.key))
             keys = stored.selectExpr(*self.spec.key)
             if self.spec.key_repeats:
                 keys = splittable(keys.distinct())
@@ -163,27 +209,30 @@ class StoredTable:
         to SQL over ``old`` and ``new``, applied where the condition ``when`` holds.
         """
         self._refuse_drift(rows)
-        batches = self._live_batches()
-        if batches and update is not None:
-            rows = self._changed_rows(rows, update, when)
-        self._write(MERGE if batches else FULL, rows, horizon)
+        exists = self.exists()
+        if exists and update is not None:
+            rows = self._changed_rows(files.checkpointed(rows), update, when)
+        self._write(MERGE if exists else FULL, rows, horizon)
         self.compact(beyond=MERGES_BEFORE_COMPACTION)
 
     def compact(self, beyond: int = 1) -> None:
-        """Rewrite a table of more than ``beyond`` batches as one, keeping rows and horizon."""
-        if len(self._live_batches()) > beyond:
-            rows = self.read()
+        """Rewrite each part that lies in more than ``beyond`` batches, keeping rows and horizon."""
+        pieces = self._live_pieces()
+        n_batches = Counter(part for part, _ in {(each.part, each.batch) for each in pieces})
+        crowded = [piece for piece in pieces if n_batches[piece.part] > beyond]
+        if crowded:
+            rows = self._combine(crowded)
             self._refuse_drift(rows)
-            self._write(FULL, rows, self.horizon())
+            self._write(FULL if crowded == pieces else COMPACTED, rows, self.horizon())
 
     def superseded_folders(self) -> list[str]:
         """Batches that no read needs any more. Removing them is left to the storage's owner."""
-        live = self._live_batches()
-        return [batch.folder for batch in self._batches() if batch not in live]
+        needed = {piece.batch for piece in self._live_pieces()}
+        return [batch.folder for batch in self._batches()[:-1] if batch not in needed]
 
     def _changed_rows(self, rows: DataFrame, update: Mapping[str, str], when: str) -> DataFrame:
         key, names = self.spec.key, self.spec.schema.names
-        stored = self.candidates(rows, key).selectExpr("*", "true AS matched")
+        stored = self.candidates(rows.selectExpr(*key)).selectExpr("*", "true AS matched")
         before, after = struct(f"old.{name}" for name in update), struct(update.values())
         values = (
             f"IF(matched, {update.get(name, f'old.{name}')}, new.{name}) AS {name}"
@@ -194,51 +243,115 @@ class StoredTable:
             rows.alias("new")
             .join(stored.alias("old"), list(key), "left")
             .where(f"matched IS NULL OR (({when}) AND {before} <> {after})")
-            .selectExpr(*key, *values)
+            .selectExpr(*key, *values, "matched IS NULL AS is_new")
         )
 
-    def _combine(self, batches: list[Batch], sieve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The batches' rows, except those whose key a later merge has written again."""
-        merges = [batch for batch in batches[1:] if batch.kind == MERGE]
-        if not merges:
-            return sieve(self._scan(batches))
+    def _combine(self, pieces: list[Piece], keys: DataFrame | None = None) -> DataFrame:
+        """The pieces' rows, except those whose key a later merge has written again.
 
-        def numbered(some: list[Batch], name: str) -> DataFrame:
-            return sieve(self._scan(some).selectExpr("*", f"{_BATCH_NUMBER} AS batch")).alias(name)
-
-        same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in self.spec.key)
+        With ``keys``, most rows that agree with none of them are left out. A merged row hides an
+        older one whatever its other columns have become, so those never keep it from doing so.
+        """
+        wanted = keys.columns if keys is not None else []
+        name = f"substring_index(_metadata.file_path, '/', {-3 if self.spec.divide_by else -2})"
+        number = f"int(substring_index({name}, '_', 1)) AS batch"
+
+        def scan(some: list[Piece], sieve: list[str], *columns: str) -> DataFrame:
+            rows = self._scan(some).selectExpr(*columns)
+            return sieved(rows, keys.select(*sieve)) if sieve else rows
+
+        last_merge = {piece.part: piece.batch.number for piece in pieces if piece.hides}
+        older = [each for each in pieces if each.batch.number < last_merge.get(each.part, 0)]
+        newest = scan(sorted(set(pieces).difference(older)), wanted, "*")
+        if not older:
+            return newest
+        merges, key = [piece for piece in pieces if piece.hides], self.spec.key
+        later = scan(merges, [name for name in wanted if name in key], *key, number).alias("later")
+        if self._size(merges) <= MAX_BROADCAST_BYTES:
+            later = F.broadcast(later)
+        same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in key)
         hides = F.expr(f"{same_key} AND later.batch > earlier.batch")
-        kept = numbered(batches[:-1], "earlier").join(numbered(merges, "later"), hides, "left_anti")
-        return sieve(self._scan(batches[-1:])).unionByName(kept.drop("batch"))
+        kept = scan(older, wanted, "*", number).alias("earlier").join(later, hides, "left_anti")
+        return newest.unionByName(kept.drop("batch"))
 
-    def _scan(self, batches: list[Batch]) -> DataFrame:
-        if not batches:
+    def _scan(self, pieces: list[Piece]) -> DataFrame:
+        if not pieces:
             return self.spec.schema.frame(self.spark)
-        reader = self.spark.read.schema(self.spec.schema.ddl)
-        return reader.parquet(*(files.verbatim(batch.folder) for batch in batches))
+        reader = self.spark.read.schema(self.spec.schema.ddl).option("recursiveFileLookup", True)
+        return reader.parquet(*map(files.verbatim, self._folders(pieces)))
+
+    def _size(self, pieces: list[Piece]) -> int:
+        return sum(files.size_in_bytes(self.spark, folder) for folder in self._folders(pieces))
+
+    def _folders(self, pieces: list[Piece]) -> list[str]:
+        """The fewest folders that hold exactly these pieces."""
+        n_pieces = Counter(piece.batch for piece in pieces)
+        whole = {batch for batch in n_pieces if n_pieces[batch] == len(self._pieces(batch))}
+        return sorted({(each.batch if each.batch in whole else each).folder for each in pieces})
 
     def _refuse_drift(self, rows: DataFrame) -> None:
         self.spec.schema.require(rows, self.spec.name)
-        for batch in self._batches()[-1:]:
-            stored = self.spark.read.parquet(files.verbatim(batch.folder))
+        for piece in self._live_pieces()[-1:]:
+            stored = self.spark.read.parquet(files.verbatim(piece.folder))
             self.spec.schema.require(stored, f"stored {self.spec.name}")
 
-    def _write(self, kind: str, rows: DataFrame, horizon: datetime | None) -> None:
-        number = max((batch.number for batch in self._batches()), default=0) + 1
+    def _write(self, kind: str, rows: DataFrame, horizon: datetime | None, digits: int = 0) -> None:
+        batches = self._batches()
+        number = max((batch.number for batch in batches), default=0) + 1
         stamp = horizon.strftime(HORIZON_FORMAT) if horizon else NO_HORIZON
         folder = f"{self.folder}/{number:08d}_{kind}_{stamp}_{uuid.uuid4().hex[:8]}"
-        writer = self.spec.lay_out(rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        digits = digits or _digits(self._pieces_since_full(batches))
+        writer = self.spec.lay_out(rows, digits).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy="part" if self.spec.divide_by else None)
+        if self.spec.divide_by:
+            size, needed = self._size(self._live_pieces()), digits
+            while size > MAX_PART_BYTES * 16**needed:
+                needed += 1
+            if needed > digits:
+                self._write(FULL, self.read(), horizon, needed)
 
     def _batches(self) -> list[Batch]:
         names = files.finished_subfolders(self.spark, self.folder)
         return [Batch.at(self.folder, name) for name in names]
 
-    def _live_batches(self) -> list[Batch]:
-        """The last full batch and everything after it."""
-        batches = self._batches()
+    def _pieces(self, batch: Batch) -> list[Piece]:
+        """A finished batch never changes, so it is listed once."""
+        if batch not in self._listed:
+            self._listed[batch] = _pieces_in(batch, files.names_in(self.spark, batch.folder))
+        return self._listed[batch]
+
+    def _pieces_since_full(self, batches: list[Batch]) -> list[Piece]:
         start = max((batch.number for batch in batches if batch.kind == FULL), default=0)
-        return [batch for batch in batches if batch.number >= start]
+        return [piece for each in batches if each.number >= start for piece in self._pieces(each)]
+
+    def _live_pieces(self) -> list[Piece]:
+        """For each part, its last rewrite and everything after it, oldest first."""
+        pieces = self._pieces_since_full(self._batches())
+        if any(bool(piece.part) != bool(self.spec.divide_by) for piece in pieces):
+            raise WarehouseError(f"{self.folder} is not divided as declared; refresh it in full")
+        starts = {each.part: each.batch.number for each in pieces if each.batch.kind == COMPACTED}
+        return [piece for piece in pieces if piece.batch.number >= starts.get(piece.part, 0)]
+
+
+def _pieces_in(batch: Batch, names: list[str]) -> list[Piece]:
+    is_merge = batch.kind == MERGE
+    if any(name.endswith(".parquet") for name in names):
+        return [Piece(batch.folder, batch, "", is_merge)]
+    return [
+        Piece(
+            f"{batch.folder}/{name}",
+            batch,
+            name.removeprefix("part=").removesuffix(_NEW_KEYS),
+            is_merge and not name.endswith(_NEW_KEYS),
+        )
+        for name in names
+        if name.startswith("part=")
+    ]
+
+
+def _digits(pieces: Sequence[Piece]) -> int:
+    return max([1, *(len(piece.part) for piece in pieces)])
 
 
 def take_new(*columns: str) -> dict[str, str]:

@@ -17,15 +17,16 @@ from seqledger.storage.table import StoredTable, TableSpec
 log = logging.getLogger(__name__)
 
 # A stream appends far more often than a nightly load, so it compacts its tables by itself.
-APPENDS_BEFORE_COMPACTION = 500
+APPENDS_BEFORE_COMPACTION = 100
 
 
 class Follower(ABC):
     """Keeps one table up to date from the Parquet files that land for one feed.
 
     Records can be weeks late, so there is no watermark, and what has to be remembered lives in
-    tables rather than in Spark's state store, where a hot key could not be split. Spark may deliver
-    a batch twice after a crash; ``absorb`` is written so that this changes nothing.
+    tables rather than in Spark's state store, where a hot key could not be split. Each table is
+    divided by the column that batches look up, so a batch opens only the parts of its own keys.
+    Spark may deliver a batch twice after a crash; absorbing it again changes nothing.
     """
 
     feed: str
@@ -71,7 +72,7 @@ class Follower(ABC):
 def held_table(spec: TableSpec, target: FeedId, referring: Schema) -> TableSpec:
     """What a ``JoiningFollower`` remembers: a reference with its id or with referring columns."""
     columns = Schema(target.ref, target.name) + referring
-    return TableSpec(f"{spec.name}_held", columns, key=columns.names)
+    return TableSpec(f"{spec.name}_held", columns, key=columns.names, divide_by=target.ref)
 
 
 class JoiningFollower(Follower):
@@ -107,6 +108,6 @@ class JoiningFollower(Follower):
     def resolved(self, refs: DataFrame) -> DataFrame:
         """The held referring rows of these references, once per id that their target has had."""
         ref, name = self.target.ref, self.target.name
-        held = self.held.candidates(refs, [ref])
+        held = self.held.candidates(refs)
         ids = with_keys(held.where(f"{name} IS NOT NULL").select(ref, name), refs)
         return held.where(f"{name} IS NULL").drop(name).join(splittable(ids), ref)

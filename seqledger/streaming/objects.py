@@ -20,6 +20,7 @@ class ObjectHubFollower(Follower):
         "stream_object_hub",
         Schema("s3object_hk", *ADDRESS, "first_seen timestamp_ntz, last_seen timestamp_ntz"),
         key=HUB_OBJECT.table.key,
+        divide_by=HUB_OBJECT.table.divide_by,
     )
 
     def absorb(self, batch: DataFrame) -> None:
@@ -47,7 +48,10 @@ class ObjectStateFollower(Follower):
         sequencer, op"""
     )
     spec = TableSpec(
-        "stream_object_current", Schema(*VERSION) + change + Schema("is_live boolean"), key=VERSION
+        "stream_object_current",
+        Schema(*VERSION) + change + Schema("is_live boolean"),
+        key=VERSION,
+        divide_by="object_key",
     )
 
     def absorb(self, batch: DataFrame) -> None:

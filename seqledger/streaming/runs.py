@@ -1,6 +1,6 @@
 """Following the sequencing and workflow feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.business.workflow_state import RUN_END, RUN_START, STATE_RECENCY
 from seqledger.files import checkpointed
@@ -9,7 +9,7 @@ from seqledger.operators.picking import aggregate
 from seqledger.sources.feeds import SEQUENCED_LIBRARY, SEQUENCING_RUN, WORKFLOW_RUN, rows_of
 from seqledger.sources.schemas import WORKFLOW_CHANGES
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import TableSpec
+from seqledger.storage.table import StoredTable, TableSpec
 from seqledger.streaming.follower import JoiningFollower, held_table
 from seqledger.vault.links import LINK_LIBRARY_SEQUENCING_RUN
 
@@ -20,7 +20,12 @@ class LibraryRunFollower(JoiningFollower):
     feed = "sequencing_changes"
     link = LINK_LIBRARY_SEQUENCING_RUN
     target = SEQUENCING_RUN
-    spec = TableSpec("stream_library_run_link", Schema(link.hash_key, *link.ids), (link.hash_key,))
+    spec = TableSpec(
+        "stream_library_run_link",
+        Schema(link.hash_key, *link.ids),
+        key=(link.hash_key,),
+        divide_by=link.hash_key,
+    )
     held_spec = held_table(spec, target, Schema("library_id"))
 
     def referring(self, batch: DataFrame) -> DataFrame:
@@ -45,18 +50,32 @@ class WorkflowStatusFollower(JoiningFollower):
             run_end timestamp_ntz"""
         ),
         key=("portal_run_id",),
+        divide_by="portal_run_id",
     )
     state = WORKFLOW_CHANGES.only("change_seq, cdc_timestamp, status, state_timestamp")
     held_spec = held_table(spec, target, state)
+    # A run can be registered under several records, and the states of all of them count.
+    records_spec = TableSpec(
+        "stream_workflow_status_records",
+        Schema("portal_run_id, run_ref"),
+        key=("portal_run_id", "run_ref"),
+        divide_by="portal_run_id",
+    )
+
+    def __init__(self, spark: SparkSession, warehouse_folder: str):
+        super().__init__(spark, warehouse_folder)
+        self.records = StoredTable(spark, warehouse_folder, self.records_spec)
+        self.tables.append(self.records)
 
     def referring(self, batch: DataFrame) -> DataFrame:
         return rows_of(batch, "state").select("run_ref", *self.state.names)
 
     def revisit(self, refs: DataFrame) -> None:
-        # A run can be registered under several records, and the states of all of them count.
-        runs = self.held.matching(refs).where("portal_run_id IS NOT NULL").select("portal_run_id")
-        records = checkpointed(self.held.matching(runs).select("run_ref", "portal_run_id"))
-        states = self.held.candidates(records, ["run_ref"]).where("portal_run_id IS NULL")
+        named = self.held.matching(refs).where("portal_run_id IS NOT NULL")
+        touched = checkpointed(named.select(*self.records_spec.key))
+        self.records.append_unseen(touched)
+        records = checkpointed(self.records.matching(touched.select("portal_run_id")))
+        states = self.held.candidates(records.select("run_ref")).where("portal_run_id IS NULL")
         self.table.merge(
             aggregate(
                 states.drop("portal_run_id").join(records, "run_ref"),

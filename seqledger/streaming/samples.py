@@ -18,7 +18,9 @@ class SampleEffectivityFollower(JoiningFollower):
 
     feed = "metadata_changes"
     target = SAMPLE
-    spec = TableSpec("stream_sample_effectivity", Schema(*_PAIR) + PERIOD, key=_PAIR)
+    spec = TableSpec(
+        "stream_sample_effectivity", Schema(*_PAIR) + PERIOD, key=_PAIR, divide_by="library_id"
+    )
     held_spec = held_table(spec, target, Schema("library_id, effective_from timestamp_ntz"))
 
     def referring(self, batch: DataFrame) -> DataFrame:

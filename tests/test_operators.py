@@ -48,7 +48,7 @@ def test_timeline_agrees_with_a_walk_through_each_key(spark, configure, settings
             marks = [mark for _, _, mark in walk[:place] if mark is not None]
             next_step = walk[place + 1][1] if place + 1 < len(walk) else None
             expected.append((*record, next_step, marks[-1] if marks else None, place - len(marks)))
-    assert timeline.single_segment == (not settings)
+    assert timeline.placed.where("segment > 0").isEmpty() == (not settings)
     assert rows(timeline.rows) == expected
 
 

@@ -14,11 +14,17 @@ from seqledger.storage.table import StoredTable, TableSpec, take_new
 from tests.site import day, rows
 
 SPEC = TableSpec("things", Schema("name, colour, size bigint"), key=("name",))
+DIVIDED = replace(SPEC, divide_by="name")
+
+
+@pytest.fixture(params=[SPEC, DIVIDED], ids=["whole", "divided"])
+def table(spark, tmp_path, request) -> StoredTable:
+    return StoredTable(spark, str(tmp_path), request.param)
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path), SPEC)
+def divided(spark, tmp_path) -> StoredTable:
+    return StoredTable(spark, str(tmp_path), DIVIDED)
 
 
 @pytest.fixture
@@ -77,12 +83,10 @@ def test_merge_can_be_conditional(table, batch):
     assert rows(table.read()) == [("a", "red", 5), ("b", "blue", 6)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_a_large_table_is_sieved_without_changing_results(
-    table, batch, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(storage, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+@pytest.mark.parametrize(("marks", "broadcast_bytes"), [(2**22, 2**26), (1, 0)])
+def test_no_size_limit_changes_a_result(table, batch, monkeypatch, marks, broadcast_bytes):
+    monkeypatch.setattr(joins, "SIEVE_MARKS", marks)
+    monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", broadcast_bytes)
     table.merge(batch(("a", "red", 1), ("b", "red", 2)))
     for size in (3, 4, 5):
         table.merge(batch(("b", "blue", size), ("c", "blue", size)), update=take_new("size"))
@@ -90,6 +94,60 @@ def test_a_large_table_is_sieved_without_changing_results(
     assert rows(table.matching(batch(("b", None, None)).select("name"))) == [("b", "red", 5)]
 
 
+def test_a_lookup_by_a_changed_column_finds_no_old_row(table, batch):
+    table.merge(batch(("a", "red", 1), ("b", "red", 2)))
+    table.merge(batch(("b", "blue", 2)))
+    wanted = batch(("b", "red", None))
+    assert rows(table.matching(wanted.select("colour"))) == [("a", "red", 1)]
+    assert rows(table.matching(wanted.select("name", "colour"))) == []
+
+
+def test_compaction_rewrites_only_the_parts_that_loads_have_touched(spark, divided, batch):
+    things = spark.range(200).selectExpr("string(id) AS name", "'red' AS colour", "id AS size")
+    divided.merge(things)
+    divided.merge(batch(("7", "blue", 7)), day(2))
+    before, base = rows(divided.read()), set(divided.read().inputFiles())
+    for _ in range(2):
+        divided.compact()
+    (rewritten,) = set(divided.read().inputFiles()) - base
+    names = pq.read_table(rewritten.removeprefix("file://"), columns=["name"])["name"].to_pylist()
+    assert "7" in names and names == sorted(set(names)) and len(names) < 30
+    assert (rows(divided.read()), divided.horizon()) == (before, day(2))
+    assert ["merge" in Path(folder).name for folder in divided.superseded_folders()] == [True]
+
+
+def test_a_lookup_reads_no_more_as_a_divided_table_grows(spark, divided, batch, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PART_BYTES", 20_000)
+    opened = []
+    for first, stop in ((0, 2000), (2000, 32_000)):
+        things = ("string(id) AS name", "sha2(string(id), 256) AS colour", "id AS size")
+        divided.append(spark.range(first, stop).selectExpr(*things))
+        found = divided.matching(batch(("7", None, None)).select("name"))
+        assert rows(found, "size") == [(7,)]
+        opened.append(spark.read.parquet(*found.inputFiles()).count())
+    assert divided.read().count() == 32_000
+    assert max(opened) < 200
+
+
+def test_a_table_is_divided_only_by_its_key_and_only_after_a_replacement(spark, divided, batch):
+    with pytest.raises(WarehouseError, match="column of its key"):
+        replace(SPEC, divide_by="colour")
+    StoredTable(spark, str(Path(divided.folder).parent), SPEC).append(batch(("a", "red", 1)))
+    with pytest.raises(WarehouseError, match="not divided as declared"):
+        divided.append(batch(("b", "red", 2)))
+    divided.replace(batch(("b", "red", 2)))
+    assert rows(divided.read()) == [("b", "red", 2)]
+
+
+def test_declarations_are_understood_or_refused():
+    declared = Schema("a decimal(10, 2),\n b, c BIGINT")
+    assert declared.types == {"a": "decimal(10,2)", "b": "string", "c": "bigint"}
+    for declaration in ("a array<int>", "a int not null", "a,, b", "a decimal(10"):
+        with pytest.raises(WarehouseError, match="plain type"):
+            Schema(declaration)
+
+
+@pytest.mark.parametrize("table", [SPEC], indirect=True)
 def test_many_merges_are_compacted_and_nothing_is_deleted(table, batch, monkeypatch):
     monkeypatch.setattr(storage, "MERGES_BEFORE_COMPACTION", 2)
     for number in (1, 2, 3):
@@ -149,7 +207,8 @@ def test_values_land_by_name(table, batch):
 
 def test_a_changed_declaration_needs_a_replacement(spark, tmp_path, table, batch):
     table.append(batch(("a", "red", 1)))
-    wider = StoredTable(spark, str(tmp_path), replace(SPEC, schema=SPEC.schema + Schema("note")))
+    with_note = replace(table.spec, schema=SPEC.schema + Schema("note"))
+    wider = StoredTable(spark, str(tmp_path), with_note)
     noted = batch(("b", "red", 2)).selectExpr("*", "'new' AS note")
     with pytest.raises(SchemaDriftError, match="stored things: column note is missing"):
         wider.append(noted)
