@@ -1,11 +1,10 @@
 """Effectivity satellites: when each of a library's links was in force, and which one is now."""
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from seqledger.business.periods import PERIOD, first_sightings, periods, revised_periods
+from seqledger.business.periods import PERIOD, periods, revised_periods
 from seqledger.functions.cells import filled
 from seqledger.functions.hashing import hash_diff
 from seqledger.operators.joins import union_all
@@ -14,7 +13,7 @@ from seqledger.plans.load import Inputs
 from seqledger.plans.model import Writer
 from seqledger.quality.checks import Check, not_null, relationship, unique
 from seqledger.sources import feeds
-from seqledger.sources.feeds import rows_of
+from seqledger.staging.sheets import LINEAGE
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 from seqledger.vault import links
@@ -30,34 +29,40 @@ class Effectivity(FromOrigins):
     """The validity periods of one library link, by the rule in ``periods``.
 
     Each library has exactly one current row, and its periods neither overlap nor leave gaps. A load
-    works out again only the libraries that it has new sightings of.
+    works out again only the libraries that it has new sightings of. A period keeps the load that
+    first saw its pair and that load's best source of it; here the register beats the sheets.
     """
 
     def __init__(self, link: Link, *register: Origin):
         self.link = link
         self.partner_id = link.partner.ids[0]
         linking = {origin.source for origin in link.origins}
-        self.origins = (*(sheet for sheet in _SHEETS if sheet.source in linking), *register)
-        columns = Schema(link.hash_key, "load_datetime timestamp_ntz, hash_diff", *link.ids)
+        self.origins = (*register, *(sheet for sheet in _SHEETS if sheet.source in linking))
+        columns = Schema(link.hash_key) + LINEAGE + Schema("hash_diff", *link.ids)
         name = link.table.name.replace("link_", "effsat_")
-        self.table = TableSpec(name, columns + PERIOD, key=(link.hash_key,))
+        self.table = TableSpec(name, columns + PERIOD, key=link.ids)
 
     def sightings(self, inputs: Inputs) -> DataFrame:
         """The pairs with each time ``effective_from`` that they were seen; no period is closed."""
         seen = self.offers(inputs, [*self.link.ids, "effective_from"])
-        return seen.where(_is_sighting(self.partner_id)).selectExpr(
-            *self.link.ids, "effective_from", inputs.load.stamp
+        return seen.where(f"{filled(*self.link.ids)} AND effective_from IS NOT NULL").selectExpr(
+            *self.link.ids,
+            "effective_from",
+            f"struct(source_rank, {self.record_source}, {inputs.load.stamp}) AS lineage",
         )
 
     def rows(self, inputs: Inputs) -> DataFrame:
+        sightings = self.sightings(inputs)
         if inputs.target is None:
-            found = periods(self.sightings(inputs), *self.link.ids)
+            found = periods(sightings, *self.link.ids)
         else:
-            found = revised_periods(self.sightings(inputs), inputs.target, *self.link.ids)
+            as_stored = "struct(0 AS source_rank, record_source, load_datetime)"
+            found = revised_periods(sightings, inputs.target, *self.link.ids, lineage=as_stored)
         return found.selectExpr(
             f"{self.link.hash_value} AS {self.link.hash_key}",
             f"{hash_diff(*self.link.ids)} AS hash_diff",
-            "*",
+            "* EXCEPT (lineage)",
+            *(f"lineage.{name}" for name in LINEAGE.names),
         )
 
     def writer(self, inputs: Inputs) -> Writer:
@@ -73,83 +78,35 @@ class Effectivity(FromOrigins):
 
 def partners_in_force(inputs: Inputs, satellites: Sequence[Effectivity]) -> DataFrame:
     """One row per ``library_id``, with one column per satellite for its current partner."""
-    if all(satellite in inputs.stored for satellite in satellites):
-        candidates = union_all(
-            _by_kind(inputs.read(satellite).where("is_current = 1"), [satellite.partner_id])
-            for satellite in satellites
-        )
-    else:
-        candidates = first_sightings(_all_sightings(inputs, satellites), "library_id", "kind", "id")
-    newest = (
-        f"(max(struct(effective_from, id)) FILTER (WHERE kind = '{kind}')).id AS {kind}"
-        for kind in (satellite.partner_id for satellite in satellites)
+    current = union_all(
+        inputs.read(satellite)
+        .where("is_current = 1")
+        .unpivot("library_id", satellite.partner_id, "kind", "id")
+        for satellite in satellites
     )
-    return aggregate(candidates, ["library_id"], *newest)
-
-
-def _all_sightings(inputs: Inputs, satellites: Sequence[Effectivity]) -> DataFrame:
-    """The sightings of several satellites. An origin that they share is read once."""
-    kinds = defaultdict(list)
-    for satellite in satellites:
-        for origin in satellite.present_origins(inputs.unbounded):
-            kinds[origin].append(satellite.partner_id)
-    return union_all(
-        _by_kind(origin.select(inputs.unbounded, ["library_id", "effective_from", *own]), own)
-        for origin, own in kinds.items()
-    ).where(_is_sighting("id"))
-
-
-def _by_kind(rows: DataFrame, partner_ids: list[str]) -> DataFrame:
-    return rows.unpivot(["library_id", "effective_from"], partner_ids, "kind", "id")
+    kinds = (satellite.partner_id for satellite in satellites)
+    partners = (f"max(id) FILTER (WHERE kind = '{kind}') AS {kind}" for kind in kinds)
+    return aggregate(current, ["library_id"], *partners)
 
 
-def _is_sighting(partner_id: str) -> str:
-    return f"{filled('library_id', partner_id)} AND effective_from IS NOT NULL"
+def _registered(partner: feeds.FeedId) -> Origin:
+    """Each library record as a sighting of all the partners that its reference ever had."""
+    return REGISTER.pairs(feeds.LIBRARY, partner, "cdc_timestamp AS effective_from")
 
 
-def _register(ref: str, partners: Callable[[DataFrame], DataFrame], held_in: str = "") -> Origin:
-    """Each library record as a sighting of all the partners that its reference ever had.
-
-    A sighting is timed by the library's record, but belongs to the load in which its last part
-    became known. A partner that is registered, renamed or attached later is thus never missed.
-    """
-
-    def read(inputs: Inputs) -> DataFrame:
-        feed = inputs.sources.read(REGISTER.name)
-        libraries = aggregate(
-            rows_of(feed, "library"),
-            [feeds.LIBRARY.column, f"{held_in or ref} AS {ref}"],
-            "min(cdc_timestamp) AS effective_from",
-        )
-        complete_since = "greatest(effective_from, known_since)"
-        return libraries.join(partners(feed), ref).where(inputs.window(complete_since))
-
-    return Origin(REGISTER.name, read)
-
-
-def _projects_of_libraries(feed: DataFrame) -> DataFrame:
-    ties = aggregate(
-        rows_of(feed, "library_project"),
-        ["library_ref", "project_ref"],
-        "min(cdc_timestamp) AS tied_at",
-    )
-    return ties.join(feeds.PROJECT.ever_had(feed), "project_ref").selectExpr(
-        "library_ref", "project_id", "greatest(tied_at, known_since) AS known_since"
-    )
-
-
-EFFSAT_LIBRARY_SAMPLE = Effectivity(
-    links.LINK_LIBRARY_SAMPLE, _register("sample_ref", feeds.SAMPLE.ever_had)
-)
+EFFSAT_LIBRARY_SAMPLE = Effectivity(links.LINK_LIBRARY_SAMPLE, _registered(feeds.SAMPLE))
 EFFSAT_LIBRARY_EXTERNAL_SAMPLE = Effectivity(
-    links.LINK_LIBRARY_EXTERNAL_SAMPLE, _register("sample_ref", feeds.EXTERNAL_SAMPLE.ever_had)
+    links.LINK_LIBRARY_EXTERNAL_SAMPLE, _registered(feeds.EXTERNAL_SAMPLE)
 )
 EFFSAT_LIBRARY_EXTERNAL_SUBJECT = Effectivity(
-    links.LINK_LIBRARY_EXTERNAL_SUBJECT, _register("subject_ref", feeds.EXTERNAL_SUBJECT.ever_had)
+    links.LINK_LIBRARY_EXTERNAL_SUBJECT, _registered(feeds.EXTERNAL_SUBJECT)
 )
+# A project is sighted with the library's own records, not with the row that ties the two.
 EFFSAT_LIBRARY_PROJECT = Effectivity(
     links.LINK_LIBRARY_PROJECT,
-    _register("library_ref", _projects_of_libraries, held_in="record_id"),
+    REGISTER.junction("library_project", feeds.LIBRARY, feeds.PROJECT).with_values(
+        effective_from="library_id_since"
+    ),
 )
 EFFSAT_LIBRARY_EXPERIMENT = Effectivity(links.LINK_LIBRARY_EXPERIMENT)
 EFFSAT_LIBRARY_INTERNAL_SUBJECT = Effectivity(links.LINK_LIBRARY_INTERNAL_SUBJECT)

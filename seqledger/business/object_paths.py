@@ -1,6 +1,6 @@
 """What an object's path tells: its runs, its libraries, its file name and its extensions.
 
-Mining works row by row on the objects that the hub has gained, so it needs no shuffle.
+Mining works row by row on the objects that the hub has gained, so each path is mined once.
 """
 
 from functools import partial
@@ -31,13 +31,14 @@ def object_satellite_checks(table: TableSpec) -> tuple[Check, ...]:
 
 def _mined_table(name: str, ids: str) -> TableSpec:
     columns = Schema("s3object_hk") + LINEAGE + Schema("hash_diff", ids, "filename", *EXTENSIONS)
-    return TableSpec(name, columns, key=("hash_diff",))
+    key = (*HUB_OBJECT.table.key, "hash_diff")
+    return TableSpec(name, columns + Schema("bucket"), key, HUB_OBJECT.table.divide_by)
 
 
 def _mine(inputs: Inputs, **ids: str) -> DataFrame:
     """The hub's new objects with the given SQL ids and the parts of their file name."""
     mined = inputs.new_rows(HUB_OBJECT).selectExpr(
-        "s3object_hk",
+        *HUB_OBJECT.table.key,
         inputs.load.stamp,
         "record_source",
         *(f"{value} AS {name}" for name, value in ids.items()),

@@ -1,5 +1,7 @@
 """The state of stored objects: validity periods per version, and the files that are live now."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from seqledger.business.object_paths import object_satellite_checks
@@ -15,8 +17,9 @@ from seqledger.quality.checks import not_null, unique
 from seqledger.sources import objects
 from seqledger.sources.objects import ADDRESS, IS_DELETION, VERSION
 from seqledger.sources.schemas import OBJECT_CHANGES
+from seqledger.staging.sheets import LINEAGE
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable, TableSpec, take_new
 from seqledger.vault.hubs import HUB_OBJECT
 from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY, SAT_OBJECT_LEGACY
 
@@ -71,41 +74,41 @@ def daily_periods(changes: DataFrame) -> DataFrame:
 
 
 def _covered_buckets(inputs: Inputs) -> DataFrame:
-    """The buckets that the file feed serves. In these the retired index is out of date."""
-    from_feed = inputs.read(HUB_OBJECT, repeats_ok=True).where("record_source = 'object_changes'")
-    return from_feed.select("bucket").distinct()
-
-
-def _live_files(inputs: Inputs) -> DataFrame:
-    """The feed's live versions, and the retired index's rows in buckets that the feed lacks."""
-    if SAT_OBJECT_CURRENT in inputs.stored:
-        hub = inputs.read(HUB_OBJECT).select("s3object_hk", *ADDRESS)
-        is_live = "is_current = 1 AND version_active = 1 AND is_deleted = 0"
-        live = inputs.read(SAT_OBJECT_CURRENT).where(is_live).join(hub, "s3object_hk")
-        retired = inputs.read(SAT_OBJECT_LEGACY).join(hub, "s3object_hk")
-    else:
-        # Without stored periods, the same rows come far cheaper straight from the sources.
-        live = objects.live_versions(inputs.unbounded.changes("object_changes"), *FILE_FACTS.names)
-        index = inputs.sources.read("legacy_objects")
-        retired = index.where(objects.HAS_ADDRESS if inputs.load.legacy else "false")
+    """The buckets that the file feed has ever reported. In these the retired index is outdated."""
+    buckets = objects.addresses(inputs.changes("object_changes")).select("bucket")
+    if inputs.target is not None:
+        buckets = buckets.unionByName(inputs.target.read())
+    return buckets.distinct()
+
+
+def live_files(inputs: Inputs) -> DataFrame:
+    """The feed's live versions, and the retired index's rows in buckets that the feed lacks.
+
+    The feed's side is a mere filter of the stored periods, so it needs no table of its own.
+    """
+    is_live = "is_current = 1 AND version_active = 1 AND is_deleted = 0"
+    live = inputs.read(SAT_OBJECT_CURRENT).where(is_live)
+    retired = inputs.read(SAT_OBJECT_LEGACY).where(objects.HAS_ADDRESS)
     fallback = retired.join(splittable(inputs.read(COVERED_BUCKETS)), "bucket", "left_anti")
-    indexed_facts = FILE_FACTS.without("storage_class").names
-    return live.selectExpr(*ADDRESS, *FILE_FACTS.names, "true AS from_feed").unionByName(
-        fallback.selectExpr(*ADDRESS, *indexed_facts, "false AS from_feed"),
+    identity, indexed_facts = ("s3object_hk", *ADDRESS), FILE_FACTS.without("storage_class").names
+    return live.selectExpr(*identity, "true AS from_feed", *FILE_FACTS.names).unionByName(
+        fallback.selectExpr(*identity, "false AS from_feed", *indexed_facts),
         allowMissingColumns=True,
     )
 
 
 _CURRENT = TableSpec(
     "sat_object_current",
-    Schema("s3object_hk, load_datetime timestamp_ntz, hash_diff") + _STATE + _VALIDITY,
+    Schema("s3object_hk") + LINEAGE + Schema("hash_diff") + _STATE + _VALIDITY + Schema(*ADDRESS),
     key=("s3object_hk", "hash_diff"),
+    divide_by=HUB_OBJECT.table.divide_by,
 )
+_REVISED = take_new("load_datetime", *_STATE.names, *_VALIDITY.names)
 SAT_OBJECT_CURRENT = Computed(
     _CURRENT,
     _current_periods,
     upstream=(SAT_OBJECT_HISTORY,),
-    write=StoredTable.merge,
+    write=partial(StoredTable.merge, update=_REVISED),
     tests=object_satellite_checks(_CURRENT),
 )
 
@@ -119,15 +122,8 @@ OBJECT_DAILY_PERIODS = Computed(
 
 _COVERED = TableSpec("covered_buckets", Schema("bucket"))
 COVERED_BUCKETS = Computed(
-    _COVERED,
-    _covered_buckets,
-    upstream=(HUB_OBJECT,),
-    tests=(*not_null(_COVERED, "bucket"), unique(_COVERED, "bucket")),
+    _COVERED, _covered_buckets, tests=(*not_null(_COVERED, "bucket"), unique(_COVERED, "bucket"))
 )
 
-_LIVE_FILES = TableSpec("live_files", Schema(*ADDRESS, "from_feed boolean") + FILE_FACTS)
-LIVE_FILES = Computed(
-    _LIVE_FILES,
-    _live_files,
-    upstream=(HUB_OBJECT, SAT_OBJECT_CURRENT, SAT_OBJECT_LEGACY, COVERED_BUCKETS),
-)
+# The models that ``live_files`` reads.
+LIVE_FILE_MODELS = (SAT_OBJECT_CURRENT, SAT_OBJECT_LEGACY, COVERED_BUCKETS)

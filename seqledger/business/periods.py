@@ -7,6 +7,7 @@ back to an old partner reopens nothing. Partners that appear together follow eac
 from pyspark.sql import DataFrame
 
 from seqledger.files import checkpointed
+from seqledger.functions.sql import named
 from seqledger.functions.times import period_end
 from seqledger.operators.picking import aggregate
 from seqledger.operators.timeline import Timeline
@@ -31,14 +32,18 @@ def periods(sightings: DataFrame, key: str, partner: str) -> DataFrame:
     )
 
 
-def revised_periods(sightings: DataFrame, stored: StoredTable, key: str, partner: str) -> DataFrame:
+def revised_periods(
+    sightings: DataFrame, stored: StoredTable, key: str, partner: str, **stored_as: str
+) -> DataFrame:
     """The periods of only the keys that new sightings touch, ready to be merged into ``stored``.
 
     A stored period stands in for all earlier sightings of its pair, so the result is the same in
-    whatever order and slices the sightings arrive.
+    whatever order and slices the sightings arrive. ``stored_as`` gives SQL for those columns of a
+    sighting that the table does not have by that name.
     """
     if stored.exists():
         sightings = checkpointed(first_sightings(sightings, key, partner))
-        earlier = stored.matching(sightings.select(key))
-        sightings = sightings.unionByName(earlier.selectExpr(*sightings.columns))
+        columns = (named(stored_as.get(name, name), name) for name in sightings.columns)
+        earlier = stored.matching(sightings.select(key)).selectExpr(*columns)
+        sightings = sightings.unionByName(earlier)
     return periods(sightings, key, partner)

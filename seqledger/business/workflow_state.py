@@ -20,6 +20,7 @@ from seqledger.vault.workflow_satellites import (
     SAT_WORKFLOW_RUN_DETAIL,
     SAT_WORKFLOW_RUN_LEGACY,
     SAT_WORKFLOW_RUN_STATE,
+    latest_definitions,
 )
 
 # Aggregates over a run's state records.
@@ -37,11 +38,14 @@ _RUN_HASH = f"{HUB_WORKFLOW_RUN.hash_value} AS workflow_run_hk"
 _HISTORIES = (SAT_WORKFLOW_RUN_DETAIL, SAT_WORKFLOW_RUN_STATE, SAT_WORKFLOW_RUN_COMMENT)
 
 
-def current_state(details: DataFrame, states: DataFrame, comments: DataFrame) -> DataFrame:
+def current_state(
+    definitions: DataFrame, details: DataFrame, states: DataFrame, comments: DataFrame
+) -> DataFrame:
     """One row per run that has details. Each history is reduced to one row per run first."""
     run = ["portal_run_id"]
     recency = struct((*CHANGE_ORDER, "load_datetime"))
-    detail = aggregate(details, run, f"max_by({struct((*_DEFINITION, 'op'))}, {recency}) AS detail")
+    latest = aggregate(details, run, f"max_by(struct(definition_ref, op), {recency}) AS detail")
+    detail = latest.select(*run, "detail.*").join(splittable(definitions), "definition_ref")
     progress = aggregate(
         states,
         run,
@@ -55,24 +59,33 @@ def current_state(details: DataFrame, states: DataFrame, comments: DataFrame) ->
         .join(remark, run, "left")
         .selectExpr(
             "portal_run_id",
-            *(f"detail.{name}" for name in _DEFINITION),
+            *_DEFINITION,
             "state.status AS run_status",
             "run_start",
             "run_end",
             "coalesce(state.comment_text, last_comment) AS run_comment",
-            flag("detail.op = 'D'") + " AS is_deleted",
+            flag("op = 'D'") + " AS is_deleted",
         )
     )
 
 
+def _changed_definitions(inputs: Inputs) -> DataFrame:
+    latest = latest_definitions(inputs.unbounded.changes("workflow_changes"))
+    changed = latest.where(inputs.window("changed_at"))
+    return changed.selectExpr("definition_ref", inputs.load.stamp, *_DEFINITION)
+
+
 def _touched_runs(inputs: Inputs) -> DataFrame:
-    """The current state of the runs that have any new history."""
+    """The current state of the runs that have any new history, or whose definition has changed."""
     touched = None
     if inputs.horizon is not None:
+        changed = inputs.new_rows(WORKFLOW_DEFINITIONS).select("definition_ref")
+        redefined = inputs.read(SAT_WORKFLOW_RUN_DETAIL, among=changed, repeats_ok=True)
         news = (inputs.new_rows(history, repeats_ok=True) for history in _HISTORIES)
-        touched = checkpointed(_run_ids(*news).distinct())
+        touched = checkpointed(_run_ids(redefined, *news).distinct())
     histories = (inputs.read(history, among=touched, repeats_ok=True) for history in _HISTORIES)
-    return current_state(*histories).selectExpr(_RUN_HASH, inputs.load.stamp, "*")
+    states = current_state(inputs.read(WORKFLOW_DEFINITIONS), *histories)
+    return states.selectExpr(_RUN_HASH, inputs.load.stamp, "*")
 
 
 def _portal_states(runs: DataFrame) -> DataFrame:
@@ -141,9 +154,26 @@ def _run_checks(table: TableSpec) -> tuple[Check, ...]:
     )
 
 
+# The latest form of each workflow definition. A run's stored details keep the form of their day.
+_DEFINITIONS = TableSpec(
+    "workflow_definitions",
+    Schema("definition_ref, load_datetime timestamp_ntz", *_DEFINITION),
+    key=("definition_ref",),
+)
+WORKFLOW_DEFINITIONS = Computed(
+    _DEFINITIONS,
+    _changed_definitions,
+    write=StoredTable.merge,
+    tests=(unique(_DEFINITIONS, "definition_ref"),),
+)
+
 _CURRENT = TableSpec("workflow_run_current", _RUN_KEYS + RUN_STATE, key=("workflow_run_hk",))
 WORKFLOW_RUN_CURRENT = Computed(
-    _CURRENT, _touched_runs, _HISTORIES, StoredTable.merge, _run_checks(_CURRENT)
+    _CURRENT,
+    _touched_runs,
+    (WORKFLOW_DEFINITIONS, *_HISTORIES),
+    StoredTable.merge,
+    _run_checks(_CURRENT),
 )
 
 _COMPLETED = TableSpec(

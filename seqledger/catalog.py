@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from seqledger.business import object_paths, object_state, same_as, workflow_state
 from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
+from seqledger.business.sequencing_state import SEQUENCING_RUN_DAYS
 from seqledger.errors import WarehouseError
 from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
 from seqledger.marts.lims import MART_LIMS
@@ -38,12 +39,13 @@ LAYERS: dict[str, tuple[Model, ...]] = {
     "business_vault": (
         object_state.SAT_OBJECT_CURRENT,
         object_state.COVERED_BUCKETS,
-        object_state.LIVE_FILES,
         object_paths.OBJECT_BY_RUN,
         object_paths.OBJECT_BY_LIBRARY,
         *EFFECTIVITY_SATELLITES,
         same_as.SAME_AS_LIBRARY,
         same_as.SAME_AS_WORKFLOW_RUN,
+        SEQUENCING_RUN_DAYS,
+        workflow_state.WORKFLOW_DEFINITIONS,
         workflow_state.WORKFLOW_RUN_CURRENT,
         workflow_state.WORKFLOW_RUN_WITH_ALIASES,
     ),

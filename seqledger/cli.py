@@ -1,5 +1,6 @@
 """Load, test and query the sequencing centre's warehouse."""
 
+import fnmatch
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
@@ -104,13 +105,17 @@ def status(arguments: Namespace) -> None:
 
 
 def compact(arguments: Namespace) -> None:
-    """Rewrite the selected tables as one batch each, and list the folders no longer needed."""
-    warehouse = _warehouse(arguments)
-    for model in catalog.select(arguments.select):
-        table = warehouse.table(model.table)
-        table.compact()
-        for folder in table.superseded_folders():
-            print(folder)
+    """Rewrite the selected models or followed tables, and list the folders no longer needed."""
+    warehouse, specs = _warehouse(arguments), {}
+    for name in arguments.select:
+        followed = fnmatch.filter(FOLLOWERS, name)
+        for follower in map(FOLLOWERS.get, followed):
+            tables = follower(warehouse.spark, warehouse.folder).tables
+            specs |= {table.spec.name: table.spec for table in tables}
+        if not followed or fnmatch.filter((model.table.name for model in catalog.MODELS), name):
+            specs |= {model.table.name: model.table for model in catalog.select([name])}
+    for folder in warehouse.compact(specs.values()):
+        print(folder)
 
 
 def sql(arguments: Namespace) -> None:
@@ -122,7 +127,7 @@ def sql(arguments: Namespace) -> None:
 
 
 def land(arguments: Namespace) -> None:
-    """Add a delivery of the file feed to its day folders."""
+    """Add a delivery of the file feed to its day folders, skipping what has landed before."""
     delivery = Sources(_session(), arguments.sources, verify=True).read("object_changes")
     land_changes(delivery, arguments.object_landing)
 
@@ -154,7 +159,11 @@ def jobs(arguments: Namespace) -> None:
 
 def job(arguments: Namespace) -> None:
     """Run a ready-made job on a source folder."""
-    _deliver(JOBS[arguments.name](_session(), arguments.sources), arguments)
+    chosen = JOBS[arguments.name]
+    options = {name: value for name in ("at", "warehouse") if (value := getattr(arguments, name))}
+    for name in options.keys() - inspect.signature(chosen).parameters.keys():
+        raise WarehouseError(f"{arguments.name} does not take --{name}")
+    _deliver(chosen(_session(), arguments.sources, **options), arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -217,6 +226,8 @@ def _parser() -> ArgumentParser:
     options = add(job, delivering)
     options.add_argument("name", choices=JOBS, metavar="name", help="see the jobs command")
     options.add_argument("--sources", required=True, help="folder of the source tables")
+    options.add_argument("--at", type=utc_time, help="the time that the job reports on")
+    options.add_argument("--warehouse", help="read the vault from here instead of deriving it")
     return parser
 
 

@@ -2,22 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqledger.business import effectivity
+from seqledger.business import effectivity, object_state
 from seqledger.business.effectivity import Effectivity
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
 from seqledger.business.object_state import (
     COVERED_BUCKETS,
-    LIVE_FILES,
     OBJECT_DAILY_PERIODS,
     SAT_OBJECT_CURRENT,
 )
+from seqledger.business.periods import PERIOD
 from seqledger.business.same_as import SAME_AS_LIBRARY, SAME_AS_WORKFLOW_RUN
 from seqledger.business.workflow_state import WORKFLOW_RUN_CURRENT, WORKFLOW_RUN_WITH_ALIASES
-from seqledger.jobs.trial import BACKFILL, CATCH_UP, EVERYTHING, labelled, replay
+from seqledger.jobs.trial import BACKFILL, CATCH_UP, EVERYTHING, labelled, preview, replay
 from seqledger.operators.picking import aggregate
 from seqledger.plans.warehouse import Upstream
 from seqledger.quality.checks import ChecksFailed, require_passed, unique
-from seqledger.sources.objects import addresses
+from seqledger.sources.objects import ADDRESS, addresses
+from seqledger.staging.sheets import LINEAGE
 from seqledger.vault.hubs import HUB_OBJECT
 
 
@@ -52,6 +53,21 @@ def effsat_library_sheet_partners(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def period_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored validity period of libraries and objects, with the source that asserted it."""
+    satellites = effectivity.EFFECTIVITY_SATELLITES
+    warehouse = replay(spark, source_dir, [SAT_OBJECT_CURRENT], upstream=Upstream.LOAD)
+    warehouse.run(satellites, EVERYTHING)
+    models = {each.link.partner.entity: (each, each.link.hash_key) for each in satellites}
+    models["object"] = (SAT_OBJECT_CURRENT, HUB_OBJECT.hash_key)
+    shown = ("hash_diff", "record_source", *PERIOD.names)
+    periods = {
+        name: warehouse.read(model).selectExpr(f"{hash_key} AS hash_key", *shown)
+        for name, (model, hash_key) in models.items()
+    }
+    return labelled("model", periods)
+
+
 def same_as_library(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-up and rerun library ids with their base library."""
     return replay(spark, source_dir, [SAME_AS_LIBRARY], [EVERYTHING]).read(SAME_AS_LIBRARY)
@@ -83,19 +99,19 @@ def object_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
     rows, objects = mined.count(), warehouse.read(HUB_OBJECT).count()
     if rows != objects:
         raise ChecksFailed(f"{rows} rows were mined from {objects} objects")
-    return mined.drop("load_datetime")
+    return mined.drop("load_datetime", "bucket")
 
 
 def object_by_library(spark: SparkSession, source_dir: str) -> DataFrame:
     """Objects once per library id that their path mentions."""
     warehouse = replay(spark, source_dir, [OBJECT_BY_LIBRARY], [CATCH_UP, BACKFILL], Upstream.LOAD)
-    return warehouse.read(OBJECT_BY_LIBRARY).drop("load_datetime")
+    return warehouse.read(OBJECT_BY_LIBRARY).drop("load_datetime", "bucket")
 
 
 def sat_object_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """The validity periods of every object version, with current and deleted flags."""
     warehouse = replay(spark, source_dir, [SAT_OBJECT_CURRENT], upstream=Upstream.LOAD)
-    return warehouse.read(SAT_OBJECT_CURRENT).drop("load_datetime")
+    return warehouse.read(SAT_OBJECT_CURRENT).drop(*LINEAGE.names, *ADDRESS)
 
 
 def object_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,7 +121,7 @@ def object_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def live_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every live file: from the feed, or from the retired index in buckets that the feed lacks."""
-    return replay(spark, source_dir, [LIVE_FILES], [EVERYTHING]).read(LIVE_FILES)
+    return object_state.live_files(preview(spark, source_dir)).drop("s3object_hk")
 
 
 def covered_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +135,7 @@ def covered_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _periods(spark: SparkSession, source_dir: str, satellite: Effectivity) -> DataFrame:
-    return replay(spark, source_dir, [satellite]).read(satellite).drop("load_datetime")
+    return replay(spark, source_dir, [satellite]).read(satellite).drop(*LINEAGE.names)
 
 
 def _periods_by_link(spark: SparkSession, source_dir: str, *satellites: Effectivity) -> DataFrame:
@@ -130,4 +146,4 @@ def _periods_by_link(spark: SparkSession, source_dir: str, *satellites: Effectiv
         )
         for satellite in satellites
     }
-    return labelled("link", in_common_form).drop("load_datetime")
+    return labelled("link", in_common_form).drop(*LINEAGE.names)

@@ -30,25 +30,28 @@ def _in_sheets(cell: str) -> list[str]:
     ]
 
 
-PERIODS = {
-    "internal_subject": periods(*_in_sheets("subject_id")),
-    "external_subject": periods(
-        *_in_sheets("external_subject_id"), registered("subject", "subject_id")
-    ),
-    "sample": periods(*_in_sheets("sample_id"), registered("sample", "sample_id")),
-    "external_sample": periods(
-        *_in_sheets("external_sample_id"), registered("sample", "external_sample_id")
-    ),
-    "experiment": periods(_in_sheets("experiment_id")[0]),
-    "project": periods(
-        *_in_sheets("project_name"),
+def _sightings(cell: str, register: str | None = None) -> dict[str, str]:
+    """By source, the most trusted first."""
+    sheets = dict(zip(("tracking_sheet", "lims_sheet"), _in_sheets(cell), strict=True))
+    return {"metadata_changes": register, **sheets} if register else sheets
+
+
+_SIGHTINGS = {
+    "internal_subject": _sightings("subject_id"),
+    "external_subject": _sightings("external_subject_id", registered("subject", "subject_id")),
+    "sample": _sightings("sample_id", registered("sample", "sample_id")),
+    "external_sample": _sightings("external_sample_id", registered("sample", "external_sample_id")),
+    "experiment": {"tracking_sheet": _in_sheets("experiment_id")[0]},
+    "project": _sightings(
+        "project_name",
         f"""SELECT {tidy("l.library_id")}, {tidy("p.project_id")}, l.cdc_timestamp
             FROM {records("metadata", "library")} l
             JOIN {records("metadata", "library_project")} j ON j.library_ref = l.record_id
             JOIN {records("metadata", "project")} p ON p.record_id = j.project_ref""",
     ),
-    "owner": periods(*_in_sheets("project_owner")),
+    "owner": _sightings("project_owner"),
 }
+PERIODS = {partner: periods(*sources.values()) for partner, sources in _SIGHTINGS.items()}
 
 
 def current(partner: str) -> str:
@@ -167,15 +170,39 @@ _VALIDITY = f"""event_time AS effective_from,
     CAST(event_type IS NOT DISTINCT FROM 'Deleted' AS SMALLINT) AS is_deleted"""
 _STATE = """s3_object_id, size_bytes, e_tag, sha256, last_modified_date, storage_class, attributes,
     ingest_id, reason, version_id, version_active"""
-OBJECT_PERIODS_SQL = f"""
-SELECT * EXCLUDE (place) FROM (
-    SELECT s3object_hk, {digest_of(_STATE)} AS hash_diff, {_STATE}, {_VALIDITY},
-           row_number() OVER w AS place
-    FROM (SELECT *, CAST(is_current_state AS SMALLINT) AS version_active
-          FROM ({OBJECT_HISTORY_SQL}) WHERE version_id IS NOT NULL)
-    WINDOW w AS (PARTITION BY s3object_hk, version_id ORDER BY event_time, sequencer, load_datetime)
-) {first_of("s3object_hk, hash_diff", "place DESC")}
-"""
+
+
+def object_periods(history: str) -> str:
+    return f"""
+    SELECT * EXCLUDE (place) FROM (
+        SELECT s3object_hk, {digest_of(_STATE)} AS hash_diff, {_STATE}, {_VALIDITY},
+               row_number() OVER w AS place
+        FROM (SELECT *, CAST(is_current_state AS SMALLINT) AS version_active
+              FROM ({history}) WHERE version_id IS NOT NULL)
+        WINDOW w AS (
+            PARTITION BY s3object_hk, version_id ORDER BY event_time, sequencer, load_datetime)
+    ) {first_of("s3object_hk, hash_diff", "place DESC")}"""
+
+
+def _with_source(partner: str) -> str:
+    asserting = " ".join(
+        f"""WHEN EXISTS (FROM ({sighting}) s(own, partner, seen)
+                         WHERE own = p.library_id AND partner = p.partner_id AND seen IS NOT NULL)
+            THEN '{source}'"""
+        for source, sighting in _SIGHTINGS[partner].items()
+    )
+    return f"""SELECT '{partner}' AS model, hash_key, hash_diff,
+                      CASE {asserting} END AS record_source, {_PERIOD}
+               FROM ({_effectivity(partner, "hash_key", "partner_id")}) p"""
+
+
+_PERIOD = "effective_from, effective_to, is_current"
+OBJECT_PERIODS_SQL = object_periods(OBJECT_HISTORY_SQL)
+PERIOD_SOURCES_SQL = union(
+    *map(_with_source, _SIGHTINGS),
+    f"""SELECT 'object', s3object_hk, hash_diff, 'object_changes', {_PERIOD}
+        FROM ({OBJECT_PERIODS_SQL})""",
+)
 
 DAILY_OBJECT_PERIODS_SQL = f"""
 SELECT bucket, object_key, version_id, change_day, size_bytes, storage_class, {_VALIDITY}
@@ -190,10 +217,17 @@ SELECT bucket, bool_or(record_source = 'object_changes') AS covered
 FROM {sql.ALL_OBJECTS} GROUP BY bucket
 """
 
-LIVE_FILES_SQL = f"""
-SELECT bucket, object_key, true AS from_feed, size_bytes, storage_class, e_tag, last_modified_date
-FROM {sql.LATEST_VERSIONS} WHERE {sql.LIVE}
-UNION ALL
-SELECT bucket, object_key, false, size_bytes, NULL, e_tag, last_modified_date FROM legacy_objects
-WHERE {sql.ADDRESSED} AND bucket NOT IN (SELECT bucket FROM object_changes WHERE {sql.ADDRESSED})
-"""
+
+def live_files(versions: str) -> str:
+    """The given live versions of the feed, and the retired index where the feed has no bucket."""
+    return f"""
+    SELECT bucket, object_key, true AS from_feed, size_bytes, storage_class, e_tag,
+           last_modified_date
+    FROM {versions}
+    UNION ALL
+    SELECT bucket, object_key, false, size_bytes, NULL, e_tag, last_modified_date
+    FROM legacy_objects WHERE {sql.ADDRESSED}
+     AND bucket NOT IN (SELECT bucket FROM object_changes WHERE {sql.ADDRESSED})"""
+
+
+LIVE_FILES_SQL = live_files(f"{sql.LATEST_VERSIONS} WHERE {sql.LIVE}")

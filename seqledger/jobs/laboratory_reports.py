@@ -9,16 +9,19 @@ from seqledger.business.workflow_state import WORKFLOW_RUN_CURRENT
 from seqledger.files import checkpointed
 from seqledger.functions.cells import cleaned, filled
 from seqledger.functions.sql import literal
-from seqledger.jobs.trial import CATCH_UP, EVERYTHING, preview, replay
+from seqledger.jobs.trial import CATCH_UP, EVERYTHING, preview, replay, vault
 from seqledger.marts.files import MART_BAM, MART_FASTQ
 from seqledger.marts.lims import MART_LIMS
 from seqledger.marts.workflows import MART_WORKFLOW
+from seqledger.plans.load import Inputs
+from seqledger.plans.warehouse import Upstream
 from seqledger.reports import billing, durations, identities, libraries, timelines
 from seqledger.sources import feeds
 from seqledger.sources.objects import addresses
 from seqledger.sources.tables import Sources
 from seqledger.staging.usage import STAGE_USAGE_REPORT
 from seqledger.vault.links import LINK_LIBRARY_WORKFLOW_RUN, LINK_SUBJECT_EXTERNAL
+from seqledger.vault.workflow_satellites import SAT_WORKFLOW_RUN_STATE
 
 # The duration model learns from the runs that started before this, and is tried on the others.
 TRAINING_END = datetime(2025, 2, 15)
@@ -26,11 +29,13 @@ TRAINING_END = datetime(2025, 2, 15)
 PATIENCE = 3.0
 
 
-def library_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+def library_completeness(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Per sequenced library, whether its reads, alignments and a successful analysis exist."""
     marts = (MART_LIMS, MART_FASTQ, MART_BAM, MART_WORKFLOW)
-    warehouse = replay(spark, source_dir, marts, [EVERYTHING])
-    return libraries.completeness(*map(warehouse.read, marts))
+    warehouse = warehouse or replay(spark, source_dir, marts, [EVERYTHING], Upstream.LOAD).folder
+    return libraries.completeness(*map(vault(spark, source_dir, warehouse).read, marts))
 
 
 def library_workflow_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,13 +64,15 @@ def library_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return libraries.source_conflicts(read("tracking_sheet"), read("metadata_changes"))
 
 
-def usage_cost_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_cost_by_project(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The compute bill per month and project, through the libraries that each run analysed."""
-    vault = preview(spark, source_dir)
+    inputs = vault(spark, source_dir, warehouse)
     return billing.cost_by_project(
-        vault.read(STAGE_USAGE_REPORT),
-        vault.read(LINK_LIBRARY_WORKFLOW_RUN),
-        effectivity.partners_in_force(vault, [effectivity.EFFSAT_LIBRARY_PROJECT]),
+        inputs.read(STAGE_USAGE_REPORT),
+        inputs.read(LINK_LIBRARY_WORKFLOW_RUN),
+        effectivity.partners_in_force(inputs, [effectivity.EFFSAT_LIBRARY_PROJECT]),
     )
 
 
@@ -81,16 +88,19 @@ def workflow_state_transitions(spark: SparkSession, source_dir: str) -> DataFram
 
 def workflow_sample_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sample that each library stood for when a run took it, and whether that has changed."""
-    vault = preview(spark, source_dir)
+    inputs = preview(spark, source_dir)
     return timelines.sample_as_of(
-        _associations(vault.sources.read("workflow_changes")),
-        vault.read(effectivity.EFFSAT_LIBRARY_SAMPLE, repeats_ok=True),
+        _associations(inputs.sources.read("workflow_changes")),
+        inputs.read(effectivity.EFFSAT_LIBRARY_SAMPLE, repeats_ok=True),
     )
 
 
-def subject_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def subject_identity_clusters(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The internal subjects that are tied together through shared external ids."""
-    return identities.subject_clusters(preview(spark, source_dir).read(LINK_SUBJECT_EXTERNAL))
+    ties = vault(spark, source_dir, warehouse).read(LINK_SUBJECT_EXTERNAL)
+    return identities.subject_clusters(ties)
 
 
 def run_alias_closure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,24 +108,35 @@ def run_alias_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     return identities.alias_closure(Sources(spark, source_dir).read("run_aliases"))
 
 
-def workflow_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def workflow_duration_model(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, at: datetime = TRAINING_END
+) -> DataFrame:
     """The actual and predicted durations of the runs that the model was not trained on."""
-    examples = durations.finished_runs(_sized_runs(spark, source_dir))
-    is_early = f"run_start < {literal(TRAINING_END)}"
+    examples = durations.finished_runs(_sized_runs(vault(spark, source_dir, warehouse, CATCH_UP)))
+    is_early = f"run_start < {literal(at)}"
     model = durations.DurationModel.fit(examples.where(is_early))
     return model.predict(examples.where(f"NOT {is_early}")).select(
         "portal_run_id", "workflow_name", "actual_seconds", "predicted_seconds"
     )
 
 
-def overdue_workflow_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The runs that at the catch-up load had been going far longer than the model expects."""
-    return durations.overdue_runs(_sized_runs(spark, source_dir), CATCH_UP.run_time, PATIENCE)
+def overdue_workflow_runs(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, at: datetime | None = None
+) -> DataFrame:
+    """The unfinished runs that have been going far longer than the model expects.
 
+    They are judged ``at`` a given time, by default that of the feed's newest change.
+    """
+    inputs = vault(spark, source_dir, warehouse, CATCH_UP)
+    if at is None:
+        (newest,) = inputs.sources.read("workflow_changes").selectExpr("max(cdc_timestamp)").first()
+        at = newest or inputs.load.run_time
+    states = inputs.read(SAT_WORKFLOW_RUN_STATE, repeats_ok=True)
+    return durations.overdue_runs(_sized_runs(inputs), states, at, PATIENCE)
 
-def _sized_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    vault = preview(spark, source_dir, CATCH_UP)
-    runs, pairs = vault.read(WORKFLOW_RUN_CURRENT), vault.read(LINK_LIBRARY_WORKFLOW_RUN)
+
+def _sized_runs(inputs: Inputs) -> DataFrame:
+    runs, pairs = inputs.read(WORKFLOW_RUN_CURRENT), inputs.read(LINK_LIBRARY_WORKFLOW_RUN)
     return checkpointed(durations.sized_runs(runs, pairs))
 
 

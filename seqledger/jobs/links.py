@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.jobs.trial import labelled, replay
+from seqledger.reports.withdrawals import JUNCTIONS, withdrawn_pairs
+from seqledger.sources.tables import Sources
 from seqledger.vault import links
 from seqledger.vault.links import Link
 
@@ -59,6 +61,13 @@ def link_internal_to_external(spark: SparkSession, source_dir: str) -> DataFrame
     return _several(spark, source_dir, chosen, "external_hk", "internal_hk")
 
 
+def withdrawn_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pairings that their source service has since deleted, which the links keep for good."""
+    read = Sources(spark, source_dir).read
+    pairs = {name: withdrawn_pairs(read(each.feed), each) for name, each in JUNCTIONS.items()}
+    return labelled("link", pairs)
+
+
 def _one(spark: SparkSession, source_dir: str, link: Link) -> DataFrame:
     return replay(spark, source_dir, [link]).read(link).drop(*link.ids)
 

@@ -1,6 +1,15 @@
 """What the link jobs return, in DuckDB SQL."""
 
-from seqledger.jobs.trial_sql import FIRST_LOAD, digest, load_of, records, tidy, union
+from seqledger.jobs.trial_sql import (
+    FIRST_LOAD,
+    LATEST_CHANGE,
+    digest,
+    first_of,
+    load_of,
+    records,
+    tidy,
+    union,
+)
 
 
 def pairs(*offers: str) -> str:
@@ -121,3 +130,47 @@ INTERNAL_TO_EXTERNAL_LINKS_SQL = _links(
     ),
     subject=SUBJECT_PAIRS,
 )
+
+
+def _withdrawn(link: str, feed: str, junction: str, left: str, right: str, *targets: str) -> str:
+    """``left`` and ``right`` are columns of the junction ``j`` or of the target of that name."""
+    joins = " ".join(
+        f"JOIN {records(feed, target)} {target} ON {target}.record_id = j.{target}_ref"
+        for target in targets
+    )
+    return f"""
+    SELECT '{link}' AS link, {tidy(left)} AS left_id, {right} AS right_id,
+           min(j.cdc_timestamp) AS first_asserted, max(fate.cdc_timestamp) AS withdrawn_at
+    FROM {records(feed, junction)} j {joins}
+    JOIN (FROM {records(feed, junction)} {first_of("record_id", LATEST_CHANGE)}) fate
+      ON fate.record_id = j.record_id
+    WHERE left_id <> '' AND right_id <> '' GROUP BY ALL HAVING bool_and(fate.op = 'D')"""
+
+
+def _withdrawn_in_register(link: str, junction: str, left: str, right: str) -> str:
+    ids = f"{left}.{left}_id", tidy(f"{right}.{right}_id")
+    return _withdrawn(link, "metadata", junction, *ids, left, right)
+
+
+WITHDRAWN_PAIRS_SQL = union(
+    _withdrawn_in_register("library_project", "library_project", "library", "project"),
+    _withdrawn_in_register("project_owner", "project_contact", "project", "contact"),
+    _withdrawn_in_register("subject", "subject_individual", "individual", "subject"),
+    _withdrawn(
+        "library_sequencing_run",
+        "sequencing",
+        "association",
+        "j.library_id",
+        "sequence.instrument_run_id",
+        "sequence",
+    ),
+    _withdrawn(
+        "library_workflow_run",
+        "workflow",
+        "association",
+        "library.library_id",
+        "run.portal_run_id",
+        "library",
+        "run",
+    ),
+)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
 from seqledger.jobs.trial import EVERYTHING, replay
 from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
 from seqledger.marts.lims import MART_LIMS
@@ -11,7 +12,7 @@ from seqledger.plans.model import Model
 
 def mart_lims(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per library and sequencing run, with its current partners and attributes."""
-    return _built(spark, source_dir, MART_LIMS)
+    return _built(spark, source_dir, MART_LIMS, *EFFECTIVITY_SATELLITES)
 
 
 def mart_fastq(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,5 +35,5 @@ def mart_workflow_output(spark: SparkSession, source_dir: str) -> DataFrame:
     return _built(spark, source_dir, MART_WORKFLOW_OUTPUT)
 
 
-def _built(spark: SparkSession, source_dir: str, mart: Model) -> DataFrame:
-    return replay(spark, source_dir, [mart], [EVERYTHING]).read(mart)
+def _built(spark: SparkSession, source_dir: str, mart: Model, *stored: Model) -> DataFrame:
+    return replay(spark, source_dir, [*stored, mart], [EVERYTHING]).read(mart)

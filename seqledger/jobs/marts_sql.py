@@ -4,7 +4,7 @@ from seqledger.jobs import trial_sql as sql
 from seqledger.jobs.business_sql import COMPLETED_RUNS_SQL, LIVE_FILES_SQL, PERIODS, current
 from seqledger.jobs.hubs_sql import LIBRARY_HUB_SQL
 from seqledger.jobs.links_sql import ANALYSED_PAIRS, SEQUENCED_PAIRS
-from seqledger.jobs.satellites_sql import LATEST_TRACKED, SEQUENCING_RUN_DAYS_SQL, TRACKED
+from seqledger.jobs.satellites_sql import SEQUENCING_RUN_DAYS_SQL, TRACKED, library_tracking
 
 _FACTS = "size_bytes, storage_class, e_tag, last_modified_date"
 _COHORT = "nullif(regexp_extract({}, 'byob-icav2/([^/]+)/', 1), '') AS cohort_id"
@@ -12,33 +12,43 @@ _RUN_DATE = f"""CASE WHEN regexp_matches(sequencing_run_id, '^({sql.FLOWCELL_RUN
     CAST(try_strptime(lpad(regexp_extract(sequencing_run_id, '^[0-9]+'), 8, '20'), '%Y%m%d')
          AS DATE) END AS sequencing_run_date"""
 
-_FILES = f"""(
+
+def _mined(live_files: str) -> str:
+    return f"""(
     SELECT *, {sql.FILENAME} AS filename, {sql.PATH_RUN} AS portal_run_id,
            {sql.PATH_FLOWCELL_RUN} AS sequencing_run_id, {_COHORT.format("object_key")}
-    FROM ({LIVE_FILES_SQL}))"""
+    FROM ({live_files}))"""
 
-READ_FILES_SQL = f"""
-SELECT DISTINCT sequencing_run_id, {_RUN_DATE}, portal_run_id, cohort_id, bucket, object_key,
-       nullif(regexp_extract(object_key, '{sql.OWN_LIBRARY}|Undetermined'), '') AS library_id,
-       filename, {sql.piece(1)} AS format, {_FACTS}
-FROM {_FILES} WHERE {sql.piece(2)} = 'fastq' AND {sql.piece(1)} IN ('gz', 'ora')
-"""
 
-ALIGNMENT_FILES_SQL = f"""
-SELECT DISTINCT portal_run_id, cohort_id, bucket, object_key,
-       unnest({sql.PATH_LIBRARIES}) AS library_id, filename, {sql.piece(1)} AS format, {_FACTS}
-FROM {_FILES} WHERE {sql.piece(1)} IN ('bam', 'bai')
-"""
+def read_files(live_files: str) -> str:
+    return f"""
+    SELECT DISTINCT sequencing_run_id, {_RUN_DATE}, portal_run_id, cohort_id, bucket, object_key,
+           nullif(regexp_extract(object_key, '{sql.OWN_LIBRARY}|Undetermined'), '') AS library_id,
+           filename, {sql.piece(1)} AS format, {_FACTS}
+    FROM {_mined(live_files)} WHERE {sql.piece(2)} = 'fastq' AND {sql.piece(1)} IN ('gz', 'ora')"""
 
-OUTPUT_FOLDERS_SQL = f"""
-SELECT portal_run_id, {_COHORT.format("prefix")}, bucket, prefix, key_count FROM (
-    SELECT portal_run_id, bucket, count(*) AS key_count,
-           min(regexp_extract(object_key, '(?s).*{sql.RUN}/')) AS prefix
-    FROM {_FILES}
-    WHERE NOT from_feed
-       OR regexp_matches(object_key, '(?s)(^v1|^byob-icav2/.*(analysis|primary))/.*{sql.RUN}/')
-    GROUP BY portal_run_id, bucket)
-"""
+
+def alignment_files(live_files: str) -> str:
+    return f"""
+    SELECT DISTINCT portal_run_id, cohort_id, bucket, object_key,
+           unnest({sql.PATH_LIBRARIES}) AS library_id, filename, {sql.piece(1)} AS format, {_FACTS}
+    FROM {_mined(live_files)} WHERE {sql.piece(1)} IN ('bam', 'bai')"""
+
+
+def output_folders(live_files: str) -> str:
+    is_output = f"(?s)(^v1|^byob-icav2/.*(analysis|primary))/.*{sql.RUN}/"
+    return f"""
+    SELECT portal_run_id, {_COHORT.format("prefix")}, bucket, prefix, key_count FROM (
+        SELECT portal_run_id, bucket, count(*) AS key_count,
+               min(regexp_extract(object_key, '(?s).*{sql.RUN}/')) AS prefix
+        FROM {_mined(live_files)}
+        WHERE NOT from_feed OR regexp_matches(object_key, '{is_output}')
+        GROUP BY portal_run_id, bucket)"""
+
+
+READ_FILES_SQL = read_files(LIVE_FILES_SQL)
+ALIGNMENT_FILES_SQL = alignment_files(LIVE_FILES_SQL)
+OUTPUT_FOLDERS_SQL = output_folders(LIVE_FILES_SQL)
 
 WORKFLOW_LISTING_SQL = f"""
 SELECT portal_run_id, own AS library_id, workflow_name, workflow_version,
@@ -50,22 +60,25 @@ FROM ({COMPLETED_RUNS_SQL}) LEFT JOIN {ANALYSED_PAIRS} ON partner = portal_run_i
 WHERE is_deleted = 0
 """
 
-LABORATORY_LISTING_SQL = f"""
-WITH days AS ({SEQUENCING_RUN_DAYS_SQL}), sequenced AS (
-    SELECT own AS library_id, partner AS sequencing_run_id,
-           regexp_extract(own, '{sql.OWN_LIBRARY}') AS base_id,
-           CASE WHEN own LIKE '%topup%' OR own LIKE '%rerun%' THEN own END AS alias_library_id
-    FROM {SEQUENCED_PAIRS}
-    WHERE own IN (SELECT library_id FROM ({LIBRARY_HUB_SQL}))
-      AND (sha256(partner) NOT IN (SELECT sequencing_run_hk FROM days) OR sha256(partner) IN (
+
+def laboratory_listing(tracking_satellite: str) -> str:
+    return f"""
+    WITH days AS ({SEQUENCING_RUN_DAYS_SQL}), sequenced AS (
+        SELECT own AS library_id, partner AS sequencing_run_id,
+               regexp_extract(own, '{sql.OWN_LIBRARY}') AS base_id,
+               CASE WHEN own LIKE '%topup%' OR own LIKE '%rerun%' THEN own END AS alias_library_id
+        FROM {SEQUENCED_PAIRS}
+        WHERE own IN (SELECT library_id FROM ({LIBRARY_HUB_SQL}))
+          AND (sha256(partner) NOT IN (SELECT sequencing_run_hk FROM days) OR sha256(partner) IN (
                SELECT sequencing_run_hk FROM days WHERE status = 'SUCCEEDED' OR status IS NULL))
-    {sql.first_of("partner, base_id", "length(alias_library_id) DESC NULLS LAST, own")}
-)
-SELECT sequencing_run_id, {_RUN_DATE}, base_id AS library_id, alias_library_id,
-       {", ".join(f"{partner}_id" for partner in PERIODS)}, {TRACKED}, load_datetime
-FROM sequenced
-{" ".join(f"LEFT JOIN {current(partner)} USING (library_id)" for partner in PERIODS)}
-LEFT JOIN (SELECT library_id, {TRACKED}, {sql.SECOND_LOAD} AS load_datetime
-           FROM {sql.TRACKING_FORMS} {sql.first_of("library_id", LATEST_TRACKED)})
-     USING (library_id)
-"""
+        {sql.first_of("partner, base_id", "length(alias_library_id) DESC NULLS LAST, own")}
+    )
+    SELECT sequencing_run_id, {_RUN_DATE}, base_id AS library_id, alias_library_id,
+           {", ".join(f"{partner}_id" for partner in PERIODS)}, {TRACKED}, load_datetime
+    FROM sequenced
+    {" ".join(f"LEFT JOIN {current(partner)} USING (library_id)" for partner in PERIODS)}
+    LEFT JOIN (FROM ({tracking_satellite}) {sql.first_of("library_hk", "load_datetime DESC")})
+         ON library_hk = sha256(library_id)"""
+
+
+LABORATORY_LISTING_SQL = laboratory_listing(library_tracking(sql.SECOND_LOAD))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.business.effectivity import EFFSAT_LIBRARY_PROJECT, partners_in_force
 from seqledger.files import scratch_folder
-from seqledger.jobs.trial import GO_LIVE_TIME, preview
+from seqledger.jobs.trial import GO_LIVE_TIME, vault
 from seqledger.reports import feed_audit, storage
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
@@ -26,9 +26,11 @@ LOOSE_SEARCHES = (
 )
 
 
-def storage_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+def storage_by_project(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Live files and bytes per project and storage class."""
-    projects = partners_in_force(preview(spark, source_dir), [EFFSAT_LIBRARY_PROJECT])
+    projects = partners_in_force(vault(spark, source_dir, warehouse), [EFFSAT_LIBRARY_PROJECT])
     return storage.storage_by_project(_feed(spark, source_dir), projects)
 
 
@@ -37,9 +39,11 @@ def storage_daily_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.daily_balance(_feed(spark, source_dir))
 
 
-def object_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+def object_point_in_time(
+    spark: SparkSession, source_dir: str, at: datetime = STOCKTAKE_TIME
+) -> DataFrame:
     """The object versions that were live at the stocktake, and what has become of each."""
-    return storage.versions_live_at(_feed(spark, source_dir), STOCKTAKE_TIME)
+    return storage.versions_live_at(_feed(spark, source_dir), at)
 
 
 def approx_object_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,11 +72,13 @@ def rival_live_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_audit.rival_versions(_feed(spark, source_dir))
 
 
-def object_partition_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+def object_partition_scan(
+    spark: SparkSession, source_dir: str, at: datetime = GO_LIVE_TIME
+) -> DataFrame:
     """Land the file feed in day folders, and size the increment since go-live from those."""
     folder = f"{scratch_folder(spark, 'landing')}/object_changes"
     landing.land_changes(_feed(spark, source_dir), folder)
-    increment = landing.changes_after(landing.read_landed(spark, folder), GO_LIVE_TIME)
+    increment = landing.changes_after(landing.read_landed(spark, folder), at)
     return feed_audit.increment_summary(increment)
 
 

@@ -1,22 +1,32 @@
-"""Jobs that take a warehouse through its life: build, daily run, restart, backfill and refresh."""
+"""Jobs that take a warehouse through its life: builds, daily runs, repairs and upkeep."""
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seqledger import catalog
-from seqledger.business.object_paths import OBJECT_BY_RUN
+from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
+from seqledger.business.object_state import SAT_OBJECT_CURRENT
+from seqledger.files import scratch_folder
 from seqledger.functions.sql import literal
 from seqledger.jobs import trial
 from seqledger.jobs.trial import CATCH_UP, CATCH_UP_TIME, labelled, replay, trial_warehouse
 from seqledger.operators.picking import aggregate
+from seqledger.plans.load import Load
 from seqledger.plans.model import Model
 from seqledger.plans.warehouse import Upstream, Warehouse
 from seqledger.quality.checks import report_failures
+from seqledger.sources.landing import land_records
+from seqledger.sources.replay import FEEDS, committed_by, landed_before
+from seqledger.sources.tables import Sources
 from seqledger.staging.sheets import STAGE_LIMS_SHEET
-from seqledger.vault import hubs
-from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY
+from seqledger.vault import hubs, links
+from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY, SAT_OBJECT_LEGACY
+from seqledger.vault.sequencing_satellites import SAT_LIBRARY_RUN_ASSOCIATION
+from seqledger.vault.workflow_satellites import SAT_WORKFLOW_RUN_STATE
 
 DAILY_SELECTION = (
     "hub_library",
@@ -27,6 +37,7 @@ DAILY_SELECTION = (
     "sat_workflow_run_state",
     "sat_object_history",
 )
+LOOKBACK = timedelta(days=30)
 
 
 class _Outage(Exception):
@@ -75,6 +86,76 @@ def warehouse_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return labelled("model", {model.table.name: effect(model) for model in models})
 
 
+def warehouse_marts_after_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the marts and all that they read three times, as the sources grow; list every row."""
+    marts, folder = catalog.LAYERS["marts"], scratch_folder(spark, "warehouse")
+    complete = Sources(spark, source_dir)
+    for load in (trial.GO_LIVE, Load(trial.MONTH_END_TIME), CATCH_UP):
+        sources = complete if load.open_ended else committed_by(complete, load.run_time)
+        warehouse = Warehouse(folder, sources)
+        warehouse.run(marts, load)
+    listings = (
+        labelled("mart", {mart.table.name.removeprefix("mart_"): warehouse.read(mart)})
+        for mart in marts
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listings)
+
+
+def lookback_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load twice as the feeds land, the second time with a lookback; list what is stored when."""
+    satellites = (SAT_OBJECT_HISTORY, SAT_WORKFLOW_RUN_STATE, SAT_LIBRARY_RUN_ASSOCIATION)
+    pairings = (links.LINK_LIBRARY_SAMPLE.fed_by(*FEEDS), links.LINK_LIBRARY_WORKFLOW_RUN)
+    complete, landing = Sources(spark, source_dir), scratch_folder(spark, "landing")
+    warehouse = trial_warehouse(spark, landing)
+
+    for feed in FEEDS:
+        land_records(landed_before(complete, feed, trial.GO_LIVE_TIME), f"{landing}/{feed}.parquet")
+    warehouse.run([*satellites, *pairings], Load(trial.GO_LIVE_TIME, open_ended=True))
+    for feed in FEEDS:
+        land_records(complete.read(feed), f"{landing}/{feed}.parquet")
+    warehouse.run([*satellites, *pairings], replace(CATCH_UP, lookback=LOOKBACK))
+
+    def listed(model: Model, hash_key: str, *change: str) -> DataFrame:
+        rows = warehouse.read(model).selectExpr(hash_key, *change, "load_datetime")
+        return rows.toDF("hash_key", "hash_diff", "cdc_timestamp", "load_datetime")
+
+    changes = {
+        each.table.name: listed(each, each.parent.hash_key, "hash_diff", "cdc_timestamp")
+        for each in satellites
+    }
+    no_change = ("string(NULL)", "CAST(NULL AS timestamp_ntz)")
+    pairs = {link.table.name: listed(link, link.hash_key, *no_change) for link in pairings}
+    return labelled("model", changes | pairs)
+
+
+def object_vault_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and compact the six object tables, and profile them by the start of their hash key."""
+    revised_if = {
+        hubs.HUB_OBJECT: "last_seen_datetime > load_datetime",
+        SAT_OBJECT_HISTORY: "false",
+        SAT_OBJECT_LEGACY: "false",
+        SAT_OBJECT_CURRENT: "is_current = 0",
+        OBJECT_BY_RUN: "false",
+        OBJECT_BY_LIBRARY: "false",
+    }
+    loads = [trial.GO_LIVE_WITHOUT_LEGACY, CATCH_UP, trial.BACKFILL]
+    warehouse = replay(spark, source_dir, list(revised_if), loads, Upstream.LOAD)
+    warehouse.compact([model.table for model in revised_if])
+    keys = {
+        model.table.name: warehouse.read(model).selectExpr("s3object_hk", f"{revised} AS revised")
+        for model, revised in revised_if.items()
+    }
+    return aggregate(
+        labelled("model", keys),
+        ["model", "left(s3object_hk, 2) AS key_prefix"],
+        "count(*) AS row_count",
+        "count(DISTINCT s3object_hk) AS object_count",
+        "min(s3object_hk) AS first_key",
+        "max(s3object_hk) AS last_key",
+        "count_if(revised) AS revised_rows",
+    )
+
+
 def object_vault_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """A restart drill: stop a load of the object vault after the hub, run it again, and count."""
     models = {"hub": hubs.HUB_OBJECT, "by_run": OBJECT_BY_RUN, "history": SAT_OBJECT_HISTORY}

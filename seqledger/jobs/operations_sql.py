@@ -1,6 +1,7 @@
 """What the jobs on whole warehouses return, in DuckDB SQL."""
 
-from seqledger.jobs import hubs_sql, links_sql, marts_sql, satellites_sql
+from seqledger.jobs import business_sql, hubs_sql, links_sql, marts_sql, satellites_sql
+from seqledger.jobs import trial_sql as sql
 from seqledger.jobs.trial_sql import ADDRESSED, FIRST_LOAD, SECOND_LOAD, records, tidy, union
 
 MART_SIZES_SQL = union(
@@ -97,3 +98,101 @@ SELECT sha256(id) AS sequencing_run_hk, id AS sequencing_run_id, {SECOND_LOAD} A
        first(source ORDER BY trust) AS record_source, {SECOND_LOAD} AS last_seen_datetime
 FROM ({_offers(_LANES, _LISTED_RUNS, _SEQUENCES)}) WHERE id <> '' GROUP BY id
 """
+
+_THRICE_LOADED_PERIODS = business_sql.object_periods(
+    satellites_sql.object_history(sql.load_of_three("cdc_timestamp"))
+)
+_LIVE_BY_EVENTS = business_sql.live_files(
+    f"""({_THRICE_LOADED_PERIODS}) JOIN {sql.ALL_OBJECTS} USING (s3object_hk)
+    WHERE is_current = 1 AND is_deleted = 0 AND version_active = 1"""
+)
+_THRICE_LOADED_TRACKING = satellites_sql.library_tracking(sql.load_of_three("first_exported_at"))
+MARTS_AFTER_THREE_LOADS_SQL = " UNION ALL BY NAME ".join(
+    f"SELECT '{mart}' AS mart, * FROM ({rows})"
+    for mart, rows in {
+        "lims": marts_sql.laboratory_listing(_THRICE_LOADED_TRACKING),
+        "fastq": marts_sql.read_files(_LIVE_BY_EVENTS),
+        "bam": marts_sql.alignment_files(_LIVE_BY_EVENTS),
+        "workflow": marts_sql.WORKFLOW_LISTING_SQL,
+        "workflow_output": marts_sql.output_folders(_LIVE_BY_EVENTS),
+    }.items()
+)
+
+OBJECT_VAULT_PROFILE_SQL = union(
+    *(
+        f"""SELECT '{model}' AS model, s3object_hk[:2] AS key_prefix, count(*) AS row_count,
+                   count(DISTINCT s3object_hk) AS object_count, min(s3object_hk) AS first_key,
+                   max(s3object_hk) AS last_key, count(*) FILTER ({revised}) AS revised_rows
+            FROM ({rows}) GROUP BY key_prefix"""
+        for model, revised, rows in (
+            ("hub_object", "last_seen_datetime > load_datetime", hubs_sql.OBJECT_HUB_SQL),
+            ("sat_object_history", "false", satellites_sql.OBJECT_HISTORY_SQL),
+            ("sat_object_legacy", "false", satellites_sql.LEGACY_OBJECTS_SQL),
+            ("sat_object_current", "is_current = 0", business_sql.OBJECT_PERIODS_SQL),
+            ("object_by_run", "false", business_sql.OBJECT_RUNS_SQL),
+            ("object_by_library", "false", business_sql.OBJECT_LIBRARIES_SQL),
+        )
+    )
+)
+
+
+def _landed(feed: str, source_table: str) -> str:
+    return f"""(SELECT *, CAST(coalesce(landed_at, cdc_timestamp) AS DATE) AS landed_on
+                FROM {records(feed, source_table)} LEFT JOIN {feed}_landings USING (change_seq))"""
+
+
+def _taking_loads(*parts: str) -> str:
+    """A join that gives a change and its targets once per load ``loaded`` that takes them."""
+    landed, timed = (
+        f"greatest({', '.join(f'{part}.{column}' for part in parts)})"
+        for column in ("landed_on", "cdc_timestamp")
+    )
+    return f"""JOIN (VALUES ({FIRST_LOAD}), ({SECOND_LOAD})) loads(loaded)
+               ON IF(loaded = {FIRST_LOAD}, {landed} < loaded, {timed} > TIMESTAMP '2024-12-02')"""
+
+
+def _referring(feed: str, source_table: str, *targets: str) -> str:
+    joins = (
+        f"JOIN {_landed(feed, target)} {target} ON {target}.record_id = c.{target}_ref"
+        for target in targets
+    )
+    return f"{_landed(feed, source_table)} c {' '.join(joins)} {_taking_loads('c', *targets)}"
+
+
+def _change(attributes: str) -> str:
+    names = f"record_id {attributes} op cdc_timestamp".split()
+    return f"{sql.digest(*(f'c.{name}' for name in names))}, c.cdc_timestamp"
+
+
+def _pair(partner: str, library: str) -> str:
+    ends = (f"sha256({partner})", f"sha256({tidy(library)})")
+    return f"IF({partner} <> '' AND {tidy(library)} <> '', {sql.digest(*ends)}, NULL)"
+
+
+_FOLDER_DAY = sql.as_date("concat_ws('-', partition_0, partition_1, partition_2)")
+_LANDED_HISTORY = satellites_sql.object_history(
+    "loaded",
+    f"""(SELECT *, coalesce({_FOLDER_DAY}, CAST(cdc_timestamp AS DATE)) AS landed_on
+         FROM object_changes) c {_taking_loads("c")}""",
+)
+_LANDED_OFFERS = union(
+    f"""SELECT 'sat_object_history', s3object_hk, hash_diff, cdc_timestamp, load_datetime
+        FROM ({_LANDED_HISTORY})""",
+    f"""SELECT 'sat_workflow_run_state', sha256(nullif(run.portal_run_id, '')),
+               {_change("status state_timestamp comment_text payload_id run_ref")}, loaded
+        FROM {_referring("workflow", "state", "run")}""",
+    f"""SELECT 'sat_library_run_association', {_pair("sequence.instrument_run_id", "c.library_id")},
+               {_change("association_date status sequence_ref")}, loaded
+        FROM {_referring("sequencing", "association", "sequence")}""",
+    f"""SELECT 'link_library_sample', {_pair(tidy("sample.sample_id"), "c.library_id")},
+               NULL, NULL, loaded
+        FROM {_referring("metadata", "library", "sample")}""",
+    f"""SELECT 'link_library_workflow_run', {_pair("run.portal_run_id", "library.library_id")},
+               NULL, NULL, loaded
+        FROM {_referring("workflow", "association", "run", "library")}""",
+)
+ROWS_AFTER_LOOKBACK_SQL = f"""
+SELECT model, hash_key, hash_diff, cdc_timestamp, min(loaded) AS load_datetime
+FROM ({_LANDED_OFFERS}) offers(model, hash_key, hash_diff, cdc_timestamp, loaded)
+WHERE hash_key IS NOT NULL GROUP BY ALL
+"""

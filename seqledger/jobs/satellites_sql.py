@@ -40,22 +40,24 @@ def _flag(name: str) -> str:
                     WHEN lower({name}) IN {sql.NO} THEN false END AS {name}"""
 
 
-_RAW_OBJECT_HISTORY = _stamped(
-    _OBJECT_KEY,
-    _BY_COMMIT,
-    "object_changes",
-    """s3_object_id, event_type, version_id, event_time, size_bytes, sha256, last_modified_date,
-    e_tag, storage_class, sequencer, is_delete_marker, number_duplicate_events, attributes,
-    deleted_date, deleted_sequencer, number_reordered, ingest_id, is_current_state, reason,
-    archive_status, is_accessible, op, cdc_timestamp""",
-    f"""object_changes WHERE {sql.ADDRESSED} AND {sql.NOT_A_TEST}
-    {first_of("bucket, object_key, version_id, load_datetime", sql.LATEST_OBJECT_CHANGE)}""",
-)
-OBJECT_HISTORY_SQL = f"""
-SELECT * REPLACE (
-    {_flag("is_delete_marker")}, {_flag("is_current_state")}, {_flag("is_accessible")})
-FROM ({_RAW_OBJECT_HISTORY})
-"""
+def object_history(loaded: str, changes: str = "object_changes") -> str:
+    """The history of the changes, each of which is taken by the load that ``loaded`` gives."""
+    raw = _stamped(
+        _OBJECT_KEY,
+        loaded,
+        "object_changes",
+        """s3_object_id, event_type, version_id, event_time, size_bytes, sha256, last_modified_date,
+        e_tag, storage_class, sequencer, is_delete_marker, number_duplicate_events, attributes,
+        deleted_date, deleted_sequencer, number_reordered, ingest_id, is_current_state, reason,
+        archive_status, is_accessible, op, cdc_timestamp""",
+        f"""{changes} WHERE {sql.ADDRESSED} AND {sql.NOT_A_TEST}
+        {first_of("bucket, object_key, version_id, load_datetime", sql.LATEST_OBJECT_CHANGE)}""",
+    )
+    flags = map(_flag, ("is_delete_marker", "is_current_state", "is_accessible"))
+    return f"SELECT * REPLACE ({', '.join(flags)}) FROM ({raw})"
+
+
+OBJECT_HISTORY_SQL = object_history(_BY_COMMIT)
 
 LEGACY_OBJECTS_SQL = _stamped(
     _OBJECT_KEY,
@@ -78,17 +80,22 @@ LIBRARY_CHANGES_SQL = _stamped(
 
 TRACKED = f"{_REGISTERED}, sample_source, truseq_index"
 LATEST_TRACKED = f"first_exported_at DESC, phenotype, {TRACKED}"
-_TRACKING_PICKS = _stamped(
-    _LIBRARY_KEY,
-    load_of("first_exported_at"),
-    "tracking_sheet",
-    TRACKED,
-    f"""{sql.TRACKING_FORMS} WHERE library_id <> ''
-    {first_of("library_id, load_datetime", LATEST_TRACKED)}""",
-)
-LIBRARY_TRACKING_SQL = f"""
-SELECT * FROM ({_TRACKING_PICKS}) {first_of("library_hk, hash_diff", "load_datetime")}
-"""
+
+
+def library_tracking(loaded: str) -> str:
+    """The tracking satellite, if each form of a row is taken by the load that ``loaded`` gives."""
+    picks = _stamped(
+        _LIBRARY_KEY,
+        loaded,
+        "tracking_sheet",
+        TRACKED,
+        f"""{sql.TRACKING_FORMS} WHERE library_id <> ''
+        {first_of("library_id, load_datetime", LATEST_TRACKED)}""",
+    )
+    return f"SELECT * FROM ({picks}) {first_of('library_hk, hash_diff', 'load_datetime')}"
+
+
+LIBRARY_TRACKING_SQL = library_tracking(load_of("first_exported_at"))
 
 _NOTES = "override_cycles, secondary_analysis, number_fastqs, fastq, results, notes, trello"
 _LISTED = f"illumina_id, {_REGISTERED}, sample_source"

@@ -1,10 +1,13 @@
 """Trial warehouses in scratch space, and the calendar of loads that the jobs replay in them."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqledger.catalog import MODELS
+from seqledger.errors import WarehouseError
 from seqledger.files import scratch_folder
 from seqledger.functions.sql import literal
 from seqledger.operators.joins import union_all
@@ -15,6 +18,7 @@ from seqledger.sources.tables import Sources
 
 # The warehouse goes live, catches up with all that came since, and backfills the retired index.
 GO_LIVE_TIME = datetime(2025, 1, 1)
+MONTH_END_TIME = datetime(2025, 2, 1)
 CATCH_UP_TIME = datetime(2025, 5, 1)
 BACKFILL_TIME = datetime(2025, 5, 2)
 
@@ -49,6 +53,21 @@ def preview(spark: SparkSession, source_dir: str, load: Load = EVERYTHING) -> In
     return Inputs(Sources(spark, source_dir), load)
 
 
+def vault(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, load: Load = EVERYTHING
+) -> Inputs:
+    """Like ``preview``, but the models that a given warehouse holds are read from there."""
+    inputs = preview(spark, source_dir, load)
+    if warehouse_dir is None:
+        return inputs
+    warehouse = Warehouse(warehouse_dir, inputs.sources)
+    tables = {model: warehouse.table(model.table) for model in MODELS}
+    stored = {model: table for model, table in tables.items() if table.exists()}
+    if not stored:
+        raise WarehouseError(f"{warehouse_dir} has never been loaded")
+    return replace(inputs, stored=stored)
+
+
 def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all frames, with a first column that tells them apart."""
     return union_all(

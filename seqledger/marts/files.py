@@ -2,67 +2,78 @@
 
 from pyspark.sql import DataFrame
 
-from seqledger.business.object_state import FILE_FACTS, LIVE_FILES
+from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
+from seqledger.business.object_state import FILE_FACTS, LIVE_FILE_MODELS, live_files
 from seqledger.functions import identifiers
 from seqledger.functions.sql import one_of
 from seqledger.operators.picking import aggregate
+from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
 from seqledger.storage.schema import Schema
 from seqledger.storage.table import TableSpec
+from seqledger.vault.hubs import HUB_OBJECT
 
 # Last extensions of compressed read files, and of alignments and their indexes.
 READ_FORMATS = ("gz", "ora")
 ALIGNMENT_FORMATS = ("bam", "bai")
 
 _LISTING = Schema("portal_run_id, cohort_id, bucket, object_key, library_id, filename, format")
+_OBJECT = list(HUB_OBJECT.table.key)
 
 
-def read_files(live_files: DataFrame) -> DataFrame:
+def _read_files(inputs: Inputs) -> DataFrame:
     """The live FASTQ files with their runs, run date, cohort and library."""
-    reads = _listing(live_files, READ_FORMATS, "fastq.")
-    reads = reads.where(f"{identifiers.extension('filename', 2)} = 'fastq'").selectExpr(
-        "*",
-        f"{identifiers.sequencing_run_id('object_key')} AS sequencing_run_id",
-        f"{identifiers.read_library_id('object_key')} AS library_id",
+    return (
+        _listing(inputs, READ_FORMATS, "fastq.")
+        .where("ext2 = 'fastq'")
+        .selectExpr(
+            "* EXCEPT (s3object_hk, ext2)",
+            f"{identifiers.sequencing_run_date('sequencing_run_id')} AS sequencing_run_date",
+            f"{identifiers.read_library_id('object_key')} AS library_id",
+        )
     )
-    run_date = identifiers.sequencing_run_date("sequencing_run_id")
-    return reads.selectExpr("*", f"{run_date} AS sequencing_run_date")
 
 
-def alignment_files(live_files: DataFrame) -> DataFrame:
+def _alignment_files(inputs: Inputs) -> DataFrame:
     """The live BAM and BAI files, once for every library that their path mentions."""
-    libraries = identifiers.indexed_library_ids("object_key")
-    alignments = _listing(live_files, ALIGNMENT_FORMATS)
-    return alignments.selectExpr("*", f"explode({libraries}) AS library_id")
+    mentions = inputs.read(OBJECT_BY_LIBRARY).where(one_of("ext1", ALIGNMENT_FORMATS))
+    return (
+        _listing(inputs, ALIGNMENT_FORMATS)
+        .join(mentions.select(*_OBJECT, "library_id"), _OBJECT)
+        .drop("s3object_hk", "ext2", "sequencing_run_id")
+    )
 
 
-def output_folders(live_files: DataFrame) -> DataFrame:
+def _output_folders(inputs: Inputs) -> DataFrame:
     """Per workflow run and bucket, the first folder named after a run and the number of files.
 
     The retired index predates the output roots, so all of its files count.
     """
-    output = live_files.where(f"NOT from_feed OR {identifiers.is_workflow_output('object_key')}")
+    is_output = f"NOT from_feed OR {identifiers.is_workflow_output('object_key')}"
+    runs = inputs.read(OBJECT_BY_RUN).select(*_OBJECT, "portal_run_id")
     folders = aggregate(
-        output,
-        [f"{identifiers.workflow_run_id('object_key')} AS portal_run_id", "bucket"],
+        live_files(inputs).where(is_output).join(runs, _OBJECT),
+        ["portal_run_id", "bucket"],
         f"min({identifiers.workflow_run_folder('object_key')}) AS prefix",
         "count(*) AS key_count",
     )
     return folders.selectExpr("*", f"{identifiers.cohort_id('prefix')} AS cohort_id")
 
 
-def _listing(live_files: DataFrame, formats: tuple[str, ...], stem_end: str = "") -> DataFrame:
-    """The distinct files of the given formats, with what every listing shows of a path."""
-    # The plain test of the path's end reaches the scan and spares most rows the patterns.
+def _listing(inputs: Inputs, formats: tuple[str, ...], stem_end: str = "") -> DataFrame:
+    """The distinct live files of the given formats, with what was mined from their paths."""
+    # Both tests reach the scans, so only files of these formats are shuffled.
     may_match = " OR ".join(f"endswith(object_key, '{stem_end}{end}')" for end in formats)
-    files = live_files.where(may_match).drop("from_feed").distinct()
-    named = files.selectExpr("*", f"{identifiers.file_name('object_key')} AS filename")
-    return named.selectExpr(
-        "*",
-        f"{identifiers.extension('filename', 1)} AS format",
-        f"{identifiers.workflow_run_id('object_key')} AS portal_run_id",
-        f"{identifiers.cohort_id('object_key')} AS cohort_id",
-    ).where(one_of("format", formats))
+    mined = inputs.read(OBJECT_BY_RUN).where(one_of("ext1", formats))
+    facts = ("portal_run_id", "sequencing_run_id", "filename", "ext1 AS format", "ext2")
+    return (
+        live_files(inputs)
+        .where(may_match)
+        .drop("from_feed")
+        .distinct()
+        .join(mined.selectExpr(*_OBJECT, *facts), _OBJECT)
+        .selectExpr("*", f"{identifiers.cohort_id('object_key')} AS cohort_id")
+    )
 
 
 MART_FASTQ = Computed(
@@ -72,15 +83,15 @@ MART_FASTQ = Computed(
         cluster_by=("sequencing_run_id",),
         sort_by=("portal_run_id", "library_id"),
     ),
-    lambda inputs: read_files(inputs.read(LIVE_FILES)),
-    upstream=(LIVE_FILES,),
+    _read_files,
+    upstream=(*LIVE_FILE_MODELS, OBJECT_BY_RUN),
 )
 MART_BAM = Computed(
     TableSpec(
         "mart_bam", _LISTING + FILE_FACTS, cluster_by=("portal_run_id",), sort_by=("library_id",)
     ),
-    lambda inputs: alignment_files(inputs.read(LIVE_FILES)),
-    upstream=(LIVE_FILES,),
+    _alignment_files,
+    upstream=(*LIVE_FILE_MODELS, OBJECT_BY_RUN, OBJECT_BY_LIBRARY),
 )
 MART_WORKFLOW_OUTPUT = Computed(
     TableSpec(
@@ -89,6 +100,6 @@ MART_WORKFLOW_OUTPUT = Computed(
         cluster_by=("portal_run_id",),
         sort_by=("bucket",),
     ),
-    lambda inputs: output_folders(inputs.read(LIVE_FILES)),
-    upstream=(LIVE_FILES,),
+    _output_folders,
+    upstream=(*LIVE_FILE_MODELS, OBJECT_BY_RUN),
 )

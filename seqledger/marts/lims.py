@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from seqledger.business.effectivity import EFFECTIVITY_SATELLITES, partners_in_force
+from seqledger.business.sequencing_state import SEQUENCING_RUN_DAYS
 from seqledger.functions import identifiers
 from seqledger.operators.joins import splittable, with_keys
 from seqledger.operators.picking import aggregate, greatest_per_key, least_per_key
@@ -13,13 +14,12 @@ from seqledger.storage.table import TableSpec
 from seqledger.vault.hubs import HUB_LIBRARY
 from seqledger.vault.laboratory_satellites import SAT_LIBRARY_TRACKING, TRACKING_ATTRIBUTES
 from seqledger.vault.links import LINK_LIBRARY_SEQUENCING_RUN
-from seqledger.vault.sequencing_satellites import SAT_SEQUENCING_RUN_DAILY
 
 
 def _sequenced_libraries(inputs: Inputs) -> DataFrame:
     """Known libraries in the runs that succeeded on some day, or whose outcome is not recorded."""
     outcomes = aggregate(
-        inputs.read(SAT_SEQUENCING_RUN_DAILY),
+        inputs.read(SEQUENCING_RUN_DAYS),
         ["sequencing_run_id"],
         "bool_or(status IS NULL OR status = 'SUCCEEDED') AS usable",
     )
@@ -78,7 +78,7 @@ MART_LIMS = Computed(
     upstream=(
         HUB_LIBRARY,
         LINK_LIBRARY_SEQUENCING_RUN,
-        SAT_SEQUENCING_RUN_DAILY,
+        SEQUENCING_RUN_DAYS,
         SAT_LIBRARY_TRACKING,
         *EFFECTIVITY_SATELLITES,
     ),

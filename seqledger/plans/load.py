@@ -29,8 +29,8 @@ class Load:
         active: Read the sources that still change. Off for a pure backfill, which then leaves
             every horizon where it was.
         open_ended: Also take rows timed after the run time, for sources that are complete.
-        lookback: Read this far back before the horizon, to catch rows that arrived late or whose
-            reference was still dangling. Rows that are read twice are not stored twice.
+        lookback: Read this far back before the horizon, to catch rows that arrived late. Rows that
+            are read twice are not stored twice.
     """
 
     run_time: datetime

@@ -87,6 +87,18 @@ class Warehouse:
         waits_for = {model: set(model.needs(load)).intersection(loading) for model in loading}
         self._in_order(waits_for, load_model)
 
+    def compact(self, specs: Iterable[TableSpec]) -> list[str]:
+        """Rewrite what loads have scattered, changing no row; gives the folders no longer needed.
+
+        Each table changes in one step, so a stop leaves all of them readable and whole.
+        """
+        tables = [self.table(spec) for spec in specs]
+        with ThreadPoolExecutor(self.workers) as pool:
+            tasks = (inheritable_thread_target(self.spark)(table.compact) for table in tables)
+            for compaction in list(map(pool.submit, tasks)):
+                compaction.result()
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def check(self, checks: Sequence[Check]) -> DataFrame:
         """One row per check, with its outcome on the stored tables, which must have been loaded."""
         read = cache(lambda spec: self.table(spec).required().read())

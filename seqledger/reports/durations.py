@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqledger.files import checkpointed
-from seqledger.functions.sql import literal
+from seqledger.functions.sql import literal, one_of, struct
 from seqledger.functions.times import seconds_between
+from seqledger.operators.joins import splittable
 from seqledger.operators.picking import aggregate
+from seqledger.sources.feeds import CHANGE_ORDER, STARTED_STATUSES
 
 # The guess when there is nothing to learn from.
 PRIOR_SECONDS = 3600.0
@@ -50,11 +52,37 @@ def finished_runs(sized: DataFrame) -> DataFrame:
     )
 
 
-def overdue_runs(sized: DataFrame, now: datetime, patience: float) -> DataFrame:
-    """The runs without an end that have lasted over ``patience`` times their predicted time."""
+def open_attempts(states: DataFrame, now: datetime) -> DataFrame:
+    """The runs that are under way at ``now``, with their ``run_status`` and ``run_start``.
+
+    States count in the order in which they happened, or were recorded if they have no time, and in
+    any spelling. A run is under way if its last state is one of waiting or running. Its attempt
+    began with the first such state after any other, so a restart starts the clock again.
+    """
+    happened = "coalesce(state_timestamp, cdc_timestamp)"
+    timed = states.where(f"greatest({happened}, cdc_timestamp) <= {literal(now)}").selectExpr(
+        "portal_run_id",
+        "upper(status) AS status",
+        f"{struct((f'{happened} AS time', *CHANGE_ORDER))} AS moment",
+    )
+    is_active = one_of("status", STARTED_STATUSES)
+    halts = aggregate(timed.where(f"NOT {is_active}"), ["portal_run_id"], "max(moment) AS halt")
+    active = timed.where(is_active).join(splittable(halts), "portal_run_id", "left")
+    return aggregate(
+        active.where("halt IS NULL OR moment > halt"),
+        ["portal_run_id"],
+        "max_by(status, moment) AS run_status",
+        "min(moment.time) AS run_start",
+    )
+
+
+def overdue_runs(sized: DataFrame, states: DataFrame, now: datetime, patience: float) -> DataFrame:
+    """The ``open_attempts`` that have lasted over ``patience`` times their predicted time."""
     elapsed = f"CAST({seconds_between('run_start', literal(now))} AS double) AS elapsed_seconds"
-    running = sized.where("run_end IS NULL").selectExpr("* EXCEPT (run_end)", elapsed)
-    predicted = DurationModel.fit(finished_runs(sized)).predict(running)
+    runs = sized.select("portal_run_id", "workflow_name", "library_count")
+    running = runs.join(open_attempts(states, now), "portal_run_id").selectExpr("*", elapsed)
+    examples = finished_runs(sized).where(f"run_end <= {literal(now)}")
+    predicted = DurationModel.fit(examples).predict(running)
     return predicted.where(f"elapsed_seconds > {patience} * predicted_seconds")
 
 

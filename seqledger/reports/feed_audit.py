@@ -42,8 +42,8 @@ def late_changes(changes: DataFrame, lookback_days: int) -> DataFrame:
 def early_references(read: Callable[[str], DataFrame]) -> DataFrame:
     """Per kind of reference, the changes committed on an earlier day than their target.
 
-    A nightly load finds such a reference dangling and moves its horizon past it. A lookback of
-    ``max_wait_days`` would have caught every one whose target ever came.
+    A nightly load finds such a reference dangling, and stores the change only once the target has
+    come. ``max_wait_days`` is the longest that one was missing from the vault for this reason.
     """
     references, targets = [], []
     for feed, tables in REFERRED_TABLES.items():
@@ -86,7 +86,7 @@ def rival_versions(changes: DataFrame) -> DataFrame:
 def increment_summary(increment: DataFrame) -> DataFrame:
     """The size of an increment of landed changes, per landing day and operation."""
     return aggregate(
-        increment,
+        increment.where(f"{LANDING_DATE} IS NOT NULL"),
         [f"{LANDING_DATE} AS landing_day", "op"],
         "count(*) AS change_count",
         "count(DISTINCT change_seq) AS distinct_changes",

@@ -46,11 +46,6 @@ class FeedId:
         records = rows_of(feed, self.source_table).where(filled(self.value))
         return records.selectExpr(f"record_id AS {self.ref}", self.column, *columns)
 
-    def ever_had(self, feed: DataFrame) -> DataFrame:
-        """One row per reference and id, with the time that it is ``known_since``."""
-        ids = self.ids(feed, "cdc_timestamp")
-        return aggregate(ids, [self.ref, self.name], "min(cdc_timestamp) AS known_since")
-
     def resolve(self, rows: DataFrame, feed: DataFrame) -> DataFrame:
         """Each row once per id that its reference ever had; a dangling one gives nothing."""
         return rows.drop(self.name).join(self.ids(feed).distinct(), self.ref)

@@ -1,37 +1,66 @@
-"""The file feed in year, month and day folders, by the day on which each record landed."""
+"""Landing deliveries of the feeds. The file feed lies in year, month and day folders."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seqledger import files
 from seqledger.functions.cells import strict_date
 from seqledger.functions.sql import literal
+from seqledger.operators.joins import sieved
 from seqledger.sources.schemas import LANDING_DAY, OBJECT_CHANGES
 
 LANDING_DATE = strict_date("concat(partition_0, '-', partition_1, '-', partition_2)")
+# The name, on all three levels, of the folder for records without a valid landing day.
+UNDATED = "undated"
 
 # The clocks of the database and the landing zone can disagree around midnight.
 CLOCK_MARGIN = timedelta(days=1)
 
 
+def land_records(records: DataFrame, folder: str) -> None:
+    """Add a delivery of any feed to a folder. Changes that have landed before are skipped."""
+    spark = records.sparkSession
+    if files.exists(spark, folder):
+        records = _not_among(records, spark.read.schema(records.schema).parquet(folder))
+    records.write.mode("append").parquet(folder)
+
+
 def land_changes(changes: DataFrame, folder: str) -> None:
-    """Add records to their day folders. Records without a valid landing day have none."""
-    dated = changes.where(f"{LANDING_DATE} IS NOT NULL").hint("rebalance", *LANDING_DAY.names)
-    dated.write.partitionBy(*LANDING_DAY.names).mode("append").parquet(folder)
+    """Like ``land_records``, for the file feed and its day folders."""
+    spark, levels = changes.sparkSession, LANDING_DAY.names
+    if files.exists(spark, folder):
+        (first_day,) = changes.selectExpr(f"min({LANDING_DATE})").first()
+        changes = _not_among(changes, _from_day(read_landed(spark, folder), first_day))
+    is_dated = F.expr(LANDING_DATE).isNotNull()
+    folders = {level: F.when(is_dated, F.col(level)).otherwise(UNDATED) for level in levels}
+    placed = changes.withColumns(folders).hint("rebalance", *levels)
+    placed.write.partitionBy(*levels).mode("append").parquet(folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """All landed records, with the declared schema."""
+    """All records in the file feed's day folders, with the declared schema."""
     return spark.read.schema(OBJECT_CHANGES.ddl).parquet(folder)
 
 
 def changes_after(changes: DataFrame, after: datetime | None) -> DataFrame:
-    """The landed records that were committed strictly after a horizon; all without one.
+    """The landed records that were committed strictly after a horizon; all without one."""
+    if after is None:
+        return changes
+    first_day = after.date() - CLOCK_MARGIN
+    return _from_day(changes, first_day).where(f"cdc_timestamp > {literal(after)}")
+
+
+def _from_day(landed: DataFrame, first_day: date | None) -> DataFrame:
+    """The folders of that day and later ones, and that of the undated records.
 
     The three folder levels are compared as one date, so pruning holds across month and year ends
     and no file of an earlier day is opened.
     """
-    if after is None:
-        return changes
-    first_day = literal(after.date() - CLOCK_MARGIN)
-    return changes.where(f"{LANDING_DATE} >= {first_day} AND cdc_timestamp > {literal(after)}")
+    return landed.where(f"{LANDING_DATE} IS NULL OR {LANDING_DATE} >= {literal(first_day)}")
+
+
+def _not_among(records: DataFrame, landed: DataFrame) -> DataFrame:
+    known = sieved(landed.select("change_seq"), records.select("change_seq"))
+    return records.join(known, "change_seq", "left_anti")

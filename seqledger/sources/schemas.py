@@ -34,6 +34,14 @@ WORKFLOW_CHANGES = CHANGE + Schema(
     severity, library_id, definition_ref, run_ref, library_ref"""
 )
 
+# When the records of each service feed first reached the warehouse.
+LANDINGS = Schema("change_seq bigint, landed_at timestamp_ntz")
+LANDING_LOGS = {
+    "metadata_changes": "metadata_landings",
+    "sequencing_changes": "sequencing_landings",
+    "workflow_changes": "workflow_landings",
+}
+
 # Spreadsheets. Every cell is text.
 EXPORT = Schema("exported_at timestamp_ntz")
 TRACKING_CELLS = Schema(
@@ -112,5 +120,6 @@ OPTIONAL_SOURCES = {
     "legacy_lims_rows": LEGACY_LIMS_ROWS,
     "legacy_sequences": LEGACY_SEQUENCES,
     "legacy_sequence_events": LEGACY_SEQUENCE_EVENTS,
+    **dict.fromkeys(LANDING_LOGS.values(), LANDINGS),
 }
 SOURCE_SCHEMAS = REQUIRED_SOURCES | OPTIONAL_SOURCES

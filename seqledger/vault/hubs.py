@@ -90,7 +90,7 @@ class ObjectHub(Hub):
     def table(self) -> TableSpec:
         # A slash in a bucket's name could give two objects one address.
         key = (self.hash_key, "bucket")
-        return TableSpec("hub_object", self._schema, key, cluster_by=(self.hash_key,))
+        return TableSpec("hub_object", self._schema, key, divide_by=self.hash_key)
 
 
 def _tracked_rows(inputs: Inputs) -> DataFrame:

@@ -1,5 +1,7 @@
 """Links: every pairing of two business keys that was ever seen."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -37,6 +39,11 @@ class Link(FromOrigins):
         keys = Schema(hash_key, partner.hash_key, owner.hash_key)
         self.table = TableSpec(name, keys + LINEAGE + Schema(*self.ids), key=(hash_key,))
 
+    def fed_by(self, *sources: str) -> Link:
+        """The same link, reading only those of its origins that lie in these source tables."""
+        chosen = [origin for origin in self.origins if origin.source in sources]
+        return Link(self.table.name, self.hash_key, self.owner, self.partner, chosen)
+
     def rows(self, inputs: Inputs) -> DataFrame:
         pairs = best_offers(self.offers(inputs, self.ids).where(filled(*self.ids)), self.ids)
         return pairs.selectExpr(

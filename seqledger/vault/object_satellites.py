@@ -1,10 +1,10 @@
-"""Satellites of stored objects."""
+"""Satellites of stored objects. They carry the address, so readers need no join with the hub."""
 
 from pyspark.sql import DataFrame
 
 from seqledger.functions.cells import lenient_boolean
 from seqledger.sources import schemas
-from seqledger.sources.objects import HAS_ADDRESS, IS_UPLOAD_TEST, VERSION, latest_changes
+from seqledger.sources.objects import ADDRESS, HAS_ADDRESS, IS_UPLOAD_TEST, VERSION, latest_changes
 from seqledger.storage.schema import Schema
 from seqledger.vault.hubs import HUB_OBJECT
 from seqledger.vault.origins import FILE_FEED, frozen
@@ -31,6 +31,7 @@ SAT_OBJECT_HISTORY = Satellite(
     HUB_OBJECT,
     FILE_FEED.then(_latest_per_version),
     _CHANGE,
+    carried=Schema(*ADDRESS),
     stored_as={name: lenient_boolean(name) for name in _FLAGS.names},
 )
 
@@ -40,6 +41,7 @@ SAT_OBJECT_LEGACY = Satellite(
     HUB_OBJECT,
     frozen("legacy_objects"),
     schemas.LEGACY_OBJECTS.only("id, size_bytes, e_tag, last_modified_date"),
+    carried=Schema(*ADDRESS),
     admits="bucket IS NOT NULL AND object_key IS NOT NULL",
     once_per_load=True,
 )

@@ -77,7 +77,7 @@ class Satellite(FromOrigins):
     @cached_property
     def table(self) -> TableSpec:
         key = self.key or (self.parent.hash_key, "hash_diff")
-        return TableSpec(self.name, self.columns + self.carried, key)
+        return TableSpec(self.name, self.columns + self.carried, key, self.parent.table.divide_by)
 
     def stamp(self, inputs: Inputs) -> str:
         """The ``load_datetime`` column."""
@@ -101,7 +101,7 @@ class Satellite(FromOrigins):
 
     def writer(self, inputs: Inputs) -> Writer:
         key_fixes_time = "hash_diff" in self.table.key and "cdc_timestamp" in self.payload.names
-        if key_fixes_time and inputs.start is not None:
+        if key_fixes_time and inputs.start is not None and not self.origin.revisits:
             # Only rows of the same commit time can be equal, so older files need not be read.
             recent = f"cdc_timestamp > {literal(inputs.start)}"
             return partial(StoredTable.append_unseen, among=recent)

@@ -61,7 +61,7 @@ def _midnight_before(moment: datetime) -> str:
 
 def _full_history(name: str, parent: Hub | Link, source_table: str, attributes: str) -> Satellite:
     """Every distinct change of a table that refers to a sequencing run."""
-    origin = SEQUENCING.joined(source_table, SEQUENCING_RUN.resolve)
+    origin = SEQUENCING.resolved(source_table, SEQUENCING_RUN)
     return Satellite(
         name,
         parent,

@@ -1,16 +1,16 @@
 """Satellites of workflow runs."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
+from seqledger.functions.sql import struct
 from seqledger.operators.joins import splittable
-from seqledger.operators.picking import greatest_per_key
+from seqledger.operators.picking import aggregate
+from seqledger.plans.load import Inputs
 from seqledger.sources.feeds import CHANGE_ORDER, WORKFLOW_RUN, rows_of
 from seqledger.sources.schemas import LEGACY_WORKFLOWS, WORKFLOW_CHANGES
 from seqledger.storage.schema import Schema
 from seqledger.vault.hubs import HUB_WORKFLOW_RUN
-from seqledger.vault.origins import WORKFLOWS, frozen
+from seqledger.vault.origins import WORKFLOWS, Origin, frozen
 from seqledger.vault.satellite import CHANGE_SEQ, Satellite, last_change
 
 DEFINITION = (
@@ -24,23 +24,31 @@ DEFINITION = (
 _RUN_ID = Schema("portal_run_id")
 
 
-def _with_latest_definition(runs: DataFrame, feed: DataFrame) -> DataFrame:
-    """Run records with the latest form of their definition; those without one are left out."""
-    definitions = rows_of(feed, "definition").selectExpr(
-        "record_id AS definition_ref", *DEFINITION, *CHANGE_ORDER
-    )
-    latest = greatest_per_key(definitions, ["definition_ref"], CHANGE_ORDER).drop(*CHANGE_ORDER)
-    return runs.drop(*DEFINITION).join(splittable(latest), "definition_ref")
+def latest_definitions(feed: DataFrame) -> DataFrame:
+    """Per ``definition_ref``: its latest form, and the times of its first and its last record."""
+    return aggregate(
+        rows_of(feed, "definition"),
+        ["record_id AS definition_ref"],
+        f"max_by({struct(DEFINITION)}, {struct(CHANGE_ORDER)}) AS form",
+        "min(cdc_timestamp) AS defined_at",
+        "max(cdc_timestamp) AS changed_at",
+    ).selectExpr("definition_ref", "form.*", "defined_at", "changed_at")
+
+
+def _defined_runs(inputs: Inputs) -> DataFrame:
+    """Run records with the latest form of their definition. Those without one wait for it."""
+    definitions = latest_definitions(inputs.sources.read(WORKFLOWS.name))
+    runs = WORKFLOWS.due(inputs, "run", "definition").drop(*DEFINITION)
+    is_due = f"is_new OR {inputs.window('defined_at')}"
+    return runs.join(splittable(definitions), "definition_ref").where(is_due)
 
 
-def _full_history(
-    name: str, source_table: str, join: Callable[[DataFrame, DataFrame], DataFrame], attributes: str
-) -> Satellite:
-    """Every distinct change of a table, with what ``join`` looks up for it in the feed."""
+def _full_history(name: str, origin: Origin, attributes: str) -> Satellite:
+    """Every distinct change of a table, with what the origin looks up for it in the feed."""
     return Satellite(
         name,
         HUB_WORKFLOW_RUN,
-        WORKFLOWS.joined(source_table, join),
+        origin,
         WORKFLOW_CHANGES.only(f"record_id, {attributes}, op, cdc_timestamp"),
         fold=last_change,
         carried=_RUN_ID + CHANGE_SEQ,
@@ -49,21 +57,18 @@ def _full_history(
 
 SAT_WORKFLOW_RUN_DETAIL = _full_history(
     "sat_workflow_run_detail",
-    "run",
-    _with_latest_definition,
+    Origin(WORKFLOWS.name, _defined_runs, revisits=True),
     f"""execution_id, workflow_run_name, comment_text, analysis_run_id, definition_ref,
     {", ".join(DEFINITION)}""",
 )
 SAT_WORKFLOW_RUN_STATE = _full_history(
     "sat_workflow_run_state",
-    "state",
-    WORKFLOW_RUN.resolve,
+    WORKFLOWS.resolved("state", WORKFLOW_RUN),
     "status, state_timestamp, comment_text, payload_id, run_ref",
 )
 SAT_WORKFLOW_RUN_COMMENT = _full_history(
     "sat_workflow_run_comment",
-    "comment",
-    WORKFLOW_RUN.resolve,
+    WORKFLOWS.resolved("comment", WORKFLOW_RUN),
     """comment_text, created_at, created_by, updated_at, is_deleted, run_ref, analysis_run_id,
     severity""",
 )

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from seqledger.sources.schemas import REQUIRED_SOURCES
+from seqledger.sources.schemas import LANDING_LOGS, REQUIRED_SOURCES
 
 SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 
@@ -15,19 +15,21 @@ SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "in
 def run_sql(source_dir: str | Path, statement: str) -> list[tuple]:
     """The rows of a statement in which each source table is a view."""
     with duckdb.connect() as connection:
-        for name in REQUIRED_SOURCES:
+        for name in (*REQUIRED_SOURCES, *LANDING_LOGS.values()):
             connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
         return connection.execute(statement).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, source_dir: str | Path, statement: str) -> None:
-    """Same columns in the same order, same types, and the same rows in any order."""
+    """Same columns in the same order, same types, and the same one or more rows in any order."""
     columns = [
         (name, SPARK_TYPES.get(data_type.lower(), data_type.lower()))
         for name, data_type, *_ in run_sql(source_dir, f"DESCRIBE FROM ({statement})")
     ]
     assert result.dtypes == columns
-    assert_same_rows(result.collect(), run_sql(source_dir, statement))
+    expected = run_sql(source_dir, statement)
+    assert expected, "two empty results prove nothing"
+    assert_same_rows(result.collect(), expected)
 
 
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:

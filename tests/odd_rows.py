@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from seqledger.sources.schemas import REQUIRED_SOURCES
+from seqledger.sources.schemas import LANDING_LOGS, REQUIRED_SOURCES
 from tests.site import write_source
 
 ROWS_PER_SOURCE = 300
@@ -99,6 +99,11 @@ def write_odd_sources(folder: Path, extract: Path, seed: int) -> str:
     for source in REQUIRED_SOURCES:
         usual = pq.read_table(extract / f"{source}.parquet").to_pylist()
         write_source(folder / f"{source}.parquet", source, usual + _odd_rows(source, usual, chance))
+    for log in LANDING_LOGS.values():
+        logged = chance.sample(range(FIRST_ID - 9, FIRST_ID + ROWS_PER_SOURCE), 150)
+        odd = [{"change_seq": number, "landed_at": chance.choice(TIMES)} for number in logged]
+        usual = pq.read_table(extract / f"{log}.parquet").to_pylist()
+        write_source(folder / f"{log}.parquet", log, usual + odd)
     return str(folder)
 
 
@@ -119,7 +124,8 @@ def _odd_rows(source: str, usual: list[dict], chance: random.Random) -> list[dic
 
 def _pool(source: str, name: str, data_type: str, usual: list[dict]) -> list:
     if name == "source_table":
-        values = sorted({row[name] for row in usual})
+        # The smallest extract happens to hold no comment on a sequencing run.
+        values = sorted({"comment", *(row[name] for row in usual)})
     elif name.endswith("_ref"):
         values = [*RECORDS, "dangling"]
     elif name in ("workflow_id", "libraryrun_id"):

@@ -116,7 +116,7 @@ def test_merging_load_by_load_equals_a_rebuild_of_the_business_vault(spark, odd_
 
 def test_a_selection_can_include_everything_downstream():
     assert [model.table.name for model in select(["sat_object_history+", "mart_bam"])] == [
-        *("sat_object_history", "sat_object_current", "live_files"),
+        *("sat_object_history", "sat_object_current"),
         *("mart_fastq", "mart_bam", "mart_workflow_output"),
     ]
 

@@ -34,6 +34,7 @@ def test_a_selection_is_loaded_tested_and_queried(command):
         "sat_object_legacy: no active load",
         "mart_bam: never loaded",
     ]
+    command(f"run {selection} WAREHOUSE SOURCES --run-time 2025-01-04 --legacy-only")
     assert len(command("compact hub_object WAREHOUSE")[1].splitlines()) == 2
     assert "legacy_objects" in command("sql WAREHOUSE", "SELECT record_source FROM hub_object")[1]
 
@@ -43,6 +44,7 @@ def test_a_selection_is_loaded_tested_and_queried(command):
     [
         ("test WAREHOUSE", "has never been loaded"),
         ("search bam --index nowhere", "has never been loaded"),
+        ("job mart_bam SOURCES --at 2025-01-02", "does not take --at"),
         ("run hub_libary WAREHOUSE SOURCES --run-time 2025-01-02", "no model or layer matches"),
     ],
 )
@@ -66,10 +68,13 @@ def test_the_file_feed_is_landed_and_loaded_from_day_folders(command, site, tmp_
     assert site.stored("sat_object_history", "version_id") == [("v1",)]
 
 
-def test_a_feed_is_followed(command, site):
+def test_a_feed_is_followed_and_its_table_compacted(command, site):
     landing = site.source_dir / "object_changes.parquet"
     command("follow stream_object_hub WAREHOUSE --landing", landing)
     assert "tumor.bam" in command("sql WAREHOUSE", "SELECT * FROM stream_object_hub")[1]
+    site.add("object_changes", object_change("oak/tumor.bam", day(2)))
+    command("follow stream_object_hub WAREHOUSE --landing", landing)
+    assert len(command("compact stream_* WAREHOUSE")[1].splitlines()) == 2
 
 
 def test_a_job_writes_its_result(spark, command, tmp_path):
@@ -77,6 +82,17 @@ def test_a_job_writes_its_result(spark, command, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [("main", True), ("old", False)]
 
 
+def test_a_job_can_report_on_another_time_and_on_a_stored_warehouse(command, site):
+    assert "tumor.bam" in command("job object_point_in_time SOURCES --at 2025-01-01")[1]
+    assert "tumor.bam" not in command("job object_point_in_time SOURCES --at 2024-12-31")[1]
+    for number, name in ((1, "stored"), (3, "newer")):
+        pairs = ({"subject_id": f"{name}{n}", "external_subject_id": name} for n in (1, 2))
+        site.add("tracking_sheet", *({"exported_at": day(number), **pair} for pair in pairs))
+    command("run link_internal_to_external_subject WAREHOUSE SOURCES --run-time 2025-01-02")
+    clusters = command("job subject_identity_clusters SOURCES WAREHOUSE")[1]
+    assert "stored1" in clusters and "newer1" not in clusters
+
+
 def test_every_job_is_listed_with_what_it_does(command):
     listed = dict(line.split(": ", 1) for line in command("jobs")[1].splitlines())
     assert listed.keys() == JOBS.keys()

@@ -109,7 +109,20 @@ def test_only_runs_far_beyond_their_usual_time_are_overdue(spark, site):
         *run("slow", READY=5),
         *run("deleted", "D", READY=7),
         *run("never started", DRAFT=90),
+        *run("mixed case", READY=50, Succeeded=48),
+        *run("resolved", READY=50, FAILED=49, RESOLVED=48),
+        *run("restarted and stuck", READY=50, FAILED=49, QUEUED=8, Running=7),
+        *run("just restarted", READY=50, FAILED=49, RUNNING=1),
+        *run("start recorded late", ABORTED=40, RUNNING=45),
+        *run("untimed finish", READY=50),
+        record("state", "end", CATCH_UP_TIME, run_ref="untimed finish", status="SUCCEEDED"),
     )
+    shown = ("portal_run_id", "run_status", "elapsed_seconds", "predicted_seconds")
     overdue = laboratory_reports.overdue_workflow_runs(spark, str(site.source_dir))
-    shown = rows(overdue, "portal_run_id", "elapsed_seconds", "predicted_seconds")
-    assert shown == [("stuck", 7 * 3600, pytest.approx(2 * 3600))]
+    assert rows(overdue, *shown) == [
+        ("restarted and stuck", "RUNNING", 8 * 3600, pytest.approx(2 * 3600)),
+        ("stuck", "READY", 7 * 3600, pytest.approx(2 * 3600)),
+    ]
+    earlier = CATCH_UP_TIME - timedelta(hours=10)
+    overdue = laboratory_reports.overdue_workflow_runs(spark, str(site.source_dir), at=earlier)
+    assert rows(overdue, "portal_run_id") == [("failed",), ("untimed finish",)]

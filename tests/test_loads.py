@@ -36,7 +36,7 @@ def test_a_hub_keeps_the_first_source_and_follows_the_last_sighting(site):
     ]
 
 
-def test_a_lookback_saves_late_rows_and_references_that_dangled(site):
+def test_a_record_waits_for_its_target_and_a_lookback_saves_late_rows(site):
     site.add(
         "workflow_changes",
         record("run", "r1", day(1), portal_run_id="first"),
@@ -50,12 +50,94 @@ def test_a_lookback_saves_late_rows_and_references_that_dangled(site):
         record("run", "r2", day(4), portal_run_id="second"),
     )
     site.load("sat_workflow_run_state", day(5))
-    assert site.stored("sat_workflow_run_state", "record_id") == [("on time",)]
+    assert site.stored("sat_workflow_run_state", "record_id") == [("before its run",), ("on time",)]
     site.load("sat_workflow_run_state", day(6), lookback=timedelta(days=7))
     stored = site.stored("sat_workflow_run_state", "record_id")
     assert stored == [("before its run",), ("late",), ("on time",)]
 
 
+def test_a_run_follows_its_definition_and_states_in_whatever_order_they_come(site):
+    def state_after(number: int, *changes: tuple[str, str, dict]) -> list[tuple]:
+        records = (record(table, name, day(number), **columns) for table, name, columns in changes)
+        site.add("workflow_changes", *records)
+        site.load("workflow_run_current", day(number))
+        return site.stored("workflow_run_current", "portal_run_id", "workflow_name", "run_status")
+
+    def run(name: str) -> tuple:
+        return "run", name, {"portal_run_id": name, "definition_ref": f"of {name}"}
+
+    def definition(name: str, workflow_name: str) -> tuple:
+        return "definition", f"of {name}", {"workflow_name": workflow_name}
+
+    early_state = ("state", "s", {"run_ref": "b", "status": "READY"})
+    assert state_after(1, definition("a", "qc"), run("a"), early_state) == [("a", "qc", None)]
+    assert state_after(2, definition("a", "check"), run("b")) == [("a", "check", None)]
+    assert state_after(3, definition("a", "qc"), definition("b", "align")) == [
+        ("a", "qc", None),
+        ("b", "align", "READY"),
+    ]
+
+
+def test_a_junction_row_is_linked_when_its_last_end_arrives_or_is_renamed(site):
+    tie = record("library_project", "tie", day(1), library_ref="id-A", project_ref="p")
+    site.add("tracking_sheet", {"exported_at": day(1), "library_id": "B", "project_name": "P0"})
+    deliveries = [
+        [tie, record("project", "p", day(1), project_id="P1")],
+        [library("A", day(2))],
+        [record("project", "p", day(3), project_id="P2", op="U")],
+    ]
+    for number, records in enumerate(deliveries, start=1):
+        site.add("metadata_changes", *records)
+        site.load("link_library_project", day(number))
+    assert site.stored("link_library_project", "library_id", "project_id", "load_datetime") == [
+        ("A", "P1", day(2)),
+        ("A", "P2", day(3)),
+        ("B", "P0", day(1)),
+    ]
+
+
+def test_a_bucket_that_joins_the_feed_late_is_listed_from_the_feed_alone(site):
+    path = "L0000001.bam"
+    site.add("legacy_objects", {"id": 1, "bucket": "main", "object_key": path, "size_bytes": 1})
+    site.add("object_changes", object_change("x", day(1), bucket="other"))
+    site.load("mart_bam", day(1), legacy=True)
+    assert site.stored("mart_bam", "size_bytes") == [(1,)]
+    site.add("object_changes", object_change(path, day(2), size_bytes=2))
+    site.load("mart_bam", day(2))
+    assert site.stored("mart_bam", "size_bytes") == [(2,)]
+    assert site.stored("covered_buckets") == [("main",), ("other",)]
+
+
+def test_a_late_success_reaches_the_laboratory_listing(site):
+    def sequence(hour: int, status: str) -> dict:
+        return record("sequence", "s", day(1, hour), instrument_run_id="run", status=status)
+
+    tie = record("association", "a", day(1), sequence_ref="s", library_id="L0000001")
+    site.add("metadata_changes", library("L0000001", day(1)))
+    site.add("sequencing_changes", sequence(8, "STARTED"), tie)
+    site.load("sequencing_run_days", day(2))
+    site.add("sequencing_changes", sequence(20, "SUCCEEDED"), sequence(4, "FAILED"))
+    site.load("sequencing_run_days mart_lims", day(3), Upstream.DERIVE, lookback=timedelta(days=7))
+    assert site.stored("mart_lims", "sequencing_run_id", "library_id") == [("run", "L0000001")]
+
+
+def test_a_period_keeps_the_source_that_first_asserted_it(site):
+    def registered(name: str, committed: datetime) -> list[dict]:
+        sample = record("sample", name, committed, sample_id="S")
+        return [sample, library(name, committed, sample_ref=name)]
+
+    sheet = ({"exported_at": day(1), "library_id": name, "sample_id": "S"} for name in "AB")
+    site.add("tracking_sheet", *sheet)
+    for number, name in ((2, "A"), (3, "B")):
+        site.add("metadata_changes", *registered(name, day(number)))
+        site.load("effsat_library_sample", day(number))
+    shown = ("library_id", "record_source", "load_datetime", "effective_from")
+    assert site.stored("effsat_library_sample", *shown) == [
+        ("A", "metadata_changes", day(2), day(1)),
+        ("B", "tracking_sheet", day(2), day(1)),
+    ]
+
+
 def test_rows_after_the_run_time_wait_for_the_next_load(site):
     site.add("metadata_changes", library("now", day(2)), library("later", day(2, hour=1)))
     site.load("hub_library", day(2))

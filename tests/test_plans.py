@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from seqledger import MODELS, Inputs, Load, Sources
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
+from seqledger.files import checkpointed
 from seqledger.jobs.trial import preview
 from seqledger.marts.files import MART_BAM
 from seqledger.operators.joins import with_keys
 from seqledger.search.index import PathIndex
 from seqledger.sources.objects import addresses
-from seqledger.storage import table as storage
 from seqledger.vault.hubs import HUB_OBJECT
 from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY
 from tests.site import day, object_change
@@ -36,7 +36,9 @@ def test_no_model_pairs_all_rows_or_leaves_the_jvm(spark, odd_dir, plan, configu
     vault = preview(spark, odd_dir)
     for model in MODELS:
         text = plan(vault.read(model))
-        assert not re.search("Cartesian|Broadcast|Python|SinglePartition", text), model
+        assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", text), model
+        # Only the few rows that span a timeline's segments may be broadcast.
+        assert all("segment" in join for join in re.findall("BroadcastHashJoin.*", text)), model
 
 
 def test_the_load_window_and_the_needed_columns_reach_the_scan(spark, odd_dir, plan):
@@ -50,27 +52,39 @@ def test_the_latest_change_is_picked_before_the_only_shuffle(spark, odd_dir, pla
     assert re.findall("Exchange|partial_max|Window", text) == ["Exchange", "partial_max"]
 
 
-def test_a_derived_listing_reads_only_files_of_its_format(spark, odd_dir, plan):
-    assert "StringEndsWith(object_key,bam)" in plan(preview(spark, odd_dir).read(MART_BAM))
+def test_a_listing_reads_only_the_stored_rows_of_its_format(site, plan):
+    site.add("object_changes", object_change("L0000001.bam", day(1)))
+    site.load("mart_bam", day(1))
+    stored = {model: site.warehouse.table(model.table) for model in MART_BAM.upstream}
+    text = plan(MART_BAM.rows(Inputs(site.warehouse.sources, Load(day(1)), stored=stored)))
+    assert "StringEndsWith(object_key,bam)" in text
+    assert text.count("In(ext1, [bai,bam])") == 2
+    assert "hub_object" not in text and "object_changes.parquet" not in text
 
 
 @pytest.mark.parametrize("model", [OBJECT_BY_RUN, OBJECT_BY_LIBRARY], ids=repr)
 def test_mining_the_stored_hub_needs_no_shuffle(site, plan, model):
+    site.add("object_changes", object_change("a", day(1)))
     site.load("hub_object", day(1))
     stored = {HUB_OBJECT: site.warehouse.table(HUB_OBJECT.table)}
     text = plan(model.rows(Inputs(site.warehouse.sources, Load(day(1)), stored=stored)))
     assert "FileScan" in text and "Exchange" not in text
 
 
-def test_a_large_table_is_sieved_without_a_shuffle(site, plan, monkeypatch, configure):
-    monkeypatch.setattr(storage, "LARGE_TABLE_BYTES", 0)
+def test_a_merged_table_is_neither_shuffled_nor_read_whole(site, plan, configure):
     configure(NO_BROADCAST)
-    site.add("object_changes", object_change("a", day(1)), object_change("b", day(1)))
-    site.load("hub_object", day(1))
+    for number, names in ((1, range(100)), (2, (7, 100))):
+        site.add("object_changes", *(object_change(str(name), day(number)) for name in names))
+        site.load("hub_object", day(number))
     table = site.warehouse.table(HUB_OBJECT.table)
-    sieved = table.candidates(table.read().where("object_key = 'a'"), ["s3object_hk"])
-    assert "hashpartitioning" not in plan(sieved)
-    assert sieved.count() == 1
+    assert "hashpartitioning" not in plan(table.read())
+    assert table.read().count() == 101
+    assert len(table.read(since=day(2)).inputFiles()) == 2
+    wanted = checkpointed(table.read().where("object_key = '7'").select("s3object_hk"))
+    found = table.candidates(wanted)
+    assert not re.search(r"hashpartitioning\((?!sieve_mark)", plan(found))
+    assert found.count() == 1
+    assert len(found.inputFiles()) <= 3
 
 
 def test_search_hits_are_cut_down_before_they_are_ranked(spark, odd_dir, tmp_path, plan):

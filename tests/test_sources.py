@@ -99,4 +99,16 @@ def test_an_increment_opens_no_earlier_day_folder(spark, site, tmp_path):
     too_early.write_bytes(b"not Parquet")
     warehouse.run(hub, Load(datetime(2025, 3, 1)))
     added = warehouse.read(*hub).where("month(load_datetime) = 3")
-    assert rows(added, "object_key") == [("landed early",), ("next month",)]
+    assert rows(added, "object_key") == [("landed early",), ("next month",), ("undated",)]
+
+
+@pytest.mark.parametrize("land", [landing.land_changes, landing.land_records])
+def test_landing_a_delivery_again_adds_only_what_is_new(spark, site, tmp_path, land):
+    folder = str(tmp_path / "landing")
+    undated = object_change("b", day(2), partition_1="1")
+    site.add("object_changes", object_change("a", day(2)), undated)
+    for _ in range(2):
+        land(site.source("object_changes"), folder)
+    site.add("object_changes", object_change("c", day(1)))
+    land(site.source("object_changes"), folder)
+    assert rows(landing.read_landed(spark, folder), "object_key") == [("a",), ("b",), ("c",)]
