@@ -69,8 +69,8 @@ class TableSpec:
     def part(self, digits: int) -> str:
         """SQL for the part that a row belongs to."""
         column = self.divide_by
-        hashed = column if column.endswith("_hk") else f"md5(coalesce(string({column}), ''))"
-        return f"left({hashed}, {digits})"
+        hashed = column if column.endswith("_hk") else f"md5(string({column}))"
+        return f"coalesce(left({hashed}, {digits}), '{'0' * digits}')"
 
     def lay_out(self, rows: DataFrame, digits: int) -> DataFrame:
         """The rows with the declared column order and file layout, and their ``part`` if any."""

@@ -7,12 +7,14 @@ from datetime import datetime
 import pytest
 
 from seqledger import MODELS, Load, Sources, Upstream, Warehouse, build
+from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
 from seqledger.catalog import LAYERS, select
 from seqledger.jobs import marts_sql
 from seqledger.jobs.operations import warehouse_test_suite
 from seqledger.jobs.trial import CATCH_UP, CATCH_UP_TIME, EVERYTHING, GO_LIVE, preview
 from seqledger.plans.warehouse import TEST_RESULTS
 from seqledger.quality.checks import ChecksFailed, require_passed
+from seqledger.staging.sheets import LINEAGE
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.site import rows
 
@@ -24,12 +26,17 @@ def built(spark, odd_dir, tmp_path_factory) -> Warehouse:
     return warehouse
 
 
-def contents(warehouse: Warehouse, models=MODELS, *ignored: str) -> dict:
+def contents(warehouse: Warehouse, models=MODELS, ignored=lambda model: ()) -> dict:
     with ThreadPoolExecutor(8) as pool:
-        tables = pool.map(lambda model: rows(warehouse.read(model).drop(*ignored)), models)
+        tables = pool.map(lambda model: rows(warehouse.read(model).drop(*ignored(model))), models)
         return dict(zip(models, tables, strict=True))
 
 
+def load_history(model) -> tuple[str, ...]:
+    """The columns that tell which load brought a row. A period also keeps that load's source."""
+    return LINEAGE.names if model in EFFECTIVITY_SATELLITES else ("load_datetime",)
+
+
 @pytest.mark.parametrize(
     ("mart", "statement"),
     {
@@ -108,9 +115,9 @@ def test_merging_load_by_load_equals_a_rebuild_of_the_business_vault(spark, odd_
     derived = select(["business_vault", "marts"])
     for load in (Load(datetime(2024, 11, 15)), GO_LIVE, CATCH_UP):
         warehouse.run(derived, load)
-    merged = contents(warehouse, derived, "load_datetime")
+    merged = contents(warehouse, derived, load_history)
     warehouse.run(derived, EVERYTHING, Upstream.STORED, full_refresh=True)
-    rebuilt = contents(warehouse, derived, "load_datetime")
+    rebuilt = contents(warehouse, derived, load_history)
     assert [model for model in derived if merged[model] != rebuilt[model]] == []
 
 

@@ -1,14 +1,17 @@
 """Followers end at the same table whatever the order of arrival, across stops and replays."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from seqledger.cli import FOLLOWERS
 from seqledger.sources.tables import Sources
-from seqledger.streaming.runs import WorkflowStatusFollower
-from tests.site import day, record, rows, write_source
+from seqledger.streaming.objects import ObjectHubFollower, ObjectStateFollower
+from seqledger.streaming.runs import LibraryRunFollower, WorkflowStatusFollower
+from seqledger.streaming.samples import SampleEffectivityFollower
+from tests.site import day, object_change, record, rows, write_source
 
 
 @pytest.mark.parametrize("follower_type", FOLLOWERS.values(), ids=FOLLOWERS)
@@ -54,3 +57,49 @@ def test_states_are_held_until_their_run_is_known(spark, site):
     site.add("workflow_changes", run, ready, {**done, "change_seq": 0})
     follower.catch_up(landing)
     assert rows(follower.table.read()) == [("run", 2, "SUCCEEDED", day(1), day(2))]
+
+
+@pytest.fixture
+def after_batches(spark, site):
+    """A follower's table after it has absorbed some lists of records, one at a time."""
+
+    def absorb(follower_type, *batches: list[dict]):
+        follower = follower_type(spark, site.warehouse.folder)
+        for number, records in enumerate(batches):
+            numbered = [{"change_seq": 10 * number + n, **each} for n, each in enumerate(records)]
+            path = site.source_dir / f"{follower.spec.name}-{number}.parquet"
+            write_source(path, follower.feed, numbered)
+            follower.absorb(spark.read.parquet(str(path)))
+        return follower.table.read()
+
+    return absorb
+
+
+def test_a_late_change_widens_an_objects_span_but_not_its_state(after_batches):
+    batches = (
+        [object_change("a", day(3), event_type="Deleted"), object_change("b", day(1))],
+        [object_change("a", day(1)), object_change("b", day(2), size_bytes=2)],
+    )
+    spans = after_batches(ObjectHubFollower, *batches)
+    assert rows(spans, "first_seen", "last_seen") == [(day(1), day(2)), (day(1), day(3))]
+    states = after_batches(ObjectStateFollower, *batches)
+    assert rows(states, "size_bytes", "is_live") == [(None, False), (2, True)]
+
+
+def test_a_pair_is_appended_once_for_each_name_of_its_run(after_batches):
+    tie = record("association", "a", day(1), sequence_ref="s", library_id=" A")
+    names = [record("sequence", "s", day(1), instrument_run_id=name) for name in ("F1", "F2")]
+    pairs = after_batches(LibraryRunFollower, [tie, names[0]], names)
+    assert rows(pairs, "library_id", "sequencing_run_id") == [("A", "F1"), ("A", "F2")]
+
+
+def test_a_late_sighting_reorders_the_periods_of_its_library(after_batches):
+    def sighting(sample: str, number: int) -> dict:
+        return record("library", "l", day(number), library_id="A", sample_ref=sample)
+
+    samples = [record("sample", name, day(1), sample_id=name) for name in ("S1", "S2")]
+    first = [*samples, sighting("S1", 2), sighting("S2", 3)]
+    assert rows(after_batches(SampleEffectivityFollower, first, [sighting("S2", 1)])) == [
+        ("A", "S1", day(2), datetime(9999, 12, 31), 1),
+        ("A", "S2", day(1), day(2), 0),
+    ]
