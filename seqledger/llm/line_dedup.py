@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seqledger.llm.bloom import BloomShape, are_set, set_bits
 from seqledger.llm.corpus import as_bytes, texts_of
 from seqledger.llm.tasks import Rows, map_rows, merged_array
-from seqledger.llm.workspace import stored, workspace
+from seqledger.llm.workspace import broadcast_if_few, stored, workspace
 from seqledger.operators.joins import splittable
 
 _ONCE, _TWICE = 0, 1
@@ -54,7 +54,7 @@ def drop_repeated_lines(
         )
     kept_numbers = "array_except(sequence(0, size(lines) - 1), dropped_lines)"
     return (
-        texts.join(dropped, "doc_id", "left")
+        texts.join(broadcast_if_few(dropped, "1 + size(dropped_lines) DIV 8"), "doc_id", "left")
         .selectExpr(
             "doc_id",
             r"split(text, '\n') AS lines",

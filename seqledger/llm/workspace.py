@@ -36,9 +36,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows.sparkSession, files.scratch_folder(rows.sparkSession, label), rows)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark stored, narrow rows for broadcast if they are few; more are joined by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, weight: str = "1") -> DataFrame:
+    """Mark stored rows for broadcast if they are few; more are joined by a shuffle.
+
+    ``weight`` is SQL for how many narrow rows a wider one counts as.
+    """
+    (total,) = rows.selectExpr(f"coalesce(sum({weight}), 0)").first()
+    return F.broadcast(rows) if total <= MAX_BROADCAST_ROWS else rows
 
 
 def _store(spark: SparkSession, parent: str, rows: DataFrame) -> DataFrame:
