@@ -7,17 +7,13 @@ radix, so each pass is a permutation of exactly the valid values and nothing nee
 """
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PASSES = 10
-
+from seqledger.llm.corpus import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+_PASSES = 10
 
 
 class Feistel:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqledger.functions.sql import literal
-from seqledger.llm.corpus import one_row_per_id
+from seqledger.llm.corpus import let, one_row_per_id
 from seqledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from seqledger.llm.workspace import stored, workspace
 from seqledger.operators.joins import splittable
@@ -26,6 +26,11 @@ UNRECOGNISED = "NOASSERTION"
 
 # A word, or a version number. "3.0" and "3" are the same term.
 _TERM = r"([a-zà-ÿ]+|[0-9]+(?:\.[1-9][0-9]*)?)(?:\.0)?"
+# Function words, which tell no licence from another and are not terms.
+_STOP_WORDS = """a an and any are as at be by for from if in is it its may nor not of or that the
+    this to was with you your""".split()
+# The squared weight (1 + ln n) ** 2 of a term that occurs n times is at most this times n.
+_MAX_WEIGHT_PER_OCCURRENCE = 4 / math.e
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*+\n"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
 
@@ -70,7 +75,7 @@ class _Vectors:
     """The templates as unit vectors. Terms are rare or common by the templates alone."""
 
     def __init__(self, templates: Sequence[Template]):
-        counts = [Counter(re.findall(_TERM, _spelt_alike(each.text))) for each in templates]
+        counts = [Counter(_template_terms(each.text)) for each in templates]
         if not counts or not all(counts):
             raise ValueError("there must be templates, and each must hold a word")
         holders = Counter(term for terms in counts for term in terms)
@@ -79,19 +84,6 @@ class _Vectors:
         self.licenses = [each.license for each in templates]
         self.vectors = [self._unit_vector(terms) for terms in counts]
 
-    def cues(self, min_cosine: float) -> list[str]:
-        """Terms of which a passage must hold one: a template's others cannot reach the cosine."""
-        cues = set()
-        for vector in self.vectors:
-            rest = 1.0
-            # Long words are rare in any text, and so let the fewest passages through.
-            for term in sorted(vector, key=len, reverse=True):
-                if rest < min_cosine**2 - 1e-6:
-                    break
-                cues.add(term)
-                rest -= vector[term] ** 2
-        return sorted(cues)
-
     def rarities(self, spark: SparkSession) -> DataFrame:
         rows = [{"term": term, "idf": idf} for term, idf in self.idf.items()]
         return _constant(spark, "term string, idf double", rows)
@@ -115,7 +107,7 @@ def _declared_licenses(files: DataFrame, vectors: _Vectors, min_cosine: float) -
     spark, passage = files.sparkSession, ["doc_id", "passage"]
     within = Window.partitionBy(*passage)
     with workspace(spark, "licenses") as store:
-        passages = store(_passages(files, vectors.cues(min_cosine)))
+        passages = store(_passages(files, list(vectors.idf), min_cosine))
         idf = F.coalesce("idf", F.lit(vectors.unknown_idf))
         weighted = (
             passages.repartition(*passage)
@@ -148,18 +140,28 @@ def _declared_licenses(files: DataFrame, vectors: _Vectors, min_cosine: float) -
         return stored(least_per_key(tallies, ["doc_id"], order).drop("votes"), "declared")
 
 
-def _passages(files: DataFrame, cues: list[str]) -> DataFrame:
-    """``doc_id``, a number ``passage`` and the ``terms`` of every passage that holds a cue."""
+def _passages(files: DataFrame, vocabulary: list[str], min_cosine: float) -> DataFrame:
+    """``doc_id``, a number ``passage`` and the ``terms`` of the passages that could match.
+
+    A cosine is at most the share of a passage's length that lies in the templates' vocabulary, and
+    no term weighs more than an unknown one. That rules out ordinary text before any shuffle.
+    """
 
-    def holds_cue(text: Column) -> Column:
-        return F.exists(_terms(text), lambda term: term.isin(cues))
+    def could_match(words: Column) -> Column:
+        n_known = F.size(F.filter(words, lambda word: word.isin(vocabulary)))
+        unknown = F.filter(words, lambda word: ~word.isin(*vocabulary, *_STOP_WORDS))
+        needed = F.size(F.array_distinct(unknown)) * min_cosine**2
+        share = _MAX_WEIGHT_PER_OCCURRENCE * (1 - min_cosine**2)
+        return let(n_known, lambda known: (known >= 2) & (known * share >= needed))
 
+    spelt = F.replace(F.lower("piece"), F.lit("licenc"), F.lit("licens"))
+    words = F.regexp_extract_all(spelt, F.lit(_TERM), 1)
+    terms = F.filter(words, lambda word: ~word.isin(_STOP_WORDS))
     pieces = F.array_union(F.split("text", "\n"), F.split("text", _LINE_WITHOUT_WORDS))
     return (
-        files.where(holds_cue(F.col("text")))
-        .select("doc_id", F.posexplode(pieces).alias("passage", "piece"))
-        .where(holds_cue(F.col("piece")))
-        .select("doc_id", "passage", _terms(F.col("piece")).alias("terms"))
+        files.select("doc_id", F.posexplode(pieces).alias("passage", "piece"))
+        .where(let(words, could_match))
+        .select("doc_id", "passage", terms.alias("terms"))
     )
 
 
@@ -177,13 +179,9 @@ def _nearest_license(folders: DataFrame, license_files: DataFrame) -> DataFrame:
     return greatest_per_key(ancestors, ["folder"], ["depth"]).select("folder", "above")
 
 
-def _spelt_alike(text: str) -> str:
-    return text.lower().replace("licenc", "licens")
-
-
-def _terms(text: Column) -> Column:
-    spelt = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelt, F.lit(_TERM), 1)
+def _template_terms(text: str) -> list[str]:
+    words = re.findall(_TERM, text.lower().replace("licenc", "licens"))
+    return [word for word in words if word not in _STOP_WORDS]
 
 
 def _constant(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seqledger.llm.feistel import Feistel, let
+from seqledger.llm.corpus import let
+from seqledger.llm.feistel import Feistel
 
 # A character is replaced by another of its own alphabet. Each is given by its first and last.
 _ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ", "АЯ", "ая")

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqledger.llm.feistel import Feistel, let
+from seqledger.llm.corpus import let
+from seqledger.llm.feistel import Feistel
 from seqledger.llm.pii_formats import FORMATS, Format, interleave
 
 
