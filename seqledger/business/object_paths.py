@@ -1,6 +1,6 @@
 """What an object's path tells: its runs, its libraries, its file name and its extensions.
 
-Mining works row by row on the objects that the hub has gained, so each path is mined once.
+Mining works row by row on the objects that the hub has gained, so it needs no shuffle.
 """
 
 from functools import partial
@@ -31,8 +31,8 @@ def object_satellite_checks(table: TableSpec) -> tuple[Check, ...]:
 
 def _mined_table(name: str, ids: str) -> TableSpec:
     columns = Schema("s3object_hk") + LINEAGE + Schema("hash_diff", ids, "filename", *EXTENSIONS)
-    key = (*HUB_OBJECT.table.key, "hash_diff")
-    return TableSpec(name, columns + Schema("bucket"), key, HUB_OBJECT.table.divide_by)
+    key, divide_by = (*HUB_OBJECT.table.key, "hash_diff"), HUB_OBJECT.table.divide_by
+    return TableSpec(name, columns + Schema("bucket"), key, divide_by, arrives_divided=True)
 
 
 def _mine(inputs: Inputs, **ids: str) -> DataFrame:

@@ -47,16 +47,19 @@ class TableSpec:
     """A table's name, columns, key and file layout.
 
     ``divide_by`` names a key column by whose hash the table is divided into parts, each sorted by
-    it; a column named ``*_hk`` is its own hash. ``cluster_by`` puts equal values into the same
-    file, or into several if a value is too frequent for one. ``sort_by`` orders each file further.
-    ``descending_by`` instead orders the whole table, nulls last. ``key_repeats`` marks a history
-    that may hold any number of rows per key.
+    it; a column named ``*_hk`` is its own hash. ``arrives_divided`` says that loads derive the rows
+    one by one from a table that is divided alike, so that they need no shuffle.
+
+    ``cluster_by`` puts equal values into the same file, or into several if a value is too frequent
+    for one. ``sort_by`` orders each file further. ``descending_by`` instead orders the whole table,
+    nulls last. ``key_repeats`` marks a history that may hold any number of rows per key.
     """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
     divide_by: str | None = None
+    arrives_divided: bool = False
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     descending_by: tuple[str, ...] = ()
@@ -72,13 +75,14 @@ class TableSpec:
         hashed = column if column.endswith("_hk") else f"md5(string({column}))"
         return f"coalesce(left({hashed}, {digits}), '{'0' * digits}')"
 
-    def lay_out(self, rows: DataFrame, digits: int) -> DataFrame:
+    def lay_out(self, rows: DataFrame, digits: int, is_rewrite: bool) -> DataFrame:
         """The rows with the declared column order and file layout, and their ``part`` if any."""
         if self.divide_by:
             ending = f"IF(is_new, '{_NEW_KEYS}', '')" if "is_new" in rows.columns else "''"
             rows = rows.selectExpr(*self.schema.names, f"{self.part(digits)} || {ending} AS part")
-            order = ("part", self.divide_by, *self.sort_by)
-            return rows.hint("rebalance", "part").sortWithinPartitions(*order)
+            if is_rewrite or not self.arrives_divided:
+                rows = rows.hint("rebalance", "part")
+            return rows.sortWithinPartitions("part", self.divide_by, *self.sort_by)
         rows = rows.selectExpr(*self.schema.names)
         if self.descending_by:
             return rows.orderBy(*map(F.desc_nulls_last, self.descending_by))
@@ -223,7 +227,8 @@ class StoredTable:
         if crowded:
             rows = self._combine(crowded)
             self._refuse_drift(rows)
-            self._write(FULL if crowded == pieces else COMPACTED, rows, self.horizon())
+            kind = FULL if crowded == pieces else COMPACTED
+            self._write(kind, rows, self.horizon(), _digits(pieces))
 
     def superseded_folders(self) -> list[str]:
         """Batches that no read needs any more. Removing them is left to the storage's owner."""
@@ -296,12 +301,13 @@ class StoredTable:
             self.spec.schema.require(stored, f"stored {self.spec.name}")
 
     def _write(self, kind: str, rows: DataFrame, horizon: datetime | None, digits: int = 0) -> None:
+        """Store a batch. A rewrite of stored rows names the ``digits`` to divide them by."""
         batches = self._batches()
         number = max((batch.number for batch in batches), default=0) + 1
         stamp = horizon.strftime(HORIZON_FORMAT) if horizon else NO_HORIZON
         folder = f"{self.folder}/{number:08d}_{kind}_{stamp}_{uuid.uuid4().hex[:8]}"
-        digits = digits or _digits(self._pieces_since_full(batches))
-        writer = self.spec.lay_out(rows, digits).write
+        is_rewrite, digits = digits > 0, digits or _digits(self._pieces_since_full(batches))
+        writer = self.spec.lay_out(rows, digits, is_rewrite).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy="part" if self.spec.divide_by else None)
         if self.spec.divide_by:
