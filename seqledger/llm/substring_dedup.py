@@ -21,7 +21,7 @@ from seqledger.llm.corpus import WORD, as_bytes, texts_of
 from seqledger.llm.section_routing import earlier_sections
 from seqledger.llm.suffix_automaton import SuffixAutomaton
 from seqledger.llm.tasks import Rows, map_groups, map_rows
-from seqledger.llm.workspace import stored, workspace
+from seqledger.llm.workspace import broadcast_if_few, stored, workspace
 from seqledger.operators.joins import splittable
 
 Span = tuple[int, int]
@@ -74,29 +74,29 @@ def remove_repeated_passages(
             "doc_id long, span array<long>",
         )
         cuts = stored(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "cuts")
+    cuts = broadcast_if_few(cuts, "size(spans)")
     result = map_rows(as_bytes(texts).join(cuts, "doc_id", "left"), _cut, _RESULT)
     return result.withColumn("text", F.col("text").cast("string"))
 
 
 def _roles(routes: DataFrame, sections_per_shard: int) -> DataFrame:
-    """Per section, the ``shard`` that it belongs to as reference, and each that it must visit."""
+    """Per document, the ``roles`` of its sections: reference of one shard, visitor of any."""
     n_sections = routes.select("earlier_id", "earlier_start").distinct().count()
     n_shards = max(1, math.ceil(n_sections / sections_per_shard))
-    return routes.selectExpr(
+    roles = routes.selectExpr(
         f"pmod(xxhash64(earlier_id, earlier_start), {n_shards}) AS shard",
         "stack(2, earlier_id, earlier_start, true, doc_id, start, false)"
         " AS (doc_id, start, is_reference)",
-    ).distinct()
+    )
+    role = F.struct("start", "shard", "is_reference")
+    return roles.groupBy("doc_id").agg(F.collect_set(role).alias("roles"))
 
 
 def _with_words(roles: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
-    """Add each section's ``words``, joined by spaces."""
-    wanted = roles.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "shard", "is_reference")).alias("roles")
-    )
+    """A row per role, with its section's ``words`` joined by spaces."""
     words = F.slice("all_words", F.col("start").cast("int") + 1, n_words)
     return (
-        texts.join(wanted, "doc_id")
+        texts.join(broadcast_if_few(roles, "size(roles)"), "doc_id")
         .select("doc_id", "roles", F.regexp_extract_all("text", F.lit(WORD), 0).alias("all_words"))
         .select("doc_id", "all_words", F.inline("roles"))
         .withColumn("words", F.array_join(words, " ").cast("binary"))
