@@ -16,7 +16,7 @@ from seqledger.llm.corpus import read_table, without_documents
 from seqledger.llm.licenses import scan_licenses
 from seqledger.llm.workspace import stored, workspace
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import CLASHING_NAMES, frame, results
+from tests.llm.corpora import CLASHING_NAMES, frame, prose, results
 
 TABLES = ("documents", "pages", "labels", "benchmark")
 STATEMENTS = {
@@ -118,6 +118,22 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, data_d
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
+def test_every_stage_copes_with_odd_rows_and_columns(spark, empty_dir):
+    long_text = " ".join(prose(random.Random(13), 50_000))
+    texts = [(1, long_text), (2, long_text), (3, f"{long_text} end"), (4, "short"), (4, "short")]
+    texts += [(5, None), (6, ""), (None, "nameless")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    left = frame(spark, [(*row, None, None, None) for row in texts], schema)
+    columns, kept = left.columns, []
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for name, stage in filters:
+        left = stored(stage(spark, left, empty_dir), name)
+        assert left.columns == columns
+        kept.append(sorted(results(left)))
+    assert kept == [[1, 2, 3, 4], [1, 3, 4], [1, 4], [1, 4]]
+    assert {piece.doc_id for piece in pack(spark, left, empty_dir).collect()} == {1, 4}
+
+
 def test_packed_pieces_fill_their_sequences(spark, corpus_dir):
     pieces = jobs.packed_pieces(spark, corpus_dir).toPandas()
     documents, sequences = pieces.groupby("doc_id"), pieces.groupby("sequence_id")
