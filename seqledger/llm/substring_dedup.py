@@ -76,7 +76,7 @@ def remove_repeated_passages(
         cuts = stored(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "cuts")
     cuts = broadcast_if_few(cuts, "size(spans)")
     result = map_rows(as_bytes(texts).join(cuts, "doc_id", "left"), _cut, _RESULT)
-    return result.withColumn("text", F.col("text").cast("string"))
+    return stored(result.withColumn("text", F.col("text").cast("string")), "shortened")
 
 
 def _roles(routes: DataFrame, sections_per_shard: int) -> DataFrame:
@@ -132,6 +132,7 @@ def _stream(min_words: int, visits: Rows) -> Rows:
             windows = _repeated_windows(automaton, contents, doc_id, start, words, min_words)
             for span in _maximal(windows):
                 yield doc_id, span
+        del automaton
 
 
 def _repeated_windows(
