@@ -32,8 +32,8 @@ def regex(pattern: str) -> str:
     return f"r'{pattern}'"
 
 
-def one_of(value: str, choices: Iterable[str]) -> str:
-    """True where the value equals one of the texts."""
+def one_of(value: str, choices: Iterable[str | int]) -> str:
+    """True where the value equals one of the choices."""
     listed = ", ".join(map(literal, choices))
     return f"{value} IN ({listed})" if listed else "false"
 
