@@ -36,6 +36,18 @@ class SimilarPairs(NamedTuple):
     links: DataFrame
     membership: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """Per ``doc_id``, its ``n_links``: its own copies, and all members of the linked sets."""
+        sizes = aggregate(self.membership, ["set_id"], "count(*) AS n_members")
+        reached = (
+            self.links.selectExpr("stack(2, a, b, b, a) AS (set_id, other)")
+            .join(splittable(sizes.toDF("other", "n_members")), "other")
+            .select("set_id", "n_members")
+            .unionByName(sizes)
+        )
+        counts = aggregate(reached, ["set_id"], "sum(n_members) - 1 AS n_links")
+        return self.membership.join(splittable(counts), "set_id").select("doc_id", "n_links")
+
 
 def near_duplicate_classes(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = 22

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -64,9 +65,11 @@ def test_no_link_between_different_sets_is_lost(spark, rows, monkeypatch):
     firsts = {}
     set_ids = {doc_id: firsts.setdefault(its or doc_id, doc_id) for doc_id, its in sets.items()}
     expected = all_links({doc_id: sets[doc_id] for doc_id in firsts.values()}, "0.9")
-    links, membership = similar_pairs(frame(spark, rows), 3, 0.9, counter_bits=16)
+    links, membership = pairs = similar_pairs(frame(spark, rows), 3, 0.9, counter_bits=16)
     assert sorted(map(tuple, links.collect())) == sorted(expected)
     assert dict(membership.collect()) == set_ids
+    ends = Counter(itertools.chain.from_iterable(all_links(sets, "0.9")))
+    assert dict(pairs.link_counts().collect()) == {doc_id: ends[doc_id] for doc_id in sets}
     assert any(10 * len(sets[a] & sets[b]) == 9 * len(sets[a] | sets[b]) for a, b in expected)
 
 
