@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences of nearly equal length.
 
 ``cut_documents`` makes pieces, ``place_pieces`` gives each a place in a sequence, and
-``assemble_sequences`` puts the token ids of each sequence together.
+``assemble_sequences`` puts each sequence's token ids together. ``pack_documents`` does all three.
 """
 
 import math
@@ -25,6 +25,11 @@ _IDS_PER_POOL = 2**24
 _BYTES_AT_ONCE, _BYTES_PER_ROW = 12 * 1024**2, 32
 
 
+def pack_documents(docs: DataFrame, capacity: int = 1024) -> DataFrame:
+    """All documents as sequences: ``sequence_id``, ``ids``, ``n_tokens`` and ``piece_offsets``."""
+    return assemble_sequences(place_pieces(cut_documents(docs, capacity), capacity), capacity)
+
+
 def cut_documents(
     docs: DataFrame,
     capacity: int = 1024,
