@@ -5,6 +5,9 @@ Each stage takes the documents that the one before it kept, and the corpus folde
 Null and repeated ids, null texts and empty tables follow the rules of ``seqledger.llm.corpus``.
 """
 
+import logging
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,11 @@ from seqledger.llm.corpus import read_table, without_documents
 from seqledger.llm.decontamination import contaminations
 from seqledger.llm.exact_dedup import exact_duplicates
 from seqledger.llm.jaccard import near_duplicate_classes
-from seqledger.llm.packing import cut_documents, place_pieces
+from seqledger.llm.packing import assemble_sequences, cut_documents, place_pieces
 from seqledger.llm.quality import score_quality
+from seqledger.llm.resuming import run_stages
 from seqledger.llm.workspace import stored
+from seqledger.session import build_session
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, corpus_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but every result is kept in ``output_dir``, and a stopped run can go on.
+
+    The results are given by stage, and last under ``sequences`` as the padded sequences themselves.
+    """
+    assemble = ("sequences", lambda _spark, pieces, _folder: assemble_sequences(pieces))
+    return run_stages(spark, [*STAGES, assemble], corpus_dir, output_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="name it again to resume a stopped run")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("seqledger").setLevel(logging.INFO)
+    for name, rows in run_into(build_session(), arguments.corpus, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
