@@ -9,6 +9,9 @@ Items are partitioned by size, in powers of two. A partition's sketch length fol
 size: it is longer than the number of shingles that a contained item may lack. Such an item must
 then reach a known number of hits, and the search misses nothing. The candidates are verified on the
 shingles themselves.
+
+Benchmarks are often written from templates. A *stock* shingle, which many items share, would pair
+each document that holds it with all of them, so a sketch takes such shingles only if it must.
 """
 
 from fractions import Fraction
@@ -17,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqledger.llm.corpus import exact_share, texts_of
-from seqledger.llm.workspace import broadcast_if_few, stored, workspace
+from seqledger.llm.workspace import Store, broadcast_if_few, stored, workspace
+from seqledger.operators.joins import splittable, with_keys
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# The sketch exceeds what an item may lack by this much, so one stock phrase makes no candidate.
+# The sketch exceeds what an item may lack by this much, so one chance hit makes no candidate.
 _SPARE_HASHES = 3
+# A shingle that more different items than this hold is stock.
+_MAX_HOLDERS = 8
 
 
 def contaminations(
@@ -65,25 +71,43 @@ def flag_contaminated(
     )
 
 
+def sketches(shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """For rows ``(form, size, shingle)``: each ``hash`` of a form's sketch, and its ``min_hits``.
+
+    A document that holds the item has at least that many of the hashes, whichever were chosen.
+    """
+    hashes = shingles.select("form", "size", _hash())
+    stock = hashes.groupBy("hash").count().where(F.col("count") > _MAX_HOLDERS)
+    order = F.struct(F.coalesce("count", F.lit(0)), "hash")
+    size, upper, n_own = F.col("size"), F.col("partition_size"), F.col("n_own")
+    may_lack = size - _needed(size, threshold)
+    full_length = upper - _needed(upper, threshold) + _SPARE_HASHES
+    length = F.when(n_own > may_lack, F.least(full_length, n_own)).otherwise(full_length)
+    return (
+        hashes.join(splittable(stock), "hash", "left")
+        .groupBy("form", "size")
+        .agg(
+            F.sort_array(F.collect_set(order))["hash"].alias("hashes"),
+            F.count_if(F.isnull("count")).alias("n_own"),
+        )
+        .withColumn("partition_size", F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long"))
+        .withColumn("sketch", F.slice("hashes", 1, length.cast("int")))
+        .withColumn("min_hits", F.size("sketch") - may_lack)
+        .select(F.explode("sketch").alias("hash"), "form", "min_hits")
+    )
+
+
 def _search(texts: DataFrame, benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     with workspace(texts.sparkSession, "decontamination") as store:
         items = store(_items(benchmark, width))
         # Copies of an item are searched for once.
         forms = items.select("form", "shingles").dropDuplicates(["form"])
-        forms = store(_sketched(forms, threshold))
-        candidates = store(_candidates(texts, forms, width))
-        suspects = broadcast_if_few(store(candidates.select("doc_id").distinct()))
-        held = _worded(texts.join(suspects, "doc_id", "left_semi"), "doc_id")
-        shared = F.size(F.array_intersect("shingles", _shingles(width))).cast("long")
-        verified = (
-            held.join(candidates, "doc_id")
-            .join(forms, "form")
-            .select("doc_id", "form", shared.alias("shared"), "size")
-        )
-        contained = F.col("shared") >= _needed(F.col("size"), threshold)
+        size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
+        shingles = store(forms.select("form", size.alias("size"), shingle.alias("shingle")))
+        candidates = store(_candidates(texts, store(sketches(shingles, threshold)), width))
         return stored(
-            store(verified)
-            .where(contained)
+            _overlaps(texts, candidates, shingles, width, store)
+            .where(F.col("shared") >= _needed(F.col("size"), threshold))
             .join(items.select("form", "item_id"), "form")
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.col("shared") / F.col("size")).alias("containment")),
@@ -99,30 +123,15 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     return worded.select("item_id", form.alias("form"), shingles.alias("shingles"))
 
 
-def _sketched(forms: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add an item's ``size``, its ``sketch`` and the ``min_hits`` of a document that holds it."""
-    size, upper = F.col("size"), F.col("partition_size")
-    sketch_length = (upper - _needed(upper, threshold) + _SPARE_HASHES).cast("int")
-    hashes = F.sort_array(F.array_distinct(F.transform("shingles", lambda one: F.xxhash64(one))))
-    return (
-        forms.withColumn("size", F.size("shingles").cast("long"))
-        .withColumn("partition_size", F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long"))
-        .withColumn("sketch", F.slice(hashes, 1, sketch_length))
-        .withColumn("min_hits", F.size("sketch") - (size - _needed(size, threshold)))
-    )
-
-
-def _candidates(texts: DataFrame, forms: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and ``form`` where enough of the item's sketch is in the document's.
 
     A document's sketch is its hashes up to the greatest that any item's sketch holds.
     """
-    index = forms.select(F.explode("sketch").alias("hash"), "form", "min_hits")
     (ceiling,) = index.agg(F.max("hash")).first()
     return (
-        _worded(texts, "doc_id")
-        .select("doc_id", "words", F.explode(_starts(width)).alias("start"))
-        .select("doc_id", F.xxhash64(_shingle(F.col("start"), width)).alias("hash"))
+        _shingled(texts, width)
+        .select("doc_id", _hash())
         .where(F.col("hash") <= F.lit(ceiling))
         .join(broadcast_if_few(index), "hash")
         .groupBy("doc_id", "form", "min_hits")
@@ -132,6 +141,30 @@ def _candidates(texts: DataFrame, forms: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _overlaps(
+    texts: DataFrame, candidates: DataFrame, shingles: DataFrame, width: int, store: Store
+) -> DataFrame:
+    """Per candidate, the item's ``size`` and how many of its shingles are ``shared``.
+
+    Each text is shingled once, so a document that quotes a whole benchmark costs its own length
+    plus that of the items, not their product.
+    """
+    suspects = store(candidates.select("doc_id").distinct())
+    sought = store(with_keys(shingles, candidates.select("form")).select(_hash()).distinct())
+    held = (
+        _shingled(texts.join(broadcast_if_few(suspects), "doc_id", "left_semi"), width)
+        .select("*", _hash())
+        .join(broadcast_if_few(sought), "hash", "left_semi")
+        .select("doc_id", "shingle")
+    )
+    shared = with_keys(candidates.join(shingles, "form"), held)
+    return shared.groupBy("doc_id", "form", "size").agg(F.count("*").alias("shared"))
+
+
+def _hash() -> Column:
+    return F.xxhash64("shingle").alias("hash")
+
+
 def _needed(size: Column, threshold: Fraction) -> Column:
     """The fewest of ``size`` shingles that reach the threshold."""
     scaled = size * threshold.numerator + threshold.denominator - 1
@@ -143,6 +176,15 @@ def _worded(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, words.alias("words"))
 
 
+def _shingled(texts: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and ``shingle``, once for every place where one starts."""
+    return (
+        _worded(texts, "doc_id")
+        .select("doc_id", "words", F.explode(_starts(width)).alias("start"))
+        .select("doc_id", _shingle(F.col("start"), width).alias("shingle"))
+    )
+
+
 def _starts(width: int) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
 

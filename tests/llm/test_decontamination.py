@@ -2,12 +2,13 @@
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
 from seqledger.llm import workspace
-from seqledger.llm.decontamination import contaminations, flag_contaminated
-from tests.llm.corpora import by_id, edited, frame, prose, results, with_odd_rows
+from seqledger.llm.decontamination import contaminations, flag_contaminated, sketches
+from tests.llm.corpora import by_id, edited, frame, prose, results, table, with_odd_rows
 
 ITEMS = "item_id long, text string"
 
@@ -43,6 +44,43 @@ def test_no_contained_item_of_any_size_is_missed(spark, monkeypatch, max_broadca
     assert 0.8 in {containment for *_, containment in expected}
 
 
+def test_items_from_one_template_are_found_however_little_is_their_own(spark):
+    rng = random.Random(6)
+    template = prose(rng, 24)
+    items = [template + prose(rng, n_own) for n_own in range(30)]
+    texts = [template, template[:6], *(edited(rng, item, n) for item in items for n in range(3))]
+    rows = list(enumerate(" ".join(prose(rng, 9) + words + prose(rng, 9)) for words in texts))
+    benchmark = list(enumerate(map(" ".join, items)))
+    expected = [
+        (doc_id, item_id, len(item & shingles(text)) / len(item))
+        for doc_id, text in rows
+        for item_id, item in ((item_id, shingles(words)) for item_id, words in benchmark)
+        if 5 * len(item & shingles(text)) >= 4 * len(item)
+    ]
+    found = contaminations(frame(spark, rows), frame(spark, benchmark, ITEMS))
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_phrase_that_all_items_share_is_in_no_sketch(spark):
+    rows = [
+        (form, 30, f"stock {number}" if number < 22 else f"own {form} {number}")
+        for form in range(200)
+        for number in range(30)
+    ]
+    shingled = spark.createDataFrame(table(rows, "form long, size long, shingle string"))
+    entries = sketches(shingled, Fraction(4, 5)).collect()
+    assert len({entry.hash for entry in entries}) == len(entries) == 200 * 8
+    assert {entry.min_hits for entry in entries} == {2}
+
+
+def test_a_document_may_quote_a_whole_benchmark(spark):
+    rng = random.Random(7)
+    items = [" ".join(prose(rng, 40)) for _ in range(3000)]
+    rows = [(1, "\n".join(items)), (2, " ".join(prose(rng, 500)))]
+    flags = flag_contaminated(frame(spark, rows), frame(spark, enumerate(items), ITEMS))
+    assert results(flags, "n_items") == {1: (3000,), 2: (0,)}
+
+
 def test_every_document_is_flagged_or_cleared(spark):
     benchmark = [(1, "What is the capital of Freedonia?"), (2, "the capital of Freedonia is Bolt")]
     rows = [
