@@ -8,7 +8,7 @@ See Larisch et al., "CRLite" (2017).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, compress
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seqledger.llm.bloom import BloomShape, set_bits
 from seqledger.llm.tasks import Rows, map_rows, merged_array
-from seqledger.llm.workspace import workspace
+from seqledger.llm.workspace import stored, workspace
 
 Level = tuple[BloomShape, Broadcast]
 
@@ -29,6 +29,10 @@ _MAX_ERROR_RATE = 1 / 64
 _KEYS_AT_ONCE = 20_000
 
 
+class CascadeTooLarge(ValueError):
+    """The listed keys do not fit into one cascade of the allowed size."""
+
+
 @dataclass(frozen=True)
 class BloomCascade:
     """Answers exactly for every key of the universe it was built on, and for no other key."""
@@ -41,7 +45,7 @@ class BloomCascade:
 
         The first level is sized to make about one mistake per listed key, so the cascade grows
         with the list and only with the logarithm of the universe. Its levels are broadcast, and a
-        list that needs more than ``max_bytes`` for them is refused.
+        list that needs more than ``max_bytes`` for them is refused; ``covering`` takes any list.
         """
         levels: list[Level] = []
         with workspace(listed.sparkSession, "cascade") as store:
@@ -51,7 +55,8 @@ class BloomCascade:
                 room = max_bytes - sum(shape.n_bytes for shape, _ in levels)
                 shape = BloomShape.sized(n_keys, error_rate, room + 1, seed=len(levels))
                 if shape.n_bytes > room:
-                    raise ValueError(f"the cascade needs more than {max_bytes} bytes")
+                    cls(tuple(levels)).release()
+                    raise CascadeTooLarge(f"the cascade needs more than {max_bytes} bytes")
                 bits = merged_array(inside, partial(_fill, shape), np.bitwise_or)
                 levels.append((shape, listed.sparkSession.sparkContext.broadcast(bits)))
                 accepted = map_rows(outside, partial(_accepted, levels[-1]), "key binary")
@@ -59,6 +64,32 @@ class BloomCascade:
                 inside, outside, error_rate = mistakes, inside, _MAX_ERROR_RATE
         return cls(tuple(levels))
 
+    @classmethod
+    def covering(
+        cls, listed: DataFrame, universe: DataFrame, max_bytes: int
+    ) -> Iterator[BloomCascade]:
+        """Cascades of at most ``max_bytes`` each, so that every key is listed in exactly one.
+
+        A share of the list that is too large for one is halved by a further bit of its keys' hash.
+        """
+        shares = [(listed, 0)]
+        while shares:
+            share, n_bits = shares.pop()
+            try:
+                cascade = cls.build(share, universe, max_bytes)
+            except CascadeTooLarge:
+                if share.select(F.xxhash64("key")).distinct().count() < 2:
+                    raise
+                bit = F.getbit(F.xxhash64("key"), F.lit(n_bits))
+                shares += [(share.where(bit == half), n_bits + 1) for half in (0, 1)]
+            else:
+                yield cascade
+
+    def release(self) -> None:
+        """Free the levels' memory everywhere. The cascade cannot be used afterwards."""
+        for _, bits in self.levels:
+            bits.destroy()
+
     def first_listed(self, keys: Column) -> Column:
         """The first listed key of an array of keys without nulls, or null if none is listed."""
         levels = self.levels
@@ -75,6 +106,21 @@ class BloomCascade:
         return first_listed_key.asNondeterministic()(keys)
 
 
+def through_each(
+    rows: DataFrame,
+    cascades: Iterable[BloomCascade],
+    step: Callable[[DataFrame, BloomCascade], DataFrame],
+) -> DataFrame:
+    """Apply ``step`` with one cascade after another. Each is released once its pass is stored."""
+    previous = None
+    for cascade in cascades:
+        if previous is not None:
+            rows = stored(rows, "cascade-pass")
+            previous.release()
+        rows, previous = step(rows, cascade), cascade
+    return rows
+
+
 def _keys(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("key").cast("binary"))
 

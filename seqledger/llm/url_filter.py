@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqledger.llm.cascade import BloomCascade
+from seqledger.llm.cascade import BloomCascade, through_each
 from seqledger.llm.corpus import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,7 +26,8 @@ def judge_urls(
 
     Every rule that could fit a page is a key. One cascade, built over the keys of all pages, tells
     which keys are rules; a second tells which rules block. ``pages`` is therefore read more than
-    once and must not change meanwhile. Each cascade is at most ``max_cascade_bytes`` large.
+    once and must not change meanwhile. Each cascade is at most ``max_cascade_bytes`` large; rules
+    that need more are dealt over several, which the pages pass in turn with the same result.
 
     A null URL, or one without ``://``, has an empty host and path. Rows are judged one by one, so
     null and repeated ids pass through, and other columns are ignored. Rules without a host or a
@@ -44,13 +45,21 @@ def judge_urls(
     )
     keys = _possible_rules(longest_host, path_lengths)
     universe = located.select(F.explode(keys).alias("key"))
-    known = BloomCascade.build(rules, universe, max_cascade_bytes)
-    blocking = BloomCascade.build(rules.where(rules.verdict == BLOCK), rules, max_cascade_bytes)
 
-    ruled = located.withColumn("rule", known.first_listed(_longest_first(keys)))
-    blocks = blocking.first_listed(F.array(F.coalesce("rule", F.lit("")))).isNotNull()
-    verdict = F.when(F.isnull("rule"), default).when(blocks, BLOCK).otherwise(ALLOW)
-    return ruled.withColumn("verdict", verdict)
+    def match(rows: DataFrame, cascade: BloomCascade) -> DataFrame:
+        rows = rows.withColumn("fit", cascade.first_listed(_longest_first(keys)))
+        longer = F.get(_longest_first(F.array_compact(F.array("rule", "fit"))), 0)
+        return rows.withColumn("rule", longer).drop("fit")
+
+    def block(rows: DataFrame, cascade: BloomCascade) -> DataFrame:
+        blocks = cascade.first_listed(F.array_compact(F.array("rule"))).isNotNull()
+        return rows.withColumn("verdict", F.when(blocks, BLOCK).otherwise(F.col("verdict")))
+
+    known = BloomCascade.covering(rules, universe, max_cascade_bytes)
+    ruled = through_each(located.withColumn("rule", F.lit(None).cast("string")), known, match)
+    unblocked = ruled.withColumn("verdict", F.when(F.isnull("rule"), default).otherwise(ALLOW))
+    blocking = BloomCascade.covering(rules.where(rules.verdict == BLOCK), rules, max_cascade_bytes)
+    return through_each(unblocked, blocking, block)
 
 
 def _usable(rules: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ def test_a_cascade_beyond_the_broadcast_bound_is_refused(spark):
         BloomCascade.build(keys, keys, max_bytes=100)
 
 
+def test_a_bound_too_small_for_one_key_is_refused(spark):
+    keys = spark.range(2).selectExpr("string(id) AS key")
+    with pytest.raises(ValueError, match="more than 1 bytes"):
+        list(BloomCascade.covering(keys, keys, max_bytes=1))
+
+
 def test_urls_are_split_and_judged(spark):
     cases = {
         "http://A.Example.NET/en/x?y#z": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -50,7 +56,8 @@ def test_urls_are_split_and_judged(spark):
     assert rows(found) == [(page_id, *cases[url]) for page_id, url in pages]
 
 
-def test_the_longest_of_many_rules_wins(spark):
+@pytest.mark.parametrize("max_bytes", [2**20, 70], ids=["one cascade", "several"])
+def test_the_longest_of_many_rules_wins(spark, max_bytes):
     rng = random.Random(7)
 
     def place(most: int) -> tuple[str, str]:
@@ -70,8 +77,10 @@ def test_the_longest_of_many_rules_wins(spark):
     unusable = [(None, "/", "block"), ("a", "/", None), ("a/x", "/", "block"), ("a", "x", "block")]
     places = [place(5) for _ in range(2000)]
     pages = [(number, f"https://{host}{path}") for number, (host, path) in enumerate(places)]
-    found = judge_urls(frame(spark, pages, PAGES), frame(spark, rules + unusable, RULES), "block")
+    listed = frame(spark, rules + unusable, RULES)
+    found = judge_urls(frame(spark, pages, PAGES), listed, "block", max_bytes)
     assert rows(found) == [(number, *judged(*each)) for number, each in enumerate(places)]
+    assert bool(found.inputFiles()) == (max_bytes == 70)
 
 
 def test_without_rules_every_page_gets_the_default(spark):
