@@ -26,6 +26,8 @@ from seqledger.storage.schema import Schema
 from seqledger.storage.table import StoredTable, TableSpec
 
 _LANDED = "doc_id long, text string"
+# Files are picked by so short a hash of their path that the list of them has a fixed bound.
+_FILE_MARK = "pmod(xxhash64({}), 65536)"
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE}.providerClass": (
@@ -155,12 +157,13 @@ class DedupStream:
             self._log.append(entries.select(*_LOG.schema.names))
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """The normalised ``text`` at each wanted ``locator``. Only their files are opened."""
-        names = [name for (name,) in wanted.select("locator.file").distinct().collect()]
+        """The normalised ``text`` at each wanted ``locator``. Few other files are opened."""
+        file_marks = wanted.selectExpr(_FILE_MARK.format("locator.file")).distinct().collect()
+        opened = one_of(_FILE_MARK.format("_metadata.file_path"), [mark for (mark,) in file_marks])
         landed = self.spark.read.schema(_LANDED).parquet(files.verbatim(self.landing))
         marks = broadcast_if_few(wanted.select(F.xxhash64("locator").alias("mark")))
         return (
-            _located(landed.where(one_of("_metadata.file_path", names)))
+            _located(landed.where(opened))
             .join(marks, F.xxhash64("locator") == F.col("mark"), "left_semi")
             .select("locator", _normalised().alias("text"))
         )

@@ -59,3 +59,16 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, mon
     assert len(list(Path(stream.folder).glob("log/*/_SUCCESS"))) == 2
     (state,) = query.recentProgress[0]["stateOperators"]
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
+def test_a_hit_leaves_unrelated_files_unopened(spark, tmp_path):
+    landing = tmp_path / "landing"
+    write(landing / "hit.parquet", [(1, "same")])
+    write(landing / "unrelated.parquet", [(2, "other")])
+    stream = DedupStream(spark, str(landing), str(tmp_path / "own"))
+    stream.start().awaitTermination()
+    # Made-up damage, which would fail any read of the file.
+    (landing / "unrelated.parquet").write_bytes(b"no longer Parquet")
+    write(landing / "new.parquet", [(0, "same")])
+    stream.start().awaitTermination()
+    assert results(stream.verdicts(), "keep_id") == {0: (1,), 1: (1,), 2: (2,)}
