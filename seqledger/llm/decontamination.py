@@ -72,11 +72,11 @@ def flag_contaminated(
 
 
 def sketches(shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """For rows ``(form, size, shingle)``: each ``hash`` of a form's sketch, and its ``min_hits``.
+    """Of the rows ``(form, size, hash)``, those in a form's sketch, each with its ``min_hits``.
 
     A document that holds the item has at least that many of the hashes, whichever were chosen.
     """
-    hashes = shingles.select("form", "size", _hash())
+    hashes = shingles.select("form", "size", "hash")
     stock = hashes.groupBy("hash").count().where(F.col("count") > _MAX_HOLDERS)
     order = F.struct(F.coalesce("count", F.lit(0)), "hash")
     size, upper, n_own = F.col("size"), F.col("partition_size"), F.col("n_own")
@@ -102,8 +102,8 @@ def _search(texts: DataFrame, benchmark: DataFrame, width: int, threshold: Fract
         items = store(_items(benchmark, width))
         # Copies of an item are searched for once.
         forms = items.select("form", "shingles").dropDuplicates(["form"])
-        size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
-        shingles = store(forms.select("form", size.alias("size"), shingle.alias("shingle")))
+        size = F.size("shingles").cast("long").alias("size")
+        shingles = store(forms.select("form", size, F.inline("shingles")))
         candidates = store(_candidates(texts, store(sketches(shingles, threshold)), width))
         return stored(
             _overlaps(texts, candidates, shingles, width, store)
@@ -131,7 +131,6 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     (ceiling,) = index.agg(F.max("hash")).first()
     return (
         _shingled(texts, width)
-        .select("doc_id", _hash())
         .where(F.col("hash") <= F.lit(ceiling))
         .join(broadcast_if_few(index), "hash")
         .groupBy("doc_id", "form", "min_hits")
@@ -150,10 +149,9 @@ def _overlaps(
     plus that of the items, not their product.
     """
     suspects = store(candidates.select("doc_id").distinct())
-    sought = store(with_keys(shingles, candidates.select("form")).select(_hash()).distinct())
+    sought = store(with_keys(shingles, candidates.select("form")).select("hash").distinct())
     held = (
         _shingled(texts.join(broadcast_if_few(suspects), "doc_id", "left_semi"), width)
-        .select("*", _hash())
         .join(broadcast_if_few(sought), "hash", "left_semi")
         .select("doc_id", "shingle")
     )
@@ -161,10 +159,6 @@ def _overlaps(
     return shared.groupBy("doc_id", "form", "size").agg(F.count("*").alias("shared"))
 
 
-def _hash() -> Column:
-    return F.xxhash64("shingle").alias("hash")
-
-
 def _needed(size: Column, threshold: Fraction) -> Column:
     """The fewest of ``size`` shingles that reach the threshold."""
     scaled = size * threshold.numerator + threshold.denominator - 1
@@ -177,11 +171,14 @@ def _worded(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _shingled(texts: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and ``shingle``, once for every place where one starts."""
+    """``doc_id``, ``shingle`` and ``hash``, once for every place where a shingle starts."""
+    shingle, hashed = _shingle(F.col("start"), width)
     return (
         _worded(texts, "doc_id")
         .select("doc_id", "words", F.explode(_starts(width)).alias("start"))
-        .select("doc_id", _shingle(F.col("start"), width).alias("shingle"))
+        # Exploding a single element keeps the optimizer from hashing again for each use.
+        .select("*", F.explode(F.array(hashed)).alias("hash"))
+        .select("doc_id", shingle.alias("shingle"), "hash")
     )
 
 
@@ -189,9 +186,12 @@ def _starts(width: int) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
 
 
-def _shingle(start: Column, width: int) -> Column:
-    return F.concat_ws(" ", *(F.get("words", start + offset) for offset in range(width)))
+def _shingle(start: Column, width: int) -> tuple[Column, Column]:
+    """A shingle's text, and a hash of its words for which that text need not be built."""
+    words = [F.get("words", start + offset) for offset in range(width)]
+    return F.concat_ws(" ", *words), F.xxhash64(*words)
 
 
 def _shingles(width: int) -> Column:
-    return F.transform(_starts(width), lambda start: _shingle(start, width))
+    shingles = F.transform(_starts(width), lambda start: F.struct(*_shingle(start, width)))
+    return shingles.cast("array<struct<shingle: string, hash: long>>")

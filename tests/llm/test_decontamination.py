@@ -63,11 +63,11 @@ def test_items_from_one_template_are_found_however_little_is_their_own(spark):
 
 def test_a_phrase_that_all_items_share_is_in_no_sketch(spark):
     rows = [
-        (form, 30, f"stock {number}" if number < 22 else f"own {form} {number}")
+        (form, 30, number if number < 22 else 100 * form + number)
         for form in range(200)
         for number in range(30)
     ]
-    shingled = spark.createDataFrame(table(rows, "form long, size long, shingle string"))
+    shingled = spark.createDataFrame(table(rows, "form long, size long, hash long"))
     entries = sketches(shingled, Fraction(4, 5)).collect()
     assert len({entry.hash for entry in entries}) == len(entries) == 200 * 8
     assert {entry.min_hits for entry in entries} == {2}
