@@ -19,6 +19,7 @@ from seqledger.plans.load import Load
 from seqledger.plans.model import Model
 from seqledger.plans.warehouse import Upstream, Warehouse
 from seqledger.quality.checks import report_failures
+from seqledger.reports.changes import MART_KEYS, changed_keys
 from seqledger.sources.landing import land_records
 from seqledger.sources.replay import FEEDS, committed_by, landed_before
 from seqledger.sources.tables import Sources
@@ -101,6 +102,22 @@ def warehouse_marts_after_daily_runs(spark: SparkSession, source_dir: str) -> Da
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listings)
 
 
+def mart_changes_between_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the marts twice as the sources grow; list what the second added, changed or removed."""
+    marts, folder = catalog.LAYERS["marts"], scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(folder, Sources(spark, source_dir))
+    Warehouse(folder, committed_by(warehouse.sources, trial.GO_LIVE_TIME)).run(marts, trial.GO_LIVE)
+    # A load touches no stored file, so these keep showing the first one.
+    before = {mart: warehouse.read(mart) for mart in marts}
+    warehouse.run(marts, CATCH_UP)
+
+    def changes(mart: Model) -> DataFrame:
+        found = changed_keys(before[mart], warehouse.read(mart), MART_KEYS[mart.table.name])
+        return labelled("mart", {mart.table.name.removeprefix("mart_"): found})
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(changes, marts))
+
+
 def lookback_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load twice as the feeds land, the second time with a lookback; list what is stored when."""
     satellites = (SAT_OBJECT_HISTORY, SAT_WORKFLOW_RUN_STATE, SAT_LIBRARY_RUN_ASSOCIATION)
