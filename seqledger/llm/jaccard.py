@@ -165,17 +165,20 @@ class _GroupJoin:
         return self.store(verified(both, self.width, self.threshold))
 
     def _shared_tokens(self) -> DataFrame:
-        """``token``, ``position``, ``group_id`` and ``size`` for the tokens that can pair groups.
+        """``token``, ``position``, ``group_id`` and ``size`` for the tokens that can pair sets.
 
         The smaller set of a pair must have the token early enough to match a set of its own size.
+        The sets of one group share their whole prefix, so its first token suffices to pair them.
         """
-        firsts = self.sets.where("set_id = group_id").select("group_id")
-        postings = self.prefixes.join(firsts, "group_id", "left_semi").selectExpr(
-            "posexplode(prefix) AS (position, token)", "group_id", "size"
+        groups = aggregate(self.sets, ["group_id"], "count(*) AS n_sets")
+        postings = self.prefixes.join(groups, "group_id").selectExpr(
+            "posexplode(prefix) AS (position, token)", "group_id", "size", "n_sets"
         )
         early = self._overlap_suffices("size - position", "size", "size")
-        usable = aggregate(postings, ["token"], f"count(*) > 1 AND bool_or({early}) AS usable")
-        return postings.join(splittable(usable.where("usable")), "token", "left_semi")
+        across = f"count(*) > 1 AND bool_or({early})"
+        within = "bool_or(n_sets > 1 AND position = 0)"
+        usable = aggregate(postings, ["token"], f"({across}) OR {within} AS usable").where("usable")
+        return postings.drop("n_sets").join(splittable(usable), "token", "left_semi")
 
     def _cell_pairs(self, cells: DataFrame) -> DataFrame:
         """Pairs of cells of different components that share a token and pass the cheap filters.

@@ -59,6 +59,19 @@ def test_classes_are_the_components_of_all_links(spark, rows, width, threshold,
     assert results(found, "n_shingles", "component_id") == expected
 
 
+def test_members_of_a_lone_group_link_without_its_first_member(spark):
+    rng = random.Random(5)
+    rare, opening, one, other = (prose(rng, length) for length in (40, 4, 56, 56))
+    passages = [opening + one, opening + other, [*opening, *other[:-1], "changed"]]
+    # The passages are frequent, so the first three texts have one prefix, which no other text has.
+    texts = [rare + passage for passage in passages] + passages * 5
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = classes(shingle_sets(by_id(rows), 5), "0.8")
+    assert [expected[doc_id] for doc_id in range(3)] == [(96, 0), (96, 1), (96, 1)]
+    found = near_duplicate_classes(frame(spark, rows))
+    assert results(found, "n_shingles", "component_id") == expected
+
+
 def test_no_link_between_different_sets_is_lost(spark, rows, monkeypatch):
     monkeypatch.setattr(jaccard, "_BLOCK_SIZE", 8)
     sets = shingle_sets(by_id(rows), 3)
