@@ -86,6 +86,19 @@ def test_no_link_between_different_sets_is_lost(spark, rows, monkeypatch):
     assert any(10 * len(sets[a] & sets[b]) == 9 * len(sets[a] | sets[b]) for a, b in expected)
 
 
+def test_isolated_near_copies_of_equal_size_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_SIZE", 1)
+    rng = random.Random(6)
+    originals = [prose(rng, 100) for _ in range(30)]
+    rows = list(enumerate(" ".join([*words, end]) for words in originals for end in ("one", "two")))
+    expected = all_links(shingle_sets(by_id(rows), 5), "0.8")
+    assert len(expected) == len(originals)
+    # So few counters cannot tell that a last shingle is rare, so most pairs have a single prefix.
+    pairs = similar_pairs(frame(spark, rows), counter_bits=2)
+    assert sorted(map(tuple, pairs.links.collect())) == sorted(expected)
+    assert dict(pairs.link_counts().collect()) == dict.fromkeys(by_id(rows), 1)
+
+
 def test_a_large_family_is_connected_by_about_one_comparison_per_member(spark, monkeypatch):
     rng, compared, verified = random.Random(4), [], jaccard.verified
     original = prose(rng, 200)
