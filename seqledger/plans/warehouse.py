@@ -2,9 +2,8 @@
 
 import logging
 import time
-from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from enum import Enum
 from functools import cache
@@ -36,7 +35,7 @@ class Upstream(Enum):
 class Warehouse:
     """The tables below one folder, and the sources that feed them.
 
-    Up to ``workers`` models that do not depend on each other are loaded at the same time.
+    Models are loaded one after another. Up to ``workers`` tables are compacted at the same time.
     """
 
     def __init__(self, folder: str, sources: Sources, workers: int = 8):
@@ -85,7 +84,8 @@ class Warehouse:
             on_stored(model)
 
         waits_for = {model: set(model.needs(load)).intersection(loading) for model in loading}
-        self._in_order(waits_for, load_model)
+        for model in TopologicalSorter(waits_for).static_order():
+            load_model(model)
 
     def compact(self, specs: Iterable[TableSpec]) -> list[str]:
         """Rewrite what loads have scattered, changing no row; gives the folders no longer needed.
@@ -131,22 +131,6 @@ class Warehouse:
             table.replace(model.table.schema.frame(self.spark))
         log.info("loaded %s in %.1f s", model.table.name, time.monotonic() - started)
 
-    def _in_order(self, graph: Mapping[Model, set[Model]], task: Callable[[Model], None]) -> None:
-        """Run the task for each model as soon as those that it waits for are done."""
-        order = TopologicalSorter(graph)
-        order.prepare()
-        ready: deque[Model] = deque()
-        running = {}
-        with ThreadPoolExecutor(self.workers) as pool:
-            while order.is_active():
-                ready.extend(order.get_ready())
-                while ready and len(running) < self.workers:
-                    model = ready.popleft()
-                    running[pool.submit(inheritable_thread_target(self.spark)(task), model)] = model
-                for finished in wait(running, return_when=FIRST_COMPLETED).done:
-                    finished.result()
-                    order.done(running.pop(finished))
-
 
 def with_upstream(models: Iterable[Model], load: Load) -> list[Model]:
     """The models and everything that they read, directly or not."""

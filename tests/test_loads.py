@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import get_ident
 
 import pytest
 
@@ -227,6 +228,18 @@ def test_a_stopped_load_is_finished_by_running_it_again(site):
         assert site.stored(name, "load_datetime") == [(day(2),), (day(4),)]
 
 
+def test_models_are_loaded_in_the_callers_thread_after_those_that_they_read(site):
+    site.add("object_changes", object_change("a", day(1)))
+    loaded = []
+
+    def note(model):
+        loaded.append((model.table.name, get_ident()))
+
+    models = select(["object_by_run", "hub_object"])
+    site.warehouse.run(models, Load(day(2)), Upstream.STORED, on_stored=note)
+    assert loaded == [("hub_object", get_ident()), ("object_by_run", get_ident())]
+
+
 def test_one_library_does_not_hide_anothers_equal_attributes(site):
     for number, name in ((1, "A"), (3, "B")):
         site.add("tracking_sheet", {"exported_at": day(number), "library_id": name, "assay": "x"})
