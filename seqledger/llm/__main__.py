@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from seqledger.llm.conversation_repair import repair_conversations
 from seqledger.llm.corpus import read_table
 from seqledger.llm.decontamination import contaminations
 from seqledger.llm.exact_dedup import exact_duplicates
+from seqledger.llm.hard_negatives import mine_hard_negatives
 from seqledger.llm.jaccard import near_duplicate_classes
 from seqledger.llm.jobs import PSEUDONYM_KEY_SETTING
 from seqledger.llm.licenses import scan_licenses
@@ -16,6 +18,7 @@ from seqledger.llm.line_dedup import drop_repeated_lines
 from seqledger.llm.packing import pack_documents
 from seqledger.llm.pseudonyms import pseudonymize
 from seqledger.llm.quality import score_quality
+from seqledger.llm.secret_scan import find_secrets, redact_secrets
 from seqledger.llm.substring_dedup import remove_repeated_passages
 from seqledger.llm.url_filter import judge_urls
 from seqledger.session import build_session
@@ -32,6 +35,10 @@ COMMANDS = {
     "lines": (drop_repeated_lines, ["documents"]),
     "passages": (remove_repeated_passages, ["documents"]),
     "urls": (judge_urls, ["pages", "url_rules"]),
+    "secrets": (find_secrets, ["documents"]),
+    "redact": (redact_secrets, ["documents"]),
+    "negatives": (mine_hard_negatives, ["embeddings"]),
+    "repair": (repair_conversations, ["conversations"]),
 }
 
 
@@ -46,6 +53,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         settings["key"] = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
         if not settings["key"]:
             parser.error(f"set {PSEUDONYM_KEY_SETTING} to the key of the pseudonyms")
+    if operator is mine_hard_negatives:
+        settings["is_anchor"] = arguments.anchors
     result = operator(*(read_table(spark, arguments.corpus, name) for name in tables), **settings)
     result.write.parquet(arguments.output, compression="zstd")
 
@@ -64,6 +73,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("command", choices=COMMANDS, metavar="command")
     parser.add_argument("--corpus", required=True, help="the folder with a NAME.parquet per table")
     parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    parser.add_argument("--anchors", default="true", help="for negatives: a SQL condition on rows")
     return parser
 
 

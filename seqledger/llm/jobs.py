@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqledger.functions.sql import one_of
 from seqledger.llm.corpus import read_table, single_spaced, table_location
 from seqledger.llm.decontamination import flag_contaminated
 from seqledger.llm.exact_dedup import exact_duplicates_at
@@ -18,6 +19,7 @@ from seqledger.llm.line_dedup import drop_repeated_lines
 from seqledger.llm.packing import cut_documents, place_pieces
 from seqledger.llm.pseudonyms import pseudonymize
 from seqledger.llm.quality import score_quality
+from seqledger.llm.secret_scan import BASE_RULES, find_secrets
 from seqledger.llm.substring_dedup import remove_repeated_passages
 from seqledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 
@@ -97,3 +99,22 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES``; a page that no rule fits is allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, corpus_dir, "pages"), rules)
+
+
+def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """List the secrets of every text as ``kind:start:end``, and count those of the base rules."""
+
+    def of_kinds(*kinds: str) -> str:
+        return f"filter(spans, span -> {one_of('span.kind', kinds)})"
+
+    def listed(spans: str) -> str:
+        entry = "concat_ws(':', span.kind, span.start, span.end)"
+        return f"array_join(transform({spans}, span -> {entry}), ',')"
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, corpus_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in base_kinds),
+        f"sha2({listed(of_kinds(*base_kinds))}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
