@@ -1,72 +1,169 @@
-"""Effectivity satellites: when each of a library's links was in force, and which one is now."""
+"""Effectivity satellites: when each of a library's links was in force, and which one is now.
+
+All seven come from one timeline, ``library_periods``, for which each source is read once. A
+satellite takes from it the periods of its own link that a load has added or changed.
+"""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from seqledger.business.periods import PERIOD, periods, revised_periods
 from seqledger.functions.cells import filled
 from seqledger.functions.hashing import hash_diff
+from seqledger.functions.sql import literal
 from seqledger.operators.joins import union_all
 from seqledger.operators.picking import aggregate
-from seqledger.plans.load import Inputs
-from seqledger.plans.model import Writer
+from seqledger.operators.upserts import take_new
+from seqledger.plans.load import Inputs, Load
+from seqledger.plans.model import Model, Writer, revising
 from seqledger.quality.checks import Check, not_null, relationship, unique
 from seqledger.sources import feeds
 from seqledger.staging.sheets import LINEAGE
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
-from seqledger.vault import links
+from seqledger.storage.table import StoredTable
+from seqledger.vault import links, references
+from seqledger.vault.join_index import Reference
 from seqledger.vault.links import Link
-from seqledger.vault.origins import REGISTER, RUN_SHEET, TRACKING_SIGHTINGS, FromOrigins, Origin
+from seqledger.vault.origins import RUN_SHEET, TRACKING_SIGHTINGS, FromOrigins, Origin
+
+_LINE = ("library_id", "link")
+
+
+class Partner(NamedTuple):
+    """A link of libraries, and the reference by which the register knows it too, if any."""
+
+    link: Link
+    reference: Reference | None = None
 
-_SHEETS = [
-    sheet.with_values(effective_from="load_datetime") for sheet in (TRACKING_SIGHTINGS, RUN_SHEET)
-]
+    @property
+    def name(self) -> str:
+        return self.link.partner.entity
 
+    @property
+    def id_column(self) -> str:
+        return self.link.partner.ids[0]
 
-class Effectivity(FromOrigins):
-    """The validity periods of one library link, by the rule in ``periods``.
 
-    Each library has exactly one current row, and its periods neither overlap nor leave gaps. A load
-    works out again only the libraries that it has new sightings of. A period keeps the load that
-    first saw its pair and that load's best source of it; here the register beats the sheets.
+class LibraryPeriods(FromOrigins):
+    """The validity periods of several links at once, by the rule in ``periods``.
+
+    Per link, each library has exactly one current row, and its periods neither overlap nor leave
+    gaps. A load works out again only those that it has new sightings of. A period keeps the load
+    that first saw its pair and that load's best source of it; here the register beats the sheets.
     """
 
-    def __init__(self, link: Link, *register: Origin):
+    table = TableSpec(
+        "library_periods",
+        Schema(*_LINE, "partner_id, first_load timestamp_ntz") + LINEAGE + PERIOD,
+        key=(*_LINE, "partner_id"),
+        sort_by=("link",),
+    )
+
+    def __init__(self, *partners: Partner):
+        sheets = (_in_sheet(sheet, partners) for sheet in (TRACKING_SIGHTINGS, RUN_SHEET))
+        self.origins = tuple(filter(None, (_in_register(partners), *sheets)))
+
+    def rows(self, inputs: Inputs, first_load: str = "first_load", **stored_as: str) -> DataFrame:
+        """The further arguments give SQL for columns that the target holds in another form."""
+        seen = self.offers(inputs, [*self.table.key, "effective_from"])
+        this_load = f"{literal(inputs.load.run_time)} AS first_load"
+        lineage = f"struct(source_rank, {self.record_source}, {this_load}) AS lineage"
+        is_complete = f"{filled('library_id', 'partner_id')} AND effective_from IS NOT NULL"
+        sightings = seen.where(is_complete).selectExpr("* EXCEPT (source_rank)", lineage)
+        if inputs.target is None:
+            found = periods(sightings, _LINE, "partner_id")
+        else:
+            kept = f"struct(0 AS source_rank, record_source, {first_load} AS first_load)"
+            found = revised_periods(
+                sightings, inputs.target, _LINE, "partner_id", lineage=kept, **stored_as
+            )
+        unpacked = ("* EXCEPT (lineage)", "lineage.first_load", "lineage.record_source")
+        return found.selectExpr(*unpacked, inputs.load.stamp)
+
+    def writer(self, inputs: Inputs) -> Writer:
+        return revising(*PERIOD.names)
+
+    def checks(self) -> Sequence[Check]:
+        return (unique(self.table, *self.table.key),)
+
+
+def _in_sheet(sheet: Origin, partners: Sequence[Partner]) -> Origin | None:
+    """A sheet's rows, once for each of the links that it knows."""
+    cells = [
+        f"'{partner.name}', {sheet.values.get(partner.id_column, partner.id_column)}"
+        for partner in partners
+        if sheet.source in (origin.source for origin in partner.link.origins)
+    ]
+    each_link = f"stack({len(cells)}, {', '.join(cells)}) AS (link, partner_id)"
+    columns = ("library_id", each_link, "load_datetime AS effective_from")
+    return sheet.then(lambda rows: rows.selectExpr(*columns)) if cells else None
+
+
+def _in_register(partners: Sequence[Partner]) -> Origin | None:
+    """Each library record as a sighting of all the partners that its references ever had."""
+    registered = {each.reference: _registered_values(each) for each in partners if each.reference}
+    if not registered:
+        return None
+
+    def by_reference(name: str) -> str:
+        cases = (f"WHEN '{each.name}' THEN {values[name]}" for each, values in registered.items())
+        return f"CASE reference {' '.join(cases)} END"
+
+    values = {name: by_reference(name) for name in (*_LINE, "partner_id", "effective_from")}
+    return references.REGISTER_INDEX.origin(*registered).with_values(**values)
+
+
+def _registered_values(partner: Partner) -> dict[str, str]:
+    """A partner that a junction row ties to the library is sighted with the library's records."""
+    ids = partner.reference.id_columns
+    return {
+        "link": literal(partner.name),
+        "library_id": ids.get("library_id", feeds.LIBRARY.value),
+        "partner_id": ids[partner.id_column],
+        "effective_from": "first_since" if "library_id" in ids else "cdc_timestamp",
+    }
+
+
+class Effectivity(Model):
+    """The periods of one link under its hash key. Without the stored timeline it has its own."""
+
+    def __init__(self, link: Link, reference: Reference | None = None):
         self.link = link
-        self.partner_id = link.partner.ids[0]
-        linking = {origin.source for origin in link.origins}
-        self.origins = (*register, *(sheet for sheet in _SHEETS if sheet.source in linking))
+        self.partner = Partner(link, reference)
+        self.partner_id = self.partner.id_column
+        self._own_timeline = LibraryPeriods(self.partner)
         columns = Schema(link.hash_key) + LINEAGE + Schema("hash_diff", *link.ids)
         name = link.table.name.replace("link_", "effsat_")
         self.table = TableSpec(name, columns + PERIOD, key=link.ids)
 
-    def sightings(self, inputs: Inputs) -> DataFrame:
-        """The pairs with each time ``effective_from`` that they were seen; no period is closed."""
-        seen = self.offers(inputs, [*self.link.ids, "effective_from"])
-        return seen.where(f"{filled(*self.link.ids)} AND effective_from IS NOT NULL").selectExpr(
-            *self.link.ids,
-            "effective_from",
-            f"struct(source_rank, {self.record_source}, {inputs.load.stamp}) AS lineage",
-        )
+    def needs(self, load: Load) -> Sequence[Model]:
+        return (LIBRARY_PERIODS,)
+
+    def has_input(self, inputs: Inputs) -> bool:
+        return self._own_timeline.has_input(inputs)
 
     def rows(self, inputs: Inputs) -> DataFrame:
-        sightings = self.sightings(inputs)
-        if inputs.target is None:
-            found = periods(sightings, *self.link.ids)
+        link = literal(self.partner.name)
+        if LIBRARY_PERIODS in inputs.stored:
+            found = inputs.changed_rows(LIBRARY_PERIODS).where(f"link = {link}")
         else:
-            as_stored = "struct(0 AS source_rank, record_source, load_datetime)"
-            found = revised_periods(sightings, inputs.target, *self.link.ids, lineage=as_stored)
-        return found.selectExpr(
+            stored_as = {"link": link, "partner_id": self.partner_id, "first_load": "load_datetime"}
+            found = self._own_timeline.rows(inputs, **stored_as)
+        return found.withColumnRenamed("partner_id", self.partner_id).selectExpr(
             f"{self.link.hash_value} AS {self.link.hash_key}",
+            "first_load AS load_datetime",
+            "record_source",
             f"{hash_diff(*self.link.ids)} AS hash_diff",
-            "* EXCEPT (lineage)",
-            *(f"lineage.{name}" for name in LINEAGE.names),
+            *self.link.ids,
+            *PERIOD.names,
         )
 
     def writer(self, inputs: Inputs) -> Writer:
-        return StoredTable.merge
+        return partial(StoredTable.merge, update=take_new(*PERIOD.names))
 
     def checks(self) -> Sequence[Check]:
         return (
@@ -89,25 +186,14 @@ def partners_in_force(inputs: Inputs, satellites: Sequence[Effectivity]) -> Data
     return aggregate(current, ["library_id"], *partners)
 
 
-def _registered(partner: feeds.FeedId) -> Origin:
-    """Each library record as a sighting of all the partners that its reference ever had."""
-    return REGISTER.pairs(feeds.LIBRARY, partner, "cdc_timestamp AS effective_from")
-
-
-EFFSAT_LIBRARY_SAMPLE = Effectivity(links.LINK_LIBRARY_SAMPLE, _registered(feeds.SAMPLE))
+EFFSAT_LIBRARY_SAMPLE = Effectivity(links.LINK_LIBRARY_SAMPLE, references.LIBRARY_SAMPLE)
 EFFSAT_LIBRARY_EXTERNAL_SAMPLE = Effectivity(
-    links.LINK_LIBRARY_EXTERNAL_SAMPLE, _registered(feeds.EXTERNAL_SAMPLE)
+    links.LINK_LIBRARY_EXTERNAL_SAMPLE, references.LIBRARY_EXTERNAL_SAMPLE
 )
 EFFSAT_LIBRARY_EXTERNAL_SUBJECT = Effectivity(
-    links.LINK_LIBRARY_EXTERNAL_SUBJECT, _registered(feeds.EXTERNAL_SUBJECT)
-)
-# A project is sighted with the library's own records, not with the row that ties the two.
-EFFSAT_LIBRARY_PROJECT = Effectivity(
-    links.LINK_LIBRARY_PROJECT,
-    REGISTER.junction("library_project", feeds.LIBRARY, feeds.PROJECT).with_values(
-        effective_from="library_id_since"
-    ),
+    links.LINK_LIBRARY_EXTERNAL_SUBJECT, references.LIBRARY_EXTERNAL_SUBJECT
 )
+EFFSAT_LIBRARY_PROJECT = Effectivity(links.LINK_LIBRARY_PROJECT, references.LIBRARY_PROJECT)
 EFFSAT_LIBRARY_EXPERIMENT = Effectivity(links.LINK_LIBRARY_EXPERIMENT)
 EFFSAT_LIBRARY_INTERNAL_SUBJECT = Effectivity(links.LINK_LIBRARY_INTERNAL_SUBJECT)
 EFFSAT_LIBRARY_OWNER = Effectivity(links.LINK_LIBRARY_OWNER)
@@ -121,3 +207,4 @@ EFFECTIVITY_SATELLITES = (
     EFFSAT_LIBRARY_PROJECT,
     EFFSAT_LIBRARY_OWNER,
 )
+LIBRARY_PERIODS = LibraryPeriods(*(satellite.partner for satellite in EFFECTIVITY_SATELLITES))

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 from seqledger.functions import identifiers
 from seqledger.functions.hashing import hash_diff
+from seqledger.operators.upserts import take_new
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
 from seqledger.quality.checks import Check, not_null, relationship, unique
 from seqledger.staging.sheets import LINEAGE
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec, take_new
+from seqledger.storage.table import StoredTable
 from seqledger.vault.hubs import HUB_OBJECT
 
 EXTENSIONS = ("ext1", "ext2", "ext3", "ext4")
@@ -31,8 +33,8 @@ def object_satellite_checks(table: TableSpec) -> tuple[Check, ...]:
 
 def _mined_table(name: str, ids: str) -> TableSpec:
     columns = Schema("s3object_hk") + LINEAGE + Schema("hash_diff", ids, "filename", *EXTENSIONS)
-    key, divide_by = (*HUB_OBJECT.table.key, "hash_diff"), HUB_OBJECT.table.divide_by
-    return TableSpec(name, columns + Schema("bucket"), key, divide_by, arrives_divided=True)
+    key, bucket_by = (*HUB_OBJECT.table.key, "hash_diff"), HUB_OBJECT.table.bucket_by
+    return TableSpec(name, columns + Schema("bucket"), key, bucket_by, arrives_bucketed=True)
 
 
 def _mine(inputs: Inputs, **ids: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The state of stored objects: validity periods per version, and the files that are live now."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,9 @@ from seqledger.errors import WarehouseError
 from seqledger.functions.hashing import hash_diff
 from seqledger.functions.sql import flag, nulls_greatest
 from seqledger.functions.times import period_end
+from seqledger.operators.affected import Affected
 from seqledger.operators.joins import splittable
+from seqledger.operators.upserts import take_new
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
 from seqledger.quality.checks import not_null, unique
@@ -18,8 +21,9 @@ from seqledger.sources import objects
 from seqledger.sources.objects import ADDRESS, IS_DELETION, VERSION
 from seqledger.sources.schemas import OBJECT_CHANGES
 from seqledger.staging.sheets import LINEAGE
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec, take_new
+from seqledger.storage.table import StoredTable
 from seqledger.vault.hubs import HUB_OBJECT
 from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY, SAT_OBJECT_LEGACY
 
@@ -28,6 +32,7 @@ _STATE = OBJECT_CHANGES.only(
     ingest_id, reason, version_id"""
 ) + Schema("version_active smallint")
 _VALIDITY = PERIOD + Schema("is_deleted smallint")
+IS_LIVE_PERIOD = "is_current = 1 AND version_active = 1 AND is_deleted = 0"
 FILE_FACTS = OBJECT_CHANGES.only("size_bytes, storage_class, e_tag, last_modified_date")
 
 
@@ -53,7 +58,7 @@ def _current_periods(inputs: Inputs) -> DataFrame:
     if inputs.target is not None and SAT_OBJECT_HISTORY not in inputs.stored:
         raise WarehouseError("stored object periods can only be revised from a stored history")
     version = ("s3object_hk", "version_id")
-    touched = inputs.new_rows(SAT_OBJECT_HISTORY).select(*version) if inputs.horizon else None
+    touched = inputs.horizon and Affected.by(inputs.new_rows(SAT_OBJECT_HISTORY).select(*version))
     history = inputs.read(SAT_OBJECT_HISTORY, among=touched).where("version_id IS NOT NULL")
     is_active = flag("is_current_state")
     states = history.selectExpr("* EXCEPT (hash_diff)", f"{is_active} AS version_active")
@@ -81,27 +86,30 @@ def _covered_buckets(inputs: Inputs) -> DataFrame:
     return buckets.distinct()
 
 
-def live_files(inputs: Inputs) -> DataFrame:
+def live_files(
+    inputs: Inputs, step: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The feed's live versions, and the retired index's rows in buckets that the feed lacks.
 
-    The feed's side is a mere filter of the stored periods, so it needs no table of its own.
+    The feed's side is a mere filter of the stored periods, so it needs no table of its own. A
+    ``step`` is applied to each side while it can still be joined on the hash key without a shuffle.
     """
-    is_live = "is_current = 1 AND version_active = 1 AND is_deleted = 0"
-    live = inputs.read(SAT_OBJECT_CURRENT).where(is_live)
-    retired = inputs.read(SAT_OBJECT_LEGACY).where(objects.HAS_ADDRESS)
-    fallback = retired.join(splittable(inputs.read(COVERED_BUCKETS)), "bucket", "left_anti")
     identity, indexed_facts = ("s3object_hk", *ADDRESS), FILE_FACTS.without("storage_class").names
-    return live.selectExpr(*identity, "true AS from_feed", *FILE_FACTS.names).unionByName(
-        fallback.selectExpr(*identity, "false AS from_feed", *indexed_facts),
-        allowMissingColumns=True,
-    )
+    live = inputs.read(SAT_OBJECT_CURRENT).where(IS_LIVE_PERIOD)
+    live = step(live.selectExpr(*identity, "true AS from_feed", *FILE_FACTS.names))
+    retired = inputs.read(SAT_OBJECT_LEGACY).where(objects.HAS_ADDRESS)
+    retired = step(retired.selectExpr(*identity, "false AS from_feed", *indexed_facts))
+    # Spark would move an anti-join in front of the step's joins; an outer join stays behind them.
+    covered = splittable(inputs.read(COVERED_BUCKETS)).selectExpr("bucket", "true AS is_covered")
+    fallback = retired.join(covered, "bucket", "left").where("is_covered IS NULL")
+    return live.unionByName(fallback.drop("is_covered"), allowMissingColumns=True)
 
 
 _CURRENT = TableSpec(
     "sat_object_current",
     Schema("s3object_hk") + LINEAGE + Schema("hash_diff") + _STATE + _VALIDITY + Schema(*ADDRESS),
     key=("s3object_hk", "hash_diff"),
-    divide_by=HUB_OBJECT.table.divide_by,
+    bucket_by=HUB_OBJECT.table.bucket_by,
 )
 _REVISED = take_new("load_datetime", *_STATE.names, *_VALIDITY.names)
 SAT_OBJECT_CURRENT = Computed(
@@ -122,7 +130,10 @@ OBJECT_DAILY_PERIODS = Computed(
 
 _COVERED = TableSpec("covered_buckets", Schema("bucket"))
 COVERED_BUCKETS = Computed(
-    _COVERED, _covered_buckets, tests=(*not_null(_COVERED, "bucket"), unique(_COVERED, "bucket"))
+    _COVERED,
+    _covered_buckets,
+    tests=(*not_null(_COVERED, "bucket"), unique(_COVERED, "bucket")),
+    sources=("object_changes",),
 )
 
 # The models that ``live_files`` reads.

@@ -4,11 +4,13 @@ A pair is in force from its earliest sighting until the key's next new partner a
 back to an old partner reopens nothing. Partners that appear together follow each other by id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from seqledger.files import checkpointed
 from seqledger.functions.sql import named
 from seqledger.functions.times import period_end
+from seqledger.operators.affected import Affected
 from seqledger.operators.picking import aggregate
 from seqledger.operators.timeline import Timeline
 from seqledger.storage.schema import Schema
@@ -23,17 +25,17 @@ def first_sightings(sightings: DataFrame, *pair: str) -> DataFrame:
     return aggregate(sightings, pair, *others)
 
 
-def periods(sightings: DataFrame, key: str, partner: str) -> DataFrame:
+def periods(sightings: DataFrame, key: Sequence[str], partner: str) -> DataFrame:
     """One row per pair, with ``effective_from``, ``effective_to`` and ``is_current``."""
-    firsts = first_sightings(sightings, key, partner)
-    timeline = Timeline.of(firsts, [key], ["effective_from", partner])
+    firsts = first_sightings(sightings, *key, partner)
+    timeline = Timeline.of(firsts, key, ["effective_from", partner])
     return timeline.following("effective_from", "next_from").rows.selectExpr(
         *firsts.columns, *period_end("next_from IS NULL", "next_from")
     )
 
 
 def revised_periods(
-    sightings: DataFrame, stored: StoredTable, key: str, partner: str, **stored_as: str
+    sightings: DataFrame, stored: StoredTable, key: Sequence[str], partner: str, **stored_as: str
 ) -> DataFrame:
     """The periods of only the keys that new sightings touch, ready to be merged into ``stored``.
 
@@ -41,9 +43,8 @@ def revised_periods(
     whatever order and slices the sightings arrive. ``stored_as`` gives SQL for those columns of a
     sighting that the table does not have by that name.
     """
-    if stored.exists():
-        sightings = checkpointed(first_sightings(sightings, key, partner))
+    if not stored.is_empty():
+        touched = Affected.by(sightings, *key)
         columns = (named(stored_as.get(name, name), name) for name in sightings.columns)
-        earlier = stored.matching(sightings.select(key)).selectExpr(*columns)
-        sightings = sightings.unionByName(earlier)
+        sightings = touched.rows.unionByName(touched.among(stored.read().selectExpr(*columns)))
     return periods(sightings, key, partner)

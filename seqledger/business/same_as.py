@@ -11,8 +11,9 @@ from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed, Model
 from seqledger.quality.checks import not_null, relationship, unique
 from seqledger.staging.sheets import LINEAGE, STAGE_RUN_ALIASES
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 from seqledger.vault.hubs import HUB_LIBRARY, HUB_WORKFLOW_RUN, Hub
 
 

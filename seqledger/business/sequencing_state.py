@@ -4,15 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from seqledger.functions.sql import struct
 from seqledger.operators.picking import greatest_per_key
+from seqledger.operators.upserts import is_later_by, take_new
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
 from seqledger.quality.checks import unique
 from seqledger.sources.feeds import CHANGE_ORDER, SEQUENCING_RUN
 from seqledger.sources.schemas import SEQUENCING_CHANGES
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec, take_new
+from seqledger.storage.table import StoredTable
 
 _CHANGE = SEQUENCING_CHANGES.only("status, cdc_timestamp, change_seq")
 _DAYS = TableSpec(
@@ -20,7 +21,7 @@ _DAYS = TableSpec(
     Schema("sequencing_run_id, day date") + _CHANGE,
     key=("sequencing_run_id", "day"),
 )
-_IS_LATER = " > ".join(struct(f"{row}.{name}" for name in CHANGE_ORDER) for row in ("new", "old"))
+_IS_LATER = is_later_by(*CHANGE_ORDER)
 
 
 def _last_change_per_day(inputs: Inputs) -> DataFrame:
@@ -35,4 +36,5 @@ SEQUENCING_RUN_DAYS = Computed(
     _last_change_per_day,
     write=partial(StoredTable.merge, update=take_new(*_CHANGE.names), when=_IS_LATER),
     tests=(unique(_DAYS, *_DAYS.key),),
+    sources=("sequencing_changes",),
 )

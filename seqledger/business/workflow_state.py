@@ -6,21 +6,22 @@ from seqledger.business.same_as import SAME_AS_WORKFLOW_RUN
 from seqledger.files import checkpointed
 from seqledger.functions.hashing import hash_diff
 from seqledger.functions.sql import flag, greatest_first, nulls_greatest, one_of, struct
-from seqledger.operators.joins import splittable, union_all, with_keys
+from seqledger.operators.affected import Affected
+from seqledger.operators.joins import splittable, union_all
 from seqledger.operators.picking import aggregate, least_per_key
 from seqledger.plans.load import Inputs
-from seqledger.plans.model import Computed
+from seqledger.plans.model import Computed, revising
 from seqledger.quality.checks import Check, not_null, relationship, unique
 from seqledger.sources.feeds import CHANGE_ORDER, ENDED_STATUSES, STARTED_STATUSES
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
 from seqledger.vault.hubs import HUB_WORKFLOW_RUN
 from seqledger.vault.workflow_satellites import (
     SAT_WORKFLOW_RUN_COMMENT,
     SAT_WORKFLOW_RUN_DETAIL,
     SAT_WORKFLOW_RUN_LEGACY,
     SAT_WORKFLOW_RUN_STATE,
-    latest_definitions,
+    WORKFLOW_DEFINITIONS,
 )
 
 # Aggregates over a run's state records.
@@ -35,6 +36,8 @@ RUN_STATE = Schema(
 )
 _RUN_KEYS = Schema("workflow_run_hk, load_datetime timestamp_ntz, portal_run_id")
 _RUN_HASH = f"{HUB_WORKFLOW_RUN.hash_value} AS workflow_run_hk"
+_BASE = "base_portal_run_id"
+_AS_BASE, _ALIAS_AS_RUN = f"portal_run_id AS {_BASE}", "alias_portal_run_id AS portal_run_id"
 _HISTORIES = (SAT_WORKFLOW_RUN_DETAIL, SAT_WORKFLOW_RUN_STATE, SAT_WORKFLOW_RUN_COMMENT)
 
 
@@ -69,23 +72,18 @@ def current_state(
     )
 
 
-def _changed_definitions(inputs: Inputs) -> DataFrame:
-    latest = latest_definitions(inputs.unbounded.changes("workflow_changes"))
-    changed = latest.where(inputs.window("changed_at"))
-    return changed.selectExpr("definition_ref", inputs.load.stamp, *_DEFINITION)
-
-
 def _touched_runs(inputs: Inputs) -> DataFrame:
     """The current state of the runs that have any new history, or whose definition has changed."""
     touched = None
     if inputs.horizon is not None:
-        changed = inputs.new_rows(WORKFLOW_DEFINITIONS).select("definition_ref")
-        redefined = inputs.read(SAT_WORKFLOW_RUN_DETAIL, among=changed, repeats_ok=True)
-        news = (inputs.new_rows(history, repeats_ok=True) for history in _HISTORIES)
-        touched = checkpointed(_run_ids(redefined, *news).distinct())
+        news = [inputs.new_rows(history, repeats_ok=True) for history in _HISTORIES]
+        if inputs.has_changed(WORKFLOW_DEFINITIONS):
+            changed = Affected.by(inputs.changed_rows(WORKFLOW_DEFINITIONS), "definition_ref")
+            news.append(inputs.read(SAT_WORKFLOW_RUN_DETAIL, among=changed, repeats_ok=True))
+        touched = Affected.by(_run_ids(*news))
     histories = (inputs.read(history, among=touched, repeats_ok=True) for history in _HISTORIES)
-    states = current_state(inputs.read(WORKFLOW_DEFINITIONS), *histories)
-    return states.selectExpr(_RUN_HASH, inputs.load.stamp, "*")
+    definitions = inputs.read(WORKFLOW_DEFINITIONS).select("definition_ref", *_DEFINITION)
+    return current_state(definitions, *histories).selectExpr(_RUN_HASH, inputs.load.stamp, "*")
 
 
 def _portal_states(runs: DataFrame) -> DataFrame:
@@ -117,26 +115,34 @@ def _offer(
     )
 
 
+def _touched_ids(inputs: Inputs) -> Affected:
+    """The runs that changed, their own aliases, and new aliases and runs of the retired portal."""
+    changed = Affected.by(inputs.changed_rows(WORKFLOW_RUN_CURRENT).selectExpr(_AS_BASE))
+    pairs = changed.among(inputs.read(SAME_AS_WORKFLOW_RUN)), inputs.new_rows(SAME_AS_WORKFLOW_RUN)
+    aliases = (each.selectExpr(_ALIAS_AS_RUN) for each in pairs)
+    retired = inputs.new_rows(SAT_WORKFLOW_RUN_LEGACY)
+    return Affected.by(_run_ids(changed.rows.toDF("portal_run_id"), *aliases, retired))
+
+
 def _completed_runs(inputs: Inputs) -> DataFrame:
     """A run's own state beats a copy of its smallest base's, which beats the portal's last."""
-    base = "base_portal_run_id"
-    same_as = inputs.read(SAME_AS_WORKFLOW_RUN)
-    aliases = same_as.selectExpr("alias_portal_run_id AS portal_run_id", base)
+    touched = inputs.horizon and _touched_ids(inputs)
+    aliases = inputs.read(SAME_AS_WORKFLOW_RUN).selectExpr(_ALIAS_AS_RUN, _BASE)
     own = inputs.read(WORKFLOW_RUN_CURRENT).select("portal_run_id", *RUN_STATE.names)
     if WORKFLOW_RUN_CURRENT not in inputs.stored:
         own = checkpointed(own)
-    copies = aliases.join(splittable(own.withColumnRenamed("portal_run_id", base)), base)
-    portal = _portal_states(inputs.read(SAT_WORKFLOW_RUN_LEGACY))
+    bases = own.selectExpr(_AS_BASE, *RUN_STATE.names)
+    if touched:
+        due = Affected.by(touched.among(aliases), _BASE)
+        own, aliases, bases = touched.among(own), due.rows, due.among(bases)
+    portal = _portal_states(inputs.read(SAT_WORKFLOW_RUN_LEGACY, among=touched))
     offers = union_all(
         [
             _offer(own, "workflow_changes", rank=1),
-            _offer(copies, "run_aliases", rank=2, base=base),
+            _offer(aliases.join(bases, _BASE), "run_aliases", rank=2, base=_BASE),
             _offer(portal, "legacy_workflows", rank=3, age=greatest_first("id")),
         ]
     )
-    if inputs.horizon is not None:
-        changed = map(inputs.new_rows, (WORKFLOW_RUN_CURRENT, SAT_WORKFLOW_RUN_LEGACY))
-        offers = with_keys(offers, _run_ids(aliases, *changed))
     best = least_per_key(offers, ["portal_run_id"], ["preference"]).drop("preference")
     state_hash = hash_diff(*_DEFINITION, "is_deleted", "run_status", "run_start", "run_end")
     return best.selectExpr(_RUN_HASH, inputs.load.stamp, f"{state_hash} AS hash_diff", "*")
@@ -154,25 +160,12 @@ def _run_checks(table: TableSpec) -> tuple[Check, ...]:
     )
 
 
-# The latest form of each workflow definition. A run's stored details keep the form of their day.
-_DEFINITIONS = TableSpec(
-    "workflow_definitions",
-    Schema("definition_ref, load_datetime timestamp_ntz", *_DEFINITION),
-    key=("definition_ref",),
-)
-WORKFLOW_DEFINITIONS = Computed(
-    _DEFINITIONS,
-    _changed_definitions,
-    write=StoredTable.merge,
-    tests=(unique(_DEFINITIONS, "definition_ref"),),
-)
-
 _CURRENT = TableSpec("workflow_run_current", _RUN_KEYS + RUN_STATE, key=("workflow_run_hk",))
 WORKFLOW_RUN_CURRENT = Computed(
     _CURRENT,
     _touched_runs,
     (WORKFLOW_DEFINITIONS, *_HISTORIES),
-    StoredTable.merge,
+    revising(*RUN_STATE.names),
     _run_checks(_CURRENT),
 )
 
@@ -185,6 +178,6 @@ WORKFLOW_RUN_WITH_ALIASES = Computed(
     _COMPLETED,
     _completed_runs,
     (WORKFLOW_RUN_CURRENT, SAME_AS_WORKFLOW_RUN, SAT_WORKFLOW_RUN_LEGACY),
-    StoredTable.merge,
+    revising("record_source", "hash_diff", *RUN_STATE.names),
     _run_checks(_COMPLETED),
 )

@@ -7,11 +7,13 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame
 
 from seqledger.business import object_paths, object_state, same_as, workflow_state
-from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
+from seqledger.business.effectivity import EFFECTIVITY_SATELLITES, LIBRARY_PERIODS
 from seqledger.business.sequencing_state import SEQUENCING_RUN_DAYS
 from seqledger.errors import WarehouseError
 from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
 from seqledger.marts.lims import MART_LIMS
+from seqledger.marts.objects import OBJECT_CATALOG
+from seqledger.marts.timeline import LIBRARY_TIMELINE
 from seqledger.marts.workflows import MART_WORKFLOW
 from seqledger.plans.load import Load
 from seqledger.plans.model import Model
@@ -23,11 +25,13 @@ from seqledger.vault.hubs import HUBS
 from seqledger.vault.laboratory_satellites import LABORATORY_SATELLITES
 from seqledger.vault.links import LINKS
 from seqledger.vault.object_satellites import OBJECT_SATELLITES
+from seqledger.vault.references import JOIN_INDEXES
 from seqledger.vault.sequencing_satellites import SEQUENCING_SATELLITES
-from seqledger.vault.workflow_satellites import WORKFLOW_SATELLITES
+from seqledger.vault.workflow_satellites import WORKFLOW_DEFINITIONS, WORKFLOW_SATELLITES
 
 LAYERS: dict[str, tuple[Model, ...]] = {
     "staging": (STAGE_TRACKING_SHEET, STAGE_LIMS_SHEET, STAGE_USAGE_REPORT, STAGE_RUN_ALIASES),
+    "indexes": (*(index.ids for index in JOIN_INDEXES), *JOIN_INDEXES, WORKFLOW_DEFINITIONS),
     "raw_vault": (
         *OBJECT_SATELLITES,
         *HUBS,
@@ -41,11 +45,11 @@ LAYERS: dict[str, tuple[Model, ...]] = {
         object_state.COVERED_BUCKETS,
         object_paths.OBJECT_BY_RUN,
         object_paths.OBJECT_BY_LIBRARY,
+        LIBRARY_PERIODS,
         *EFFECTIVITY_SATELLITES,
         same_as.SAME_AS_LIBRARY,
         same_as.SAME_AS_WORKFLOW_RUN,
         SEQUENCING_RUN_DAYS,
-        workflow_state.WORKFLOW_DEFINITIONS,
         workflow_state.WORKFLOW_RUN_CURRENT,
         workflow_state.WORKFLOW_RUN_WITH_ALIASES,
     ),
@@ -53,8 +57,8 @@ LAYERS: dict[str, tuple[Model, ...]] = {
 }
 MODELS = tuple(model for layer in LAYERS.values() for model in layer)
 
-# Models that read the whole file feed again, and so are loaded only when asked for by name.
-ON_DEMAND = (object_state.OBJECT_DAILY_PERIODS,)
+# Models that read whole histories again, and so are loaded only when asked for by name.
+ON_DEMAND = (object_state.OBJECT_DAILY_PERIODS, OBJECT_CATALOG, LIBRARY_TIMELINE)
 
 
 def select(names: Iterable[str]) -> list[Model]:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,10 +24,10 @@ def verbatim(location: str) -> str:
     return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in location)
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below the folder."""
-    file_system, path = _resolve(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -42,6 +43,22 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def finished_contents(spark: SparkSession, folder: str, names: str) -> dict[str, list[str]]:
+    """The entries of each complete sub-folder whose name fits a pattern, from one listing."""
+    file_system, pattern = _resolve(spark, f"{verbatim(folder)}/{names}/*")
+    contents = defaultdict(list)
+    for path in sorted(each.getPath().toString() for each in file_system.globStatus(pattern) or []):
+        *_, name, entry = path.split("/")
+        contents[name].append(entry)
+    return {name: entries for name, entries in contents.items() if "_SUCCESS" in entries}
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as complete, as Spark does with one that it has written whole."""
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker, False).close()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared checkpoint folder, which goes when the application ends."""
     folder = f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"

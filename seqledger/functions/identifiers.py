@@ -64,6 +64,11 @@ def workflow_run_id(path: str) -> str:
     return _first_match(path, f"/({WORKFLOW_RUN})/", group=1)
 
 
+def below_workflow_run(path: str) -> str:
+    """What follows the first inner folder that is a workflow run id; null if nothing does."""
+    return _first_match(path, f"(?s)/{WORKFLOW_RUN}/(.*)", group=1)
+
+
 def sequencing_run_id(path: str) -> str:
     """The first inner folder of the path that is a sequencing run id, or null."""
     return _first_match(path, f"/({SEQUENCING_RUN})/", group=1)

@@ -13,8 +13,17 @@ from seqledger.business.object_state import (
 from seqledger.business.periods import PERIOD
 from seqledger.business.same_as import SAME_AS_LIBRARY, SAME_AS_WORKFLOW_RUN
 from seqledger.business.workflow_state import WORKFLOW_RUN_CURRENT, WORKFLOW_RUN_WITH_ALIASES
-from seqledger.jobs.trial import BACKFILL, CATCH_UP, EVERYTHING, labelled, preview, replay
+from seqledger.jobs.trial import (
+    BACKFILL,
+    CATCH_UP,
+    EVERYTHING,
+    labelled,
+    preview,
+    replay,
+    trial_warehouse,
+)
 from seqledger.operators.picking import aggregate
+from seqledger.operators.upserts import INSERT
 from seqledger.plans.warehouse import Upstream
 from seqledger.quality.checks import ChecksFailed, require_passed, unique
 from seqledger.sources.objects import ADDRESS, addresses
@@ -94,12 +103,13 @@ def workflow_run_with_aliases(spark: SparkSession, source_dir: str) -> DataFrame
 
 def object_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every object with the run ids, file name and extensions in its path."""
-    warehouse = replay(spark, source_dir, [OBJECT_BY_RUN], [CATCH_UP, BACKFILL], Upstream.LOAD)
-    mined = warehouse.read(OBJECT_BY_RUN)
-    rows, objects = mined.count(), warehouse.read(HUB_OBJECT).count()
-    if rows != objects:
-        raise ChecksFailed(f"{rows} rows were mined from {objects} objects")
-    return mined.drop("load_datetime", "bucket")
+    warehouse = trial_warehouse(spark, source_dir)
+    for load in (CATCH_UP, BACKFILL):
+        written = warehouse.run([OBJECT_BY_RUN], load)
+        rows, objects = (written[model][INSERT] for model in (OBJECT_BY_RUN, HUB_OBJECT))
+        if rows != objects:
+            raise ChecksFailed(f"{rows} rows were mined from {objects} new objects")
+    return warehouse.read(OBJECT_BY_RUN).drop("load_datetime", "bucket")
 
 
 def object_by_library(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,7 +149,7 @@ def _periods(spark: SparkSession, source_dir: str, satellite: Effectivity) -> Da
 
 
 def _periods_by_link(spark: SparkSession, source_dir: str, *satellites: Effectivity) -> DataFrame:
-    warehouse = replay(spark, source_dir, satellites)
+    warehouse = replay(spark, source_dir, [effectivity.LIBRARY_PERIODS, *satellites])
     in_common_form = {
         satellite.link.partner.entity: warehouse.read(satellite).withColumnsRenamed(
             {satellite.link.hash_key: "link_hk", satellite.partner_id: "partner_id"}

@@ -59,7 +59,7 @@ def current(partner: str) -> str:
                 FROM {PERIODS[partner]} WHERE is_current = 1)"""
 
 
-def _effectivity(partner: str, link_key: str, partner_id: str) -> str:
+def effectivity(partner: str, link_key: str, partner_id: str) -> str:
     return f"""SELECT {digest("sha256(partner_id)", "sha256(library_id)")} AS {link_key},
                       {digest("library_id", "partner_id")} AS hash_diff, library_id,
                       partner_id AS {partner_id}, effective_from, effective_to, is_current
@@ -69,14 +69,14 @@ def _effectivity(partner: str, link_key: str, partner_id: str) -> str:
 def _effectivities(*partners: str) -> str:
     return union(
         *(
-            f"SELECT '{name}' AS link, * FROM ({_effectivity(name, 'link_hk', 'partner_id')})"
+            f"SELECT '{name}' AS link, * FROM ({effectivity(name, 'link_hk', 'partner_id')})"
             for name in partners
         )
     )
 
 
-SAMPLE_PERIODS_SQL = _effectivity("sample", "library_sample_hk", "sample_id")
-PROJECT_PERIODS_SQL = _effectivity("project", "library_project_hk", "project_id")
+SAMPLE_PERIODS_SQL = effectivity("sample", "library_sample_hk", "sample_id")
+PROJECT_PERIODS_SQL = effectivity("project", "library_project_hk", "project_id")
 EXTERNAL_ID_PERIODS_SQL = _effectivities("external_sample", "external_subject")
 SHEET_PARTNER_PERIODS_SQL = _effectivities("experiment", "internal_subject", "owner")
 
@@ -193,7 +193,7 @@ def _with_source(partner: str) -> str:
     )
     return f"""SELECT '{partner}' AS model, hash_key, hash_diff,
                       CASE {asserting} END AS record_source, {_PERIOD}
-               FROM ({_effectivity(partner, "hash_key", "partner_id")}) p"""
+               FROM ({effectivity(partner, "hash_key", "partner_id")}) p"""
 
 
 _PERIOD = "effective_from, effective_to, is_current"

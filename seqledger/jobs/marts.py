@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
-from seqledger.jobs.trial import EVERYTHING, replay
+from seqledger.business.effectivity import EFFECTIVITY_SATELLITES, LIBRARY_PERIODS
+from seqledger.jobs.trial import BACKFILL, CATCH_UP, EVERYTHING, GO_LIVE_WITHOUT_LEGACY, replay
 from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
 from seqledger.marts.lims import MART_LIMS
+from seqledger.marts.objects import OBJECT_CATALOG
+from seqledger.marts.timeline import LIBRARY_TIMELINE
 from seqledger.marts.workflows import MART_WORKFLOW
 from seqledger.plans.model import Model
+from seqledger.plans.warehouse import Upstream
 
 
 def mart_lims(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per library and sequencing run, with its current partners and attributes."""
-    return _built(spark, source_dir, MART_LIMS, *EFFECTIVITY_SATELLITES)
+    return _built(spark, source_dir, MART_LIMS, LIBRARY_PERIODS, *EFFECTIVITY_SATELLITES)
 
 
 def mart_fastq(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,5 +38,18 @@ def mart_workflow_output(spark: SparkSession, source_dir: str) -> DataFrame:
     return _built(spark, source_dir, MART_WORKFLOW_OUTPUT)
 
 
+def library_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each library's sample, subjects, experiment, project and owner, for any instant."""
+    return _built(spark, source_dir, LIBRARY_TIMELINE, LIBRARY_PERIODS, *EFFECTIVITY_SATELLITES)
+
+
+def object_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record of every object ever known, from the stored hub and its five satellites."""
+    loads = [GO_LIVE_WITHOUT_LEGACY, CATCH_UP, BACKFILL]
+    warehouse = replay(spark, source_dir, OBJECT_CATALOG.upstream, loads, Upstream.LOAD)
+    warehouse.run([OBJECT_CATALOG], BACKFILL, Upstream.STORED)
+    return warehouse.read(OBJECT_CATALOG)
+
+
 def _built(spark: SparkSession, source_dir: str, mart: Model, *stored: Model) -> DataFrame:
     return replay(spark, source_dir, [*stored, mart], [EVERYTHING]).read(mart)

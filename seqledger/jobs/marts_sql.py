@@ -1,5 +1,6 @@
 """What the mart jobs return, in DuckDB SQL."""
 
+from seqledger.jobs import business_sql, satellites_sql
 from seqledger.jobs import trial_sql as sql
 from seqledger.jobs.business_sql import COMPLETED_RUNS_SQL, LIVE_FILES_SQL, PERIODS, current
 from seqledger.jobs.hubs_sql import LIBRARY_HUB_SQL
@@ -82,3 +83,43 @@ def laboratory_listing(tracking_satellite: str) -> str:
 
 
 LABORATORY_LISTING_SQL = laboratory_listing(library_tracking(sql.SECOND_LOAD))
+
+_PARTNERS_THEN = ", ".join(
+    f"""(SELECT partner_id FROM {periods} p
+         WHERE p.library_id = t.library_id AND effective_from <= valid_from
+         ORDER BY effective_from DESC, partner_id DESC LIMIT 1) AS {partner}_id"""
+    for partner, periods in business_sql.PERIODS.items()
+)
+_PERIOD_STARTS = " UNION ".join(
+    f"SELECT library_id, effective_from AS valid_from FROM {periods}"
+    for periods in business_sql.PERIODS.values()
+)
+PARTNER_TIMELINE_SQL = f"""
+SELECT library_id, valid_from, lead(valid_from, 1, {sql.FOREVER}) OVER w AS valid_to,
+       CAST(lead(0, 1, 1) OVER w AS SMALLINT) AS is_current, {_PARTNERS_THEN}
+FROM ({_PERIOD_STARTS}) t WINDOW w AS (PARTITION BY library_id ORDER BY valid_from)
+"""
+
+_IS_LIVE_VERSION = "is_current = 1 AND is_deleted = 0 AND version_active = 1"
+
+
+def _of_object(measure: str, rows: str, condition: str = "true") -> str:
+    return f"(SELECT {measure} FROM {rows} s WHERE s.s3object_hk = o.s3object_hk AND {condition})"
+
+
+OBJECT_RECORDS_SQL = f"""
+WITH history AS ({satellites_sql.OBJECT_HISTORY_SQL}),
+     states AS ({business_sql.OBJECT_PERIODS_SQL}),
+     indexed AS ({satellites_sql.LEGACY_OBJECTS_SQL})
+SELECT s3object_hk, bucket, object_key, record_source, {sql.PATH_RUN} AS portal_run_id,
+       {sql.PATH_FLOWCELL_RUN} AS sequencing_run_id, {sql.FILENAME} AS filename,
+       nullif(array_to_string(list_sort({sql.PATH_LIBRARIES}), ','), '') AS library_ids,
+       {_of_object("count(*)", "history")} AS history_rows,
+       {_of_object("max(cdc_timestamp)", "history")} AS last_changed,
+       {_of_object("count(*)", "states", "is_current = 1")} AS version_count,
+       {_of_object("count(*)", "states", _IS_LIVE_VERSION)} AS live_versions,
+       CAST(coalesce({_of_object("sum(size_bytes)", "states", _IS_LIVE_VERSION)}, 0)
+            AS DECIMAL(38,0)) AS live_bytes,
+       {_of_object("count(*)", "indexed")} AS legacy_rows
+FROM {sql.ALL_OBJECTS} o
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seqledger.business.effectivity import EFFSAT_LIBRARY_PROJECT, partners_in_force
 from seqledger.files import scratch_folder
 from seqledger.jobs.trial import GO_LIVE_TIME, vault
-from seqledger.reports import feed_audit, storage
+from seqledger.reports import archive, feed_audit, storage
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
 from seqledger.sources import landing
@@ -26,6 +26,11 @@ LOOSE_SEARCHES = (
 )
 
 
+def archive_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each live workflow output has a live archive copy of the same size."""
+    return archive.archive_coverage(Sources(spark, source_dir).read("object_changes"))
+
+
 def storage_by_project(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -111,3 +111,20 @@ SELECT search_text,
 FROM asked JOIN weights USING (term) JOIN postings USING (term)
 GROUP BY search_text, bucket, object_key QUALIFY hit_rank <= 20
 """
+
+ARCHIVE_OUTCOMES_SQL = f"""
+WITH live AS (
+    SELECT *, {sql.PATH_RUN} AS portal_run_id,
+           regexp_extract(object_key, '(?s)/{sql.RUN}/(.*)', 1) AS tail
+    FROM {LATEST_VERSIONS} WHERE {LIVE})
+SELECT o.bucket, o.object_key, o.version_id, o.portal_run_id, o.size_bytes,
+       count(c.object_key) AS archive_copies,
+       CASE WHEN archive_copies = 0 THEN 'missing'
+            WHEN bool_or(c.size_bytes = o.size_bytes) THEN 'archived'
+            ELSE 'unconfirmed' END AS outcome
+FROM live o LEFT JOIN live c
+  ON c.object_key LIKE 'v1/%' AND c.portal_run_id = o.portal_run_id AND c.tail = o.tail
+WHERE o.tail <> ''
+  AND regexp_matches(o.object_key, '(?s)^byob-icav2/.*(analysis|primary)/.*{sql.RUN}/')
+GROUP BY o.bucket, o.object_key, o.version_id, o.portal_run_id, o.size_bytes
+"""

@@ -21,7 +21,8 @@ from seqledger.plans.warehouse import Upstream, Warehouse
 from seqledger.quality.checks import report_failures
 from seqledger.reports.changes import MART_KEYS, changed_keys
 from seqledger.sources.landing import land_records
-from seqledger.sources.replay import FEEDS, committed_by, landed_before
+from seqledger.sources.replay import committed_by, landed_before
+from seqledger.sources.schemas import FEEDS
 from seqledger.sources.tables import Sources
 from seqledger.staging.sheets import STAGE_LIMS_SHEET
 from seqledger.vault import hubs, links
@@ -119,30 +120,22 @@ def mart_changes_between_loads(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def lookback_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load twice as the feeds land, the second time with a lookback; list what is stored when."""
+    """Load twice as the feeds land, the second time with a lookback; list what is stored when.
+
+    References are looked up in the feeds, which also finds records older than the lookback.
+    """
     satellites = (SAT_OBJECT_HISTORY, SAT_WORKFLOW_RUN_STATE, SAT_LIBRARY_RUN_ASSOCIATION)
     pairings = (links.LINK_LIBRARY_SAMPLE.fed_by(*FEEDS), links.LINK_LIBRARY_WORKFLOW_RUN)
     complete, landing = Sources(spark, source_dir), scratch_folder(spark, "landing")
-    warehouse = trial_warehouse(spark, landing)
+    warehouse, models = trial_warehouse(spark, landing), [*satellites, *pairings]
 
     for feed in FEEDS:
         land_records(landed_before(complete, feed, trial.GO_LIVE_TIME), f"{landing}/{feed}.parquet")
-    warehouse.run([*satellites, *pairings], Load(trial.GO_LIVE_TIME, open_ended=True))
+    warehouse.run(models, Load(trial.GO_LIVE_TIME, open_ended=True), Upstream.DERIVE)
     for feed in FEEDS:
         land_records(complete.read(feed), f"{landing}/{feed}.parquet")
-    warehouse.run([*satellites, *pairings], replace(CATCH_UP, lookback=LOOKBACK))
-
-    def listed(model: Model, hash_key: str, *change: str) -> DataFrame:
-        rows = warehouse.read(model).selectExpr(hash_key, *change, "load_datetime")
-        return rows.toDF("hash_key", "hash_diff", "cdc_timestamp", "load_datetime")
-
-    changes = {
-        each.table.name: listed(each, each.parent.hash_key, "hash_diff", "cdc_timestamp")
-        for each in satellites
-    }
-    no_change = ("string(NULL)", "CAST(NULL AS timestamp_ntz)")
-    pairs = {link.table.name: listed(link, link.hash_key, *no_change) for link in pairings}
-    return labelled("model", changes | pairs)
+    warehouse.run(models, replace(CATCH_UP, lookback=LOOKBACK), Upstream.DERIVE)
+    return trial.stored_hashes(warehouse, satellites, pairings)
 
 
 def object_vault_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,8 +177,7 @@ def object_vault_resume(spark: SparkSession, source_dir: str) -> DataFrame:
             raise _Outage
 
     with suppress(_Outage):
-        one_at_a_time = Warehouse(first.folder, first.sources, workers=1)
-        one_at_a_time.run(selection, CATCH_UP, on_stored=stop_after_hub)
+        first.run(selection, CATCH_UP, on_stored=stop_after_hub)
     restarted = Warehouse(first.folder, first.sources)
     restarted.run(selection, CATCH_UP)
     loads = {name: restarted.read(model).select("load_datetime") for name, model in models.items()}

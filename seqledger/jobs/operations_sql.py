@@ -1,5 +1,7 @@
 """What the jobs on whole warehouses return, in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from seqledger.jobs import business_sql, hubs_sql, links_sql, marts_sql, satellites_sql
 from seqledger.jobs import trial_sql as sql
 from seqledger.jobs.trial_sql import ADDRESSED, FIRST_LOAD, SECOND_LOAD, records, tidy, union
@@ -136,27 +138,19 @@ OBJECT_VAULT_PROFILE_SQL = union(
 )
 
 
-def _landed(feed: str, source_table: str) -> str:
+def landed(feed: str, source_table: str) -> str:
     return f"""(SELECT *, CAST(coalesce(landed_at, cdc_timestamp) AS DATE) AS landed_on
                 FROM {records(feed, source_table)} LEFT JOIN {feed}_landings USING (change_seq))"""
 
 
 def _taking_loads(*parts: str) -> str:
     """A join that gives a change and its targets once per load ``loaded`` that takes them."""
-    landed, timed = (
+    arrived, timed = (
         f"greatest({', '.join(f'{part}.{column}' for part in parts)})"
         for column in ("landed_on", "cdc_timestamp")
     )
     return f"""JOIN (VALUES ({FIRST_LOAD}), ({SECOND_LOAD})) loads(loaded)
-               ON IF(loaded = {FIRST_LOAD}, {landed} < loaded, {timed} > TIMESTAMP '2024-12-02')"""
-
-
-def _referring(feed: str, source_table: str, *targets: str) -> str:
-    joins = (
-        f"JOIN {_landed(feed, target)} {target} ON {target}.record_id = c.{target}_ref"
-        for target in targets
-    )
-    return f"{_landed(feed, source_table)} c {' '.join(joins)} {_taking_loads('c', *targets)}"
+               ON IF(loaded = {FIRST_LOAD}, {arrived} < loaded, {timed} > TIMESTAMP '2024-12-02')"""
 
 
 def _change(attributes: str) -> str:
@@ -170,29 +164,64 @@ def _pair(partner: str, library: str) -> str:
 
 
 _FOLDER_DAY = sql.as_date("concat_ws('-', partition_0, partition_1, partition_2)")
-_LANDED_HISTORY = satellites_sql.object_history(
-    "loaded",
-    f"""(SELECT *, coalesce({_FOLDER_DAY}, CAST(cdc_timestamp AS DATE)) AS landed_on
-         FROM object_changes) c {_taking_loads("c")}""",
-)
-_LANDED_OFFERS = union(
-    f"""SELECT 'sat_object_history', s3object_hk, hash_diff, cdc_timestamp, load_datetime
-        FROM ({_LANDED_HISTORY})""",
-    f"""SELECT 'sat_workflow_run_state', sha256(nullif(run.portal_run_id, '')),
-               {_change("status state_timestamp comment_text payload_id run_ref")}, loaded
-        FROM {_referring("workflow", "state", "run")}""",
-    f"""SELECT 'sat_library_run_association', {_pair("sequence.instrument_run_id", "c.library_id")},
-               {_change("association_date status sequence_ref")}, loaded
-        FROM {_referring("sequencing", "association", "sequence")}""",
-    f"""SELECT 'link_library_sample', {_pair(tidy("sample.sample_id"), "c.library_id")},
-               NULL, NULL, loaded
-        FROM {_referring("metadata", "library", "sample")}""",
-    f"""SELECT 'link_library_workflow_run', {_pair("run.portal_run_id", "library.library_id")},
-               NULL, NULL, loaded
-        FROM {_referring("workflow", "association", "run", "library")}""",
-)
+_COMMENT = "created_at created_by updated_at is_deleted"
+
+
+def rows_by_first_load(taking_loads: Callable[..., str]) -> str:
+    """The rows of ten models over the feeds, each with the first load that takes it."""
+
+    def referring(feed: str, source_table: str, *targets: str) -> str:
+        joins = (
+            f"JOIN {landed(feed, target)} {target} ON {target}.record_id = c.{target}_ref"
+            for target in targets
+        )
+        return f"{landed(feed, source_table)} c {' '.join(joins)} {taking_loads('c', *targets)}"
+
+    history = satellites_sql.object_history(
+        "loaded",
+        f"""(SELECT *, coalesce({_FOLDER_DAY}, CAST(cdc_timestamp AS DATE)) AS landed_on
+             FROM object_changes) c {taking_loads("c")}""",
+    )
+    workflow_run = "sha256(nullif(run.portal_run_id, ''))"
+    sequencing_run = "sha256(nullif(sequence.instrument_run_id, ''))"
+    sequenced = _pair("sequence.instrument_run_id", "c.library_id")
+    offers = union(
+        f"""SELECT 'sat_object_history', s3object_hk, hash_diff, cdc_timestamp, load_datetime
+            FROM ({history})""",
+        f"""SELECT 'sat_workflow_run_state', {workflow_run},
+                   {_change("status state_timestamp comment_text payload_id run_ref")}, loaded
+            FROM {referring("workflow", "state", "run")}""",
+        f"""SELECT 'sat_workflow_run_comment', {workflow_run},
+                   {_change(f"comment_text {_COMMENT} run_ref analysis_run_id severity")}, loaded
+            FROM {referring("workflow", "comment", "run")}""",
+        f"""SELECT 'sat_sequencing_run_state', {sequencing_run},
+                   {_change("status state_timestamp comment_text sequence_ref")}, loaded
+            FROM {referring("sequencing", "state", "sequence")}""",
+        f"""SELECT 'sat_sequencing_run_comment', {sequencing_run},
+                   {_change(f"comment_text sequence_ref {_COMMENT} target_type")}, loaded
+            FROM {referring("sequencing", "comment", "sequence")}""",
+        f"""SELECT 'sat_library_run_association', {sequenced},
+                   {_change("association_date status sequence_ref")}, loaded
+            FROM {referring("sequencing", "association", "sequence")}""",
+        f"""SELECT 'link_library_sample', {_pair(tidy("sample.sample_id"), "c.library_id")},
+                   NULL, NULL, loaded
+            FROM {referring("metadata", "library", "sample")}""",
+        f"""SELECT 'link_library_project',
+                   {_pair(tidy("project.project_id"), "library.library_id")}, NULL, NULL, loaded
+            FROM {referring("metadata", "library_project", "library", "project")}""",
+        f"""SELECT 'link_library_sequencing_run', {sequenced}, NULL, NULL, loaded
+            FROM {referring("sequencing", "association", "sequence")}""",
+        f"""SELECT 'link_library_workflow_run', {_pair("run.portal_run_id", "library.library_id")},
+                   NULL, NULL, loaded
+            FROM {referring("workflow", "association", "run", "library")}""",
+    )
+    return f"""SELECT model, hash_key, hash_diff, cdc_timestamp, min(loaded) AS load_datetime
+               FROM ({offers}) offers(model, hash_key, hash_diff, cdc_timestamp, loaded)
+               WHERE hash_key IS NOT NULL GROUP BY ALL"""
+
+
 ROWS_AFTER_LOOKBACK_SQL = f"""
-SELECT model, hash_key, hash_diff, cdc_timestamp, min(loaded) AS load_datetime
-FROM ({_LANDED_OFFERS}) offers(model, hash_key, hash_diff, cdc_timestamp, loaded)
-WHERE hash_key IS NOT NULL GROUP BY ALL
+FROM ({rows_by_first_load(_taking_loads)})
+WHERE model IN ('sat_object_history', 'sat_workflow_run_state', 'sat_library_run_association',
+                'link_library_sample', 'link_library_workflow_run')
 """

@@ -15,6 +15,8 @@ from seqledger.plans.load import Inputs, Load
 from seqledger.plans.model import Model
 from seqledger.plans.warehouse import Upstream, Warehouse
 from seqledger.sources.tables import Sources
+from seqledger.vault.links import Link
+from seqledger.vault.satellite import Satellite
 
 # The warehouse goes live, catches up with all that came since, and backfills the retired index.
 GO_LIVE_TIME = datetime(2025, 1, 1)
@@ -73,3 +75,21 @@ def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.selectExpr(f"{literal(label)} AS {column}", "*") for label, rows in frames.items()
     )
+
+
+def stored_hashes(
+    warehouse: Warehouse, satellites: Sequence[Satellite], links: Sequence[Link]
+) -> DataFrame:
+    """The hashes of every stored row of these models, with the load that appended it."""
+
+    def listed(model: Model, hash_key: str, *change: str) -> DataFrame:
+        rows = warehouse.read(model).selectExpr(hash_key, *change, "load_datetime")
+        return rows.toDF("hash_key", "hash_diff", "cdc_timestamp", "load_datetime")
+
+    changes = {
+        each.table.name: listed(each, each.parent.hash_key, "hash_diff", "cdc_timestamp")
+        for each in satellites
+    }
+    no_change = ("string(NULL)", "CAST(NULL AS timestamp_ntz)")
+    pairs = {link.table.name: listed(link, link.hash_key, *no_change) for link in links}
+    return labelled("model", changes | pairs)

@@ -59,11 +59,10 @@ def load_of(time: str) -> str:
     return f"CASE WHEN {time} <= {FIRST_LOAD} THEN {FIRST_LOAD} ELSE {SECOND_LOAD} END"
 
 
-def load_of_three(time: str) -> str:
-    """Like ``load_of``, with one more load at the end of the first month."""
-    month_end = "TIMESTAMP '2025-02-01'"
-    in_between = f"{time} > {FIRST_LOAD} AND {time} <= {month_end}"
-    return f"CASE WHEN {in_between} THEN {month_end} ELSE {load_of(time)} END"
+def load_of_three(time: str, middle: str = "TIMESTAMP '2025-02-01'") -> str:
+    """Like ``load_of``, with one more load, by default at the end of the first month."""
+    in_between = f"{time} > {FIRST_LOAD} AND {time} <= {middle}"
+    return f"CASE WHEN {in_between} THEN {middle} ELSE {load_of(time)} END"
 
 
 def first_of(key: str, order: str) -> str:

@@ -1,4 +1,9 @@
-"""Listings of live files: reads, alignments, and each workflow run's output folder."""
+"""Listings of live files: reads, alignments, and each workflow run's output folder.
+
+The object tables are bucketed alike, so their joins on the hash key move no row.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +14,8 @@ from seqledger.functions.sql import one_of
 from seqledger.operators.picking import aggregate
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import TableSpec
 from seqledger.vault.hubs import HUB_OBJECT
 
 # Last extensions of compressed read files, and of alignments and their indexes.
@@ -23,25 +28,19 @@ _OBJECT = list(HUB_OBJECT.table.key)
 
 def _read_files(inputs: Inputs) -> DataFrame:
     """The live FASTQ files with their runs, run date, cohort and library."""
-    return (
-        _listing(inputs, READ_FORMATS, "fastq.")
-        .where("ext2 = 'fastq'")
-        .selectExpr(
-            "* EXCEPT (s3object_hk, ext2)",
-            f"{identifiers.sequencing_run_date('sequencing_run_id')} AS sequencing_run_date",
-            f"{identifiers.read_library_id('object_key')} AS library_id",
-        )
+    mined = _mined(inputs, READ_FORMATS).where("ext2 = 'fastq'").drop("ext2")
+    return _listing(inputs, mined, [f"fastq.{end}" for end in READ_FORMATS]).selectExpr(
+        "*",
+        f"{identifiers.sequencing_run_date('sequencing_run_id')} AS sequencing_run_date",
+        f"{identifiers.read_library_id('object_key')} AS library_id",
     )
 
 
 def _alignment_files(inputs: Inputs) -> DataFrame:
     """The live BAM and BAI files, once for every library that their path mentions."""
     mentions = inputs.read(OBJECT_BY_LIBRARY).where(one_of("ext1", ALIGNMENT_FORMATS))
-    return (
-        _listing(inputs, ALIGNMENT_FORMATS)
-        .join(mentions.select(*_OBJECT, "library_id"), _OBJECT)
-        .drop("s3object_hk", "ext2", "sequencing_run_id")
-    )
+    mined = _mined(inputs, ALIGNMENT_FORMATS).join(mentions.select(*_OBJECT, "library_id"), _OBJECT)
+    return _listing(inputs, mined.drop("ext2", "sequencing_run_id"), ALIGNMENT_FORMATS)
 
 
 def _output_folders(inputs: Inputs) -> DataFrame:
@@ -52,7 +51,7 @@ def _output_folders(inputs: Inputs) -> DataFrame:
     is_output = f"NOT from_feed OR {identifiers.is_workflow_output('object_key')}"
     runs = inputs.read(OBJECT_BY_RUN).select(*_OBJECT, "portal_run_id")
     folders = aggregate(
-        live_files(inputs).where(is_output).join(runs, _OBJECT),
+        live_files(inputs, lambda side: side.where(is_output).join(runs, _OBJECT)),
         ["portal_run_id", "bucket"],
         f"min({identifiers.workflow_run_folder('object_key')}) AS prefix",
         "count(*) AS key_count",
@@ -60,20 +59,18 @@ def _output_folders(inputs: Inputs) -> DataFrame:
     return folders.selectExpr("*", f"{identifiers.cohort_id('prefix')} AS cohort_id")
 
 
-def _listing(inputs: Inputs, formats: tuple[str, ...], stem_end: str = "") -> DataFrame:
-    """The distinct live files of the given formats, with what was mined from their paths."""
-    # Both tests reach the scans, so only files of these formats are shuffled.
-    may_match = " OR ".join(f"endswith(object_key, '{stem_end}{end}')" for end in formats)
-    mined = inputs.read(OBJECT_BY_RUN).where(one_of("ext1", formats))
+def _mined(inputs: Inputs, formats: Sequence[str]) -> DataFrame:
     facts = ("portal_run_id", "sequencing_run_id", "filename", "ext1 AS format", "ext2")
-    return (
-        live_files(inputs)
-        .where(may_match)
-        .drop("from_feed")
-        .distinct()
-        .join(mined.selectExpr(*_OBJECT, *facts), _OBJECT)
-        .selectExpr("*", f"{identifiers.cohort_id('object_key')} AS cohort_id")
-    )
+    return inputs.read(OBJECT_BY_RUN).where(one_of("ext1", formats)).selectExpr(*_OBJECT, *facts)
+
+
+def _listing(inputs: Inputs, mined: DataFrame, endings: Sequence[str]) -> DataFrame:
+    """The distinct live files among the mined objects, whose paths all have one of the endings."""
+    # The endings reach the scans, so only files of these formats are sorted for the join.
+    may_match = " OR ".join(f"endswith(object_key, '{ending}')" for ending in endings)
+    found = live_files(inputs, lambda side: side.where(may_match).distinct().join(mined, _OBJECT))
+    cohort = f"{identifiers.cohort_id('object_key')} AS cohort_id"
+    return found.selectExpr("* EXCEPT (s3object_hk, from_feed)", cohort)
 
 
 MART_FASTQ = Computed(

@@ -9,8 +9,8 @@ from seqledger.operators.joins import splittable, with_keys
 from seqledger.operators.picking import aggregate, greatest_per_key, least_per_key
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import TableSpec
 from seqledger.vault.hubs import HUB_LIBRARY
 from seqledger.vault.laboratory_satellites import SAT_LIBRARY_TRACKING, TRACKING_ATTRIBUTES
 from seqledger.vault.links import LINK_LIBRARY_SEQUENCING_RUN

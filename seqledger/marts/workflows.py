@@ -7,8 +7,8 @@ from seqledger.functions.times import seconds_between
 from seqledger.operators.joins import splittable
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import TableSpec
 from seqledger.vault.links import LINK_LIBRARY_WORKFLOW_RUN
 
 

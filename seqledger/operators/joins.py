@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from seqledger.functions.sql import struct
 
-# A sieve has at most this many marks of eight bytes, which bounds its broadcast.
-SIEVE_MARKS = 2**22
 _MORE_THAN_ANY_SHUFFLE = 2**24
 
 
@@ -42,15 +40,3 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     key = struct(keys.columns)
     known = keys.selectExpr(f"{key} AS known_key")
     return rows.join(known, F.expr(f"{key} = known_key"), "left_anti")
-
-
-def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows that agree with some row of ``keys`` in its columns, without a shuffle.
-
-    A daily batch touches a sliver of a large table. Sieving the table by hashes of the batch's keys
-    leaves only that sliver for the exact join that follows. The more keys there are, the more other
-    rows get through, until that join does all the work.
-    """
-    mark = f"pmod(xxhash64({', '.join(keys.columns)}), {SIEVE_MARKS})"
-    marks = keys.selectExpr(f"{mark} AS sieve_mark").distinct()
-    return rows.join(F.broadcast(marks), F.expr(f"{mark} = sieve_mark"), "left_semi")

@@ -61,6 +61,21 @@ class Timeline:
             beyond=f"last(summary, true) OVER ({self._across} {_EARLIER_ROWS})",
         )
 
+    def latest(self, columns: Sequence[str], name: str) -> Timeline:
+        """Add a struct of each column's last non-null value so far, all in one pass."""
+
+        def of_each(value: str) -> str:
+            return struct(f"{value.format(column)} AS {column}" for column in columns)
+
+        filled = of_each(f"coalesce(last({{0}}, true) OVER ({self._inside}), beyond.{{0}})")
+        last = of_each(f"max_by({{0}}, {struct(self.order)}) FILTER (WHERE {{0}} IS NOT NULL)")
+        earlier = of_each(f"last(summary.{{0}}, true) OVER ({self._across} {_EARLIER_ROWS})")
+        return self._add(
+            f"{filled} AS {name}",
+            summary=last,
+            beyond=f"IF(row_number() OVER ({self._across}) > 1, {earlier}, NULL)",
+        )
+
     def count_before(self, condition: str, name: str) -> Timeline:
         """Add the number of the key's earlier rows that meet the condition."""
         inside = f"count_if({condition}) OVER ({self._inside} {_EARLIER_ROWS})"

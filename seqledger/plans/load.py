@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import TYPE_CHECKING
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from seqledger.errors import WarehouseError
 from seqledger.functions.sql import literal
-from seqledger.operators.joins import with_keys
+from seqledger.operators.affected import Affected
+from seqledger.plans.arrival import Arrivals
+from seqledger.sources.schemas import FEEDS
 from seqledger.sources.tables import Sources
 from seqledger.storage.table import StoredTable
 
@@ -58,6 +60,7 @@ class Inputs:
     ``horizon`` and ``target`` describe what the model already holds; a first load has neither.
     Upstream models that are not among the ``stored`` tables are derived from the sources on the
     fly, so ``Inputs(sources, load).read(model)`` shows a model's first load without storing it.
+    With ``arrivals``, the feeds are read from their deliveries and commit times play no part.
     """
 
     sources: Sources
@@ -65,12 +68,23 @@ class Inputs:
     horizon: datetime | None = None
     target: StoredTable | None = None
     stored: Mapping[Model, StoredTable] = field(default_factory=dict)
+    arrivals: Arrivals | None = None
 
     @property
     def start(self) -> datetime | None:
         """Rows timed strictly after this are new to the model. None if all are."""
         return self.horizon and self.horizon - self.load.lookback
 
+    @property
+    def unseen_since(self) -> datetime:
+        """The model has yet to see what loads at or after this run time changed upstream."""
+        return min(self.horizon + timedelta.resolution, self.load.run_time)
+
+    @property
+    def ahead(self) -> Inputs:
+        """The same inputs, including the rows that are timed after the run time."""
+        return replace(self, load=replace(self.load, open_ended=True))
+
     @property
     def unbounded(self) -> Inputs:
         """The same inputs for a reader that wants everything up to the run time, new or not."""
@@ -85,37 +99,72 @@ class Inputs:
             bounds.append(f"{time} <= {literal(self.load.run_time)}")
         return " AND ".join(bounds)
 
+    def is_new(self, feed: str) -> str:
+        """The SQL condition that a record of the feed falls into this load."""
+        if self.arrivals is None:
+            return self.window("cdc_timestamp")
+        first = self.arrivals.after(feed, self.horizon).start
+        return f"{literal(self.load.active)} AND delivery >= {first}"
+
+    def whole(self, feed: str) -> DataFrame:
+        """All records of a feed that this load can see, whatever their time."""
+        return self.arrivals.read(feed, None) if self.arrivals else self.sources.read(feed)
+
     def changes(self, feed: str) -> DataFrame:
         """The records of a feed that fall into this load."""
-        return self.sources.read(feed, self.start).where(self.window("cdc_timestamp"))
+        if self.arrivals:
+            return self.arrivals.read(feed, self.horizon).where(self.is_new(feed))
+        return self.sources.read(feed, self.start).where(self.is_new(feed))
 
     def exports(self, sheet: str) -> DataFrame:
         """The rows of a sheet's exports that fall into this load."""
         return self.sources.read(sheet).where(self.window("exported_at"))
 
+    def has_new_rows(self, source: str) -> bool:
+        """Whether any record of a feed, or any export of a sheet, falls into this load."""
+        if self.arrivals and source in FEEDS:
+            return self.load.active and bool(self.arrivals.after(source, self.horizon))
+        time = "cdc_timestamp" if source in FEEDS else "exported_at"
+        return self.sources.has_rows(source, self.window(time), self.start)
+
+    def has_changed(self, model: Model) -> bool:
+        """Whether an upstream model may have changed since the horizon. No row is read to tell."""
+        if self.horizon is None or model not in self.stored:
+            return True
+        return self.stored[model].has_changed(self.unseen_since)
+
     def read(
-        self, model: Model, among: DataFrame | None = None, repeats_ok: bool = False
+        self, model: Model, among: Affected | None = None, repeats_ok: bool = False
     ) -> DataFrame:
-        """An upstream model's rows, or those that agree with a row of ``among`` in its columns.
+        """An upstream model's rows, or those whose keys a batch affects.
 
         A caller whose result is not changed by repeated sightings of a row says ``repeats_ok``,
         which spares a derived model the shuffle that folds them.
         """
         if model in self.stored:
-            table = self.stored[model]
-            return table.read() if among is None else table.matching(among)
+            return self.stored[model].read(among=among)
         rows = self.unbounded._derive(model, repeats_ok)
-        return rows if among is None else with_keys(rows, among)
+        return among.among(rows) if among else rows
 
     def new_rows(self, model: Model, repeats_ok: bool = False) -> DataFrame:
         """The rows that an upstream model has gained since this model's horizon."""
+        return self._unseen(model, StoredTable.inserted, repeats_ok)
+
+    def changed_rows(self, model: Model) -> DataFrame:
+        """Also those that it has updated, in a model whose ``load_datetime`` follows updates."""
+        return self._unseen(model, StoredTable.read, repeats_ok=False)
+
+    def _unseen(
+        self, model: Model, read: Callable[[StoredTable, datetime], DataFrame], repeats_ok: bool
+    ) -> DataFrame:
         if model not in self.stored:
             return self._derive(model, repeats_ok)
-        rows = self.stored[model].read(since=self.start)
-        if self.start is None:
-            return rows
-        this_run = literal(self.load.run_time)
-        return rows.where(f"load_datetime > {literal(self.start)} OR load_datetime = {this_run}")
+        if self.horizon is None:
+            return self.stored[model].read()
+        # A compaction or a refresh mixes old rows with new ones.
+        start, this_run = literal(self.start), literal(self.load.run_time)
+        rows = read(self.stored[model], self.unseen_since)
+        return rows.where(f"load_datetime > {start} OR load_datetime = {this_run}")
 
     def _derive(self, model: Model, repeats_ok: bool) -> DataFrame:
         inputs = replace(self, target=None)

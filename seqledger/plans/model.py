@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from seqledger.operators.upserts import differs_in, take_new
 from seqledger.plans.load import Inputs, Load
 from seqledger.quality.checks import Check
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.layout import TableSpec
+from seqledger.storage.table import StoredTable
 
-Writer = Callable[[StoredTable, DataFrame, datetime | None], None]
+Writer = Callable[[StoredTable, DataFrame, datetime | None], Counter]
+
+
+def revising(*columns: str) -> Writer:
+    """A merge that touches a row, and its ``load_datetime``, only if one of the columns differs.
+
+    Models downstream are then handed exactly the rows that changed.
+    """
+    update = take_new("load_datetime", *columns)
+    return partial(StoredTable.merge, update=update, when=differs_in(*columns))
 
 
 class Model(ABC):
@@ -29,6 +42,11 @@ class Model(ABC):
         """False if none of the model's sources takes part in the load."""
         return True
 
+    def has_news(self, inputs: Inputs) -> bool:
+        """False if nothing that the model reads has changed since its horizon."""
+        upstream = self.needs(inputs.load)
+        return not upstream or any(map(inputs.has_changed, upstream))
+
     @abstractmethod
     def rows(self, inputs: Inputs) -> DataFrame:
         """The rows that the load offers to the table."""
@@ -41,6 +59,11 @@ class Model(ABC):
     def writer(self, inputs: Inputs) -> Writer:
         """How the offered rows enter the stored table."""
 
+    def store(self, table: StoredTable, inputs: Inputs, horizon: datetime | None) -> Counter:
+        """Write the load's rows. A first load or a full refresh makes them the whole table."""
+        write = self.writer(inputs) if inputs.target else StoredTable.replace
+        return write(table, self.rows(inputs), horizon)
+
     def checks(self) -> Sequence[Check]:
         """The data tests declared for the table."""
         return ()
@@ -51,19 +74,31 @@ class Model(ABC):
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Computed(Model):
-    """A model given by a function of its inputs. By default each load replaces it whole."""
+    """A model given by a function of its inputs. By default each load replaces it whole.
+
+    ``sources`` names the feeds and exports that it reads. A model in which references are looked
+    up ``reads_ahead``: it also takes the records that are timed after the run time.
+    """
 
     table: TableSpec
     compute: Callable[[Inputs], DataFrame]
     upstream: tuple[Model, ...] = ()
     write: Writer = StoredTable.replace
     tests: tuple[Check, ...] = ()
+    sources: tuple[str, ...] = ()
+    reads_ahead: bool = False
 
     def needs(self, load: Load) -> Sequence[Model]:
         return self.upstream
 
+    def has_news(self, inputs: Inputs) -> bool:
+        if not self.sources:
+            return super().has_news(inputs)
+        has_new_rows = (inputs.ahead if self.reads_ahead else inputs).has_new_rows
+        return any(map(inputs.has_changed, self.upstream)) or any(map(has_new_rows, self.sources))
+
     def rows(self, inputs: Inputs) -> DataFrame:
-        return self.compute(inputs)
+        return self.compute(inputs.ahead if self.reads_ahead else inputs)
 
     def writer(self, inputs: Inputs) -> Writer:
         return self.write

@@ -2,22 +2,27 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from enum import Enum
 from functools import cache
 from graphlib import TopologicalSorter
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from seqledger.errors import WarehouseError
+from seqledger.operators.upserts import INSERT, UPDATE
+from seqledger.plans.arrival import ARRIVAL_PROGRESS, Arrivals
 from seqledger.plans.load import Inputs, Load
-from seqledger.plans.model import Model, Writer
+from seqledger.plans.model import Model
+from seqledger.quality.audit import LOAD_AUDIT, LoadAudit
 from seqledger.quality.checks import RESULTS, Check, check_results
+from seqledger.sources.deliveries import Deliveries
 from seqledger.sources.tables import Sources
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.layout import TableSpec
+from seqledger.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +40,15 @@ class Upstream(Enum):
 class Warehouse:
     """The tables below one folder, and the sources that feed them.
 
-    Models are loaded one after another. Up to ``workers`` tables are compacted at the same time.
+    With ``deliveries``, the feeds are read from there, and each load takes what has arrived since
+    the last one instead of what was committed since.
     """
 
-    def __init__(self, folder: str, sources: Sources, workers: int = 8):
+    def __init__(self, folder: str, sources: Sources, deliveries: Deliveries | None = None):
         self.folder = folder
         self.sources = sources
         self.spark = sources.spark
-        self.workers = workers
+        self.deliveries = deliveries
 
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, self.folder, spec)
@@ -62,30 +68,34 @@ class Warehouse:
         load: Load,
         upstream: Upstream = Upstream.LOAD,
         full_refresh: bool = False,
+        audit: bool = False,
         on_stored: Callable[[Model], None] = lambda model: None,
-    ) -> None:
-        """Load what is new into the models, each after those that it reads.
+    ) -> dict[Model, Counter]:
+        """Load what is new into the models, each after those that it reads; count what it wrote.
 
-        A full refresh rebuilds the selected models, and no others, from the beginning. After an
-        error no further model is started; running the same load again finishes the work.
+        A full refresh rebuilds the selected models, and no others, from the beginning. With
+        ``audit``, each model's inserts are audited as they are written. After an error no further
+        model is started; running the same load again finishes the work.
         """
         self.sources = self.sources.reopened()
         loading = with_upstream(models, load) if upstream is Upstream.LOAD else list(models)
-
-        def load_model(model: Model) -> None:
+        progress = self.table(ARRIVAL_PROGRESS)
+        arrivals = self.deliveries and Arrivals.at(load.run_time, self.deliveries, progress)
+        waits_for = {
+            model: [other for other in model.needs(load) if other in loading] for model in loading
+        }
+        written = {}
+        for model in TopologicalSorter(waits_for).static_order():
             left_out = [other for other in model.needs(load) if other not in loading]
             read_as_stored = left_out if upstream is Upstream.STORED else []
             tables = {other: self.table(other.table) for other in (*loading, *read_as_stored)}
-            from_scratch = full_refresh and model in models
-            inputs = self._inputs(model, load, tables, from_scratch)
-            write = StoredTable.replace if from_scratch else model.writer(inputs)
+            inputs = Inputs(self.sources, load, stored=tables, arrivals=arrivals)
+            if not (full_refresh and model in models):
+                inputs = _continuing(inputs, tables[model])
             input_horizons = [tables[other].required().horizon() for other in read_as_stored]
-            self._store(model, inputs, write, _next_horizon(inputs, input_horizons))
+            written[model] = _load(model, inputs, _next_horizon(inputs, input_horizons), audit)
             on_stored(model)
-
-        waits_for = {model: set(model.needs(load)).intersection(loading) for model in loading}
-        for model in TopologicalSorter(waits_for).static_order():
-            load_model(model)
+        return written
 
     def compact(self, specs: Iterable[TableSpec]) -> list[str]:
         """Rewrite what loads have scattered, changing no row; gives the folders no longer needed.
@@ -93,10 +103,8 @@ class Warehouse:
         Each table changes in one step, so a stop leaves all of them readable and whole.
         """
         tables = [self.table(spec) for spec in specs]
-        with ThreadPoolExecutor(self.workers) as pool:
-            tasks = (inheritable_thread_target(self.spark)(table.compact) for table in tables)
-            for compaction in list(map(pool.submit, tasks)):
-                compaction.result()
+        for table in tables:
+            table.compact()
         return [folder for table in tables for folder in table.superseded_folders()]
 
     def check(self, checks: Sequence[Check]) -> DataFrame:
@@ -110,27 +118,6 @@ class Warehouse:
         results.replace(self.check([check for model in models for check in model.checks()]))
         return results.read()
 
-    def _inputs(
-        self, model: Model, load: Load, stored: Mapping[Model, StoredTable], from_scratch: bool
-    ) -> Inputs:
-        table = self.table(model.table)
-        if from_scratch or not table.exists():
-            return Inputs(self.sources, load, stored=stored)
-        horizon = table.horizon()
-        if horizon is not None and horizon > load.run_time:
-            raise WarehouseError(f"{model.table.name} is already loaded up to {horizon}")
-        # A table without rows takes everything, whatever earlier loads have looked at.
-        return Inputs(self.sources, load, None if table.is_empty() else horizon, table, stored)
-
-    def _store(self, model: Model, inputs: Inputs, write: Writer, horizon: datetime | None) -> None:
-        started = time.monotonic()
-        table = self.table(model.table)
-        if model.has_input(inputs):
-            write(table, model.rows(inputs), horizon)
-        elif inputs.target is None:
-            table.replace(model.table.schema.frame(self.spark))
-        log.info("loaded %s in %.1f s", model.table.name, time.monotonic() - started)
-
 
 def with_upstream(models: Iterable[Model], load: Load) -> list[Model]:
     """The models and everything that they read, directly or not."""
@@ -140,6 +127,34 @@ def with_upstream(models: Iterable[Model], load: Load) -> list[Model]:
     return list(found)
 
 
+def _continuing(inputs: Inputs, table: StoredTable) -> Inputs:
+    """The inputs of a load that adds to what the table holds."""
+    if not table.exists():
+        return inputs
+    horizon = table.horizon()
+    if horizon is not None and horizon > inputs.load.run_time:
+        raise WarehouseError(f"{table.spec.name} is already loaded up to {horizon}")
+    # A table without rows takes everything, whatever earlier loads have looked at.
+    return replace(inputs, horizon=None if table.is_empty() else horizon, target=table)
+
+
+def _load(model: Model, inputs: Inputs, horizon: datetime | None, is_audited: bool) -> Counter:
+    started = time.monotonic()
+    table = replace(inputs.stored[model], run_time=inputs.load.run_time)
+    if not model.has_input(inputs):
+        return Counter() if inputs.target else table.replace(table.spec.schema.frame(table.spark))
+    audit = LoadAudit(table, model.checks()) if is_audited else None
+    if inputs.horizon is None or model.has_news(inputs):
+        written = model.store(audit.table if audit else table, inputs, horizon)
+    else:
+        written = table.advance(horizon)
+    if audit:
+        audit.record(written, replace(table, spec=LOAD_AUDIT))
+    outcome = (table.spec.name, time.monotonic() - started, written[INSERT], written[UPDATE])
+    log.info("loaded %s in %.1f s: %d rows inserted, %d updated", *outcome)
+    return written
+
+
 def _next_horizon(inputs: Inputs, input_horizons: list[datetime | None]) -> datetime | None:
     """A model is complete only as far as all its inputs are; a backfill moves no horizon."""
     if not inputs.load.active or None in input_horizons:

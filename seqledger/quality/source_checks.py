@@ -18,7 +18,8 @@ from seqledger.quality.checks import (
     unique,
     violations,
 )
-from seqledger.sources.feeds import ENDED_STATUSES, STARTED_STATUSES, rows_of
+from seqledger.sources.feeds import OPERATIONS, RUN_STATUSES, rows_of
+from seqledger.sources.objects import EVENT_TYPES
 from seqledger.sources.spreadsheets import latest_export
 from seqledger.sources.tables import Sources
 
@@ -77,14 +78,10 @@ RELATIONSHIP_CHECKS = {
     "alias_base": relationship(Raw("run_aliases"), "base_portal_run_id", _RUNS, "portal_run_id"),
 }
 VALUE_CHECKS = {
-    "op": accepted_values(_FILE_FEED, "op", ("I", "U", "D")),
-    "event_type": accepted_values(_FILE_FEED, "event_type", ("Created", "Deleted")),
+    "op": accepted_values(_FILE_FEED, "op", OPERATIONS),
+    "event_type": accepted_values(_FILE_FEED, "event_type", EVENT_TYPES),
     "current_flag": accepted_values(_FILE_FEED, "is_current_state", _BOOLEANS),
-    "run_status": accepted_values(
-        Raw("workflow_changes", "state"),
-        "status",
-        ("DRAFT", *STARTED_STATUSES, *ENDED_STATUSES, "RESOLVED"),
-    ),
+    "run_status": accepted_values(Raw("workflow_changes", "state"), "status", RUN_STATUSES),
     "reference_flag": accepted_values(Raw("usage_report"), "id_matches_reference", _BOOLEANS),
 }
 

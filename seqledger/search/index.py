@@ -12,18 +12,19 @@ from seqledger.errors import WarehouseError
 from seqledger.functions.sql import one_of
 from seqledger.operators.picking import aggregate
 from seqledger.sources.objects import ADDRESS
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 
 TERM = "[A-Za-z0-9]+"
 
 OBJECTS = TableSpec("path_index_objects", Schema("object_id bigint", *ADDRESS))
-# A search opens only the parts of its terms, and reads a few pages of their sorted files.
+# A search opens only the buckets of its terms, and reads a few pages of their sorted files.
 POSTINGS = TableSpec(
     "path_index_postings",
     Schema("term, object_id bigint"),
     key=("term", "object_id"),
-    divide_by="term",
+    bucket_by="term",
     sort_by=("object_id",),
 )
 
@@ -68,7 +69,7 @@ class PathIndex:
         pairs = search_words(searches)
         asked = Schema("search_text, term").frame(self.spark, pairs)
         is_asked = one_of("term", sorted({term for _, term in pairs}))
-        postings = self.postings.required().candidates(asked.select("term")).where(is_asked)
+        postings = self.postings.required().read().where(is_asked)
         weight = f"ln({self.objects.read().count()}L / count(*)) AS weight"
         weights = aggregate(postings, ["term"], weight).join(asked, "term")
         # There is at most one weight per word of the searches.

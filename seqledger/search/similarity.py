@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seqledger.files import checkpointed, written
-from seqledger.functions.sql import literal
+from seqledger.functions.sql import literal, one_of
 from seqledger.operators.picking import aggregate
 from seqledger.search.index import PathIndex, search_words
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 
 VOCABULARY = TableSpec("path_vocabulary", Schema("term, rarity double"))
 LENGTHS = TableSpec("path_vector_lengths", Schema("object_id bigint, vector_length double"))
@@ -27,6 +28,8 @@ LENGTHS = TableSpec("path_vector_lengths", Schema("object_id bigint, vector_leng
 MIN_LIKENESS = 0.6
 # Likeness is raised to this power, so that the closest spelling outweighs a rarer, remoter one.
 SHARPNESS = 4
+# Up to so many spellings are named in a filter, by which Spark opens only their buckets.
+MAX_PRUNING_TERMS = 10_000
 # Stands in when the searches have no word at all; it resembles no term.
 _NO_WORD = "'', '', array('')"
 
@@ -59,7 +62,10 @@ class PathVectors:
         """
         lengths = self.lengths.required().read()
         spellings = self.spellings(searches)
-        postings = self.index.postings.candidates(spellings.select("term"))
+        postings = self.index.postings.read()
+        terms = spellings.select("term").take(MAX_PRUNING_TERMS + 1)
+        if len(terms) <= MAX_PRUNING_TERMS:
+            postings = postings.where(one_of("term", sorted({term for (term,) in terms})))
         matches = aggregate(
             postings.join(spellings, "term"),
             ["search_text", "object_id", "word", "known_words"],

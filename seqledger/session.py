@@ -1,5 +1,6 @@
 """Spark session settings that the warehouse relies on."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,10 +18,15 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -Xms2g" + (
+    " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+)
 
-def prepare(spark: SparkSession) -> SparkSession:
+
+def prepare(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS) -> SparkSession:
     """Apply the runtime settings that the session's owner has not chosen a value for."""
-    for name, value in RUNTIME_SETTINGS.items():
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -54,7 +60,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+            "spark.driver.extraJavaOptions": _LOCAL_JAVA_OPTIONS,
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",

@@ -4,17 +4,22 @@ A column ``x_ref`` holds the ``record_id`` of rows of source table ``x`` in the
 be changed by an update, so a reference stands for every id that its target ever had.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from seqledger.functions.cells import clean, filled
-from seqledger.functions.sql import literal
+from seqledger.functions.sql import literal, one_of
 from seqledger.operators.picking import aggregate
 
 # Statuses that show that a workflow run has begun, waiting included, and that it is over.
 STARTED_STATUSES = ("READY", "INITIALIZING", "QUEUED", "PREPARING_INPUTS", "RUNNING")
 ENDED_STATUSES = ("SUCCEEDED", "FAILED", "ABORTED")
+RUN_STATUSES = ("DRAFT", *STARTED_STATUSES, *ENDED_STATUSES, "RESOLVED")
+
+# Insert, update and delete.
+OPERATIONS = ("I", "U", "D")
 
 # Sort fields by which the later of two changes is the greater.
 CHANGE_ORDER = ("cdc_timestamp", "change_seq")
@@ -25,13 +30,31 @@ def rows_of(feed: DataFrame, source_table: str) -> DataFrame:
     return feed.where(f"source_table = {literal(source_table)}")
 
 
+def unpivoted(
+    feed: DataFrame, choices: list[tuple[str, list[str]]], names: Sequence[str], *columns: str
+) -> DataFrame:
+    """Each record once per choice of SQL values that is given for its source table."""
+    stacked = ", ".join(", ".join([literal(table), *values]) for table, values in choices)
+    each = f"stack({len(choices)}, {stacked}) AS (applies_to, {', '.join(names)})"
+    return (
+        feed.where(one_of("source_table", dict(choices)))
+        .selectExpr("source_table", each, *columns)
+        .where("source_table = applies_to")
+        .drop("source_table", "applies_to")
+    )
+
+
 @dataclass(frozen=True)
 class FeedId:
-    """A business id in a feed: the SQL ``value`` in rows of ``source_table``, called ``name``."""
+    """A business id in a feed: the SQL ``value`` in rows of ``source_table``, called ``name``.
+
+    If it ``counts_once``, only a record's first change is news to the records that refer to it.
+    """
 
     source_table: str
     value: str
     name: str
+    counts_once: bool = False
 
     @property
     def ref(self) -> str:
@@ -75,3 +98,5 @@ OWNER = FeedId("contact", clean("contact_id"), "owner_id")
 SEQUENCED_LIBRARY = FeedId("association", clean("library_id"), "library_id")
 SEQUENCING_RUN = FeedId("sequence", "instrument_run_id", "sequencing_run_id")
 WORKFLOW_RUN = FeedId("run", "portal_run_id", "portal_run_id")
+# A definition has no business id. Its runs only wait for it to exist.
+DEFINITION = FeedId("definition", "'known'", "definition", counts_once=True)

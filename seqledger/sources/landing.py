@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqledger import files
 from seqledger.functions.cells import strict_date
 from seqledger.functions.sql import literal
-from seqledger.operators.joins import sieved
+from seqledger.operators.affected import Affected
 from seqledger.sources.schemas import LANDING_DAY, OBJECT_CHANGES
 
 LANDING_DATE = strict_date("concat(partition_0, '-', partition_1, '-', partition_2)")
@@ -62,5 +62,4 @@ def _from_day(landed: DataFrame, first_day: date | None) -> DataFrame:
 
 
 def _not_among(records: DataFrame, landed: DataFrame) -> DataFrame:
-    known = sieved(landed.select("change_seq"), records.select("change_seq"))
-    return records.join(known, "change_seq", "left_anti")
+    return Affected.by(records, "change_seq").absent_from(landed, key_repeats=True)

@@ -18,6 +18,7 @@ IS_UPLOAD_TEST = "(endswith(object_key, '.tmp') AND ({}))".format(
     " OR ".join(f"object_key LIKE '%{ending}'" for ending in UPLOAD_TEST_ENDINGS)
 )
 
+EVENT_TYPES = ("Created", "Deleted")
 IS_DELETION = "event_type <=> 'Deleted'"
 IS_LIVE = (
     f"({lenient_boolean('is_current_state')} <=> true"

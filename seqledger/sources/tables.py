@@ -36,6 +36,7 @@ class Sources:
         self._object_landing = object_landing
         self._verify = verify
         self._opened = dict(self._given)
+        self._probed: dict[tuple[str, str], bool] = {}
         for name, rows in self._given.items():
             SOURCE_SCHEMAS[name].require(rows, name)
 
@@ -55,6 +56,13 @@ class Sources:
             return landing.changes_after(self._table(name), changed_after)
         return self._table(name)
 
+    def has_rows(self, name: str, condition: str, changed_after: datetime | None = None) -> bool:
+        """Whether any row meets the condition. However many models ask, Spark looks once."""
+        if (name, condition) not in self._probed:
+            found = self.read(name, changed_after).where(condition)
+            self._probed[name, condition] = not found.isEmpty()
+        return self._probed[name, condition]
+
     def _table(self, name: str) -> DataFrame:
         """A table's files are listed once, so all readers see the same ones."""
         if name not in self._opened:

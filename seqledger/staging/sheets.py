@@ -11,8 +11,9 @@ from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed, Model, Writer
 from seqledger.sources.schemas import LIMS_CELLS, RUN_ALIASES, SOURCE_SCHEMAS, TRACKING_CELLS
 from seqledger.sources.spreadsheets import read_sheet
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 
 LINEAGE = Schema("load_datetime timestamp_ntz, record_source")
 
@@ -32,6 +33,9 @@ class TrackingHistory(Model):
         "stage_tracking_sheet", TRACKING_CELLS + LINEAGE, key=TRACKING_CELLS.names, key_repeats=True
     )
 
+    def has_news(self, inputs: Inputs) -> bool:
+        return inputs.has_new_rows("tracking_sheet")
+
     def sightings(self, inputs: Inputs) -> DataFrame:
         return (
             inputs.exports("tracking_sheet")

@@ -11,8 +11,9 @@ from seqledger.plans.model import Computed
 from seqledger.quality.checks import accepted_values, not_null
 from seqledger.sources.schemas import USAGE_CELLS
 from seqledger.staging.sheets import LINEAGE
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 
 TYPED_CELLS = Schema(
     """quantity decimal(38,20), price_per_unit decimal(25,20), cost decimal(25,20),
@@ -85,4 +86,5 @@ STAGE_USAGE_REPORT = Computed(
         *not_null(_TABLE, "usage_hash", "load_datetime", "record_source"),
         accepted_values(_TABLE, "record_source", ["usage_report"]),
     ),
+    sources=("usage_report",),
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,11 @@ class Schema:
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
+    @property
+    def checksum(self) -> str:
+        """The same for the same columns in any order."""
+        return f"{zlib.crc32(repr(sorted(self.types.items())).encode()):08x}"
+
     def __add__(self, other: Schema) -> Schema:
         return Schema(self.ddl, other.ddl)
 

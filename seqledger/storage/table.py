@@ -1,12 +1,8 @@
-"""A warehouse table: a folder with one Parquet sub-folder, a *batch*, per write.
+"""A warehouse table: Parquet files, partitioned by the write that made them, their *batch*.
 
-A batch counts only once Spark has put its ``_SUCCESS`` marker there, so a write that stops midway
-is never seen, and no write touches a file that exists. A merge stores just the rows it inserts or
-changes; they hide the older rows of the same key when the table is read. A table has one writer at
-a time.
-
-A large table is divided into *parts* by the first digits of a hashed key column, with Spark's own
-partition folders. A lookup opens, and a compaction rewrites, only the parts that it needs.
+A batch holds just the rows that its load inserted or updated, so it is also that load's change set.
+It counts only once its ``_SUCCESS`` marker is there, and no write touches a file that exists. An
+updated row hides the older ones of its key until a compaction. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,120 +10,71 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import dropwhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seqledger import files
 from seqledger.errors import WarehouseError
-from seqledger.functions.sql import struct
-from seqledger.operators.joins import sieved, splittable, with_keys, without_keys
-from seqledger.storage.schema import Schema
-
-# A full batch supersedes the whole table, a compacted one the parts that it holds.
-FULL, COMPACTED, APPEND, MERGE = "full", "compacted", "append", "merge"
-HORIZON_FORMAT = "%Y%m%dT%H%M%S.%f"
-NO_HORIZON = "none"
-# Ends the name of a merge's part folder if all keys in it are new, so that it hides nothing.
-_NEW_KEYS = "_new"
+from seqledger.functions.sql import one_of
+from seqledger.operators.affected import Affected
+from seqledger.operators.joins import without_keys
+from seqledger.operators.upserts import INSERT, UPDATE, inserts, take_new, upserts
+from seqledger.session import configured
+from seqledger.storage.layout import BATCH, CHANGE_COLUMNS, TableSpec, bucket_count, in_catalog
 
-# A part is rewritten as one after this many merges, which bounds the cost of reading it.
-MERGES_BEFORE_COMPACTION = 32
-# A table is divided by one more digit when its parts outgrow this, which bounds a lookup's cost.
-MAX_PART_BYTES = 256 * 1024**2
-# Up to this size on disk, the keys of merged rows are broadcast and the older rows stay in place.
-MAX_BROADCAST_BYTES = 64 * 1024**2
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name, columns, key and file layout.
-
-    ``divide_by`` names a key column by whose hash the table is divided into parts, each sorted by
-    it; a column named ``*_hk`` is its own hash. ``arrives_divided`` says that loads derive the rows
-    one by one from a table that is divided alike, so that they need no shuffle.
-
-    ``cluster_by`` puts equal values into the same file, or into several if a value is too frequent
-    for one. ``sort_by`` orders each file further. ``descending_by`` instead orders the whole table,
-    nulls last. ``key_repeats`` marks a history that may hold any number of rows per key.
-    """
-
-    name: str
-    schema: Schema
-    key: tuple[str, ...] = ()
-    divide_by: str | None = None
-    arrives_divided: bool = False
-    cluster_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-    descending_by: tuple[str, ...] = ()
-    key_repeats: bool = False
-
-    def __post_init__(self) -> None:
-        if self.divide_by not in (None, *self.key):
-            raise WarehouseError(f"{self.name} can only be divided by a column of its key")
-
-    def part(self, digits: int) -> str:
-        """SQL for the part that a row belongs to."""
-        column = self.divide_by
-        hashed = column if column.endswith("_hk") else f"md5(string({column}))"
-        return f"coalesce(left({hashed}, {digits}), '{'0' * digits}')"
-
-    def lay_out(self, rows: DataFrame, digits: int, is_rewrite: bool) -> DataFrame:
-        """The rows with the declared column order and file layout, and their ``part`` if any."""
-        if self.divide_by:
-            ending = f"IF(is_new, '{_NEW_KEYS}', '')" if "is_new" in rows.columns else "''"
-            rows = rows.selectExpr(*self.schema.names, f"{self.part(digits)} || {ending} AS part")
-            if is_rewrite or not self.arrives_divided:
-                rows = rows.hint("rebalance", "part")
-            return rows.sortWithinPartitions("part", self.divide_by, *self.sort_by)
-        rows = rows.selectExpr(*self.schema.names)
-        if self.descending_by:
-            return rows.orderBy(*map(F.desc_nulls_last, self.descending_by))
-        if self.cluster_by:
-            rows = rows.hint("rebalance", *self.cluster_by)
-        order = self.cluster_by + self.sort_by
-        return rows.sortWithinPartitions(*order) if order else rows
+# Full and compacted batches supersede all before them.
+FULL, COMPACTED, CHANGES = "full", "compacted", "changes"
+_TIME_FORMAT, _NO_TIME = "%Y%m%d%H%M%S.%f", "none"
+_RUN_STAMP = f"nullif(split_part({BATCH}, '_', 3), '{_NO_TIME}')"
+_RUN_TIME = f"to_timestamp_ntz({_RUN_STAMP}, 'yyyyMMddHHmmss.SSSSSS')"
+_COUNTS = tuple(f"count_if(change_type = '{each}') AS {each}" for each in (INSERT, UPDATE))
 
 
 class Batch(NamedTuple):
-    """One finished write. Its folder is named ``number_kind_horizon_attempt``."""
+    """One finished write, named ``number_kind_runtime_horizon_buckets_schema_attempt``."""
 
-    folder: str
+    name: str
     number: int
     kind: str
+    run_time: datetime | None
     horizon: datetime | None
+    buckets: int
+    schema_checksum: str
+    change_types: list[str]
 
     @classmethod
-    def at(cls, table_folder: str, name: str) -> Batch:
-        number, kind, stamp, _ = name.split("_")
-        horizon = None if stamp == NO_HORIZON else datetime.strptime(stamp, HORIZON_FORMAT)
-        return cls(f"{table_folder}/{name}", int(number), kind, horizon)
-
-
-class Piece(NamedTuple):
-    """What one batch holds of one part. An undivided table has a single part without a name."""
-
-    folder: str
-    batch: Batch
-    part: str
-    hides: bool
+    def of(cls, folder_name: str, entries: list[str]) -> Batch:
+        name = folder_name.removeprefix(f"{BATCH}=")
+        number, kind, *stamps, buckets, checksum, _ = name.split("_")
+        times = (None if s == _NO_TIME else datetime.strptime(s, _TIME_FORMAT) for s in stamps)
+        change_types = [each for each in (INSERT, UPDATE) if f"change_type={each}" in entries]
+        return cls(name, int(number), kind, *times, int(buckets), checksum, change_types)
 
 
+@dataclass(frozen=True)
 class StoredTable:
     """Reads and writes one table below a warehouse folder.
 
     Every write takes a ``horizon``: the time up to which the table is then complete. It becomes
-    visible together with the rows, so a restarted load continues exactly where the data ends.
+    visible together with the rows, so a restarted load continues exactly where the data ends. A
+    write belongs to the load at ``run_time``, by default its horizon. It returns how many rows it
+    inserted and updated, and the SQL aggregates in ``measures``, all observed on their way out.
     """
 
-    def __init__(self, spark: SparkSession, warehouse_folder: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.folder = f"{warehouse_folder}/{spec.name}"
-        self._listed: dict[Batch, list[Piece]] = {}
+    spark: SparkSession
+    warehouse_folder: str
+    spec: TableSpec
+    run_time: datetime | None = None
+    measures: Sequence[str] = ()
+
+    @property
+    def folder(self) -> str:
+        return f"{self.warehouse_folder}/{self.spec.name}"
 
     def exists(self) -> bool:
         return bool(self._batches())
@@ -139,66 +86,69 @@ class StoredTable:
         return self
 
     def is_empty(self) -> bool:
-        pieces = self._live_pieces()
-        return not pieces if self.spec.divide_by else self._scan(pieces).isEmpty()
+        return not any(batch.change_types for batch in self._live())
+
+    def has_changed(self, since: datetime) -> bool:
+        """Whether a load at or after that run time may have changed a row."""
+        return any(batch.change_types or batch.kind == FULL for batch in self._live(since))
+
+    def was_loaded_at(self, run_time: datetime) -> bool:
+        return any(batch.run_time == run_time for batch in self._batches())
 
     def horizon(self) -> datetime | None:
         """The horizon of the last write."""
         batches = self._batches()
         return batches[-1].horizon if batches else None
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The table's rows, or only those written with a horizon at or after ``since``."""
-        pieces = self._live_pieces()
-        if since is not None:
-            pieces = [piece for piece in pieces if (piece.batch.horizon or since) >= since]
-        return self._combine(pieces)
-
-    def candidates(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that ``matching`` gives, found without shuffling the table.
-
-        ``keys`` is read more than once, so it should be stored or cheap to compute.
-        """
-        pieces = self._live_pieces()
-        if pieces and self.spec.divide_by in keys.columns:
-            parts = keys.selectExpr(self.spec.part(_digits(pieces))).distinct()
-            touched = {part for (part,) in parts.collect()}
-            pieces = [piece for piece in pieces if piece.part in touched]
-        return self._combine(pieces, keys)
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all of its columns."""
-        return with_keys(self.candidates(keys), keys).selectExpr(*self.spec.schema.names)
-
-    def replace(self, rows: DataFrame, horizon: datetime | None = None) -> None:
+    def read(self, since: datetime | None = None, among: Affected | None = None) -> DataFrame:
+        """The table's rows: all, those written at or after a run time, or those of some keys."""
+        batches = self._live(since)
+        written = self._scan(batches)
+        rows = among.among(written) if among else written
+        if any(UPDATE in batch.change_types for batch in batches[1:]):
+            updates = written.where(f"change_type = '{UPDATE}'").alias("later")
+            same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in self.spec.key)
+            hides = F.expr(f"{same_key} AND later.{BATCH} > earlier.{BATCH}")
+            rows = rows.alias("earlier").join(updates, hides, "left_anti")
+        return rows.selectExpr(*self.spec.schema.names)
+
+    def inserted(self, since: datetime) -> DataFrame:
+        """At least the rows that loads at or after that run time added, as they added them."""
+        rows = self._scan(self._live(since)).where(f"change_type = '{INSERT}'")
+        return rows.selectExpr(*self.spec.schema.names)
+
+    def change_sets(self) -> DataFrame:
+        """What each load wrote, with its ``run_time``, ``change_type`` and ``changed_columns``."""
+        loaded = [batch._replace(buckets=0) for batch in self._batches() if batch.kind != COMPACTED]
+        return self._scan(loaded).selectExpr(f"* EXCEPT ({BATCH})", f"{_RUN_TIME} AS run_time")
+
+    def advance(self, horizon: datetime | None) -> Counter:
+        """Note that a load had nothing to write."""
+        return self._write(CHANGES, None, horizon)
+
+    def replace(self, rows: DataFrame, horizon: datetime | None = None) -> Counter:
         """Make the rows the whole table. This is also the way to change its declaration."""
         self.spec.schema.require(rows, self.spec.name)
-        self._write(FULL, rows, horizon)
+        return self._write(FULL, inserts(rows), horizon)
 
-    def append(self, rows: DataFrame, horizon: datetime | None = None) -> None:
+    def append(self, rows: DataFrame, horizon: datetime | None = None) -> Counter:
         """Add all the rows."""
         self._refuse_drift(rows)
-        self._write(APPEND, rows, horizon)
+        return self._write(CHANGES, inserts(rows), horizon)
 
     def append_unseen(
         self, rows: DataFrame, horizon: datetime | None = None, among: str | None = None
-    ) -> None:
+    ) -> Counter:
         """Add the rows whose key is not stored yet; nulls in a key equal each other.
 
         ``among`` is a condition that every stored row with one of these keys is known to meet.
         """
         self._refuse_drift(rows)
-        if self.exists():
-            if among:
-                stored = self.read().where(among)
-            else:
-                rows = files.checkpointed(rows)
-                stored = self.candidates(rows.selectExpr(*self.spec.key))
-            keys = stored.selectExpr(*self.spec.key)
-            if self.spec.key_repeats:
-                keys = splittable(keys.distinct())
-            rows = without_keys(rows, keys)
-        self._write(APPEND, rows, horizon)
+        if among:
+            rows = without_keys(rows, self.read().where(among).select(*self.spec.key))
+        elif not self.is_empty():
+            rows = Affected.by(rows, *self.spec.key).absent_from(self.read(), self.spec.key_repeats)
+        return self._write(CHANGES, inserts(rows), horizon)
 
     def merge(
         self,
@@ -206,160 +156,103 @@ class StoredTable:
         horizon: datetime | None = None,
         update: Mapping[str, str] | None = None,
         when: str = "true",
-    ) -> None:
+    ) -> Counter:
         """Insert the rows with a new key and update the others. Keys are unique and filled.
 
-        By default a matched row is replaced whole. Otherwise ``update`` maps the columns to change
-        to SQL over ``old`` and ``new``, applied where the condition ``when`` holds.
+        By default a matched row is replaced whole; ``upserts`` explains the other arguments.
         """
         self._refuse_drift(rows)
-        exists = self.exists()
-        if exists and update is not None:
-            rows = self._changed_rows(files.checkpointed(rows), update, when)
-        self._write(MERGE if exists else FULL, rows, horizon)
-        self.compact(beyond=MERGES_BEFORE_COMPACTION)
+        if self.is_empty():
+            return self._write(CHANGES, inserts(rows), horizon)
+        key = self.spec.key
+        offered = Affected.by(rows, *key)
+        if not offered.count:
+            return self.advance(horizon)
+        update = update or take_new(*self.spec.schema.without(*key).names)
+        changes = upserts(offered.rows, self.read(among=offered), key, update, when)
+        return self._write(CHANGES, changes, horizon)
 
     def compact(self, beyond: int = 1) -> None:
-        """Rewrite each part that lies in more than ``beyond`` batches, keeping rows and horizon."""
-        pieces = self._live_pieces()
-        n_batches = Counter(part for part, _ in {(each.part, each.batch) for each in pieces})
-        crowded = [piece for piece in pieces if n_batches[piece.part] > beyond]
-        if crowded:
-            rows = self._combine(crowded)
+        """Rewrite the table if it lies in over ``beyond`` batches, or is due other buckets."""
+        live = self._live()
+        filled = [batch for batch in live if batch.change_types]
+        if len(filled) > beyond or (filled and filled[0].buckets != self._buckets_due):
+            rows = self.read()
             self._refuse_drift(rows)
-            kind = FULL if crowded == pieces else COMPACTED
-            self._write(kind, rows, self.horizon(), _digits(pieces))
+            run_time = max(filter(None, (batch.run_time for batch in filled)), default=None)
+            replace(self, run_time=run_time)._write(COMPACTED, inserts(rows), live[-1].horizon)
 
     def superseded_folders(self) -> list[str]:
-        """Batches that no read needs any more. Removing them is left to the storage's owner."""
-        needed = {piece.batch for piece in self._live_pieces()}
-        return [batch.folder for batch in self._batches()[:-1] if batch not in needed]
-
-    def _changed_rows(self, rows: DataFrame, update: Mapping[str, str], when: str) -> DataFrame:
-        key, names = self.spec.key, self.spec.schema.names
-        stored = self.candidates(rows.selectExpr(*key)).selectExpr("*", "true AS matched")
-        before, after = struct(f"old.{name}" for name in update), struct(update.values())
-        values = (
-            f"IF(matched, {update.get(name, f'old.{name}')}, new.{name}) AS {name}"
-            for name in names
-            if name not in key
-        )
-        return (
-            rows.alias("new")
-            .join(stored.alias("old"), list(key), "left")
-            .where(f"matched IS NULL OR (({when}) AND {before} <> {after})")
-            .selectExpr(*key, *values, "matched IS NULL AS is_new")
-        )
-
-    def _combine(self, pieces: list[Piece], keys: DataFrame | None = None) -> DataFrame:
-        """The pieces' rows, except those whose key a later merge has written again.
-
-        With ``keys``, most rows that agree with none of them are left out. A merged row hides an
-        older one whatever its other columns have become, so those never keep it from doing so.
-        """
-        wanted = keys.columns if keys is not None else []
-        name = f"substring_index(_metadata.file_path, '/', {-3 if self.spec.divide_by else -2})"
-        number = f"int(substring_index({name}, '_', 1)) AS batch"
-
-        def scan(some: list[Piece], sieve: list[str], *columns: str) -> DataFrame:
-            rows = self._scan(some).selectExpr(*columns)
-            return sieved(rows, keys.select(*sieve)) if sieve else rows
-
-        last_merge = {piece.part: piece.batch.number for piece in pieces if piece.hides}
-        older = [each for each in pieces if each.batch.number < last_merge.get(each.part, 0)]
-        newest = scan(sorted(set(pieces).difference(older)), wanted, "*")
-        if not older:
-            return newest
-        merges, key = [piece for piece in pieces if piece.hides], self.spec.key
-        later = scan(merges, [name for name in wanted if name in key], *key, number).alias("later")
-        if self._size(merges) <= MAX_BROADCAST_BYTES:
-            later = F.broadcast(later)
-        same_key = " AND ".join(f"later.{name} = earlier.{name}" for name in key)
-        hides = F.expr(f"{same_key} AND later.batch > earlier.batch")
-        kept = scan(older, wanted, "*", number).alias("earlier").join(later, hides, "left_anti")
-        return newest.unionByName(kept.drop("batch"))
-
-    def _scan(self, pieces: list[Piece]) -> DataFrame:
-        if not pieces:
-            return self.spec.schema.frame(self.spark)
-        reader = self.spark.read.schema(self.spec.schema.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(*map(files.verbatim, self._folders(pieces)))
-
-    def _size(self, pieces: list[Piece]) -> int:
-        return sum(files.size_in_bytes(self.spark, folder) for folder in self._folders(pieces))
-
-    def _folders(self, pieces: list[Piece]) -> list[str]:
-        """The fewest folders that hold exactly these pieces."""
-        n_pieces = Counter(piece.batch for piece in pieces)
-        whole = {batch for batch in n_pieces if n_pieces[batch] == len(self._pieces(batch))}
-        return sorted({(each.batch if each.batch in whole else each).folder for each in pieces})
+        """Batches that only ``change_sets`` still reads. Removing them is left to their owner."""
+        replaced = self._batches()[: -len(self._live())]
+        return [self._folder_of(batch.name) for batch in replaced]
+
+    @property
+    def _buckets_due(self) -> int:
+        return bucket_count(self.spark) if self.spec.bucket_by else 0
+
+    def _folder_of(self, batch_name: str) -> str:
+        return f"{self.folder}/{BATCH}={batch_name}"
+
+    def _scan(self, batches: list[Batch]) -> DataFrame:
+        columns = self.spec.schema + CHANGE_COLUMNS
+        filled = {batch.name: batch.change_types for batch in batches if batch.change_types}
+        if not filled:
+            return columns.frame(self.spark)
+        if not (self.spec.bucket_by and batches[0].buckets):
+            folders = (files.verbatim(self._folder_of(name)) for name in filled)
+            reader = self.spark.read.schema(columns.ddl).option("basePath", self.folder)
+            return reader.parquet(*folders)
+        table = in_catalog(self.spark, self.spec, self.folder, batches[0].buckets)
+        parts = (f"PARTITION ({BATCH}='{n}', change_type='{t}')" for n in filled for t in filled[n])
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(parts)}")
+        return self.spark.table(table).where(one_of(BATCH, filled))
+
+    def _write(self, kind: str, changes: DataFrame | None, horizon: datetime | None) -> Counter:
+        last = (self._batches() or [None])[-1]
+        buckets = last.buckets if last and kind == CHANGES else self._buckets_due
+        times = (self.run_time or horizon, horizon)
+        stamps = (time.strftime(_TIME_FORMAT) if time else _NO_TIME for time in times)
+        number, attempt = f"{last.number + 1 if last else 1:08d}", uuid.uuid4().hex[:8]
+        name = "_".join([number, kind, *stamps, str(buckets), self.spec.schema.checksum, attempt])
+        counts = Counter() if changes is None else self._save(changes, name, kind, buckets)
+        files.mark_finished(self.spark, self._folder_of(name))
+        return counts
+
+    def _save(self, changes: DataFrame, name: str, kind: str, buckets: int) -> Counter:
+        """Measures are taken in the last stage, where a task that is rerun counts only once."""
+        marks = ("changed_columns", f"'{name}' AS {BATCH}", "change_type")
+        rows = changes.selectExpr(*self.spec.schema.names, *marks)
+        rows = self.spec.distribute(rows, buckets, kind == COMPACTED)
+        measured = Observation()
+        rows = rows.observe(measured, *map(F.expr, (*_COUNTS, *self.measures)))
+        if buckets:
+            by_bucket = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+            with configured(rows.sparkSession, by_bucket):
+                rows.write.insertInto(in_catalog(self.spark, self.spec, self.folder, buckets))
+        else:
+            writer = rows.drop(BATCH).sortWithinPartitions("change_type", *self.spec.order).write
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.parquet(self._folder_of(name), partitionBy="change_type")
+        return Counter(measured.get)
 
     def _refuse_drift(self, rows: DataFrame) -> None:
         self.spec.schema.require(rows, self.spec.name)
-        for piece in self._live_pieces()[-1:]:
-            stored = self.spark.read.parquet(files.verbatim(piece.folder))
-            self.spec.schema.require(stored, f"stored {self.spec.name}")
-
-    def _write(self, kind: str, rows: DataFrame, horizon: datetime | None, digits: int = 0) -> None:
-        """Store a batch. A rewrite of stored rows names the ``digits`` to divide them by."""
-        batches = self._batches()
-        number = max((batch.number for batch in batches), default=0) + 1
-        stamp = horizon.strftime(HORIZON_FORMAT) if horizon else NO_HORIZON
-        folder = f"{self.folder}/{number:08d}_{kind}_{stamp}_{uuid.uuid4().hex[:8]}"
-        is_rewrite, digits = digits > 0, digits or _digits(self._pieces_since_full(batches))
-        writer = self.spec.lay_out(rows, digits, is_rewrite).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy="part" if self.spec.divide_by else None)
-        if self.spec.divide_by:
-            size, needed = self._size(self._live_pieces()), digits
-            while size > MAX_PART_BYTES * 16**needed:
-                needed += 1
-            if needed > digits:
-                self._write(FULL, self.read(), horizon, needed)
+        live = self._live()
+        if live and bool(live[0].buckets) != bool(self.spec.bucket_by):
+            raise WarehouseError(f"{self.folder} is not bucketed as declared; refresh it in full")
+        for batch in live:
+            if batch.change_types and batch.schema_checksum != self.spec.schema.checksum:
+                stored = self.spark.read.parquet(files.verbatim(self._folder_of(batch.name)))
+                stored = stored.drop(*CHANGE_COLUMNS.names)
+                self.spec.schema.require(stored, f"stored {self.spec.name}")
 
     def _batches(self) -> list[Batch]:
-        names = files.finished_subfolders(self.spark, self.folder)
-        return [Batch.at(self.folder, name) for name in names]
-
-    def _pieces(self, batch: Batch) -> list[Piece]:
-        """A finished batch never changes, so it is listed once."""
-        if batch not in self._listed:
-            self._listed[batch] = _pieces_in(batch, files.names_in(self.spark, batch.folder))
-        return self._listed[batch]
-
-    def _pieces_since_full(self, batches: list[Batch]) -> list[Piece]:
-        start = max((batch.number for batch in batches if batch.kind == FULL), default=0)
-        return [piece for each in batches if each.number >= start for piece in self._pieces(each)]
-
-    def _live_pieces(self) -> list[Piece]:
-        """For each part, its last rewrite and everything after it, oldest first."""
-        pieces = self._pieces_since_full(self._batches())
-        if any(bool(piece.part) != bool(self.spec.divide_by) for piece in pieces):
-            raise WarehouseError(f"{self.folder} is not divided as declared; refresh it in full")
-        starts = {each.part: each.batch.number for each in pieces if each.batch.kind == COMPACTED}
-        return [piece for piece in pieces if piece.batch.number >= starts.get(piece.part, 0)]
-
-
-def _pieces_in(batch: Batch, names: list[str]) -> list[Piece]:
-    is_merge = batch.kind == MERGE
-    if any(name.endswith(".parquet") for name in names):
-        return [Piece(batch.folder, batch, "", is_merge)]
-    return [
-        Piece(
-            f"{batch.folder}/{name}",
-            batch,
-            name.removeprefix("part=").removesuffix(_NEW_KEYS),
-            is_merge and not name.endswith(_NEW_KEYS),
-        )
-        for name in names
-        if name.startswith("part=")
-    ]
-
-
-def _digits(pieces: Sequence[Piece]) -> int:
-    return max([1, *(len(piece.part) for piece in pieces)])
-
-
-def take_new(*columns: str) -> dict[str, str]:
-    """The ``update`` of a merge that copies these columns from the incoming row."""
-    return {column: f"new.{column}" for column in columns}
+        listing = files.finished_contents(self.spark, self.folder, f"{BATCH}=*")
+        return [Batch.of(name, entries) for name, entries in listing.items()]
+
+    def _live(self, since: datetime | None = None) -> list[Batch]:
+        batches = self._batches()
+        start = max((at for at, batch in enumerate(batches) if batch.kind != CHANGES), default=0)
+        since = since or datetime.min
+        return list(dropwhile(lambda batch: (batch.run_time or since) < since, batches[start:]))

@@ -7,25 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seqledger.files import checkpointed
-from seqledger.operators.joins import splittable, with_keys
-from seqledger.session import prepare
+from seqledger.operators.affected import Affected
+from seqledger.operators.picking import aggregate
+from seqledger.session import RUNTIME_SETTINGS, prepare
 from seqledger.sources.feeds import FeedId
 from seqledger.sources.schemas import SOURCE_SCHEMAS
+from seqledger.storage.layout import JOIN_IN_PLACE, TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
-# A stream appends far more often than a nightly load, so it compacts its tables by itself.
-APPENDS_BEFORE_COMPACTION = 100
+# A stream writes far more often than a nightly load, so it compacts its tables by itself.
+WRITES_BEFORE_COMPACTION = 100
 
 
 class Follower(ABC):
     """Keeps one table up to date from the Parquet files that land for one feed.
 
     Records can be weeks late, so there is no watermark, and what has to be remembered lives in
-    tables rather than in Spark's state store, where a hot key could not be split. Each table is
-    divided by the column that batches look up, so a batch opens only the parts of its own keys.
+    tables rather than in Spark's state store, where a hot key could not be split. A batch cuts each
+    table down to its own keys before anything is shuffled, and writes only the rows that change.
     Spark may deliver a batch twice after a crash; absorbing it again changes nothing.
     """
 
@@ -33,7 +35,7 @@ class Follower(ABC):
     spec: TableSpec
 
     def __init__(self, spark: SparkSession, warehouse_folder: str):
-        self.spark = prepare(spark)
+        self.spark = prepare(spark, RUNTIME_SETTINGS | JOIN_IN_PLACE)
         self.warehouse_folder = warehouse_folder
         self.table = StoredTable(spark, warehouse_folder, self.spec)
         self.tables = [self.table]
@@ -42,16 +44,24 @@ class Follower(ABC):
     def absorb(self, batch: DataFrame) -> None:
         """Bring the table up to date with some records. Neither order nor repeats matter."""
 
+    def source(self, landing_folder: str, files_per_batch: int | None) -> DataFrame:
+        """The stream whose batches are absorbed."""
+        return self.stream(self.feed, landing_folder, files_per_batch)
+
+    def stream(self, feed: str, folder: str, files_per_batch: int | None) -> DataFrame:
+        """A feed's files as they land in a folder."""
+        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[feed].ddl)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder)
+
     def start(
         self, landing_folder: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Resume from the saved progress. Without an interval, stop when all files are read."""
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[self.feed].ddl)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            reader.parquet(landing_folder)
+            self.source(landing_folder, files_per_batch)
             .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.warehouse_folder}/progress/{self.spec.name}")
             .trigger(**trigger)
@@ -65,21 +75,21 @@ class Follower(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.absorb(batch)
         for table in self.tables:
-            table.compact(beyond=APPENDS_BEFORE_COMPACTION)
+            table.compact(beyond=WRITES_BEFORE_COMPACTION)
         log.info("%s absorbed batch %d", self.spec.name, batch_id)
 
 
 def held_table(spec: TableSpec, target: FeedId, referring: Schema) -> TableSpec:
     """What a ``JoiningFollower`` remembers: a reference with its id or with referring columns."""
     columns = Schema(target.ref, target.name) + referring
-    return TableSpec(f"{spec.name}_held", columns, key=columns.names, divide_by=target.ref)
+    return TableSpec(f"{spec.name}_held", columns, key=columns.names)
 
 
 class JoiningFollower(Follower):
     """A follower of records that refer to a ``target``, which may arrive before them or long after.
 
-    The few columns needed of both kinds of record are held in a second table. Each batch adds to
-    it, and then revisits just the references that the batch mentions.
+    The few columns needed of both kinds of record are held in a second table. Each batch reads it
+    once, for the references that the batch mentions, revisits these and adds what is new.
     """
 
     target: FeedId
@@ -95,19 +105,16 @@ class JoiningFollower(Follower):
         """The reference and the columns to hold of the batch's referring records."""
 
     @abstractmethod
-    def revisit(self, refs: DataFrame) -> None:
-        """Update the table for these references, all of whose records so far are held."""
+    def revisit(self, resolved: DataFrame) -> None:
+        """Update the table from all referring rows of some references, once per id of each."""
 
     def absorb(self, batch: DataFrame) -> None:
-        ref = self.target.ref
+        ref, name, columns = self.target.ref, self.target.name, self.held_spec.key
         both = self.referring(batch).unionByName(self.target.ids(batch), allowMissingColumns=True)
-        arrived = checkpointed(both.where(f"{ref} IS NOT NULL").distinct())
-        self.held.append_unseen(arrived)
-        self.revisit(arrived.select(ref))
-
-    def resolved(self, refs: DataFrame) -> DataFrame:
-        """The held referring rows of these references, once per id that their target has had."""
-        ref, name = self.target.ref, self.target.name
-        held = self.held.candidates(refs)
-        ids = with_keys(held.where(f"{name} IS NOT NULL").select(ref, name), refs)
-        return held.where(f"{name} IS NULL").drop(name).join(splittable(ids), ref)
+        arrived = Affected.by(both.where(f"{ref} IS NOT NULL"), ref)
+        held = self.held.read(among=arrived).selectExpr("*", "false AS is_new")
+        together = held.unionByName(arrived.rows.selectExpr("*", "true AS is_new"))
+        known = checkpointed(aggregate(together, columns, "every(is_new) AS is_new"))
+        ids = known.where(f"{name} IS NOT NULL").select(ref, name)
+        self.revisit(known.where(f"{name} IS NULL").drop(name, "is_new").join(ids, ref))
+        self.held.append(known.where("is_new").drop("is_new"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from seqledger.operators.picking import aggregate
+from seqledger.operators.upserts import take_new
 from seqledger.sources import objects
 from seqledger.sources.objects import ADDRESS, VERSION
 from seqledger.sources.schemas import OBJECT_CHANGES
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import TableSpec, take_new
 from seqledger.streaming.follower import Follower
 from seqledger.vault.hubs import HUB_OBJECT
 
@@ -20,7 +21,7 @@ class ObjectHubFollower(Follower):
         "stream_object_hub",
         Schema("s3object_hk", *ADDRESS, "first_seen timestamp_ntz, last_seen timestamp_ntz"),
         key=HUB_OBJECT.table.key,
-        divide_by=HUB_OBJECT.table.divide_by,
+        bucket_by=HUB_OBJECT.table.bucket_by,
     )
 
     def absorb(self, batch: DataFrame) -> None:
@@ -51,7 +52,7 @@ class ObjectStateFollower(Follower):
         "stream_object_current",
         Schema(*VERSION) + change + Schema("is_live boolean"),
         key=VERSION,
-        divide_by="object_key",
+        bucket_by="object_key",
     )
 
     def absorb(self, batch: DataFrame) -> None:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seqledger.business.workflow_state import RUN_END, RUN_START, STATE_RECENCY
-from seqledger.files import checkpointed
 from seqledger.functions.cells import filled
+from seqledger.functions.sql import struct
+from seqledger.operators.affected import Affected
 from seqledger.operators.picking import aggregate
 from seqledger.sources.feeds import SEQUENCED_LIBRARY, SEQUENCING_RUN, WORKFLOW_RUN, rows_of
 from seqledger.sources.schemas import WORKFLOW_CHANGES
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 from seqledger.streaming.follower import JoiningFollower, held_table
 from seqledger.vault.links import LINK_LIBRARY_SEQUENCING_RUN
 
@@ -24,15 +26,15 @@ class LibraryRunFollower(JoiningFollower):
         "stream_library_run_link",
         Schema(link.hash_key, *link.ids),
         key=(link.hash_key,),
-        divide_by=link.hash_key,
+        bucket_by=link.hash_key,
     )
     held_spec = held_table(spec, target, Schema("library_id"))
 
     def referring(self, batch: DataFrame) -> DataFrame:
         return rows_of(batch, "association").selectExpr("sequence_ref", SEQUENCED_LIBRARY.column)
 
-    def revisit(self, refs: DataFrame) -> None:
-        pairs = self.resolved(refs).where(filled("library_id")).select(*self.link.ids).distinct()
+    def revisit(self, resolved: DataFrame) -> None:
+        pairs = resolved.where(filled("library_id")).select(*self.link.ids).distinct()
         self.table.append_unseen(
             pairs.selectExpr(f"{self.link.hash_value} AS {self.link.hash_key}", "*")
         )
@@ -50,16 +52,17 @@ class WorkflowStatusFollower(JoiningFollower):
             run_end timestamp_ntz"""
         ),
         key=("portal_run_id",),
-        divide_by="portal_run_id",
+        bucket_by="portal_run_id",
     )
     state = WORKFLOW_CHANGES.only("change_seq, cdc_timestamp, status, state_timestamp")
     held_spec = held_table(spec, target, state)
-    # A run can be registered under several records, and the states of all of them count.
+    # A run can be registered under several records. The states of each are summed up here, so that
+    # a batch needs those of its own records only.
     records_spec = TableSpec(
         "stream_workflow_status_records",
-        Schema("portal_run_id, run_ref"),
+        Schema("run_ref") + spec.schema.without("run_status") + state,
         key=("portal_run_id", "run_ref"),
-        divide_by="portal_run_id",
+        bucket_by="portal_run_id",
     )
 
     def __init__(self, spark: SparkSession, warehouse_folder: str):
@@ -70,19 +73,24 @@ class WorkflowStatusFollower(JoiningFollower):
     def referring(self, batch: DataFrame) -> DataFrame:
         return rows_of(batch, "state").select("run_ref", *self.state.names)
 
-    def revisit(self, refs: DataFrame) -> None:
-        named = self.held.matching(refs).where("portal_run_id IS NOT NULL")
-        touched = checkpointed(named.select(*self.records_spec.key))
-        self.records.append_unseen(touched)
-        records = checkpointed(self.records.matching(touched.select("portal_run_id")))
-        states = self.held.candidates(records.select("run_ref")).where("portal_run_id IS NULL")
+    def revisit(self, resolved: DataFrame) -> None:
+        summaries = aggregate(
+            resolved,
+            self.records_spec.key,
+            "count(*) AS state_changes",
+            f"max_by({struct(self.state.names)}, {STATE_RECENCY}) AS latest",
+            f"{RUN_START} AS run_start",
+            f"{RUN_END} AS run_end",
+        )
+        runs = Affected.by(summaries.selectExpr("* EXCEPT (latest)", "latest.*"), "portal_run_id")
+        self.records.merge(runs.rows)
         self.table.merge(
             aggregate(
-                states.drop("portal_run_id").join(records, "run_ref"),
+                self.records.read(among=runs),
                 ["portal_run_id"],
-                "count(*) AS state_changes",
+                "sum(state_changes) AS state_changes",
                 f"max_by(status, {STATE_RECENCY}) AS run_status",
-                f"{RUN_START} AS run_start",
-                f"{RUN_END} AS run_end",
+                "min(run_start) AS run_start",
+                "max(run_end) AS run_end",
             )
         )

@@ -6,8 +6,8 @@ from seqledger.business.periods import PERIOD, revised_periods
 from seqledger.functions.cells import filled
 from seqledger.operators.picking import aggregate
 from seqledger.sources.feeds import LIBRARY, SAMPLE, rows_of
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import TableSpec
 from seqledger.streaming.follower import JoiningFollower, held_table
 
 _PAIR = ("library_id", "sample_id")
@@ -19,7 +19,7 @@ class SampleEffectivityFollower(JoiningFollower):
     feed = "metadata_changes"
     target = SAMPLE
     spec = TableSpec(
-        "stream_sample_effectivity", Schema(*_PAIR) + PERIOD, key=_PAIR, divide_by="library_id"
+        "stream_sample_effectivity", Schema(*_PAIR) + PERIOD, key=_PAIR, bucket_by="library_id"
     )
     held_spec = held_table(spec, target, Schema("library_id, effective_from timestamp_ntz"))
 
@@ -30,6 +30,6 @@ class SampleEffectivityFollower(JoiningFollower):
             "min(cdc_timestamp) AS effective_from",
         )
 
-    def revisit(self, refs: DataFrame) -> None:
-        sightings = self.resolved(refs).where(filled("library_id")).select(*_PAIR, "effective_from")
-        self.table.merge(revised_periods(sightings, self.table, *_PAIR))
+    def revisit(self, resolved: DataFrame) -> None:
+        sightings = resolved.where(filled("library_id")).select(*_PAIR, "effective_from")
+        self.table.merge(revised_periods(sightings, self.table, ["library_id"], "sample_id"))

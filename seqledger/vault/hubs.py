@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from seqledger.functions import hashing
 from seqledger.functions.cells import filled
 from seqledger.functions.sql import literal
+from seqledger.operators.upserts import take_new
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Writer
 from seqledger.quality.checks import Check, not_null, unique
 from seqledger.sources import feeds
 from seqledger.sources.objects import ADDRESS
 from seqledger.staging.sheets import LINEAGE
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec, take_new
+from seqledger.storage.table import StoredTable
 from seqledger.vault import origins
 from seqledger.vault.origins import FromOrigins, Origin, best_offers
 
@@ -90,7 +92,7 @@ class ObjectHub(Hub):
     def table(self) -> TableSpec:
         # A slash in a bucket's name could give two objects one address.
         key = (self.hash_key, "bucket")
-        return TableSpec("hub_object", self._schema, key, divide_by=self.hash_key)
+        return TableSpec("hub_object", self._schema, key, bucket_by=self.hash_key)
 
 
 def _tracked_rows(inputs: Inputs) -> DataFrame:

@@ -13,11 +13,14 @@ from seqledger.plans.model import Writer
 from seqledger.quality.checks import Check, not_null, relationship, unique
 from seqledger.sources import feeds
 from seqledger.staging.sheets import LINEAGE
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
-from seqledger.vault import hubs, origins
+from seqledger.storage.table import StoredTable
+from seqledger.vault import hubs, origins, references
 from seqledger.vault.hubs import Hub
+from seqledger.vault.join_index import JoinIndex, Reference
 from seqledger.vault.origins import REGISTER, FromOrigins, Origin, best_offers
+from seqledger.vault.references import REGISTER_INDEX, SEQUENCING_INDEX, WORKFLOW_INDEX
 
 
 class Link(FromOrigins):
@@ -73,6 +76,11 @@ def _sheet_link(name: str, owner: Hub, partner: Hub, *register: Origin) -> Link:
     return Link(name, f"{owner.entity}_{partner.entity}_hk", owner, partner, (*sheets, *register))
 
 
+def _library_pairs(index: JoinIndex, reference: Reference) -> Origin:
+    """The library id that a record holds itself, with the ids of the record that it refers to."""
+    return index.origin(reference).with_values(library_id=feeds.LIBRARY.value)
+
+
 def _portal_workflow_libraries(inputs: Inputs) -> DataFrame:
     """The libraries whose lanes each of the retired portal's workflow runs read."""
     read = inputs.sources.read
@@ -85,25 +93,25 @@ LINK_LIBRARY_SAMPLE = _sheet_link(
     "link_library_sample",
     hubs.HUB_LIBRARY,
     hubs.HUB_SAMPLE,
-    REGISTER.pairs(feeds.LIBRARY, feeds.SAMPLE),
+    _library_pairs(REGISTER_INDEX, references.LIBRARY_SAMPLE),
 )
 LINK_LIBRARY_EXTERNAL_SAMPLE = _sheet_link(
     "link_library_external_sample",
     hubs.HUB_LIBRARY,
     hubs.HUB_EXTERNAL_SAMPLE,
-    REGISTER.pairs(feeds.LIBRARY, feeds.EXTERNAL_SAMPLE),
+    _library_pairs(REGISTER_INDEX, references.LIBRARY_EXTERNAL_SAMPLE),
 )
 LINK_LIBRARY_EXTERNAL_SUBJECT = _sheet_link(
     "link_library_external_subject",
     hubs.HUB_LIBRARY,
     hubs.HUB_EXTERNAL_SUBJECT,
-    REGISTER.pairs(feeds.LIBRARY, feeds.EXTERNAL_SUBJECT),
+    _library_pairs(REGISTER_INDEX, references.LIBRARY_EXTERNAL_SUBJECT),
 )
 LINK_LIBRARY_PROJECT = _sheet_link(
     "link_library_project",
     hubs.HUB_LIBRARY,
     hubs.HUB_PROJECT,
-    REGISTER.junction("library_project", feeds.LIBRARY, feeds.PROJECT),
+    REGISTER_INDEX.origin(references.LIBRARY_PROJECT),
 )
 LINK_LIBRARY_EXPERIMENT = _sheet_link(
     "link_library_experiment", hubs.HUB_LIBRARY, hubs.HUB_EXPERIMENT
@@ -116,7 +124,7 @@ LINK_PROJECT_OWNERSHIP = _sheet_link(
     "link_project_ownership",
     hubs.HUB_PROJECT,
     hubs.HUB_OWNER,
-    REGISTER.junction("project_contact", feeds.PROJECT, feeds.OWNER),
+    REGISTER_INDEX.origin(references.PROJECT_OWNER),
 )
 LINK_SAMPLE_EXTERNAL = _sheet_link(
     "link_internal_to_external_sample",
@@ -128,7 +136,7 @@ LINK_SUBJECT_EXTERNAL = _sheet_link(
     "link_internal_to_external_subject",
     hubs.HUB_INTERNAL_SUBJECT,
     hubs.HUB_EXTERNAL_SUBJECT,
-    REGISTER.junction("subject_individual", feeds.INTERNAL_SUBJECT, feeds.EXTERNAL_SUBJECT),
+    REGISTER_INDEX.origin(references.SUBJECT_IDS),
 )
 LINK_LIBRARY_SEQUENCING_RUN = Link(
     "link_library_sequencing_run",
@@ -139,7 +147,7 @@ LINK_LIBRARY_SEQUENCING_RUN = Link(
         origins.RUN_SHEET,
         origins.PORTAL_LANES,
         origins.PORTAL_RUN_SHEET,
-        origins.SEQUENCING.pairs(feeds.SEQUENCED_LIBRARY, feeds.SEQUENCING_RUN),
+        _library_pairs(SEQUENCING_INDEX, references.SEQUENCED_LIBRARY),
     ),
 )
 LINK_LIBRARY_WORKFLOW_RUN = Link(
@@ -149,7 +157,7 @@ LINK_LIBRARY_WORKFLOW_RUN = Link(
     hubs.HUB_WORKFLOW_RUN,
     (
         Origin("legacy_workflow_links", _portal_workflow_libraries, legacy=True),
-        origins.WORKFLOWS.junction("association", feeds.WORKFLOW_RUN, feeds.LIBRARY),
+        WORKFLOW_INDEX.origin(references.ANALYSED_LIBRARY),
     ),
 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from seqledger.functions.cells import clean
 from seqledger.functions.sql import literal, named
-from seqledger.operators.joins import sieved, union_all
+from seqledger.operators.joins import union_all
 from seqledger.operators.picking import aggregate
 from seqledger.plans.load import Inputs, Load
 from seqledger.plans.model import Model
@@ -34,7 +34,8 @@ class Origin:
         source: The source table, which becomes the rows' ``record_source``.
         read: Gives the rows.
         values: SQL for the vault's columns, where the rows do not have them by that name.
-        staged: The staging model that ``read`` uses.
+        staged: The staging model whose rows ``read`` gives.
+        lookups: Further models in which it looks something up for them.
         legacy: The source is retired, and is read only by a legacy load.
         revisits: It may offer rows that were committed before the load's window.
     """
@@ -43,12 +44,19 @@ class Origin:
     read: Callable[[Inputs], DataFrame]
     values: Mapping[str, str] = field(default_factory=dict)
     staged: Model | None = None
+    lookups: tuple[Model, ...] = ()
     legacy: bool = False
     revisits: bool = False
 
     def takes_part(self, load: Load) -> bool:
         return load.legacy if self.legacy else load.active
 
+    def has_news(self, inputs: Inputs) -> bool:
+        """A retired source is read whole whenever it takes part."""
+        if self.legacy:
+            return True
+        return inputs.has_changed(self.staged) if self.staged else inputs.has_new_rows(self.source)
+
     def select(self, inputs: Inputs, names: Sequence[str], *more: str) -> DataFrame:
         """The rows with the named vault columns and further SQL columns."""
         columns = (named(self.values.get(name, name), name) for name in names)
@@ -68,11 +76,15 @@ class FromOrigins(Model):
     origins: Sequence[Origin]
 
     def needs(self, load: Load) -> Sequence[Model]:
-        return [each.staged for each in self.origins if each.staged and each.takes_part(load)]
+        taking_part = (origin for origin in self.origins if origin.takes_part(load))
+        return [model for each in taking_part for model in (each.staged, *each.lookups) if model]
 
     def has_input(self, inputs: Inputs) -> bool:
         return bool(self.present_origins(inputs))
 
+    def has_news(self, inputs: Inputs) -> bool:
+        return any(origin.has_news(inputs) for origin in self.present_origins(inputs))
+
     def offers(self, inputs: Inputs, names: Sequence[str]) -> DataFrame:
         """The named columns of all origins' rows, with the origin's ``source_rank`` from 1."""
         return union_all(
@@ -102,11 +114,7 @@ def best_offers(offers: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed:
-    """Origins in a feed of several source tables.
-
-    References are looked up in the whole feed. A record with the ids that it refers to is offered
-    whenever one of these parts is new, so a record that comes before its target is not lost.
-    """
+    """Origins in a feed of several source tables. Those that follow references need its index."""
 
     name: str
 
@@ -118,57 +126,6 @@ class Feed:
         """The new records that hold these ids, which belong to one source table."""
         return self.rows(ids[0].source_table).with_values(**{id_.name: id_.value for id_ in ids})
 
-    def due(self, inputs: Inputs, source_table: str, *target_tables: str) -> DataFrame:
-        """The new records, marked ``is_new``, and older ones that may refer to a changed target."""
-        changes = inputs.changes(self.name)
-        parts = [rows_of(changes, source_table).selectExpr("*", "true AS is_new")]
-        if inputs.start is not None:
-            older = (
-                rows_of(inputs.sources.read(self.name), source_table)
-                .where(f"cdc_timestamp <= {literal(inputs.start)}")
-                .selectExpr("*", "false AS is_new")
-            )
-            parts += [
-                sieved(older, rows_of(changes, table).selectExpr(f"record_id AS {table}_ref"))
-                for table in target_tables
-            ]
-        return union_all(parts)
-
-    def resolved(self, source_table: str, *targets: FeedId, keep: Sequence[str] = ("*",)) -> Origin:
-        """Records, once for each combination of ids that their references ever had.
-
-        Each id comes with the time since which its target has had it, as in ``sample_id_since``. If
-        only some SQL columns are to be kept, repeats are folded before the joins.
-        """
-
-        def read(inputs: Inputs) -> DataFrame:
-            due = self.due(inputs, source_table, *(target.source_table for target in targets))
-            rows = due.drop(*(target.name for target in targets))
-            if "*" not in keep:
-                rows = due.selectExpr(*keep, *(each.ref for each in targets), "is_new").distinct()
-            for target in targets:
-                ids = target.ids(inputs.sources.read(self.name), "cdc_timestamp")
-                if inputs.start is not None:
-                    ids = sieved(ids, due.select(target.ref))
-                ids = aggregate(
-                    ids,
-                    [target.ref, target.name],
-                    f"min(cdc_timestamp) AS {target.name}_since",
-                    f"bool_or({inputs.window('cdc_timestamp')}) AS {target.name}_is_new",
-                )
-                rows = rows.join(ids, target.ref)
-            return rows.where(" OR ".join(["is_new", *(f"{each.name}_is_new" for each in targets)]))
-
-        return Origin(self.name, read, revisits=True)
-
-    def pairs(self, own: FeedId, target: FeedId, *more: str) -> Origin:
-        """Each record's own id, and more SQL columns, with the ids of the record it refers to."""
-        return self.resolved(own.source_table, target, keep=(own.column, *more))
-
-    def junction(self, source_table: str, first: FeedId, second: FeedId) -> Origin:
-        """The ids that junction rows tie together."""
-        return self.resolved(source_table, first, second, keep=())
-
 
 def frozen(table: str, **values: str) -> Origin:
     """All rows of one of the retired portal's tables."""

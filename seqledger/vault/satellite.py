@@ -14,8 +14,9 @@ from seqledger.plans.load import Inputs
 from seqledger.plans.model import Writer
 from seqledger.quality.checks import Check, not_null, relationship, unique
 from seqledger.staging.sheets import LINEAGE
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import StoredTable, TableSpec
+from seqledger.storage.table import StoredTable
 from seqledger.vault.hubs import Hub
 from seqledger.vault.links import Link
 from seqledger.vault.origins import FromOrigins, Origin
@@ -77,7 +78,7 @@ class Satellite(FromOrigins):
     @cached_property
     def table(self) -> TableSpec:
         key = self.key or (self.parent.hash_key, "hash_diff")
-        return TableSpec(self.name, self.columns + self.carried, key, self.parent.table.divide_by)
+        return TableSpec(self.name, self.columns + self.carried, key, self.parent.table.bucket_by)
 
     def stamp(self, inputs: Inputs) -> str:
         """The ``load_datetime`` column."""
@@ -101,7 +102,8 @@ class Satellite(FromOrigins):
 
     def writer(self, inputs: Inputs) -> Writer:
         key_fixes_time = "hash_diff" in self.table.key and "cdc_timestamp" in self.payload.names
-        if key_fixes_time and inputs.start is not None and not self.origin.revisits:
+        may_be_old = self.origin.revisits or inputs.arrivals
+        if key_fixes_time and inputs.start is not None and not may_be_old:
             # Only rows of the same commit time can be equal, so older files need not be read.
             recent = f"cdc_timestamp > {literal(inputs.start)}"
             return partial(StoredTable.append_unseen, among=recent)

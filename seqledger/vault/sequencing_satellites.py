@@ -10,8 +10,9 @@ from seqledger.plans.load import Inputs
 from seqledger.sources import schemas
 from seqledger.sources.feeds import CHANGE_ORDER, SEQUENCED_LIBRARY, SEQUENCING_RUN, rows_of
 from seqledger.storage.schema import Schema
-from seqledger.vault import origins
+from seqledger.vault import origins, references
 from seqledger.vault.hubs import HUB_SEQUENCING_RUN, Hub
+from seqledger.vault.join_index import Reference
 from seqledger.vault.links import LINK_LIBRARY_SEQUENCING_RUN, Link
 from seqledger.vault.origins import SEQUENCING, Origin
 from seqledger.vault.satellite import CHANGE_SEQ, Satellite, last_change, prefer_empty_text
@@ -38,13 +39,17 @@ _SNAPSHOT = Schema(
 class DailySatellite(Satellite):
     """A satellite in which each day counts as one load, however many days a run catches up on."""
 
+    def has_news(self, inputs: Inputs) -> bool:
+        """The end of a day is news even if no record has come since."""
+        return True
+
     def stamp(self, inputs: Inputs) -> str:
         return "CAST(CAST(cdc_timestamp AS date) + 1 AS timestamp_ntz) AS load_datetime"
 
 
 def _last_change_of_ended_days(inputs: Inputs) -> DataFrame:
     """Only whole days are taken: a stored day is never revised, so an open one must wait."""
-    sequences = rows_of(inputs.sources.read(SEQUENCING.name), "sequence")
+    sequences = rows_of(inputs.whole(SEQUENCING.name), "sequence")
     if inputs.start is not None:
         sequences = sequences.where(f"cdc_timestamp >= {_midnight_before(inputs.start)}")
     if not inputs.load.open_ended:
@@ -59,14 +64,14 @@ def _midnight_before(moment: datetime) -> str:
     return literal(datetime.combine(moment, time.min))
 
 
-def _full_history(name: str, parent: Hub | Link, source_table: str, attributes: str) -> Satellite:
+def _full_history(name: str, parent: Hub | Link, reference: Reference, payload: str) -> Satellite:
     """Every distinct change of a table that refers to a sequencing run."""
-    origin = SEQUENCING.resolved(source_table, SEQUENCING_RUN)
+    origin = references.SEQUENCING_INDEX.origin(reference)
     return Satellite(
         name,
         parent,
         origin.with_values(library_id=SEQUENCED_LIBRARY.value),
-        schemas.SEQUENCING_CHANGES.only(f"record_id, {attributes}, op, cdc_timestamp"),
+        schemas.SEQUENCING_CHANGES.only(f"record_id, {payload}, op, cdc_timestamp"),
         fold=last_change,
         carried=CHANGE_SEQ,
     )
@@ -101,19 +106,19 @@ SAT_SEQUENCING_RUN_DAILY = DailySatellite(
 SAT_SEQUENCING_RUN_STATE = _full_history(
     "sat_sequencing_run_state",
     HUB_SEQUENCING_RUN,
-    "state",
+    references.SEQUENCING_STATE,
     "status, state_timestamp, comment_text, sequence_ref",
 )
 SAT_SEQUENCING_RUN_COMMENT = _full_history(
     "sat_sequencing_run_comment",
     HUB_SEQUENCING_RUN,
-    "comment",
+    references.SEQUENCING_COMMENT,
     "comment_text, sequence_ref, created_at, created_by, updated_at, is_deleted, target_type",
 )
 SAT_LIBRARY_RUN_ASSOCIATION = _full_history(
     "sat_library_run_association",
     LINK_LIBRARY_SEQUENCING_RUN,
-    "association",
+    references.SEQUENCED_LIBRARY,
     "association_date, status, sequence_ref",
 )
 SAT_LIBRARY_RUN_LIMS = _run_notes("sat_library_run_lims", origins.RUN_SHEET)

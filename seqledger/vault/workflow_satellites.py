@@ -1,16 +1,25 @@
 """Satellites of workflow runs."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from seqledger.functions.sql import struct
 from seqledger.operators.joins import splittable
-from seqledger.operators.picking import aggregate
+from seqledger.operators.picking import greatest_per_key
+from seqledger.operators.upserts import differs_in, is_later_by, take_new
 from seqledger.plans.load import Inputs
-from seqledger.sources.feeds import CHANGE_ORDER, WORKFLOW_RUN, rows_of
+from seqledger.plans.model import Computed
+from seqledger.quality.checks import unique
+from seqledger.sources.feeds import CHANGE_ORDER, rows_of
 from seqledger.sources.schemas import LEGACY_WORKFLOWS, WORKFLOW_CHANGES
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
+from seqledger.storage.table import StoredTable
+from seqledger.vault import references
 from seqledger.vault.hubs import HUB_WORKFLOW_RUN
 from seqledger.vault.origins import WORKFLOWS, Origin, frozen
+from seqledger.vault.references import WORKFLOW_INDEX
 from seqledger.vault.satellite import CHANGE_SEQ, Satellite, last_change
 
 DEFINITION = (
@@ -24,23 +33,38 @@ DEFINITION = (
 _RUN_ID = Schema("portal_run_id")
 
 
-def latest_definitions(feed: DataFrame) -> DataFrame:
-    """Per ``definition_ref``: its latest form, and the times of its first and its last record."""
-    return aggregate(
-        rows_of(feed, "definition"),
-        ["record_id AS definition_ref"],
-        f"max_by({struct(DEFINITION)}, {struct(CHANGE_ORDER)}) AS form",
-        "min(cdc_timestamp) AS defined_at",
-        "max(cdc_timestamp) AS changed_at",
-    ).selectExpr("definition_ref", "form.*", "defined_at", "changed_at")
+def _latest_definitions(inputs: Inputs) -> DataFrame:
+    changes = rows_of(inputs.changes(WORKFLOWS.name), "definition").where("record_id IS NOT NULL")
+    forms = changes.selectExpr("record_id AS definition_ref", *DEFINITION, *CHANGE_ORDER)
+    latest = greatest_per_key(forms, ["definition_ref"], CHANGE_ORDER)
+    return latest.selectExpr("*", inputs.load.stamp)
+
+
+# The latest form of each workflow definition, and the load that last changed that form.
+_DEFINITIONS = TableSpec(
+    "workflow_definitions",
+    Schema("definition_ref, load_datetime timestamp_ntz", *DEFINITION)
+    + WORKFLOW_CHANGES.only("cdc_timestamp, change_seq"),
+    key=("definition_ref",),
+)
+_REDEFINED = take_new(*DEFINITION, *CHANGE_ORDER) | {
+    "load_datetime": f"IF({differs_in(*DEFINITION)}, new.load_datetime, old.load_datetime)"
+}
+WORKFLOW_DEFINITIONS = Computed(
+    _DEFINITIONS,
+    _latest_definitions,
+    write=partial(StoredTable.merge, update=_REDEFINED, when=is_later_by(*CHANGE_ORDER)),
+    tests=(unique(_DEFINITIONS, "definition_ref"),),
+    sources=(WORKFLOWS.name,),
+    reads_ahead=True,
+)
+_RUNS = WORKFLOW_INDEX.origin(references.DEFINED_RUN)
 
 
 def _defined_runs(inputs: Inputs) -> DataFrame:
     """Run records with the latest form of their definition. Those without one wait for it."""
-    definitions = latest_definitions(inputs.sources.read(WORKFLOWS.name))
-    runs = WORKFLOWS.due(inputs, "run", "definition").drop(*DEFINITION)
-    is_due = f"is_new OR {inputs.window('defined_at')}"
-    return runs.join(splittable(definitions), "definition_ref").where(is_due)
+    definitions = inputs.read(WORKFLOW_DEFINITIONS).select("definition_ref", *DEFINITION)
+    return _RUNS.read(inputs).join(splittable(definitions), "definition_ref")
 
 
 def _full_history(name: str, origin: Origin, attributes: str) -> Satellite:
@@ -57,18 +81,18 @@ def _full_history(name: str, origin: Origin, attributes: str) -> Satellite:
 
 SAT_WORKFLOW_RUN_DETAIL = _full_history(
     "sat_workflow_run_detail",
-    Origin(WORKFLOWS.name, _defined_runs, revisits=True),
+    replace(_RUNS, read=_defined_runs, lookups=(WORKFLOW_DEFINITIONS,)),
     f"""execution_id, workflow_run_name, comment_text, analysis_run_id, definition_ref,
     {", ".join(DEFINITION)}""",
 )
 SAT_WORKFLOW_RUN_STATE = _full_history(
     "sat_workflow_run_state",
-    WORKFLOWS.resolved("state", WORKFLOW_RUN),
+    WORKFLOW_INDEX.origin(references.WORKFLOW_STATE),
     "status, state_timestamp, comment_text, payload_id, run_ref",
 )
 SAT_WORKFLOW_RUN_COMMENT = _full_history(
     "sat_workflow_run_comment",
-    WORKFLOWS.resolved("comment", WORKFLOW_RUN),
+    WORKFLOW_INDEX.origin(references.WORKFLOW_COMMENT),
     """comment_text, created_at, created_by, updated_at, is_deleted, run_ref, analysis_run_id,
     severity""",
 )

@@ -2,7 +2,9 @@
 
 import hashlib
 import itertools
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -37,6 +39,18 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def job_ids(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the Spark jobs that it ran."""
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    found += context.statusTracker().getJobIdsForGroup(group)
+
+
 def write_source(path: Path, source: str, records: Sequence[dict]) -> None:
     """Write one Parquet file of a source table. Columns that a record leaves out are null."""
     types = SOURCE_SCHEMAS[source].types
@@ -57,12 +71,16 @@ class Site:
             self.add(source)
 
     def add(self, source: str, *records: dict) -> None:
-        """Deliver a file. A feed's records are numbered, and are inserts unless they say not."""
+        """Deliver a file."""
         if source.endswith("_changes"):
-            records = [{"change_seq": next(self._numbers), "op": "I", **each} for each in records]
+            records = self.numbered(records)
         name = f"{source}.parquet/{next(self._numbers)}.parquet"
         write_source(self.source_dir / name, source, records)
 
+    def numbered(self, records: Sequence[dict]) -> list[dict]:
+        """A feed's records are numbered, and are inserts, unless they say otherwise."""
+        return [{"change_seq": next(self._numbers), "op": "I", **each} for each in records]
+
     def source(self, name: str) -> DataFrame:
         return self.warehouse.sources.reopened().read(name)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from seqledger import MODELS, Load, Sources, Upstream, Warehouse, build
-from seqledger.business.effectivity import EFFECTIVITY_SATELLITES
+from seqledger.business.effectivity import EFFECTIVITY_SATELLITES, LIBRARY_PERIODS
 from seqledger.catalog import LAYERS, select
 from seqledger.jobs import marts_sql
 from seqledger.jobs.operations import warehouse_test_suite
@@ -34,7 +34,8 @@ def contents(warehouse: Warehouse, models=MODELS, ignored=lambda model: ()) -> d
 
 def load_history(model) -> tuple[str, ...]:
     """The columns that tell which load brought a row. A period also keeps that load's source."""
-    return LINEAGE.names if model in EFFECTIVITY_SATELLITES else ("load_datetime",)
+    has_periods = model in (LIBRARY_PERIODS, *EFFECTIVITY_SATELLITES)
+    return (*LINEAGE.names, "first_load") if has_periods else ("load_datetime",)
 
 
 @pytest.mark.parametrize(
@@ -52,7 +53,7 @@ def test_marts_from_the_stored_vault_hold_the_stated_rows(built, odd_dir, mart,
     assert_matches_sql(built.read(*select([mart])), odd_dir, statement)
 
 
-@pytest.mark.parametrize("model", LAYERS["business_vault"], ids=lambda model: model.table.name)
+@pytest.mark.parametrize("model", select(["indexes", "business_vault"]), ids=lambda m: m.table.name)
 def test_deriving_a_model_gives_the_rows_that_are_stored(spark, built, odd_dir, model):
     derived = preview(spark, odd_dir).read(model).select(*model.table.schema.names)
     assert_same_rows(derived.collect(), built.read(model).collect())

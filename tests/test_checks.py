@@ -5,8 +5,8 @@ import logging
 import pytest
 
 from seqledger.quality import checks, source_checks
+from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
-from seqledger.storage.table import TableSpec
 from tests.site import day, object_change, rows
 
 CHILD = TableSpec("child", Schema("name, owner int"))

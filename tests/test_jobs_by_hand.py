@@ -10,7 +10,16 @@ from decimal import Decimal
 import pytest
 
 from seqledger.business.periods import PERIOD
-from seqledger.jobs import business, laboratory_reports, links, object_reports, quality, staging
+from seqledger.jobs import (
+    business,
+    laboratory_reports,
+    links,
+    marts,
+    object_reports,
+    operations,
+    quality,
+    staging,
+)
 from seqledger.jobs.trial import CATCH_UP_TIME as SECOND
 from seqledger.jobs.trial import GO_LIVE_TIME as FIRST
 from tests.site import day, object_change, record, rows, sha
@@ -403,3 +412,75 @@ def test_a_run_took_the_sample_that_was_in_force_then(site, result):
         ("W2", L1, day(2), "S1", "S2", True),
         ("W4", L1, day(4), "S2", "S2", False),
     ]
+
+
+def test_an_output_is_archived_only_by_a_live_copy_of_its_size(site, result):
+    outputs = {"same": 1, "other": 1, "unknown": None, "deleted": 1, "": 1}
+    for name, size in outputs.items():
+        path = f"byob-icav2/oak/analysis/qc/{RUN}/{name}"
+        site.add("object_changes", object_change(path, OLD, size_bytes=size))
+    site.add(
+        "object_changes",
+        object_change(f"v1/{RUN}/same", OLD, size_bytes=1, bucket="archive"),
+        object_change(f"v1/{RUN}/same", OLD, size_bytes=2, version_id="v2"),
+        object_change(f"v1/{RUN}/other", OLD, size_bytes=2),
+        object_change(f"v1/{RUN}/unknown", OLD),
+        object_change(f"v1/{RUN}/deleted", OLD, size_bytes=1, event_type="Deleted"),
+    )
+    assert result(object_reports.archive_coverage, "size_bytes", "archive_copies", "outcome") == [
+        (None, 1, "unconfirmed"),
+        (1, 0, "missing"),
+        (1, 1, "unconfirmed"),
+        (1, 2, "archived"),
+    ]
+
+
+@pytest.fixture
+def two_objects(site) -> str:
+    """One object that grows, gains a version and loses it, and one only in the retired index."""
+    path = f"a/{RUN}/{L2}_{L1}.bam"
+    site.add(
+        "object_changes",
+        object_change(path, OLD, size_bytes=5),
+        object_change(path, day(2), size_bytes=7),
+        object_change(path, day(3), size_bytes=9, version_id="v2", event_type="Deleted"),
+    )
+    indexed = enumerate([path, path, "old"])
+    site.add("legacy_objects", *({"id": n, "bucket": "main", "object_key": k} for n, k in indexed))
+    return path
+
+
+def test_the_catalog_counts_each_satellite_by_itself(two_objects, result):
+    shown = "library_ids history_rows last_changed version_count live_versions live_bytes"
+    assert result(marts.object_catalog, "object_key", *shown.split(), "legacy_rows") == [
+        (two_objects, f"{L1},{L2}", 3, day(3), 2, 1, 7, 2),
+        ("old", None, 0, None, 0, 0, 0, 1),
+    ]
+
+
+def test_compaction_and_a_restart_keep_every_object_row_once(two_objects, result):
+    shown = ("first_key", "model", "row_count", "revised_rows")
+    profile = result(operations.object_vault_compaction, *shown)
+    assert [row[1:] for row in profile if row[0] == sha(f"s3://main/{two_objects}")] == [
+        ("hub_object", 1, 1),
+        ("object_by_library", 2, 0),
+        ("object_by_run", 1, 0),
+        ("sat_object_current", 3, 1),
+        ("sat_object_history", 3, 0),
+        ("sat_object_legacy", 2, 0),
+    ]
+    assert result(operations.object_vault_resume) == [
+        ("by_run", FIRST, 1),
+        ("history", FIRST, 1),
+        ("history", SECOND, 2),
+        ("hub", FIRST, 1),
+    ]
+
+
+def test_a_lookback_saves_only_the_late_changes_of_its_thirty_days(site, result):
+    landed_late = {"partition_0": "2025", "partition_1": "01", "partition_2": "05"}
+    saved, lost = datetime(2024, 12, 3), datetime(2024, 12, 2)
+    late = (object_change(str(time), time, **landed_late) for time in (saved, lost))
+    site.add("object_changes", object_change("on time", OLD), *late)
+    stored = result(operations.lookback_load, "cdc_timestamp", "load_datetime")
+    assert stored == [(OLD, FIRST), (saved, SECOND)]

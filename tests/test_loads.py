@@ -6,7 +6,7 @@ from threading import get_ident
 
 import pytest
 
-from seqledger import Load, Upstream, Warehouse, WarehouseError, select
+from seqledger import Load, Upstream, WarehouseError, select
 from seqledger.sources import feeds
 from seqledger.storage.schema import Schema
 from seqledger.vault.hubs import HUB_SAMPLE
@@ -219,9 +219,8 @@ def test_a_stopped_load_is_finished_by_running_it_again(site):
     def power_cut(model):
         raise OSError("power cut")
 
-    one_at_a_time = Warehouse(site.warehouse.folder, site.warehouse.sources, workers=1)
     with pytest.raises(OSError, match="power cut"):
-        one_at_a_time.run(select(names.split()), Load(day(4)), on_stored=power_cut)
+        site.warehouse.run(select(names.split()), Load(day(4)), on_stored=power_cut)
     assert [len(site.stored(name)) for name in names.split()] == [2, 1, 1]
     site.load(names, day(4))
     for name in names.split():
@@ -254,6 +253,7 @@ def test_a_day_is_stored_only_once_it_has_ended(site):
     site.add("sequencing_changes", sequence(day(1), "STARTED"), sequence(day(2, hour=8), "FAILED"))
     site.load("sat_sequencing_run_daily", day(2, hour=12))
     site.add("sequencing_changes", sequence(day(2, hour=20), "RESOLVED"), sequence(day(4), None))
+    site.load("sat_sequencing_run_daily", day(4, hour=12))
     site.load("sat_sequencing_run_daily", day(9))
     assert site.stored("sat_sequencing_run_daily", "load_datetime", "status") == [
         (day(2), "STARTED"),

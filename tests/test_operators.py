@@ -52,6 +52,14 @@ def test_timeline_agrees_with_a_walk_through_each_key(spark, configure, settings
     assert rows(timeline.rows) == expected
 
 
+def test_timeline_carries_each_columns_latest_value_across_segments(spark, configure):
+    configure(MANY_SEGMENTS)
+    marks = ("IF(id % 70 = 5, id, NULL) AS rare", "IF(id % 3 = 0, id, NULL) AS common")
+    timeline = Timeline.of(spark.range(200).selectExpr("'hot' AS k", "id", *marks), ["k"], ["id"])
+    found = rows(timeline.latest(["rare", "common"], "latest").rows, "id", "latest.*")
+    assert found == [(n, n - (n - 5) % 70 if n >= 5 else None, n - n % 3) for n in range(200)]
+
+
 def test_timeline_spreads_a_hot_key_even_within_one_instant(spark, configure):
     configure(MANY_SEGMENTS)
     frame = spark.range(6000).selectExpr("'hot' AS name", "0 AS moment", "id")

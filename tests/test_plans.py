@@ -1,21 +1,24 @@
 """Properties of the physical plans that decide whether loads hold up on large, skewed data."""
 
 import re
+from itertools import count
 
 import pytest
 from pyspark.sql import DataFrame
 
 from seqledger import MODELS, Inputs, Load, Sources
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
-from seqledger.files import checkpointed
+from seqledger.jobs.marts import mart_lims
 from seqledger.jobs.trial import preview
-from seqledger.marts.files import MART_BAM
+from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
+from seqledger.marts.objects import OBJECT_CATALOG
+from seqledger.operators.affected import Affected
 from seqledger.operators.joins import with_keys
 from seqledger.search.index import PathIndex
 from seqledger.sources.objects import addresses
 from seqledger.vault.hubs import HUB_OBJECT
 from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY
-from tests.site import day, object_change
+from tests.site import day, job_ids, object_change
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -31,6 +34,17 @@ def plan(capsys, configure):
     return explain
 
 
+def subtrees(plan_text: str, operator: str) -> list[str]:
+    """Each of a plan's operators that fit the pattern, together with everything below it."""
+    lines = plan_text.splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines] + [0]
+    return [
+        "".join(lines[at : next(end for end in count(at + 1) if depths[end] <= depths[at])])
+        for at, line in enumerate(lines)
+        if re.search(operator, line)
+    ]
+
+
 def test_no_model_pairs_all_rows_or_leaves_the_jvm(spark, odd_dir, plan, configure):
     configure(NO_BROADCAST)
     vault = preview(spark, odd_dir)
@@ -80,11 +94,36 @@ def test_a_merged_table_is_neither_shuffled_nor_read_whole(site, plan, configure
     assert "hashpartitioning" not in plan(table.read())
     assert table.read().count() == 101
     assert len(table.read(since=day(2)).inputFiles()) == 2
-    wanted = checkpointed(table.read().where("object_key = '7'").select("s3object_hk"))
-    found = table.candidates(wanted)
-    assert not re.search(r"hashpartitioning\((?!sieve_mark)", plan(found))
+    found = table.read(among=Affected.by(table.read().where("object_key = '7'"), "s3object_hk"))
+    assert "hashpartitioning" not in plan(found)
     assert found.count() == 1
-    assert len(found.inputFiles()) <= 3
+
+
+def test_the_object_tables_are_joined_where_they_lie(site, plan, configure):
+    configure(NO_BROADCAST)
+    readers = (MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT, OBJECT_CATALOG)
+    endings = ("bam", "fastq.gz")
+    paths = [f"v1/2025010100000000/L000000{n}.{ending}" for n in range(9) for ending in endings]
+    site.add("legacy_objects", *({"id": 1, "bucket": "old", "object_key": key} for key in paths))
+    upstream = {model for reader in readers for model in reader.upstream}
+    for number in (1, 2):
+        changes = (object_change(path, day(number), size_bytes=number) for path in paths)
+        site.add("object_changes", *changes)
+        site.warehouse.run(list(upstream), Load(day(number), legacy=number == 1))
+    stored = {model: site.warehouse.table(model.table) for model in upstream}
+    inputs = Inputs(site.warehouse.sources, Load(day(2)), stored=stored)
+    assert "Exchange" not in plan(OBJECT_CATALOG.rows(inputs))
+    for reader, n_rows in zip(readers, (18, 18, 2, 36)):
+        text = plan(reader.rows(inputs))
+        joins = subtrees(text, r"SortMergeJoin \[s3object_hk")
+        assert joins and not any("Exchange" in join for join in joins)
+        assert len(reader.rows(inputs).collect()) == n_rows
+
+
+def test_the_laboratory_listing_and_its_seven_tables_need_few_jobs(spark, odd_dir):
+    with job_ids(spark) as jobs:
+        mart_lims(spark, odd_dir)
+    assert 7 < len(jobs) <= 40
 
 
 def test_search_hits_are_cut_down_before_they_are_ranked(spark, odd_dir, tmp_path, plan):

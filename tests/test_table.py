@@ -7,24 +7,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from seqledger import WarehouseError, files
-from seqledger.operators import joins
-from seqledger.storage import table as storage
+from seqledger.operators import affected
+from seqledger.operators.affected import Affected
+from seqledger.operators.upserts import take_new
+from seqledger.session import configured
+from seqledger.storage.layout import BUCKETS_SETTING, TableSpec, bucket_count, in_catalog
 from seqledger.storage.schema import Schema, SchemaDriftError
-from seqledger.storage.table import StoredTable, TableSpec, take_new
+from seqledger.storage.table import StoredTable
 from tests.site import day, rows
 
 SPEC = TableSpec("things", Schema("name, colour, size bigint"), key=("name",))
-DIVIDED = replace(SPEC, divide_by="name")
+BUCKETED = replace(SPEC, bucket_by="name")
 
 
-@pytest.fixture(params=[SPEC, DIVIDED], ids=["whole", "divided"])
+@pytest.fixture(params=[SPEC, BUCKETED], ids=["whole", "bucketed"])
 def table(spark, tmp_path, request) -> StoredTable:
     return StoredTable(spark, str(tmp_path), request.param)
 
 
 @pytest.fixture
-def divided(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path), DIVIDED)
+def bucketed(spark, tmp_path) -> StoredTable:
+    return StoredTable(spark, str(tmp_path), BUCKETED)
 
 
 @pytest.fixture
@@ -36,6 +39,10 @@ def data_files(table: StoredTable) -> set[Path]:
     return set(Path(table.folder).rglob("*.parquet"))
 
 
+def matching(table: StoredTable, keys) -> list[tuple]:
+    return rows(table.read(among=Affected.by(keys)))
+
+
 def test_a_table_that_was_never_written_is_empty_but_typed(table):
     assert not table.exists()
     assert table.horizon() is None
@@ -83,60 +90,70 @@ def test_merge_can_be_conditional(table, batch):
     assert rows(table.read()) == [("a", "red", 5), ("b", "blue", 6)]
 
 
-@pytest.mark.parametrize(("marks", "broadcast_bytes"), [(2**22, 2**26), (1, 0)])
-def test_no_size_limit_changes_a_result(table, batch, monkeypatch, marks, broadcast_bytes):
-    monkeypatch.setattr(joins, "SIEVE_MARKS", marks)
-    monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize(("filter_bytes", "broadcast_bytes"), [(0, 2**26), (2**26, 0), (0, 0)])
+def test_no_size_limit_changes_a_result(table, batch, monkeypatch, filter_bytes, broadcast_bytes):
+    monkeypatch.setattr(affected, "MAX_FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(affected, "MAX_BROADCAST_BYTES", broadcast_bytes)
     table.merge(batch(("a", "red", 1), ("b", "red", 2)))
     for size in (3, 4, 5):
         table.merge(batch(("b", "blue", size), ("c", "blue", size)), update=take_new("size"))
     assert rows(table.read()) == [("a", "red", 1), ("b", "red", 5), ("c", "blue", 5)]
-    assert rows(table.matching(batch(("b", None, None)).select("name"))) == [("b", "red", 5)]
+    assert matching(table, batch(("b", None, None)).select("name")) == [("b", "red", 5)]
 
 
 def test_a_lookup_by_a_changed_column_finds_no_old_row(table, batch):
     table.merge(batch(("a", "red", 1), ("b", "red", 2)))
     table.merge(batch(("b", "blue", 2)))
     wanted = batch(("b", "red", None))
-    assert rows(table.matching(wanted.select("colour"))) == [("a", "red", 1)]
-    assert rows(table.matching(wanted.select("name", "colour"))) == []
+    assert matching(table, wanted.select("colour")) == [("a", "red", 1)]
+    assert matching(table, wanted.select("name", "colour")) == []
 
 
-def test_compaction_rewrites_only_the_parts_that_loads_have_touched(spark, divided, batch):
+def test_compaction_leaves_one_sorted_file_per_bucket_and_can_add_buckets(spark, bucketed, batch):
     things = spark.range(200).selectExpr("string(id) AS name", "'red' AS colour", "id AS size")
-    divided.merge(things)
-    divided.merge(batch(("7", "blue", 7)), day(2))
-    before, base = rows(divided.read()), set(divided.read().inputFiles())
-    for _ in range(2):
-        divided.compact()
-    (rewritten,) = set(divided.read().inputFiles()) - base
-    names = pq.read_table(rewritten.removeprefix("file://"), columns=["name"])["name"].to_pylist()
-    assert "7" in names and names == sorted(set(names)) and len(names) < 30
-    assert (rows(divided.read()), divided.horizon()) == (before, day(2))
-    assert ["merge" in Path(folder).name for folder in divided.superseded_folders()] == [True]
-
-
-def test_a_lookup_reads_no_more_as_a_divided_table_grows(spark, divided, batch, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PART_BYTES", 20_000)
-    opened = []
-    for first, stop in ((0, 2000), (2000, 32_000)):
-        things = ("string(id) AS name", "sha2(string(id), 256) AS colour", "id AS size")
-        divided.append(spark.range(first, stop).selectExpr(*things))
-        found = divided.matching(batch(("7", None, None)).select("name"))
-        assert rows(found, "size") == [(7,)]
-        opened.append(spark.read.parquet(*found.inputFiles()).count())
-    assert divided.read().count() == 32_000
-    assert max(opened) < 200
-
-
-def test_a_table_is_divided_only_by_its_key_and_only_after_a_replacement(spark, divided, batch):
+    bucketed.merge(things)
+    bucketed.merge(batch(("7", "blue", 7)), day(2))
+    before = rows(bucketed.read())
+    for buckets in (4, 4, 9):
+        with configured(spark, {BUCKETS_SETTING: str(buckets)}):
+            bucketed.compact()
+        paths = (path.removeprefix("file://") for path in bucketed.read().inputFiles())
+        parts = [pq.ParquetFile(path).read()["name"].to_pylist() for path in paths]
+        assert len(parts) == buckets and all(names == sorted(set(names)) for names in parts)
+        assert (rows(bucketed.read()), bucketed.horizon()) == (before, day(2))
+    assert len(bucketed.superseded_folders()) == 3
+    assert not bucketed.has_changed(since=day(3))
+
+
+def test_a_lookup_by_value_opens_one_bucket(spark, bucketed):
+    things = ("string(id) AS name", "sha2(string(id), 256) AS colour", "id AS size")
+    with configured(spark, {BUCKETS_SETTING: "16"}):
+        bucketed.append(spark.range(2000).selectExpr(*things))
+    bucketed.append(spark.range(2000, 32_000).selectExpr(*things))
+    assert bucketed.read().count() == 32_000
+    (bucket,) = spark.sql("SELECT pmod(hash('7'), 16)").first()
+    others = [path for path in data_files(bucketed) if f"_{bucket:05d}." not in path.name]
+    for path in others:
+        path.write_bytes(b"made-up bytes that no reader can open")
+    assert len(others) == 2 * 15
+    assert rows(bucketed.read().where("name = '7'"), "size") == [(7,)]
+
+
+def test_a_session_with_an_empty_catalog_finds_the_buckets(spark, bucketed, batch):
+    for colour in ("red", "blue"):
+        bucketed.merge(batch(("a", colour, 1)))
+    spark.sql(f"DROP TABLE {in_catalog(spark, BUCKETED, bucketed.folder, bucket_count(spark))}")
+    assert rows(bucketed.read()) == [("a", "blue", 1)]
+
+
+def test_a_table_is_bucketed_only_by_its_key_and_only_after_a_replacement(spark, bucketed, batch):
     with pytest.raises(WarehouseError, match="column of its key"):
-        replace(SPEC, divide_by="colour")
-    StoredTable(spark, str(Path(divided.folder).parent), SPEC).append(batch(("a", "red", 1)))
-    with pytest.raises(WarehouseError, match="not divided as declared"):
-        divided.append(batch(("b", "red", 2)))
-    divided.replace(batch(("b", "red", 2)))
-    assert rows(divided.read()) == [("b", "red", 2)]
+        replace(SPEC, bucket_by="colour")
+    StoredTable(spark, str(Path(bucketed.folder).parent), SPEC).append(batch(("a", "red", 1)))
+    with pytest.raises(WarehouseError, match="not bucketed as declared"):
+        bucketed.append(batch(("b", "red", 2)))
+    bucketed.replace(batch(("b", "red", 2)))
+    assert rows(bucketed.read()) == [("b", "red", 2)]
 
 
 def test_declarations_are_understood_or_refused():
@@ -147,14 +164,15 @@ def test_declarations_are_understood_or_refused():
             Schema(declaration)
 
 
-@pytest.mark.parametrize("table", [SPEC], indirect=True)
-def test_many_merges_are_compacted_and_nothing_is_deleted(table, batch, monkeypatch):
-    monkeypatch.setattr(storage, "MERGES_BEFORE_COMPACTION", 2)
+def test_many_merges_are_compacted_and_nothing_is_deleted(table, batch):
     for number in (1, 2, 3):
         table.merge(batch(("a", "red", number), (f"n{number}", "red", 0)), day(number))
+        table.compact(beyond=2)
     assert rows(table.read(), "name", "size") == [("a", 3), ("n1", 0), ("n2", 0), ("n3", 0)]
     assert table.horizon() == day(3)
     assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
+    history = rows(table.change_sets().where("name = 'a'"), "run_time", "changed_columns")
+    assert history == [(day(1), None), (day(2), "size"), (day(3), "size")]
 
 
 def test_a_failed_write_is_never_seen(table, batch, spark):
@@ -193,8 +211,8 @@ def test_drifted_rows_are_refused_before_writing(table, batch, write, columns, o
     assert not Path(table.folder).exists()
 
 
-def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path, batch):
-    odd_place = StoredTable(spark, str(tmp_path / "ware house [1] {a,b}"), SPEC)
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path, table, batch):
+    odd_place = StoredTable(spark, str(tmp_path / "ware house [1] {a,b}"), table.spec)
     for colour in ("red", "blue"):
         odd_place.merge(batch(("a", colour, 1)))
     assert rows(odd_place.read()) == [("a", "blue", 1)]
