@@ -11,31 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqledger import catalog
 from seqledger.errors import WarehouseError
+from seqledger.functions.sql import literal
 from seqledger.jobs import (
     business,
     hubs,
     laboratory_reports,
     links,
     marts,
+    nightly,
     object_reports,
     operations,
     quality,
     satellites,
     staging,
 )
+from seqledger.plans.arrival import ARRIVAL_PROGRESS
 from seqledger.plans.load import Load
 from seqledger.plans.warehouse import TEST_RESULTS, Upstream, Warehouse
+from seqledger.quality.audit import LOAD_AUDIT
 from seqledger.quality.checks import report_failures
 from seqledger.search.index import PathIndex
 from seqledger.search.similarity import PathVectors
 from seqledger.session import build_session
+from seqledger.sources.deliveries import Deliveries
 from seqledger.sources.landing import land_changes
 from seqledger.sources.objects import addresses
+from seqledger.sources.schemas import FEEDS
 from seqledger.sources.tables import Sources
 from seqledger.streaming.objects import ObjectHubFollower, ObjectStateFollower
 from seqledger.streaming.runs import LibraryRunFollower, WorkflowStatusFollower
 from seqledger.streaming.samples import SampleEffectivityFollower
+from seqledger.streaming.withdrawals import WithdrawalFollower
 from seqledger.vault.hubs import HUB_OBJECT
+from seqledger.vault.references import JOIN_INDEXES
 
 log = logging.getLogger("seqledger")
 
@@ -46,6 +54,7 @@ JOB_MODULES = (
     satellites,
     business,
     marts,
+    nightly,
     operations,
     quality,
     object_reports,
@@ -65,8 +74,11 @@ FOLLOWERS = {
         LibraryRunFollower,
         WorkflowStatusFollower,
         SampleEffectivityFollower,
+        WithdrawalFollower,
     )
 }
+# The tables in which loads and tests keep their records.
+RECORDS = (TEST_RESULTS, LOAD_AUDIT, ARRIVAL_PROGRESS, *(index.waiting for index in JOIN_INDEXES))
 
 
 def build(arguments: Namespace) -> None:
@@ -83,8 +95,8 @@ def run(arguments: Namespace) -> None:
         open_ended=arguments.open_ended,
         lookback=timedelta(days=arguments.lookback_days),
     )
-    models = catalog.select(arguments.select)
-    _warehouse(arguments).run(models, load, Upstream(arguments.upstream), arguments.full_refresh)
+    models, upstream = catalog.select(arguments.select), Upstream(arguments.upstream)
+    _warehouse(arguments).run(models, load, upstream, arguments.full_refresh, arguments.audit)
 
 
 def test(arguments: Namespace) -> int:
@@ -104,6 +116,15 @@ def status(arguments: Namespace) -> None:
         print(f"{model.table.name}: {progress}")
 
 
+def changes(arguments: Namespace) -> None:
+    """List the rows that loads inserted into a model or updated, and which columns they changed."""
+    models = catalog.select([arguments.model])
+    if len(models) > 1:
+        raise WarehouseError(f"{arguments.model!r} matches more than one model")
+    written = _warehouse(arguments).table(models[0].table).required().change_sets()
+    _output(written.where(f"run_time >= {literal(arguments.since)}"), arguments)
+
+
 def compact(arguments: Namespace) -> None:
     """Rewrite the selected models or followed tables, and list the folders no longer needed."""
     warehouse, specs = _warehouse(arguments), {}
@@ -114,7 +135,8 @@ def compact(arguments: Namespace) -> None:
             specs |= {table.spec.name: table.spec for table in tables}
         if not followed or fnmatch.filter((model.table.name for model in catalog.MODELS), name):
             specs |= {model.table.name: model.table for model in catalog.select([name])}
-    for folder in warehouse.compact(specs.values()):
+    waiting = [index.waiting for index in JOIN_INDEXES if index.table.name in specs]
+    for folder in warehouse.compact([*specs.values(), *waiting]):
         print(folder)
 
 
@@ -122,8 +144,8 @@ def sql(arguments: Namespace) -> None:
     """Query the stored tables by name."""
     warehouse = _warehouse(arguments)
     warehouse.create_views(model.table for model in (*catalog.MODELS, *catalog.ON_DEMAND))
-    warehouse.create_views([TEST_RESULTS, *(follower.spec for follower in FOLLOWERS.values())])
-    _deliver(warehouse.spark.sql(arguments.statement), arguments)
+    warehouse.create_views([*RECORDS, *(follower.spec for follower in FOLLOWERS.values())])
+    _output(warehouse.spark.sql(arguments.statement), arguments)
 
 
 def land(arguments: Namespace) -> None:
@@ -132,6 +154,13 @@ def land(arguments: Namespace) -> None:
     land_changes(delivery, arguments.object_landing)
 
 
+def deliver(arguments: Namespace) -> None:
+    """Add a numbered delivery of each feed, for loads by arrival. Known changes are skipped."""
+    sources = Sources(_session(), arguments.sources, verify=True)
+    for feed in arguments.feeds:
+        Deliveries(sources.spark, arguments.deliveries).land(feed, sources.read(feed))
+
+
 def follow(arguments: Namespace) -> None:
     """Keep a table up to date from the files that land for its feed."""
     follower = FOLLOWERS[arguments.table](_session(), arguments.warehouse)
@@ -148,7 +177,7 @@ def search(arguments: Namespace) -> None:
     """Find objects by the words in their paths."""
     exact = PathIndex(_session(), arguments.index)
     searcher = PathVectors(exact) if arguments.loose else exact
-    _deliver(searcher.search(arguments.searches, arguments.limit), arguments)
+    _output(searcher.search(arguments.searches, arguments.limit), arguments)
 
 
 def jobs(arguments: Namespace) -> None:
@@ -163,7 +192,7 @@ def job(arguments: Namespace) -> None:
     options = {name: value for name in ("at", "warehouse") if (value := getattr(arguments, name))}
     for name in options.keys() - inspect.signature(chosen).parameters.keys():
         raise WarehouseError(f"{arguments.name} does not take --{name}")
-    _deliver(chosen(_session(), arguments.sources, **options), arguments)
+    _output(chosen(_session(), arguments.sources, **options), arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -181,9 +210,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> ArgumentParser:
     stored, loading, selecting, delivering = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
-    stored.set_defaults(sources="", object_landing=None)
+    stored.set_defaults(sources="", object_landing=None, deliveries=None)
     loading.add_argument("--sources", required=True, help="folder of the source tables")
     loading.add_argument("--object-landing", help="day folders to read the file feed from")
+    loading.add_argument("--deliveries", help="take the feeds from here, by arrival")
     loading.add_argument("--run-time", required=True, type=utc_time, help="as 2025-05-01T00:00")
     loading.add_argument("--legacy", action="store_true", help="also read the retired sources")
     selecting.add_argument("select", nargs="*", default=["*"], help="models, layers or patterns")
@@ -204,10 +234,18 @@ def _parser() -> ArgumentParser:
     options.add_argument("--legacy-only", action="store_true", help="read only retired sources")
     options.add_argument("--open-ended", action="store_true", help="take rows after the run time")
     options.add_argument("--lookback-days", type=float, default=0, help="days to read again")
+    options.add_argument("--audit", action="store_true", help="count nulls and unlisted values")
     options.add_argument("--upstream", choices=[way.value for way in Upstream], default="load")
     for command in (test, status, compact):
         add(command, stored, selecting)
     add(sql, stored, delivering).add_argument("statement")
+    options = add(changes, stored, delivering)
+    options.add_argument("model")
+    options.add_argument("--since", required=True, type=utc_time, help="the first run time to list")
+    options = add(deliver)
+    options.add_argument("feeds", nargs="+", choices=FEEDS)
+    options.add_argument("--sources", required=True, help="folder that holds the delivery")
+    options.add_argument("--deliveries", required=True, help="folder of all deliveries")
     options = add(land)
     options.add_argument("--sources", required=True, help="folder that holds the delivery")
     options.add_argument("--object-landing", required=True, help="the day folders")
@@ -244,10 +282,11 @@ def _session() -> SparkSession:
 def _warehouse(arguments: Namespace) -> Warehouse:
     landing = arguments.object_landing
     sources = Sources(_session(), arguments.sources, object_landing=landing, verify=True)
-    return Warehouse(arguments.warehouse, sources)
+    deliveries = arguments.deliveries and Deliveries(sources.spark, arguments.deliveries)
+    return Warehouse(arguments.warehouse, sources, deliveries)
 
 
-def _deliver(result: DataFrame, arguments: Namespace) -> None:
+def _output(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

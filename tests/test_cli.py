@@ -35,7 +35,7 @@ def test_a_selection_is_loaded_tested_and_queried(command):
         "mart_bam: never loaded",
     ]
     command(f"run {selection} WAREHOUSE SOURCES --run-time 2025-01-04 --legacy-only")
-    assert len(command("compact hub_object WAREHOUSE")[1].splitlines()) == 2
+    assert len(command("compact hub_object WAREHOUSE")[1].splitlines()) == 3
     assert "legacy_objects" in command("sql WAREHOUSE", "SELECT record_source FROM hub_object")[1]
 
 
@@ -68,6 +68,17 @@ def test_the_file_feed_is_landed_and_loaded_from_day_folders(command, site, tmp_
     assert site.stored("sat_object_history", "version_id") == [("v1",)]
 
 
+def test_deliveries_are_loaded_by_arrival_audited_and_their_changes_listed(command, site, tmp_path):
+    deliveries = f"--deliveries={tmp_path}/deliveries"
+    for night in ("2025-01-02", "2025-01-03"):
+        command("deliver object_changes SOURCES", deliveries)
+        command(f"run hub_object WAREHOUSE --sources none --audit --run-time {night}", deliveries)
+        site.add("object_changes", object_change("late.bam", day(1)))
+    listed = command("changes hub_object WAREHOUSE --since 2025-01-03")[1]
+    assert "late.bam" in listed and "tumor.bam" not in listed
+    assert "2025-01-03" in command("sql WAREHOUSE", "SELECT * FROM load_audit")[1]
+
+
 def test_a_feed_is_followed_and_its_table_compacted(command, site):
     landing = site.source_dir / "object_changes.parquet"
     command("follow stream_object_hub WAREHOUSE --landing", landing)

@@ -7,14 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from seqledger.cli import FOLLOWERS
+from seqledger.jobs.links_sql import WITHDRAWN_PAIRS_SQL
 from seqledger.sources.tables import Sources
+from seqledger.storage.table import StoredTable
 from seqledger.streaming.objects import ObjectHubFollower, ObjectStateFollower
 from seqledger.streaming.runs import LibraryRunFollower, WorkflowStatusFollower
 from seqledger.streaming.samples import SampleEffectivityFollower
+from seqledger.streaming.withdrawals import WithdrawalFollower
+from tests.comparing import assert_matches_sql
 from tests.site import day, object_change, record, rows, write_source
 
+OF_ONE_FEED = {name: each for name, each in FOLLOWERS.items() if each is not WithdrawalFollower}
 
-@pytest.mark.parametrize("follower_type", FOLLOWERS.values(), ids=FOLLOWERS)
+
+@pytest.mark.parametrize("follower_type", OF_ONE_FEED.values(), ids=OF_ONE_FEED)
 def test_shuffled_files_and_a_crash_give_the_table_of_one_batch(
     spark, odd_dir, tmp_path, follower_type
 ):
@@ -103,3 +109,51 @@ def test_a_late_sighting_reorders_the_periods_of_its_library(after_batches):
         ("A", "S1", day(2), datetime(9999, 12, 31), 1),
         ("A", "S2", day(1), day(2), 0),
     ]
+
+
+def test_a_withdrawn_pair_is_taken_back_and_returns(spark, site):
+    def after(*records: dict) -> list[tuple]:
+        site.add("metadata_changes", *records)
+        follower = WithdrawalFollower(spark, site.warehouse.folder)
+        follower.catch_up(str(site.source_dir))
+        return rows(follower.withdrawn(), "right_id", "first_asserted", "withdrawn_at")
+
+    def tie(name: str, number: int, op: str, **refs) -> dict:
+        return record("library_project", name, day(number), op=op, **refs)
+
+    refs = {"library_ref": "l", "project_ref": "p"}
+    library = record("library", "l", day(1), library_id="L")
+    project, renamed = (record("project", "p", day(1), project_id=name) for name in ("P", "Q"))
+    assert after(tie("first", 3, "D"), library) == []
+    assert after(tie("first", 2, "I", **refs), project) == [("P", day(2), day(3))]
+    assert after(tie("again", 4, "I", **refs)) == []
+    assert after(tie("again", 5, "D", **refs), tie("first", 1, "U", **refs), renamed) == [
+        ("P", day(1), day(5)),
+        ("Q", day(1), day(5)),
+    ]
+
+
+def test_support_is_counted_once_wherever_a_batch_stops(spark, odd_dir, tmp_path, monkeypatch):
+    for feed in WithdrawalFollower.feeds:
+        records = pq.read_table(f"{odd_dir}/{feed}.parquet").to_pylist()
+        random.Random(0).shuffle(records)
+        for part in range(3):
+            path = tmp_path / f"{feed}.parquet" / f"{part}.parquet"
+            write_source(path, feed, records[part::3] + records[:50])
+    # A batch writes pairs, ties and ids. The second stops after its pairs, then after its ties.
+    write, outcomes = StoredTable._write, iter([*"...", "!", ".", "!", *"...", *"..!", *"..."])
+
+    def unreliable(*arguments):
+        counts = write(*arguments)
+        if next(outcomes) == "!":
+            raise OSError("power cut")
+        return counts
+
+    monkeypatch.setattr(StoredTable, "_write", unreliable)
+    follower = WithdrawalFollower(spark, str(tmp_path / "warehouse"))
+    for _ in range(3):
+        with pytest.raises(Exception, match="power cut"):
+            follower.catch_up(str(tmp_path), files_per_batch=1)
+    follower.catch_up(str(tmp_path), files_per_batch=1)
+    assert_matches_sql(follower.withdrawn(), odd_dir, WITHDRAWN_PAIRS_SQL)
+    assert follower.table.read().where("support < 0").isEmpty()
