@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,39 @@ from seqledger.llm.corpus import let
 from seqledger.llm.feistel import Feistel
 
 # A character is replaced by another of its own alphabet. Each is given by its first and last.
-_ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ", "АЯ", "ая")
+_ALPHABETS = (
+    *("09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ"),
+    *("АЯ", "ая", "ΑΡ", "ΣΩ", "αρ", "σω", "άί", "όώ"),
+    *("ぁゖ", "ァヺ", "一龥", "가힣"),
+)
 _SYMBOLS = "".join(f"{first}-{last}" for first, last in _ALPHABETS)
 
-# The days from 1900 to 2099 number 73,049, which is 17 times 4,297.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+UNTREATED = "untreated"
+
+_MONTHS = """January February March April May June July August September October November
+    December""".split()
+
+# The countries of the IBAN registry, by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # A value does not begin or end in the middle of a word or of a decimal number.
 _BEGINS = r"(?<![\p{L}\p{N}])(?<!\d\.)"
@@ -31,7 +59,7 @@ class Format:
     pseudonym: Callable[[Column, Feistel], Column]
 
 
-def interleave(gaps: Column, fillings: Column) -> Column:
+def _interleave(gaps: Column, fillings: Column) -> Column:
     """The texts of two arrays in turn, as one text. There is one more gap than fillings."""
     return F.array_join(F.zip_with(gaps, fillings, lambda a, b: F.concat_ws("", a, b)), "")
 
@@ -42,7 +70,7 @@ def _symbols(value: Column) -> Column:
 
 def _in_layout(value: Column, symbols: Column) -> Column:
     """The symbols, with the value's spaces and punctuation between them."""
-    return interleave(F.split(value, f"[{_SYMBOLS}]"), F.split(symbols, ""))
+    return _interleave(F.split(value, f"[{_SYMBOLS}]"), F.split(symbols, ""))
 
 
 def _alphabet(symbol: Column) -> Column:
@@ -76,7 +104,8 @@ def _email(value: Column, cipher: Feistel) -> Column:
     """All but the top-level domain changes."""
     head = F.regexp_replace(value, r"\.[^.]*$", "")
     changed = _in_layout(head, _scramble(_symbols(head), cipher, "email"))
-    return F.concat_ws(".", changed, F.substring_index(value, ".", -1))
+    address = F.concat_ws(".", changed, F.substring_index(value, ".", -1))
+    return F.when(_symbols(F.substring_index(value, "@", 1)) != "", address)
 
 
 def _luhn_digit(digits: Column) -> Column:
@@ -118,6 +147,17 @@ def _iban(value: Column, cipher: Feistel) -> Column:
     return F.when(_iban_check(country, account) == check, _in_layout(value, number))
 
 
+def _iban_pattern() -> str:
+    """A number has its country's length, so what follows it is not taken for a part of it."""
+    forms = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        spaced = rf"(?: [A-Z\d]{{4}}){{{groups}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+        forms.append(rf"(?:{countries.replace(' ', '|')})\d\d(?:[A-Z\d]{{{length - 4}}}|{spaced})")
+    unlisted = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*forms, unlisted])})"
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     """The last ten digits change, so a number is linked with and without its country code."""
     digits = _symbols(value)
@@ -151,21 +191,70 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(changed, "."))
 
 
-def _date(pattern: str, layout: str) -> Format:
-    """A day from 1900 to 2099 becomes another, the same one in every layout."""
-    n_blocks, block = _DAY_RADICES
+def _day_classes() -> list[list[int]]:
+    """The days of the year, as 100 * month + day, in classes that every layout writes alike.
+
+    Within a class, days and months have equally many digits, and either all days could be taken
+    for a month or none. The leap day, which few years have, is a class of its own.
+    """
+    classes: dict[tuple, list[int]] = {}
+    for each in (date(2001, 1, 1) + timedelta(number) for number in range(365)):
+        looks = (each.month > 9, each.day > 9, each.day > 12)
+        classes.setdefault(looks, []).append(100 * each.month + each.day)
+    return [*classes.values(), [229]]
+
+
+def _other_day(year: Column, month: Column, day: Column, cipher: Feistel) -> Column:
+    """The year, month and day that stand for a day from 1900 to 2099; null for any other."""
+    code = 100 * month + day
+    # The years in which the day occurs: the first, their distance, and their number as a product.
+    years = F.when(code == 229, F.lit([1904, 4, 7, 7])).otherwise(F.lit([1900, 1, 20, 10]))
+    first, distance, n_blocks, block = (years[place] for place in range(4))
+    nth = F.floor((year - first) / distance)
+
+    def permuted(peers: Column) -> Column:
+        def written(new: Column) -> Column:
+            new_year = first + distance * (new[1] * block + new[2])
+            new_code = peers[new[0].cast("int")]
+            return F.array(new_year, F.floor(new_code / 100), new_code % 100).cast("array<int>")
+
+        digits = F.array(F.array_position(peers, code) - 1, F.floor(nth / block), nth % block)
+        valid = peers.isNotNull() & (year % distance == 0) & nth.between(0, n_blocks * block - 1)
+        radices = F.array(F.size(peers), n_blocks, block)
+        return F.when(valid, let(cipher.permute(digits, radices, "date"), written))
+
+    classes = F.from_json(F.lit(str(_day_classes())), "array<array<int>>")
+    return let(F.get(F.filter(classes, lambda peers: F.array_contains(peers, code)), 0), permuted)
+
+
+def _date(value: Column, cipher: Feistel) -> Column:
+    """A day becomes another of its class, the same one in every layout.
+
+    A date with slashes is read with the month first if that can be a month.
+    """
+    fields = F.regexp_extract_all(value, F.lit(r"\w+"), 0)
+    # Where the year, the month and the day stand among the fields.
+    places = (
+        F.when(value.rlike(r"^\d{4}"), F.lit([0, 1, 2]))
+        .when(value.rlike(r"^(\D|(0?\d|1[0-2])/)"), F.lit([2, 0, 1]))
+        .otherwise(F.lit([2, 1, 0]))
+    )
+
+    def read(place: Column) -> Column:
+        named = F.array_position(F.lit(_MONTHS), fields[place]).cast("int")
+        return F.coalesce(fields[place].try_cast("int"), named)
+
+    def written(new: Column) -> Column:
+        def field(old: Column, place: Column) -> Column:
+            number = new[F.array_position(places, place).cast("int") - 1]
+            digits = F.lpad(number.cast("string"), F.length(old), "0")
+            return F.when(old.isin(_MONTHS), F.lit(_MONTHS)[number - 1]).otherwise(digits)
 
-    def pseudonym(value: Column, cipher: Feistel) -> Column:
-        parts = (value.substr(layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-        day = F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(_FIRST_DAY))
-        digits = F.array(F.floor(day / block), day % block)
-        new_day = let(
-            cipher.permute(digits, F.lit([n_blocks, block]), "date"),
-            lambda new: F.date_add(F.lit(_FIRST_DAY), (new[0] * block + new[1]).cast("int")),
-        )
-        return F.when(day.between(0, n_blocks * block - 1), F.date_format(new_day, layout))
+        gaps = F.split(value, r"\w+")
+        return F.when(new.isNotNull(), _interleave(gaps, F.transform(fields, field)))
 
-    return Format("date", rf"{_BEGINS}{pattern}(?:(?=T\d)|{_ENDS})", pseudonym)
+    old = F.transform(places, read)
+    return let(let(old, lambda day: _other_day(day[0], day[1], day[2], cipher)), written)
 
 
 def _number(kind: str, pattern: str, pseudonym: Callable[[Column, Feistel], Column]) -> Format:
@@ -173,16 +262,23 @@ def _number(kind: str, pattern: str, pseudonym: Callable[[Column, Feistel], Colu
 
 
 _MAILBOX, _LABEL, _OCTET = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}", r"(?:0|[1-9]\d{0,2})"
+_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}"
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_DATES = (
+    r"\d{4}-\d\d-\d\d",
+    r"\d{4}/\d\d/\d\d",
+    r"\d\d\.\d\d\.\d{4}",
+    r"\d\d?/\d\d?/\d{4}",
+    rf"\d\d? {_MONTH} \d{{4}}",
+    rf"{_MONTH} \d\d?, \d{{4}}",
+)
 
 # Where several formats fit a value, the first in which it is valid counts.
 FORMATS = (
-    Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}", _email),
-    _number("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
-    _date(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    _date(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
-    _date(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    _date(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    _date(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
+    Format("email", _EMAIL, _email),
+    Format(UNTREATED, _EMAIL, lambda value, cipher: value),
+    _number("iban", _iban_pattern(), _iban),
+    Format("date", rf"{_BEGINS}(?:{'|'.join(_DATES)})(?:(?=T\d)|{_ENDS})", _date),
     _number("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     _number("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
     _number("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from seqledger.llm.corpus import let
 from seqledger.llm.feistel import Feistel
-from seqledger.llm.pii_formats import FORMATS, Format, interleave
+from seqledger.llm.pii_formats import FORMATS, UNTREATED, Format
 
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` with pseudonyms, ``n_replaced`` and the ``kinds`` replaced.
 
     Card numbers, IBANs, social security numbers, IPv4 addresses, dates, phone numbers and e-mail
-    addresses become other valid values of the same length and punctuation. What only looks like
-    one, such as a card number with a wrong check digit or the 30th of February, is left alone. Like
-    any permutation, this maps a value to itself once in as many times as its format has values.
+    addresses become other valid values in the same layout. What only looks like one, such as a card
+    number with a wrong check digit or the 30th of February, is left alone and hides no value that
+    overlaps it. Of overlapping valid values the first counts. Like any permutation, this maps a
+    value to itself once in as many times as its format has values. An address whose mailbox is
+    wholly in a script without an alphabet here stays, and is reported as the kind 'untreated'.
 
     Whoever has the key, or the digest of it that the query plan shows, can undo the mapping.
 
@@ -31,38 +33,68 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo ``pseudonymize``. Only a day-first date with slashes may come back as another day."""
+    """Undo ``pseudonymize``.
+
+    A card number that directly follows another group of four digits may not come back: one time in
+    ten, that group and the start of the pseudonym form a valid number of their own.
+    """
     return _rewrite(docs, Feistel(key, inverse=True), formats)
 
 
 def _rewrite(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> DataFrame:
-    pattern = "|".join(f"(?:{each.pattern})" for each in formats)
-    text = F.col("text").cast("string")
-    # Every format has a digit or an at sign, and looking for those is far cheaper.
-    matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0))
-    values = F.transform(
-        F.coalesce(matches, F.array()), lambda value: _replacement(value, cipher, formats)
-    )
+    def rewritten(line: Column) -> Column:
+        # Every format has a digit or an at sign, and looking for those is far cheaper.
+        changed = F.when(line.rlike("[0-9@]"), _rewrite_line(line, cipher, formats))
+        return changed.otherwise(_progress(line, F.array().cast("array<string>"), F.lit(0)))
+
+    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), rewritten)
     # Exploding a single element keeps the optimizer from repeating the work for each use.
-    found = docs.select("doc_id", text.alias("text"), F.explode(F.array(values)).alias("found"))
-    kinds = F.array_compact("found.kind")
-    rewritten = interleave(F.split("text", pattern), F.col("found.text"))
+    found = docs.select("doc_id", F.explode(F.array(lines)).alias("lines"))
+    kinds = F.coalesce(F.flatten("lines.kinds"), F.array())
     return found.select(
         "doc_id",
-        F.when(F.size(kinds) > 0, rewritten).otherwise(F.col("text")).alias("text"),
-        F.size(kinds).cast("long").alias("n_replaced"),
+        F.array_join("lines.text", "\n").alias("text"),
+        F.size(F.array_remove(kinds, UNTREATED)).cast("long").alias("n_replaced"),
         F.sort_array(F.array_distinct(kinds)).alias("kinds"),
     )
 
 
-def _replacement(value: Column, cipher: Feistel, formats: Sequence[Format]) -> Column:
-    """The ``kind`` and new ``text`` of a match; null and the match itself if it is not valid."""
+def _rewrite_line(line: Column, cipher: Feistel, formats: Sequence[Format]) -> Column:
+    """Cut the line wherever a value may begin, and go through the pieces from left to right."""
+    pattern = "|".join(dict.fromkeys(f"(?:{each.pattern})" for each in formats))
+    # With a space in front, the first piece is never the start of a value.
+    padded = F.concat(F.lit(" "), line)
+    values = F.array_prepend(F.regexp_extract_all(padded, F.lit(f"(?=({pattern}))"), 1), "")
+    steps = F.arrays_zip(F.split(padded, f"(?={pattern})").alias("piece"), values.alias("value"))
+
+    def advance(so_far: Column, step: Column) -> Column:
+        def past(found: Column) -> Column:
+            covered = F.when(found.isNull(), so_far["covered"]).otherwise(F.length(step["value"]))
+            rest = F.substr(step["piece"], covered + 1)
+            return _progress(
+                F.concat_ws("", so_far["text"], found["text"], rest),
+                F.array_compact(F.array_append(so_far["kinds"], found["kind"])),
+                F.greatest(covered - F.length(step["piece"]), F.lit(0)),
+            )
 
-    def entry(kind: str | None, text: Column) -> Column:
-        return F.struct(F.lit(kind).cast("string").alias("kind"), text.alias("text"))
+        is_open = (so_far["covered"] == 0) & (step["value"] != "")
+        return let(F.when(is_open, _replacement(step["value"], cipher, formats)), past)
+
+    start = _progress(F.lit(""), F.array().cast("array<string>"), covered=F.lit(1))
+    return F.aggregate(steps, start, advance)
+
+
+def _progress(text: Column, kinds: Column, covered: Column) -> Column:
+    """The new text so far, the kinds replaced, and how many coming characters are dealt with."""
+    return F.struct(text.alias("text"), kinds.alias("kinds"), covered.alias("covered"))
+
+
+def _replacement(value: Column, cipher: Feistel, formats: Sequence[Format]) -> Column:
+    """The ``kind`` and new ``text`` of a match; null if it is not valid."""
 
     def attempt(each: Format) -> Column:
         pseudonym = F.when(value.rlike(f"^(?:{each.pattern})$"), each.pseudonym(value, cipher))
-        return let(pseudonym, lambda text: F.when(text.isNotNull(), entry(each.kind, text)))
+        entry = F.struct(F.lit(each.kind).alias("kind"), pseudonym.alias("text"))
+        return let(entry, lambda found: F.when(found["text"].isNotNull(), found))
 
-    return F.coalesce(*map(attempt, formats), entry(None, value))
+    return F.coalesce(*map(attempt, formats))

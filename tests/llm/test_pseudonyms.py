@@ -1,9 +1,10 @@
 """Format-preserving pseudonyms. All keys, numbers and addresses here are made up for the test."""
 
 import itertools
+import random
 import re
 import unicodedata
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ VALUES = {
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "123-45-6789": "social_security",
     "899-01-0001": "social_security",
     "192.0.2.17": "ip_address",
@@ -28,12 +31,16 @@ VALUES = {
     "02/29/2024": "date",
     "1900/01/01": "date",
     "2099-12-31": "date",
+    "3/4/1985": "date",
+    "25/4/1985": "date",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
     "Jane.Doe+1@mail.example.org": "email",
     "jane.doe+1@mail.example.org": "email",
     "ñßé.34@example.com": "email",
+    "γιώργος@παράδειγμα.gr": "email",
+    "山田たろう@例え.jp": "email",
 }
 LOOK_ALIKES = (
     "4111111111111112",
@@ -111,6 +118,51 @@ def test_the_key_restores_every_text(spark, docs, hidden):
     assert rows(restored, "doc_id", "text") == docs
 
 
+def test_a_number_beside_a_value_does_not_hide_it(spark, pseudonyms):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    contexts = {"order 2024 {} paid": card, "{} 100 EUR": iban, "1234 5678 9012 {}": "2024-02-29"}
+    texts = [context.format(value) for context, value in contexts.items()] + ["გიორგი@example.ge"]
+    assert rows(pseudonymize(frame(spark, enumerate(texts)), KEY)) == [
+        *(
+            (number, context.format(pseudonyms[value]), 1, [VALUES[value]])
+            for number, (context, value) in enumerate(contexts.items())
+        ),
+        (3, texts[3], 0, ["untreated"]),
+    ]
+
+
+def test_cards_in_runs_of_numbers_are_those_that_a_plain_walk_finds(spark):
+    rng = random.Random(6)
+    runs = [[f"{rng.randrange(10_000):04d}" for _ in range(3 + n % 12)] for n in range(300)]
+    hidden = rows(pseudonymize(frame(spark, enumerate(map(" ".join, runs))), KEY))
+    for groups, (_, text, n_replaced, _) in zip(runs, hidden, strict=True):
+        new, at, n_cards = text.split(), 0, 0
+        while at < len(groups):
+            card, pseudonym = ("".join(each[at : at + 4]) for each in (groups, new))
+            if len(card) == 16 and passes_luhn(card):
+                assert pseudonym != card and passes_luhn(pseudonym)
+                at, n_cards = at + 4, n_cards + 1
+            else:
+                assert new[at] == groups[at]
+                at += 1
+        assert n_replaced == n_cards
+    assert sum(row[2] for row in hidden) > 100
+
+
+def test_all_dates_of_two_centuries_map_one_to_one_and_come_back(spark):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(73_049)]
+    slashed = sorted({f"{day:{layout}}" for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    texts = [*slashed, "1985-03-03", "March 3, 1985", "3 March 1985"]
+    docs = frame(spark, enumerate(texts)).repartition(8)
+    hidden = rows(pseudonymize(docs, KEY), "doc_id", "text")
+    *new_slashed, plain, named, day_first = (text for _, text in hidden)
+    assert sorted(new_slashed) == slashed
+    day = date.fromisoformat(plain)
+    assert (named, day_first) == (f"{day:%B} {day.day}, {day.year}", f"{day.day} {day:%B %Y}")
+    some = hidden[::97] + hidden[-2:]
+    assert all(texts[row[0]] == row[1] for row in rows(restore(frame(spark, some), KEY)))
+
+
 def test_each_key_and_domain_has_its_own_permutation(spark):
     radices = [3, 10, 7]
     numbers = [list(digits) for digits in itertools.product(*map(range, radices))]
