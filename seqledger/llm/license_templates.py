@@ -4,42 +4,61 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A line or paragraph that announces a licence, which is named by its SPDX identifier."""
+    """A line or paragraph that announces a licence, which is named by its SPDX identifier.
+
+    One that ``only_supports`` is also found in other licences, and counts only beside another.
+    """
 
     license: str
     text: str
+    only_supports: bool = False
 
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Words that name a family of licences, and words that make one of its members another.
+FAMILY_WORDS = """agpl apache artistic boost bsd bsl business busl cc commons eclipse epl gnu
+    gpl isc lgpl mit mozilla mpl server sspl unlicense zlib""".split()
+VARIANT_WORDS = "affero lesser nc nd noderivatives noderivs noncommercial sa sharealike".split()
+
+# The Creative Commons licences, by their short and long names.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # The names under which each licence is cited.
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
     "Apache-2.0": ("Apache License, Version 2.0",),
+    "Artistic-2.0": ("Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "BUSL-1.1": ("Business Source License 1.1",),
+    **{
+        f"CC-{short}-4.0": (f"CC {short} 4.0", f"Creative Commons {long} 4.0 International License")
+        for short, long in _COMMONS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "EPL-1.0": ("Eclipse Public License 1.0",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    "SSPL-1.0": ("Server Side Public License, Version 1",),
     "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
 }
 
 # The sentences in which a name is cited.
@@ -83,12 +102,7 @@ _CLAUSES = {
         " except in compliance with the License. You may obtain a copy of the License at",
     ),
     "BSD-2-Clause": (_BSD_GRANT, _BSD_CONDITIONS),
-    "BSD-3-Clause": (
-        _BSD_GRANT,
-        _BSD_CONDITIONS,
-        _BSD_THIRD_CONDITION,
-        f"{_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}",
-    ),
+    "BSD-3-Clause": (_BSD_GRANT, _BSD_CONDITIONS, f"{_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}"),
     "GPL-2.0": (
         "GNU General Public License Version 2, June 1991",
         _GNU_HEADER.format("General", 2),
@@ -102,6 +116,10 @@ _CLAUSES = {
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ),
+    "LGPL-2.0": (
+        "GNU Library General Public License Version 2, June 1991",
+        _GNU_HEADER.format("Library General", 2),
+    ),
     "LGPL-2.1": (
         "GNU Lesser General Public License Version 2.1, February 1999",
         _GNU_HEADER.format("Lesser General", 2.1),
@@ -133,4 +151,5 @@ TEMPLATES = (
         for notice in _NOTICES
     ),
     *(Template(spdx_id, text) for spdx_id, texts in _CLAUSES.items() for text in texts),
+    Template("BSD-3-Clause", _BSD_THIRD_CONDITION, only_supports=True),
 )

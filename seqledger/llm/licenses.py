@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from seqledger.functions.sql import literal
 from seqledger.llm.corpus import let, one_row_per_id
-from seqledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
+from seqledger.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    FAMILY_WORDS,
+    TEMPLATES,
+    VARIANT_WORDS,
+    Template,
+)
 from seqledger.llm.workspace import stored, workspace
 from seqledger.operators.joins import splittable
 from seqledger.operators.picking import aggregate, greatest_per_key, least_per_key
@@ -32,6 +38,12 @@ _STOP_WORDS = """a an and any are as at be by for from if in is it its may nor n
 # The squared weight (1 + ln n) ** 2 of a term that occurs n times is at most this times n.
 _MAX_WEIGHT_PER_OCCURRENCE = 4 / math.e
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*+\n"
+_VERSION = r"[0-9](\.[0-9]+)?"
+# The Lesser General Public License was once called the Library one.
+_SPELLINGS = {"licenc": "licens", "library general": "lesser general"}
+# Wordings that put a file under some licence, known or not, and that say it is not under one.
+_NOTICE = r"spdx-license-identifier|licen[cs]ed\s+under|(released|distributed) under.{0,80}licen"
+_DENIAL = r"(?i)\b(not|never|no longer)\s+(\w+\s+)?(licen[cs]ed|released|distributed)\s+under"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
 
 
@@ -41,13 +53,14 @@ def scan_licenses(
     """For files ``(doc_id, path, text)``: the ``license`` of each, and how it was found.
 
     A passage votes for the licence of its nearest template, if they share more than one term and
-    their cosine reaches ``min_cosine``; longer passages weigh more. The licence with the most votes
-    wins, on a tie the first by name. Any licence beats a bare "all rights reserved".
+    their cosine reaches ``min_cosine``; longer passages weigh more. It must hold the template's
+    family name and version, be of the same variant, and not deny the licence. The licence with the
+    most votes wins, on a tie the first by name. Any licence beats a bare "all rights reserved".
 
     ``origin`` is 'own', 'inherited' or 'none'. ``declared_by`` is the file that holds the notice,
-    and ``cosine`` that of its best passage. A licence file that matches nothing gives NOASSERTION,
-    which hides the folders above. Of several in one folder, a recognised one with the smallest id
-    counts. Paths are split at slashes, and empty parts are ignored.
+    and ``cosine`` that of its best passage. A notice or a licence file that matches nothing gives
+    NOASSERTION instead of what the folders above say. Of several licence files in one folder, a
+    recognised one with the smallest id counts. Paths are split at slashes, ignoring empty parts.
 
     A null or empty text has no notice, and a text may have any length. A file with a null path
     neither inherits nor passes on. Ids follow the rules of ``seqledger.llm.corpus``.
@@ -57,9 +70,11 @@ def scan_licenses(
     parts = F.array_remove(F.split("path", "/"), "")
     folder = F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/")
     governs = F.col("path").rlike(_LICENSE_FILE)
-    name = F.coalesce("license", F.when(governs, UNRECOGNISED))
+    name = F.coalesce("license", F.when(governs | F.col("has_notice"), UNRECOGNISED))
     own = F.struct(name.alias("license"), F.col("doc_id").alias("declared_by"), "cosine")
-    placed = files.join(declared, "doc_id", "left").select(
+    has_notice = let(F.lower("text"), lambda text: text.contains("licen") & text.rlike(_NOTICE))
+    marked = stored(files.select("doc_id", "path", has_notice.alias("has_notice")), "marked")
+    placed = marked.join(declared, "doc_id", "left").select(
         "doc_id", "path", folder.alias("folder"), F.when(name.isNotNull(), own).alias("own")
     )
     inherited = _nearest_license(placed.select("folder").distinct(), placed.where(governs))
@@ -81,7 +96,7 @@ class _Vectors:
         holders = Counter(term for terms in counts for term in terms)
         self.idf = {term: 1 + math.log((1 + len(counts)) / (1 + n)) for term, n in holders.items()}
         self.unknown_idf = max(self.idf.values())
-        self.licenses = [each.license for each in templates]
+        self.templates = templates
         self.vectors = [self._unit_vector(terms) for terms in counts]
 
     def rarities(self, spark: SparkSession) -> DataFrame:
@@ -89,12 +104,24 @@ class _Vectors:
         return _constant(spark, "term string, idf double", rows)
 
     def weights(self, spark: SparkSession) -> DataFrame:
+        """Each template's terms. A passage must have the required ones, and as many variants."""
         rows = [
-            {"template": number, "license": self.licenses[number], "term": term, "share": weight}
-            for number, vector in enumerate(self.vectors)
+            {
+                "template": number,
+                "license": template.license,
+                "only_supports": template.only_supports,
+                "n_required": sum(map(_is_required, vector)),
+                "n_variants": sum(term in VARIANT_WORDS for term in vector),
+                "term": term,
+                "is_required": _is_required(term),
+                "share": weight,
+            }
+            for number, (template, vector) in enumerate(zip(self.templates, self.vectors))
             for term, weight in vector.items()
         ]
-        return _constant(spark, "template int, license string, term string, share double", rows)
+        schema = """template int, license string, only_supports boolean, n_required int,
+            n_variants long, term string, is_required boolean, share double"""
+        return _constant(spark, schema, rows)
 
     def _unit_vector(self, terms: Counter) -> dict[str, float]:
         weights = {term: (1 + math.log(n)) * self.idf[term] for term, n in terms.items()}
@@ -117,14 +144,15 @@ def _declared_licenses(files: DataFrame, vectors: _Vectors, min_cosine: float) -
             .join(F.broadcast(vectors.rarities(spark)), "term", "left")
             .withColumn("weight", (1 + F.log("count")) * idf)
             .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(within)))
+            .withColumn("n_variants", F.count_if(F.col("term").isin(VARIANT_WORDS)).over(within))
         )
         # Rounding makes equal templates tie, whatever the order of the sum.
         cosines = aggregate(
-            weighted.join(F.broadcast(vectors.weights(spark)), "term"),
-            [*passage, "norm", "template", "license"],
+            weighted.join(F.broadcast(vectors.weights(spark)), ["term", "n_variants"]),
+            [*passage, "norm", "template", "license", "only_supports"],
             "round(sum(weight * share / norm), 9) AS cosine",
-            "count(*) AS n_shared",
-        ).where(f"cosine >= {min_cosine} AND n_shared >= 2")
+            "count(*) >= 2 AND count_if(is_required) = max(n_required) AS fits",
+        ).where(f"cosine >= {min_cosine} AND fits")
         votes = (
             cosines.withColumn("nearest", F.max("cosine").over(within))
             .where("cosine = nearest")
@@ -135,9 +163,11 @@ def _declared_licenses(files: DataFrame, vectors: _Vectors, min_cosine: float) -
             ["doc_id", "license"],
             "round(sum(cosine * norm), 6) AS votes",
             "max(cosine) AS cosine",
-        )
+            "every(only_supports) AS only_supported",
+        ).where("NOT only_supported")
         order = [f"license = {literal(ALL_RIGHTS_RESERVED)}", "-votes", "license"]
-        return stored(least_per_key(tallies, ["doc_id"], order).drop("votes"), "declared")
+        winners = least_per_key(tallies, ["doc_id"], order)
+        return stored(winners.select("doc_id", "license", "cosine"), "declared")
 
 
 def _passages(files: DataFrame, vocabulary: list[str], min_cosine: float) -> DataFrame:
@@ -154,13 +184,15 @@ def _passages(files: DataFrame, vocabulary: list[str], min_cosine: float) -> Dat
         share = _MAX_WEIGHT_PER_OCCURRENCE * (1 - min_cosine**2)
         return let(n_known, lambda known: (known >= 2) & (known * share >= needed))
 
-    spelt = F.replace(F.lower("piece"), F.lit("licenc"), F.lit("licens"))
+    spelt = F.lower("piece")
+    for spelling, usual in _SPELLINGS.items():
+        spelt = F.replace(spelt, F.lit(spelling), F.lit(usual))
     words = F.regexp_extract_all(spelt, F.lit(_TERM), 1)
     terms = F.filter(words, lambda word: ~word.isin(_STOP_WORDS))
     pieces = F.array_union(F.split("text", "\n"), F.split("text", _LINE_WITHOUT_WORDS))
     return (
         files.select("doc_id", F.posexplode(pieces).alias("passage", "piece"))
-        .where(let(words, could_match))
+        .where(let(words, could_match) & ~F.col("piece").rlike(_DENIAL))
         .select("doc_id", "passage", terms.alias("terms"))
     )
 
@@ -180,8 +212,14 @@ def _nearest_license(folders: DataFrame, license_files: DataFrame) -> DataFrame:
 
 
 def _template_terms(text: str) -> list[str]:
-    words = re.findall(_TERM, text.lower().replace("licenc", "licens"))
-    return [word for word in words if word not in _STOP_WORDS]
+    spelt = text.lower()
+    for spelling, usual in _SPELLINGS.items():
+        spelt = spelt.replace(spelling, usual)
+    return [word for word in re.findall(_TERM, spelt) if word not in _STOP_WORDS]
+
+
+def _is_required(term: str) -> bool:
+    return term in FAMILY_WORDS or term in VARIANT_WORDS or bool(re.fullmatch(_VERSION, term))
 
 
 def _constant(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:

@@ -41,6 +41,13 @@ NOTICES = {
     "lorem ipsum\n" * 30_000 + "Released under the MIT licence": "MIT",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
+    "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+    "This work is licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+    GPL_HEADER.replace("GNU General", "GNU Library General"): "LGPL-2.0",
+    "MOZILLA PUBLIC LICENSE\nVersion 1.1": "MPL-1.1",
+    **{f"# SPDX-License-Identifier: {name}": name for name in ("BUSL-1.1", "SSPL-1.0", "EPL-2.0")},
+    GPL_HEADER.replace("version 2", "version 1"): None,
+    THIRD_CLAUSE: None,
     "A poem.\nAll rights reserved.": ALL_RIGHTS_RESERVED,
     "She studied at MIT and lost her driving license there.": None,
     "Mit.": None,
@@ -76,6 +83,37 @@ def test_the_nearest_licence_file_above_a_file_counts(spark):
     assert results(scanned, "license", "origin", "declared_by") == expected
 
 
+def test_a_notice_that_is_not_recognised_stops_inheritance(spark):
+    notices = [
+        "// SPDX-License-Identifier: Made-Up-1.0",
+        "This file is licensed under the Proprietary License.",
+        "This work is not licensed under the MIT License.",
+        "Released under the Apache License, Version 1.1.",
+        "Licensed under CC BY-SA 3.0.",
+    ]
+    files = [(-1, "LICENSE", "MIT License"), *((n, "x.py", text) for n, text in enumerate(notices))]
+    found = results(scan_licenses(frame(spark, files, FILES)), "license")
+    assert found == {-1: ("MIT",)} | dict.fromkeys(range(len(notices)), ("NOASSERTION",))
+
+
+def test_inheritance_equals_a_walk_up_a_random_tree(spark):
+    rng = random.Random(9)
+    texts = {"MIT": "MIT License", "ISC": "ISC License", "NOASSERTION": "Ask us first."}
+    folders = [tuple(rng.choices(["a", "b", "ab"], k=rng.randint(1, 5))) for _ in range(300)]
+    governed = {folder: rng.choice(list(texts)) for folder in rng.sample(sorted(set(folders)), 25)}
+    files = [(n, "/".join([*folder, "x.py"]), "code") for n, folder in enumerate(folders)]
+    files += [
+        (-n, "/".join([*folder, "LICENSE"]), texts[name])
+        for n, (folder, name) in enumerate(governed.items(), start=1)
+    ]
+
+    def walk_up(folder: tuple) -> str | None:
+        return governed.get(folder) or (walk_up(folder[:-1]) if folder else None)
+
+    found = results(scan_licenses(frame(spark, files, FILES)).where("doc_id >= 0"), "license")
+    assert found == {n: (walk_up(folder),) for n, folder in enumerate(folders)}
+
+
 def test_cosines_equal_those_of_comparing_every_text_with_every_template(spark):
     rng = random.Random(8)
     wordings = [prose(rng, 14, vocabulary=60) for _ in range(8)]
