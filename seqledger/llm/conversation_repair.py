@@ -29,6 +29,7 @@ COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _REPAIRED = f"""conv_id long, segment long, is_whole boolean,
     {", ".join(f"{name} long" for name in COUNTS)}, audit string,
     messages array<struct<turn long, role string, text string, edit string>>"""
+_TABLES = "conv_id long, segment long, step string"
 _CUTS = "conv_id long, segment long, entry string, exit string"
 _IN_ORDER = "sort_array(collect_list(struct(turn, role, text, seen))) AS turns"
 
@@ -128,7 +129,7 @@ def _cut(turns: DataFrame, segment_turns: int, costs: Costs, store: Store) -> Da
     )
     segments = store(marked.groupBy(*key).agg(F.expr(_IN_ORDER)))
 
-    tables = map_rows(segments, partial(_tabulate, costs), "conv_id long, segment long, step string")
+    tables = map_rows(segments, partial(_tabulate, costs), _TABLES)
     cuts = map_groups(tables, "conv_id", partial(_states_at_cuts, costs), _CUTS)
     last = F.element_at("turns", -1)
     ends = segments.select(*key, F.struct(last["turn"], last["role"]).alias("last"))

@@ -98,8 +98,8 @@ def redact_secrets(
         .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
     )
     clear = broadcast_if_few(stored(clear, "secrets"), weight="size(gaps)")
-    before_masks = F.expr("transform(gaps, gap -> substr(text, gap.start + 1, gap.end - gap.start))")
-    masked = F.array_join(F.array_append(before_masks, F.expr("substr(text, tail + 1)")), mask)
+    kept = F.expr("transform(gaps, gap -> substr(text, gap.start + 1, gap.end - gap.start))")
+    masked = F.array_join(F.array_append(kept, F.expr("substr(text, tail + 1)")), mask)
     return texts.join(clear, "doc_id", "left").select(
         "doc_id",
         F.coalesce(masked, "text").alias("text"),
@@ -118,9 +118,8 @@ def _spans(texts: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
     placed = matches.repartition("doc_id").withColumn("end", F.sum("advance").over(so_far))
     span = F.struct((F.col("end") - F.col("length")).alias("start"), "rule", "kind", "end")
     ordered = F.sort_array(F.collect_list(F.when(F.col("is_long_enough"), span)))
-    spans = F.transform(
-        ordered, lambda each: F.struct(*(each[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    shown = ("kind", "start", "end")
+    spans = F.transform(ordered, lambda each: F.struct(*(each[name].alias(name) for name in shown)))
     return placed.groupBy("doc_id").agg(spans.alias("spans"))
 
 

@@ -64,7 +64,7 @@ def edit_steps(shape: Shape, costs: Costs) -> list[Step]:
 def closing_step(costs: Costs) -> Step:
     """The insertions that complete a conversation after its last turn."""
     missing = {EMPTY: 0, PROMPTED: 2, ASKED: 1, ANSWERED: 0}
-    return {state: {CLOSED: (count * costs.insert, count * "I")} for state, count in missing.items()}
+    return {state: {CLOSED: (n * costs.insert, n * "I")} for state, n in missing.items()}
 
 
 def edited(turns: Iterable[dict], audit: str, state: str) -> Iterator[tuple]:
