@@ -9,6 +9,7 @@ from seqledger.functions.sql import flag, greatest_first, nulls_greatest, one_of
 from seqledger.operators.affected import Affected
 from seqledger.operators.joins import splittable, union_all
 from seqledger.operators.picking import aggregate, least_per_key
+from seqledger.operators.upserts import INSERT
 from seqledger.plans.load import Inputs
 from seqledger.plans.model import Computed, revising
 from seqledger.quality.checks import Check, not_null, relationship, unique
@@ -148,6 +149,13 @@ def _completed_runs(inputs: Inputs) -> DataFrame:
     return best.selectExpr(_RUN_HASH, inputs.load.stamp, f"{state_hash} AS hash_diff", "*")
 
 
+class _CompletedRuns(Computed):
+    def has_news(self, inputs: Inputs) -> bool:
+        """Every load stamps the whole alias list again, so only its new pairs are news."""
+        has_new_runs = any(map(inputs.has_changed, (WORKFLOW_RUN_CURRENT, SAT_WORKFLOW_RUN_LEGACY)))
+        return has_new_runs or inputs.has_changed(SAME_AS_WORKFLOW_RUN, by=[INSERT])
+
+
 def _run_ids(*frames: DataFrame) -> DataFrame:
     return union_all(rows.select("portal_run_id") for rows in frames)
 
@@ -174,7 +182,7 @@ _COMPLETED = TableSpec(
     _RUN_KEYS + Schema("record_source, hash_diff") + RUN_STATE,
     key=("workflow_run_hk",),
 )
-WORKFLOW_RUN_WITH_ALIASES = Computed(
+WORKFLOW_RUN_WITH_ALIASES = _CompletedRuns(
     _COMPLETED,
     _completed_runs,
     (WORKFLOW_RUN_CURRENT, SAME_AS_WORKFLOW_RUN, SAT_WORKFLOW_RUN_LEGACY),

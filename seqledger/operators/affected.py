@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seqledger import files
-from seqledger.functions.sql import struct
+from seqledger.functions.sql import literal, struct
 from seqledger.operators.joins import splittable
 from seqledger.session import configured
 
@@ -36,19 +36,27 @@ class Affected:
     count: int
     key_bytes: int
     has_nulls: bool
+    reach: str
 
     @classmethod
-    def by(cls, rows: DataFrame, *key: str) -> Affected:
-        """Compute and measure a batch. Its key is all of its columns unless some are named."""
+    def by(cls, rows: DataFrame, *key: str, rising: str | None = None) -> Affected:
+        """Compute and measure a batch. Its key is all of its columns unless some are named.
+
+        ``rising`` names a filled column that the key determines and that grows over time. By its
+        statistics, ``absent_from`` then skips the files that are older than all of the batch.
+        """
         key, measured = key or tuple(rows.columns), Observation()
         size = f"octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_PER_VALUE * len(key)}"
         measures = (
             "count(*) AS count",
             f"coalesce(sum({size}), 0) AS key_bytes",
             f"count({', '.join(key)}) < count(*) AS has_nulls",
+            f"string(min({rising or 'NULL'})) AS least",
         )
         stored = files.checkpointed(rows.observe(measured, *map(F.expr, measures)))
-        return cls(stored, key, **measured.get)
+        count, key_bytes, has_nulls, least = measured.get.values()
+        reach = f"{rising} >= {literal(least)}" if rising else "true"
+        return cls(stored, key, count, key_bytes, has_nulls, reach)
 
     def among(self, table: DataFrame) -> DataFrame:
         """The table's rows whose key is in the batch. Nulls equal each other."""
@@ -66,7 +74,7 @@ class Affected:
 
     def absent_from(self, table: DataFrame, key_repeats: bool = False) -> DataFrame:
         """The batch's rows whose key the table lacks. Say if the table may repeat a key."""
-        known = self.among(table.select(*self.key))
+        known = self.among(table.where(self.reach).select(*self.key))
         known = splittable(known.distinct()) if key_repeats else known
         return self._join(self.rows, known, "left_anti")
 

@@ -1,11 +1,8 @@
-"""Joins and unions that stay balanced under hot keys and cheap against very large tables."""
+"""Joins and unions that stay balanced under hot keys."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from seqledger.functions.sql import struct
 
 _MORE_THAN_ANY_SHUFFLE = 2**24
 
@@ -33,10 +30,3 @@ def splittable(lookup: DataFrame) -> DataFrame:
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
     return rows.join(splittable(keys.distinct()), keys.columns, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of ``keys`` in its columns. Nulls equal each other."""
-    key = struct(keys.columns)
-    known = keys.selectExpr(f"{key} AS known_key")
-    return rows.join(known, F.expr(f"{key} = known_key"), "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import TYPE_CHECKING
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from seqledger.errors import WarehouseError
 from seqledger.functions.sql import literal
 from seqledger.operators.affected import Affected
+from seqledger.operators.upserts import INSERT, UPDATE
 from seqledger.plans.arrival import Arrivals
 from seqledger.sources.schemas import FEEDS
 from seqledger.sources.tables import Sources
@@ -127,11 +128,11 @@ class Inputs:
         time = "cdc_timestamp" if source in FEEDS else "exported_at"
         return self.sources.has_rows(source, self.window(time), self.start)
 
-    def has_changed(self, model: Model) -> bool:
+    def has_changed(self, model: Model, by: Sequence[str] = (INSERT, UPDATE)) -> bool:
         """Whether an upstream model may have changed since the horizon. No row is read to tell."""
         if self.horizon is None or model not in self.stored:
             return True
-        return self.stored[model].has_changed(self.unseen_since)
+        return self.stored[model].has_changed(self.unseen_since, by)
 
     def read(
         self, model: Model, among: Affected | None = None, repeats_ok: bool = False

@@ -92,8 +92,7 @@ class Warehouse:
             inputs = Inputs(self.sources, load, stored=tables, arrivals=arrivals)
             if not (full_refresh and model in models):
                 inputs = _continuing(inputs, tables[model])
-            input_horizons = [tables[other].required().horizon() for other in read_as_stored]
-            written[model] = _load(model, inputs, _next_horizon(inputs, input_horizons), audit)
+            written[model] = _load(model, inputs, _next_horizon(inputs, read_as_stored), audit)
             on_stored(model)
         return written
 
@@ -155,8 +154,10 @@ def _load(model: Model, inputs: Inputs, horizon: datetime | None, is_audited: bo
     return written
 
 
-def _next_horizon(inputs: Inputs, input_horizons: list[datetime | None]) -> datetime | None:
-    """A model is complete only as far as all its inputs are; a backfill moves no horizon."""
-    if not inputs.load.active or None in input_horizons:
+def _next_horizon(inputs: Inputs, read_as_stored: Sequence[Model]) -> datetime | None:
+    """A model is complete only as far as its changing inputs are; a backfill moves no horizon."""
+    horizons = {model: inputs.stored[model].required().horizon() for model in read_as_stored}
+    limits = [horizon for model, horizon in horizons.items() if model.has_input(inputs)]
+    if not inputs.load.active or None in limits:
         return inputs.horizon
-    return min([inputs.load.run_time, *input_horizons])
+    return min([inputs.load.run_time, *limits])

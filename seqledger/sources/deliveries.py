@@ -8,7 +8,7 @@ long before its delivery is complete. A feed is landed by one process at a time.
 from pyspark.sql import DataFrame, SparkSession
 
 from seqledger import files
-from seqledger.operators.affected import Affected
+from seqledger.sources.landing import not_landed
 from seqledger.sources.schemas import SOURCE_SCHEMAS
 from seqledger.storage.schema import Schema
 
@@ -27,7 +27,7 @@ class Deliveries:
         SOURCE_SCHEMAS[feed].require(records, feed)
         folder = f"{self.folder}/{feed}"
         if self.last(feed):
-            records = Affected.by(records, "change_seq").absent_from(self.read(feed), True)
+            records = not_landed(records, self.read(feed))
         begun = files.names_in(self.spark, folder) if files.exists(self.spark, folder) else []
         writer = records.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{folder}/{_PREFIX}{max(_numbers(begun), default=0) + 1}")

@@ -23,7 +23,7 @@ def land_records(records: DataFrame, folder: str) -> None:
     """Add a delivery of any feed to a folder. Changes that have landed before are skipped."""
     spark = records.sparkSession
     if files.exists(spark, folder):
-        records = _not_among(records, spark.read.schema(records.schema).parquet(folder))
+        records = not_landed(records, spark.read.schema(records.schema).parquet(folder))
     records.write.mode("append").parquet(folder)
 
 
@@ -32,7 +32,7 @@ def land_changes(changes: DataFrame, folder: str) -> None:
     spark, levels = changes.sparkSession, LANDING_DAY.names
     if files.exists(spark, folder):
         (first_day,) = changes.selectExpr(f"min({LANDING_DATE})").first()
-        changes = _not_among(changes, _from_day(read_landed(spark, folder), first_day))
+        changes = not_landed(changes, _from_day(read_landed(spark, folder), first_day))
     is_dated = F.expr(LANDING_DATE).isNotNull()
     folders = {level: F.when(is_dated, F.col(level)).otherwise(UNDATED) for level in levels}
     placed = changes.withColumns(folders).hint("rebalance", *levels)
@@ -61,5 +61,7 @@ def _from_day(landed: DataFrame, first_day: date | None) -> DataFrame:
     return landed.where(f"{LANDING_DATE} IS NULL OR {LANDING_DATE} >= {literal(first_day)}")
 
 
-def _not_among(records: DataFrame, landed: DataFrame) -> DataFrame:
-    return Affected.by(records, "change_seq").absent_from(landed, key_repeats=True)
+def not_landed(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """The records whose change is not among the landed ones."""
+    delivery = Affected.by(records, "change_seq", rising="change_seq")
+    return delivery.absent_from(landed, key_repeats=True)

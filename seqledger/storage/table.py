@@ -22,7 +22,6 @@ from seqledger import files
 from seqledger.errors import WarehouseError
 from seqledger.functions.sql import one_of
 from seqledger.operators.affected import Affected
-from seqledger.operators.joins import without_keys
 from seqledger.operators.upserts import INSERT, UPDATE, inserts, take_new, upserts
 from seqledger.session import configured
 from seqledger.storage.layout import BATCH, CHANGE_COLUMNS, TableSpec, bucket_count, in_catalog
@@ -88,9 +87,9 @@ class StoredTable:
     def is_empty(self) -> bool:
         return not any(batch.change_types for batch in self._live())
 
-    def has_changed(self, since: datetime) -> bool:
-        """Whether a load at or after that run time may have changed a row."""
-        return any(batch.change_types or batch.kind == FULL for batch in self._live(since))
+    def has_changed(self, since: datetime, by: Sequence[str] = (INSERT, UPDATE)) -> bool:
+        """Whether a load at or after that run time may have changed a row in one of these ways."""
+        return any({*by} & {*each.change_types} or each.kind == FULL for each in self._live(since))
 
     def was_loaded_at(self, run_time: datetime) -> bool:
         return any(batch.run_time == run_time for batch in self._batches())
@@ -129,26 +128,27 @@ class StoredTable:
     def replace(self, rows: DataFrame, horizon: datetime | None = None) -> Counter:
         """Make the rows the whole table. This is also the way to change its declaration."""
         self.spec.schema.require(rows, self.spec.name)
-        return self._write(FULL, inserts(rows), horizon)
+        return self._write(FULL, rows, horizon)
 
     def append(self, rows: DataFrame, horizon: datetime | None = None) -> Counter:
         """Add all the rows."""
         self._refuse_drift(rows)
-        return self._write(CHANGES, inserts(rows), horizon)
+        return self._write(CHANGES, rows, horizon)
 
     def append_unseen(
-        self, rows: DataFrame, horizon: datetime | None = None, among: str | None = None
+        self, rows: DataFrame, horizon: datetime | None = None, rising: str | None = None
     ) -> Counter:
         """Add the rows whose key is not stored yet; nulls in a key equal each other.
 
-        ``among`` is a condition that every stored row with one of these keys is known to meet.
+        With a ``rising`` column, as ``Affected`` explains it, only recent files are searched.
         """
         self._refuse_drift(rows)
-        if among:
-            rows = without_keys(rows, self.read().where(among).select(*self.spec.key))
-        elif not self.is_empty():
-            rows = Affected.by(rows, *self.spec.key).absent_from(self.read(), self.spec.key_repeats)
-        return self._write(CHANGES, inserts(rows), horizon)
+        if not self.is_empty():
+            offered = Affected.by(rows, *self.spec.key, rising=rising)
+            if not offered.count:
+                return self.advance(horizon)
+            rows = offered.absent_from(self.read(), self.spec.key_repeats)
+        return self._write(CHANGES, rows, horizon)
 
     def merge(
         self,
@@ -163,7 +163,7 @@ class StoredTable:
         """
         self._refuse_drift(rows)
         if self.is_empty():
-            return self._write(CHANGES, inserts(rows), horizon)
+            return self._write(CHANGES, rows, horizon)
         key = self.spec.key
         offered = Affected.by(rows, *key)
         if not offered.count:
@@ -180,7 +180,7 @@ class StoredTable:
             rows = self.read()
             self._refuse_drift(rows)
             run_time = max(filter(None, (batch.run_time for batch in filled)), default=None)
-            replace(self, run_time=run_time)._write(COMPACTED, inserts(rows), live[-1].horizon)
+            replace(self, run_time=run_time)._write(COMPACTED, rows, live[-1].horizon)
 
     def superseded_folders(self) -> list[str]:
         """Batches that only ``change_sets`` still reads. Removing them is left to their owner."""
@@ -221,11 +221,16 @@ class StoredTable:
 
     def _save(self, changes: DataFrame, name: str, kind: str, buckets: int) -> Counter:
         """Measures are taken in the last stage, where a task that is rerun counts only once."""
-        marks = ("changed_columns", f"'{name}' AS {BATCH}", "change_type")
-        rows = changes.selectExpr(*self.spec.schema.names, *marks)
-        rows = self.spec.distribute(rows, buckets, kind == COMPACTED)
-        measured = Observation()
-        rows = rows.observe(measured, *map(F.expr, (*_COUNTS, *self.measures)))
+        is_upsert, measured = "change_type" in changes.columns, Observation()
+        rows = self.spec.distribute(changes, buckets, kind == COMPACTED)
+        rows = rows if is_upsert else inserts(rows)
+        # Constants that come after the measures spare Spark a sort by the partition columns.
+        rows = rows.observe(measured, *map(F.expr, (*_COUNTS, *self.measures))).selectExpr(
+            *self.spec.schema.names,
+            "changed_columns",
+            f"'{name}' AS {BATCH}",
+            "change_type" if is_upsert else f"'{INSERT}' AS change_type",
+        )
         if buckets:
             by_bucket = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
             with configured(rows.sparkSession, by_bucket):

@@ -105,7 +105,7 @@ class JoinIndex(Model):
             names = (reference.name for reference in references)
             return inputs.new_rows(self).where(one_of("reference", names))
 
-        return Origin(self.feed, read, references[0].id_columns, staged=self, revisits=True)
+        return Origin(self.feed, read, references[0].id_columns, staged=self)
 
     def needs(self, load: Load) -> Sequence[Model]:
         return (self.ids,)
@@ -123,7 +123,8 @@ class JoinIndex(Model):
     def writer(self, inputs: Inputs) -> Writer:
         """Readers fold repeats, so only a load that reads records again looks for them."""
         reads_again = inputs.load.lookback or inputs.target.was_loaded_at(inputs.load.run_time)
-        return StoredTable.append_unseen if reads_again else StoredTable.append
+        without_repeats = partial(StoredTable.append_unseen, rising="cdc_timestamp")
+        return without_repeats if reads_again else StoredTable.append
 
     def store(self, table: StoredTable, inputs: Inputs, horizon: datetime | None) -> Counter:
         inputs = self._resumed(inputs)

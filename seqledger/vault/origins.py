@@ -37,7 +37,6 @@ class Origin:
         staged: The staging model whose rows ``read`` gives.
         lookups: Further models in which it looks something up for them.
         legacy: The source is retired, and is read only by a legacy load.
-        revisits: It may offer rows that were committed before the load's window.
     """
 
     source: str
@@ -46,7 +45,6 @@ class Origin:
     staged: Model | None = None
     lookups: tuple[Model, ...] = ()
     legacy: bool = False
-    revisits: bool = False
 
     def takes_part(self, load: Load) -> bool:
         return load.legacy if self.legacy else load.active

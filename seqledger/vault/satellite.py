@@ -102,12 +102,8 @@ class Satellite(FromOrigins):
 
     def writer(self, inputs: Inputs) -> Writer:
         key_fixes_time = "hash_diff" in self.table.key and "cdc_timestamp" in self.payload.names
-        may_be_old = self.origin.revisits or inputs.arrivals
-        if key_fixes_time and inputs.start is not None and not may_be_old:
-            # Only rows of the same commit time can be equal, so older files need not be read.
-            recent = f"cdc_timestamp > {literal(inputs.start)}"
-            return partial(StoredTable.append_unseen, among=recent)
-        return StoredTable.append_unseen
+        rising = "cdc_timestamp" if key_fixes_time else None
+        return partial(StoredTable.append_unseen, rising=rising)
 
     def checks(self) -> Sequence[Check]:
         parent_key = self.parent.hash_key

@@ -27,6 +27,17 @@ def test_every_way_finds_the_same_rows(spark, monkeypatch, way, odd_key):
     assert rows(batch.absent_from(table, key_repeats=True)) == [("c", 1, "new")] * 2
 
 
+def test_a_rising_column_keeps_the_search_out_of_old_files(spark, tmp_path, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    stored = THINGS.frame(spark, [("a", 1, "old"), ("b", 7, "recent")])
+    stored.write.parquet(str(tmp_path / "table"))
+    batch = Affected.by(THINGS.frame(spark, [("b", 7, ""), ("c", 9, "")]), "name", rising="size")
+    unseen = batch.absent_from(spark.read.parquet(str(tmp_path / "table")))
+    assert rows(unseen, "name") == [("c",)]
+    unseen.explain()
+    assert "GreaterThanOrEqual(size,7)" in capsys.readouterr().out
+
+
 def test_an_empty_batch_opens_no_file(spark, tmp_path):
     spark.range(10).write.parquet(str(tmp_path / "table"))
     table = spark.read.parquet(str(tmp_path / "table"))
