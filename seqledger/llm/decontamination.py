@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 
 from seqledger.llm.corpus import exact_share, texts_of
 from seqledger.llm.workspace import Store, broadcast_if_few, stored, workspace
-from seqledger.operators.joins import splittable, with_keys
+from seqledger.operators.joins import splittable, union_all, with_keys
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, kana and Chinese characters, which are written without spaces and count as a word each.
+_UNSPACED = r"\u0E01-\u0E4E\u3041-\u30FA\u3400-\u9FFF"
+_WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
+# Fewer words than this are common speech, and no evidence of a leak inside a longer text.
+MIN_WORDS = 3
 # The sketch exceeds what an item may lack by this much, so one chance hit makes no candidate.
 _SPARE_HASHES = 3
 # A shingle that more different items than this hold is stock.
@@ -36,9 +40,9 @@ def contaminations(
     """Per ``doc_id`` and ``item_id``: the ``containment``, where it is at least ``threshold``.
 
     Shingles are runs of ``width`` words. Words are lower-cased runs of letters and digits, so case,
-    punctuation and line breaks hide nothing. A text with fewer words is one shingle, so such an
-    item is found only in a document of just those words. A text without words, or a null text,
-    matches nothing. Texts may have any length.
+    punctuation and line breaks hide nothing. An item with fewer words is found wherever it stands
+    whole, or, below ``MIN_WORDS``, in a document of just those words. A text without words, or a
+    null text, matches nothing. Texts may have any length.
 
     An item without an id is ignored, and one listed with several texts counts by the best of them.
     Document ids follow the rules of ``seqledger.llm.corpus``. Either table may be empty.
@@ -98,8 +102,17 @@ def sketches(shingles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _search(texts: DataFrame, benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Items too short for a shingle are searched for with shingles of their own length."""
+    n_words = F.size("words")
+    own_width = F.when(n_words.between(MIN_WORDS, width), n_words).otherwise(width)
+    worded = _worded(benchmark.where("item_id IS NOT NULL"), "item_id").where(n_words > 0)
+    widths = [each for (each,) in worded.select(own_width).distinct().collect()] or [width]
+    return union_all(_find(texts, worded.where(own_width == n), n, threshold) for n in widths)
+
+
+def _find(texts: DataFrame, worded: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     with workspace(texts.sparkSession, "decontamination") as store:
-        items = store(_items(benchmark, width))
+        items = store(_items(worded, width))
         # Copies of an item are searched for once.
         forms = items.select("form", "shingles").dropDuplicates(["form"])
         size = F.size("shingles").cast("long").alias("size")
@@ -115,9 +128,8 @@ def _search(texts: DataFrame, benchmark: DataFrame, width: int, threshold: Fract
         )
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
+def _items(worded: DataFrame, width: int) -> DataFrame:
     """``item_id``, its distinct ``shingles``, and a ``form`` that items of equal words share."""
-    worded = _worded(benchmark.where("item_id IS NOT NULL"), "item_id").where("size(words) > 0")
     form = F.unhex(F.sha2(F.array_join("words", " "), 256))
     shingles = F.array_distinct(_shingles(width))
     return worded.select("item_id", form.alias("form"), shingles.alias("shingles"))

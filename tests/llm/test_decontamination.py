@@ -96,6 +96,18 @@ def test_every_document_is_flagged_or_cleared(spark):
     }
 
 
+def test_short_and_unspaced_items_are_found_inside_longer_texts(spark):
+    benchmark = enumerate(["Who wrote Moby Dick?", "Name three moons.", "中国的首都是哪里？", "Yes"])
+    texts = [
+        "Yes, she asked: who wrote Moby Dick? Nobody knew.",
+        "Then name three moons of Jupiter.",
+        "老师问中国的首都是哪里然后走了。",
+        "Who wrote this? Moby Dick did not, and yes, I can name three.",
+    ]
+    found = contaminations(frame(spark, enumerate(texts)), frame(spark, benchmark, ITEMS))
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flags = flag_contaminated(frame(spark, [(1, "some words")]), frame(spark, [], ITEMS))
     assert results(flags, "contaminated") == {1: (False,)}
