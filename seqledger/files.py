@@ -13,6 +13,11 @@ from seqledger.errors import WarehouseError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
@@ -97,7 +102,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if in_use is None:
-        if named is None and context.master.partition("[")[0] != "local":
+        if named is None and not is_local(spark):
             raise WarehouseError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="seqledger-"))
     return named or context.getCheckpointDir()

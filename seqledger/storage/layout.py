@@ -67,9 +67,15 @@ class TableSpec:
         return rows.hint("rebalance", *self.cluster_by) if self.cluster_by else rows
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """How many buckets a table gets when it is written whole; by default as many as a shuffle."""
-    return int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+def bucket_count(spark: SparkSession, present: int = 0) -> int:
+    """How many buckets a table gets when it is written whole. Only the setting changes its number.
+
+    A new table gets as many as a shuffle has partitions, but on one machine no more than its cores.
+    """
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if files.is_local(spark):
+        default = min(default, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(BUCKETS_SETTING, None) or present or default)
 
 
 def in_catalog(spark: SparkSession, spec: TableSpec, folder: str, buckets: int) -> str:

@@ -176,7 +176,7 @@ class StoredTable:
         """Rewrite the table if it lies in over ``beyond`` batches, or is due other buckets."""
         live = self._live()
         filled = [batch for batch in live if batch.change_types]
-        if len(filled) > beyond or (filled and filled[0].buckets != self._buckets_due):
+        if len(filled) > beyond or (filled and live[-1].buckets != self._buckets_due(live[-1])):
             rows = self.read()
             self._refuse_drift(rows)
             run_time = max(filter(None, (batch.run_time for batch in filled)), default=None)
@@ -187,9 +187,8 @@ class StoredTable:
         replaced = self._batches()[: -len(self._live())]
         return [self._folder_of(batch.name) for batch in replaced]
 
-    @property
-    def _buckets_due(self) -> int:
-        return bucket_count(self.spark) if self.spec.bucket_by else 0
+    def _buckets_due(self, last: Batch | None) -> int:
+        return bucket_count(self.spark, last.buckets if last else 0) if self.spec.bucket_by else 0
 
     def _folder_of(self, batch_name: str) -> str:
         return f"{self.folder}/{BATCH}={batch_name}"
@@ -210,7 +209,7 @@ class StoredTable:
 
     def _write(self, kind: str, changes: DataFrame | None, horizon: datetime | None) -> Counter:
         last = (self._batches() or [None])[-1]
-        buckets = last.buckets if last and kind == CHANGES else self._buckets_due
+        buckets = last.buckets if last and kind == CHANGES else self._buckets_due(last)
         times = (self.run_time or horizon, horizon)
         stamps = (time.strftime(_TIME_FORMAT) if time else _NO_TIME for time in times)
         number, attempt = f"{last.number + 1 if last else 1:08d}", uuid.uuid4().hex[:8]

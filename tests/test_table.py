@@ -121,6 +121,7 @@ def test_compaction_leaves_one_sorted_file_per_bucket_and_can_add_buckets(spark,
         parts = [pq.ParquetFile(path).read()["name"].to_pylist() for path in paths]
         assert len(parts) == buckets and all(names == sorted(set(names)) for names in parts)
         assert (rows(bucketed.read()), bucketed.horizon()) == (before, day(2))
+    bucketed.compact()
     assert len(bucketed.superseded_folders()) == 3
     assert not bucketed.has_changed(since=day(3))
 
