@@ -3,11 +3,16 @@
 One classifier sees only a document's text, the other only its page metadata. Both start from the
 same labels. In each exchange they score all unlabelled documents, and each hands the other those it
 is surest about as further examples. In the end their calibrated odds are multiplied.
+
+A classifier ranks documents within its own range, so the weaker one teaches too. Its choice counts
+only if both views together are confident of the label, which keeps its errors out.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from itertools import batched
@@ -24,6 +29,9 @@ from seqledger.llm.workspace import Store, stored, workspace
 
 _TEXT, _PAGE = _SIDES = (0, 1)
 _QUALITY, _TOXIC = _TARGETS = ("quality", "toxic")
+_EXCHANGE = "exchange %d: %d lessons from the text view, %d from the metadata view"
+
+_log = logging.getLogger(__name__)
 
 
 class _Lesson(NamedTuple):
@@ -42,7 +50,9 @@ class _Pair(NamedTuple):
     base: float
 
     def log_odds(self, views: Sequence[View]) -> list[np.ndarray]:
-        return [model.log_odds(view) for model, view in zip(self.models, views)]
+        """By both views together, which counts the base rate once, and then by each alone."""
+        alone = [model.log_odds(view) for model, view in zip(self.models, views)]
+        return [alone[_TEXT] + alone[_PAGE] - self.base, *alone]
 
 
 def score_quality(
@@ -66,7 +76,9 @@ def score_quality(
 
     A classifier is fitted on at most ``max_labelled`` labelled documents, chosen by a hash of their
     id, and on ``lessons_per_class`` pseudo-labels per class and exchange, each given with at least
-    ``confidence``. The search for pseudo-labels and the scoring cover all documents.
+    ``confidence``; equally sure documents are taken by a hash of their id. Each exchange logs how
+    many lessons each view gave, and one without any is the last. The search for pseudo-labels and
+    the scoring cover all documents.
 
     A null text is blank, null metadata is a value like any other, and texts may have any length.
     Labels that are null, contradict each other or name no document are ignored. A target with fewer
@@ -81,9 +93,13 @@ def score_quality(
         lessons: list[_Lesson] = []
         pairs = _fit_pairs(examples, lessons)
         taken = known.select("doc_id")
-        for _ in range(exchanges if pairs else 0):
+        for number in range(exchanges if pairs else 0):
             surest = _surest(views, taken, pairs, lessons_per_class, confidence, store)
             taught = _with_views(surest, views)
+            given = Counter(row.teacher for row in taught)
+            _log.info(_EXCHANGE, number + 1, given[_TEXT], given[_PAGE])
+            if not taught:
+                break
             lessons += [_Lesson(row.target, row.teacher, row.label, row.views) for row in taught]
             pairs = _fit_pairs(examples, lessons)
             taken = taken.unionByName(surest.select("doc_id"))
@@ -164,10 +180,14 @@ def _offer(pairs: dict[str, _Pair], min_margin: float, rows: Rows) -> Rows:
     for some in batched(rows, 2000):
         views = [_view([row[1:] for row in some], side) for side in _SIDES]
         for target, pair in pairs.items():
-            for side, log_odds in enumerate(pair.log_odds(views)):
-                for row, odds in zip(some, log_odds.round(6).tolist()):
-                    if abs(odds) >= min_margin:
-                        yield row[0], target, side, odds > 0, abs(odds)
+            together, *alone = pair.log_odds(views)
+            verdicts = np.sign(together) * (abs(together.round(6)) >= min_margin)
+            for side, log_odds in enumerate(alone):
+                # How far the view by itself moves from the base rate towards the joint verdict.
+                margins = (verdicts * (log_odds - pair.base)).round(6)
+                for row, verdict, margin in zip(some, verdicts.tolist(), margins.tolist()):
+                    if margin > 0:
+                        yield row[0], target, side, verdict > 0, margin
 
 
 def _score(pairs: dict[str, _Pair], rows: Rows) -> Rows:
@@ -180,9 +200,6 @@ def _score(pairs: dict[str, _Pair], rows: Rows) -> Rows:
 
 
 def _probabilities(pair: _Pair | None, views: Sequence[View]) -> list[list[float | None]]:
-    """By both views together, which counts the base rate once, and by each alone."""
     if pair is None:
         return [[None] * len(views[_TEXT].numbers)] * 3
-    alone = pair.log_odds(views)
-    together = alone[_TEXT] + alone[_PAGE] - pair.base
-    return [probability(log_odds).round(6).tolist() for log_odds in (together, *alone)]
+    return [probability(log_odds).round(6).tolist() for log_odds in pair.log_odds(views)]

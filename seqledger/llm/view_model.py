@@ -1,7 +1,8 @@
 """A calibrated logistic classifier for one view of a document, fitted on a bounded sample.
 
 A view is a few numbers and a set of hashed tokens. Only tokens whose tie to the label is beyond
-chance are used, so a view that says nothing yields the base rate instead of noise.
+chance are used, so a view that says nothing yields the base rate instead of noise. All of those
+are used: fitting and scoring take time and memory by the tokens that the examples hold.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ import numpy as np
 
 TOKEN_SPACE = 2**20
 
-_MAX_TOKENS = 128
 _FOLDS = 3
 _RIDGE = 0.1
 _MAX_NEWTON_STEPS = 30
+_STEP_TOLERANCE = 0.05
 
 
 class View(NamedTuple):
@@ -48,8 +49,35 @@ class ViewModel(NamedTuple):
     token_weights: np.ndarray
 
     def log_odds(self, view: View) -> np.ndarray:
-        by_tokens = _presence(view, self.tokens) @ self.token_weights
-        return self.bias + view.numbers @ self.number_weights + by_tokens
+        weights = np.concatenate([[self.bias], self.number_weights, self.token_weights])
+        return _Inputs.of(view, self.tokens).times(weights)
+
+
+class _Inputs(NamedTuple):
+    """A matrix with a row per example: a one, its numbers, and a sparse column for each token."""
+
+    dense: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    n_tokens: int
+
+    @classmethod
+    def of(cls, view: View, tokens: np.ndarray) -> _Inputs:
+        columns = np.full(TOKEN_SPACE, -1, np.int32)
+        columns[tokens] = np.arange(len(tokens))
+        found = columns[view.tokens]
+        dense = np.hstack([np.ones((len(view.numbers), 1)), view.numbers])
+        cells = (each[found >= 0].astype(np.intp) for each in (view.token_rows, found))
+        return cls(dense, *cells, len(tokens))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        of_dense, of_tokens = np.split(weights, [self.dense.shape[1]])
+        by_tokens = np.bincount(self.rows, of_tokens[self.columns], len(self.dense))
+        return self.dense @ of_dense + by_tokens
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        of_tokens = np.bincount(self.columns, row_weights[self.rows], self.n_tokens)
+        return np.concatenate([row_weights @ self.dense, of_tokens])
 
 
 def fit_calibrated(view: View, labels: np.ndarray, trusted: np.ndarray) -> ViewModel:
@@ -68,7 +96,9 @@ def fit_calibrated(view: View, labels: np.ndarray, trusted: np.ndarray) -> ViewM
     truth = labels[trusted]
     n_true, n_false = truth.sum(), (~truth).sum()
     targets = np.where(truth, (n_true + 1) / (n_true + 2), 1 / (n_false + 2))
-    shift, (scale,) = _logistic_regression(unseen[trusted, None], targets)
+    no_tokens = np.zeros(0, np.int32)
+    scores = View(unseen[trusted, None], no_tokens, no_tokens)
+    shift, scale = _logistic_regression(_Inputs.of(scores, no_tokens), targets)
     if scale <= 0:
         shift, scale = base_log_odds(truth), 0.0
     bias, number_weights, tokens, token_weights = _fit(view, labels)
@@ -86,14 +116,15 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 def _fit(view: View, labels: np.ndarray) -> ViewModel:
     tokens = _telling_tokens(view, labels)
     centre, spread = view.numbers.mean(axis=0), view.numbers.std(axis=0) + 0.01
-    inputs = np.hstack([(view.numbers - centre) / spread, _presence(view, tokens)])
-    bias, weights = _logistic_regression(inputs, labels.astype(float))
-    number_weights = weights[: len(centre)] / spread
-    return ViewModel(bias - centre @ number_weights, number_weights, tokens, weights[len(centre) :])
+    inputs = _Inputs.of(view._replace(numbers=(view.numbers - centre) / spread), tokens)
+    weights = _logistic_regression(inputs, labels.astype(float))
+    (bias,), of_numbers, token_weights = np.split(weights, [1, 1 + len(centre)])
+    number_weights = of_numbers / spread
+    return ViewModel(bias - centre @ number_weights, number_weights, tokens, token_weights)
 
 
 def _telling_tokens(view: View, labels: np.ndarray) -> np.ndarray:
-    """The tokens with the greatest G statistic, if it exceeds what so many reach by chance."""
+    """The tokens whose G statistic exceeds what so many reach by chance."""
     seen = np.bincount(view.tokens, minlength=TOKEN_SPACE)
     tokens = np.flatnonzero(seen >= 3)
     with_true = np.bincount(view.tokens[labels[view.token_rows]], minlength=TOKEN_SPACE)[tokens]
@@ -103,37 +134,41 @@ def _telling_tokens(view: View, labels: np.ndarray) -> np.ndarray:
     expected = observed.sum(axis=1, keepdims=True) * totals / len(labels)
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
     statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
-    best = np.argsort(-statistic, kind="stable")[:_MAX_TOKENS]
-    return tokens[best[statistic[best] > 2 * math.log(len(tokens) + 100)]]
-
-
-def _presence(view: View, tokens: np.ndarray) -> np.ndarray:
-    columns = np.full(TOKEN_SPACE, -1, np.int16)
-    columns[tokens] = np.arange(len(tokens))
-    found = columns[view.tokens]
-    matrix = np.zeros((len(view.numbers), len(tokens)))
-    matrix[view.token_rows[found >= 0], found[found >= 0]] = 1
-    return matrix
+    return tokens[statistic > 2 * math.log(len(tokens) + 100)]
 
 
-def _logistic_regression(inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Bias and weights by Newton's method with a ridge penalty, halving steps that overshoot."""
-    design = np.hstack([np.ones((len(inputs), 1)), inputs])
+def _logistic_regression(inputs: _Inputs, targets: np.ndarray) -> np.ndarray:
+    """The weights by Newton's method with a ridge penalty, halving steps that overshoot."""
 
     def loss(weights: np.ndarray) -> float:
-        scores = design @ weights
+        scores = inputs.times(weights)
         return np.sum(np.logaddexp(0, scores) - targets * scores) + _RIDGE / 2 * weights @ weights
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(inputs.dense.shape[1] + inputs.n_tokens)
     for _ in range(_MAX_NEWTON_STEPS):
-        predicted = probability(design @ weights)
-        gradient = design.T @ (predicted - targets) + _RIDGE * weights
-        scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(weights)), gradient)
+        predicted = probability(inputs.times(weights))
+        gradient = inputs.column_sums(predicted - targets) + _RIDGE * weights
+        step = _newton_step(inputs, predicted * (1 - predicted), gradient)
         if gradient @ step < 0.01:
             break
         current = loss(weights)
         while loss(weights - step) > current:
             step /= 2
         weights -= step
-    return weights[0], weights[1:]
+    return weights
+
+
+def _newton_step(inputs: _Inputs, variances: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve by conjugate gradients, which never form the matrix of all pairs of tokens."""
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient
+    error = gradient @ gradient
+    tolerated = _STEP_TOLERANCE**2 * error
+    for _ in range(len(gradient)):
+        if error <= tolerated:
+            break
+        curved = inputs.column_sums(variances * inputs.times(direction)) + _RIDGE * direction
+        length = error / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        previous, error = error, residual @ residual
+        direction = residual + error / previous * direction
+    return step

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from seqledger.llm import view_model
 from seqledger.llm.corpus import read_table
 from seqledger.llm.quality import score_quality
 from seqledger.llm.view_model import View, fit_calibrated, probability
@@ -41,6 +42,48 @@ def test_the_text_view_teaches_the_metadata_view_a_source_without_labels(spark):
     assert after[598][0] > 0.9 and after[599][0] < 0.1
 
 
+def test_the_metadata_view_teaches_the_text_view_words_without_labels(spark, caplog):
+    # Made-up pages: the source tells them apart, and the unlabelled ones have words of their own.
+    texts = ["lemma proof", "bonus prize", "orbit comet", "cheap pills"]
+    rows = [
+        (n, texts[n % 2 + 2 * (n >= 200)], "en", ["journal", "farm"][n % 2], 11) for n in range(600)
+    ]
+    docs = frame(spark, rows, DOCS)
+    labels = frame(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(200)], LABELS)
+    with caplog.at_level("INFO", "seqledger.llm.quality"):
+        before, after = (
+            results(score_quality(docs, labels, exchanges=n), "text_score") for n in (0, 9)
+        )
+    assert before[598] == before[599] == (pytest.approx(0.5, abs=0.1),)
+    assert after[598][0] > 0.9 and after[599][0] < 0.1
+    exchanges = [each.args for each in caplog.records if each.name == "seqledger.llm.quality"]
+    assert [(number, by_page) for number, _, by_page in exchanges] == [(1, 200), (2, 200), (3, 0)]
+
+
+def test_every_telling_token_gets_a_weight():
+    tokens = np.arange(500, dtype=np.int32).repeat(40)
+    view, labels = View.of([[0.0]] * len(tokens), [each.tobytes() for each in tokens]), tokens < 250
+    model = fit_calibrated(view, labels, trusted=np.ones(len(tokens), bool))
+    assert len(model.tokens) == 500
+    assert ((model.log_odds(view) > 0) == labels).all()
+
+
+def test_the_sparse_fit_equals_newtons_method_on_the_full_matrix():
+    rng = np.random.default_rng(12)
+    numbers, present = rng.normal(size=(1500, 3)), rng.random((1500, 40)) < 0.2
+    full = np.hstack([np.ones((1500, 1)), numbers, present])
+    labels = rng.random(1500) < probability(full @ rng.normal(size=44))
+    expected = np.zeros(44)
+    for _ in range(30):
+        p = probability(full @ expected)
+        curvature = full.T * (p * (1 - p)) @ full + 0.1 * np.eye(44)
+        expected -= np.linalg.solve(curvature, full.T @ (p - labels) + 0.1 * expected)
+    view = View.of(numbers, [np.flatnonzero(row).astype(np.int32).tobytes() for row in present])
+    inputs = view_model._Inputs.of(view, np.arange(40))
+    found = view_model._logistic_regression(inputs, labels.astype(float))
+    assert found == pytest.approx(expected, abs=0.03)
+
+
 def test_odd_documents_and_labels_have_a_result(spark):
     rng = random.Random(10)
     texts = [" ".join(prose(rng, 80) if n % 2 else prose(rng, 1) * 80) for n in range(60)]
