@@ -5,10 +5,9 @@ A *section* is a stretch of one document in which ``section_size`` windows start
 
 Every window has a 64-bit fingerprint. A task first resolves the repeats among its own windows and
 passes on each fingerprint once, so a passage that a third of all documents share weighs no more on
-the shuffle than any other. Fingerprints travel in compressed blocks, at about nine bytes each.
+the shuffle than any other. Fingerprints travel in blocks, at about ten bytes each; see ``routing``.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from seqledger.llm.corpus import as_bytes
 from seqledger.llm.hashing import window_hashes
-from seqledger.llm.tasks import Rows, compress, decompress, map_rows
+from seqledger.llm.routing import BLOCKS, Router, unpacked
+from seqledger.llm.tasks import Rows, map_rows
 
 _ROUTE = ("doc_id", "start", "earlier_id", "earlier_start")
 _WINDOWS_AT_ONCE = 400_000
@@ -33,10 +33,9 @@ def earlier_sections(texts: DataFrame, width: int, section_size: int) -> DataFra
     For each window that repeats an earlier one, its section is paired with a section that holds an
     earlier occurrence, which may be the section itself.
     """
-    (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    n_buckets = max(_MIN_BUCKETS, math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
-    work = partial(_deal, width, section_size, n_buckets)
-    blocks = map_rows(as_bytes(texts), work, "bucket long, windows binary, routes binary")
+    router = Router.for_texts(texts, _TEXT_BYTES_PER_BUCKET, _MIN_BUCKETS)
+    work = partial(_deal, width, section_size, router)
+    blocks = router.relayed(map_rows(as_bytes(texts), work, BLOCKS))
     schema = ", ".join(f"{name} long" for name in _ROUTE)
     return blocks.groupBy("bucket").applyInArrow(_gather, schema).distinct()
 
@@ -56,24 +55,21 @@ def _windows(texts: Rows, width: int, section_size: int) -> Iterator[np.ndarray]
         yield np.hstack(parts)
 
 
-def _deal(width: int, section_size: int, n_buckets: int, texts: Rows) -> Rows:
-    """Blocks of fingerprints by bucket. The routes found on the way travel with them."""
+def _deal(width: int, section_size: int, router: Router, texts: Rows) -> Rows:
+    """Blocks of fingerprints. The routes found on the way travel too, under keys in sequence."""
     for windows in _windows(texts, width, section_size):
         repeats, routes = _resolve(windows)
         firsts = np.delete(windows, repeats, axis=1)
-        buckets = (firsts[0] % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        names, bounds = np.unique(buckets[order], return_index=True)
-        blocks = np.split(firsts.take(order, axis=1), bounds[1:], axis=1)
-        for name, block, some in zip(names, blocks, np.array_split(routes, len(names), axis=1)):
-            yield int(name), _pack(block), _pack(some)
+        origin = int(firsts.sum()) % router.n_buckets
+        yield from router.deal(firsts, origin)
+        yield from router.deal(np.vstack([origin + np.arange(routes.shape[1]), routes]), origin)
 
 
-def _gather(blocks: pa.Table) -> pa.Table:
-    windows = np.hstack([_unpack(block, 3) for block in blocks["windows"].to_pylist()])
-    carried = [_unpack(routes, len(_ROUTE)) for routes in blocks["routes"].to_pylist()]
-    _, found = _resolve(windows)
-    return pa.table(list(np.hstack([found, *carried])), names=_ROUTE)
+def _gather(group: pa.Table) -> pa.Table:
+    blocks = group["block"].to_pylist()
+    _, found = _resolve(unpacked(blocks, 3))
+    carried = unpacked(blocks, 1 + len(_ROUTE))[1:]
+    return pa.table(list(np.hstack([found, carried])), names=_ROUTE)
 
 
 def _resolve(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +90,3 @@ def _differs_from_previous(columns: np.ndarray) -> np.ndarray:
     differs = np.ones(columns.shape[1], bool)
     differs[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
     return differs
-
-
-def _pack(columns: np.ndarray) -> bytes:
-    """Neighbouring ids are close, so their differences compress to almost nothing."""
-    return compress(np.diff(columns, prepend=0).tobytes())
-
-
-def _unpack(packed: bytes, height: int) -> np.ndarray:
-    return np.frombuffer(decompress(packed), np.int64).reshape(height, -1).cumsum(axis=1)

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from seqledger.llm import routing
 from seqledger.llm.substring_dedup import remove_repeated_passages
 from seqledger.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import by_id, edited, frame, prose, results, with_odd_rows
@@ -71,3 +72,13 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
         2: (" x\n\ny  z ", [(1, 5), (7, 10)]),
         3: ("A b c", []),
     }
+
+
+def test_routing_in_several_levels_removes_the_same_words(spark, monkeypatch):
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", 7)
+    rng = random.Random(8)
+    passage = prose(rng, 300)
+    rows = with_odd_rows(" ".join(prose(rng, n) + edited(rng, passage, n % 9)) for n in range(40))
+    found = results(remove_repeated_passages(frame(spark, rows)), "text", "n_words", "n_removed")
+    split = {doc_id: (text.encode().split(), *counts) for doc_id, (text, *counts) in found.items()}
+    assert split == brute_force(by_id(rows), 20)
