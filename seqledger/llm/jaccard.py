@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqledger.llm.corpus import exact_share, texts_of
-from seqledger.llm.shingle_sets import BITMAP_WORDS, signatures, verified
+from seqledger.llm.shingle_sets import BITMAP_WORDS, HASH_BITS, signatures, verified
 from seqledger.llm.workspace import Store, broadcast_if_few, stored, workspace
 from seqledger.operators.graph import connected_components
 from seqledger.operators.joins import splittable
@@ -49,9 +49,7 @@ class SimilarPairs(NamedTuple):
         return self.membership.join(splittable(counts), "set_id").select("doc_id", "n_links")
 
 
-def near_duplicate_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = 22
-) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, and the smallest id linked to it, ``component_id``.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A document's set is its
@@ -59,14 +57,11 @@ def near_duplicate_classes(
     the Jaccard similarity of their sets is at least ``threshold``, and links chain. Shingles are
     compared by 64-bit hashes.
 
-    ``counter_bits`` sizes the broadcast table of shingle rarities, at four bytes per counter. More
-    counters give a large corpus fewer candidates; they never change the result.
-
     A null or empty text has no shingles and links with nothing, and a text may have any length. Ids
     follow the rules of ``seqledger.llm.corpus``.
     """
     with workspace(docs.sparkSession, "jaccard") as store:
-        join = _GroupJoin(texts_of(docs), width, exact_share(threshold), counter_bits, store)
+        join = _GroupJoin(texts_of(docs), width, exact_share(threshold), store)
         sets = store(_relabelled(join.sets, join.verify(join.promising_pairs())))
         across = join.pairs_across_components(sets)
         bridges = across.join(join.verify(across), ["a", "b"])
@@ -80,12 +75,10 @@ def near_duplicate_classes(
         )
 
 
-def similar_pairs(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, counter_bits: int = 22
-) -> SimilarPairs:
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarPairs:
     """All links of ``near_duplicate_classes``, the smaller id first, with copies not expanded."""
     with workspace(docs.sparkSession, "jaccard") as store:
-        join = _GroupJoin(texts_of(docs), width, exact_share(threshold), counter_bits, store)
+        join = _GroupJoin(texts_of(docs), width, exact_share(threshold), store)
         links = join.verify(join.pairs_across_components(join.sets))
         return SimilarPairs(
             stored(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), "links"),
@@ -96,11 +89,9 @@ def similar_pairs(
 class _GroupJoin:
     """The stored tables of one join, and the steps that work on them."""
 
-    def __init__(
-        self, texts: DataFrame, width: int, threshold: Fraction, counter_bits: int, store: Store
-    ):
+    def __init__(self, texts: DataFrame, width: int, threshold: Fraction, store: Store):
         self.texts, self.width, self.threshold, self.store = texts, width, threshold, store
-        signed = store(signatures(texts, width, threshold, counter_bits))
+        signed = store(signatures(texts, width, threshold, store))
         set_ids = aggregate(signed.where("size > 0"), ["set_key"], "min(doc_id) AS set_id")
         group_ids = aggregate(signed, ["group_key"], "min(doc_id) AS group_id")
         self.membership = store(
@@ -143,15 +134,27 @@ class _GroupJoin:
 
         The members of a group that are connected already are filtered as one *cell*, whose bitmap
         holds the bits they all have and whose ``slack`` counts the bits on which they disagree.
+        Two cells are expanded to their members block by block, so large ones spread over tasks.
         """
         slack = " + ".join(f"bit_count(bit_or({bits}) ^ bit_and({bits}))" for bits in _BITS)
         common = (f"bit_and({bits}) AS {bits}" for bits in _BITS)
-        cells = aggregate(sets, ["group_id", "component"], f"{slack} AS slack", *common)
-        pairs = self._with_overlapping_prefixes(self._cell_pairs(self.store(cells)))
-        members = sets.withColumn("slack", F.lit(0))
+        cell, n_blocks = ["group_id", "component"], f"ceil(count(*) / {_BLOCK_SIZE}) AS n_blocks"
+        cells = self.store(aggregate(sets, cell, f"{slack} AS slack", n_blocks, *common))
+        sizes = cells.select(*cell, "n_blocks")
+        pairs = (
+            self._with_overlapping_prefixes(self._cell_pairs(cells.drop("n_blocks")))
+            .join(sizes.toDF("a", "component_a", "n_a"), ["a", "component_a"])
+            .join(sizes.toDF("b", "component_b", "n_b"), ["b", "component_b"])
+            .selectExpr("*", "explode(sequence(0, n_a - 1)) AS block_a")
+            .selectExpr("*", "explode(sequence(0, n_b - 1)) AS block_b")
+        )
+        members = sets.join(sizes, cell).selectExpr(
+            "*", "0 AS slack", "pmod(xxhash64(set_id), n_blocks) AS block"
+        )
+        belongs = "{0}.group_id = {1} AND {0}.component = component_{1} AND {0}.block = block_{1}"
         return self.store(
-            pairs.join(members.alias("x"), F.expr("x.group_id = a AND x.component = component_a"))
-            .join(members.alias("y"), F.expr("y.group_id = b AND y.component = component_b"))
+            pairs.join(members.alias("x"), F.expr(belongs.format("x", "a")))
+            .join(members.alias("y"), F.expr(belongs.format("y", "b")))
             .where(self._bitmaps_allow())
             .selectExpr("x.set_id AS a", "y.set_id AS b", "component_a", "component_b")
         )
@@ -161,8 +164,7 @@ class _GroupJoin:
         pairs = self.store(pairs.select("a", "b"))
         ids = broadcast_if_few(pairs.selectExpr("explode(array(a, b)) AS doc_id"))
         texts = self.store(self.texts.join(ids, "doc_id", "left_semi"))
-        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return self.store(verified(both, self.width, self.threshold))
+        return self.store(verified(pairs, texts, self.width, self.threshold))
 
     def _shared_tokens(self) -> DataFrame:
         """``token``, ``position``, ``group_id`` and ``size`` for the tokens that can pair sets.
@@ -174,6 +176,8 @@ class _GroupJoin:
         postings = self.prefixes.join(groups, "group_id").selectExpr(
             "posexplode(prefix) AS (position, token)", "group_id", "size", "n_sets"
         )
+        # Most tokens are known to belong to a single text, and need not be shuffled to find out.
+        postings = postings.where(f"shiftrightunsigned(token, {HASH_BITS}) > 1")
         early = self._overlap_suffices("size - position", "size", "size")
         across = f"count(*) > 1 AND bool_or({early})"
         within = "bool_or(n_sets > 1 AND position = 0)"

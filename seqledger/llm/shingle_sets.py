@@ -1,20 +1,35 @@
-"""Sets of word shingles, and the short signatures by which a prefix join compares them."""
+"""Sets of word shingles, and the short signatures by which a prefix join compares them.
 
+Signatures need to know how many texts hold each shingle. The texts are hashed into *lots* of a few
+megabytes. A lot counts its own shingles and sends each once, however many of its texts hold it. It
+is told the total only for those that another lot has too, which most shingles are spared.
+"""
+
+from collections.abc import Iterable
 from fractions import Fraction
 from functools import partial
-from itertools import batched
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from seqledger.llm.corpus import as_bytes
 from seqledger.llm.hashing import window_hashes
-from seqledger.llm.tasks import Rows, map_rows, merged_array
+from seqledger.llm.routing import BLOCKS, Router, unpacked
+from seqledger.llm.tasks import Rows, map_groups
+from seqledger.llm.workspace import Store
+from seqledger.operators.joins import splittable
+from seqledger.operators.picking import aggregate
 
 BITMAP_WORDS = 8
 
+# A token is a shingle's frequency in 12 bits, followed by so many bits of its hash.
+HASH_BITS = 52
+_EXACT_UP_TO, _STEPS_PER_DOUBLING = 2048, 64
+
+_TEXT_BYTES_PER_LOT = 4 * 1024**2
+_MIN_LOTS = 32
+_TEXTS_PER_SIDE = 64
 _SIGNATURE = (
     "doc_id long, size long, set_key binary, group_key binary,"
     " prefix array<long>, bitmap array<long>"
@@ -24,59 +39,102 @@ _SIGNATURE = (
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The sorted, distinct 64-bit hashes of the runs of ``width`` words, or of all if fewer."""
     words = text.lower().split()
-    hashes = np.sort(window_hashes(words, min(width, len(words))))
+    hashes = np.sort(window_hashes(words, min(width, len(words))).view(np.int64))
     return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
 
-def signatures(texts: DataFrame, width: int, threshold: Fraction, counter_bits: int) -> DataFrame:
+def signatures(texts: DataFrame, width: int, threshold: Fraction, store: Store) -> DataFrame:
     """Per ``doc_id``: the ``size`` of its set, its ``prefix`` and ``bitmap``, and two digests.
 
-    The prefix is the set's rarest shingles, so many that two sets which reach the threshold share
-    one. Rarity is counted over all texts, in ``2 ** counter_bits`` hashed counters. Each shingle
-    flips one bit of the bitmap, so two sets differ in at least as many shingles as bits.
-    ``set_key`` digests the whole set, and ``group_key`` its size and prefix.
+    The prefix holds the tokens of the set's rarest shingles, so many that two sets which reach the
+    threshold share one. Rarity is counted exactly, over all texts. Each shingle flips one bit of
+    the bitmap, so two sets differ in at least as many shingles as bits. ``set_key`` digests the
+    whole set, and ``group_key`` its size and prefix.
     """
-    counts = merged_array(as_bytes(texts), partial(_count, width, counter_bits), np.add)
-    ranks = np.empty(len(counts), np.uint32)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    work = partial(_sign, width, threshold, texts.sparkSession.sparkContext.broadcast(ranks))
-    return map_rows(as_bytes(texts), work, _SIGNATURE)
-
+    router = Router.for_texts(texts, _TEXT_BYTES_PER_LOT, _MIN_LOTS)
+    lot = f"pmod(xxhash64(doc_id), {router.n_buckets}) AS lot"
+    lots = as_bytes(texts).selectExpr(lot, "doc_id", "text")
+    counts = router.relayed(map_groups(lots, "lot", partial(_count, width, router), BLOCKS))
+    totals = store(map_groups(counts, "bucket", partial(_total, router), BLOCKS))
+    answers = router.relayed(totals).selectExpr("bucket", "bigint(NULL)", "block")
+    return map_groups(lots.union(answers), "lot", partial(_sign, width, threshold), _SIGNATURE)
 
-def verified(pairs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The ``a`` and ``b`` of the rows ``(a, b, text_a, text_b)`` that reach the threshold."""
-    rows = pairs.selectExpr("a", "b", "binary(text_a)", "binary(text_b)")
-    return map_rows(rows, partial(_verify, width, threshold), "a long, b long")
 
+def verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """The stored pairs ``(a, b)`` whose texts reach the threshold.
 
-def _count(width: int, counter_bits: int, texts: Rows) -> np.ndarray:
-    counts = np.zeros(2**counter_bits, np.int64)
-    for some in batched(texts, 100):
-        shingles = np.concatenate([shingle_set(text, width) for _, text in some])
-        np.add.at(counts, (shingles >> (64 - counter_bits)).view(np.int64), 1)
-    return counts
-
-
-def _sign(width: int, threshold: Fraction, shared_ranks: Broadcast, texts: Rows) -> Rows:
-    ranks = shared_ranks.value
-    low_bits = 65 - len(ranks).bit_length()
-    for doc_id, text in texts:
-        shingles = shingle_set(text, width)
+    The pairs around one document form a *family*. Its members are hashed into sides of bounded
+    size, and two sides make a block, which receives and shingles each of its texts once.
+    """
+    ends = pairs.selectExpr("explode(array(a, b)) AS doc_id", "least(a, b) AS low")
+    families = aggregate(ends, ["doc_id"], "min(low) AS family").toDF("b", "family")
+    pairs = pairs.join(splittable(families), "b")
+    members = pairs.selectExpr("family", "explode(array(a, b)) AS doc_id")
+    n_sides = f"ceil(count(DISTINCT doc_id) / {_TEXTS_PER_SIDE}) AS n_sides"
+    needs = pairs.join(splittable(aggregate(members, ["family"], n_sides)), "family").selectExpr(
+        "xxhash64(family, pmod(xxhash64(a), n_sides), pmod(xxhash64(b), n_sides)) AS block",
+        "stack(2, a, b, b, NULL) AS (doc_id, partner)",
+    )
+    blocks = aggregate(needs, ["block", "doc_id"], "collect_list(partner) AS partners")
+    rows = splittable(blocks).join(as_bytes(texts), "doc_id")
+    return map_groups(rows, "block", partial(_verify, width, threshold), "a long, b long")
+
+
+def _end_to_end(sets: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *sets])
+
+
+def _count(width: int, router: Router, lot: int, texts: Rows) -> Rows:
+    """Send each shingle of a lot on, with the lot and the number of its texts that hold it."""
+    held = _end_to_end(shingle_set(text, width) for _, text in texts)
+    shingles, counts = np.unique(held, return_counts=True)
+    return router.deal(np.stack([shingles, np.full(len(counts), lot), counts]), lot)
+
+
+def _total(router: Router, bucket: int, blocks: Rows) -> Rows:
+    """Answer each lot with the totals that exceed its own counts."""
+    shingles, lots, counts = unpacked((block for (block,) in blocks), 3)
+    _, places = np.unique(shingles, return_inverse=True)
+    totals = np.bincount(places, counts).astype(np.int64)[places]
+    shared = totals > counts
+    return router.deal(np.stack([lots[shared], shingles[shared], totals[shared]]), bucket)
+
+
+def _sign(width: int, threshold: Fraction, _lot: int, rows: Rows) -> Rows:
+    sets, answers = {}, []
+    for doc_id, content in rows:
+        if doc_id is None:
+            answers.append(content)
+        else:
+            sets[doc_id] = shingle_set(content, width)
+    all_tokens, start = _tokens(_end_to_end(sets.values()), answers), 0
+    for doc_id, shingles in sets.items():
         size = len(shingles)
-        # The top bits of a hash name its counter. With the counter's rank instead, rare is small.
-        rarity = ranks[(shingles >> low_bits).view(np.int64)].astype(np.uint64)
-        tokens = np.sort(rarity << low_bits | shingles & (2**low_bits - 1))
+        tokens, start = np.sort(all_tokens[start : start + size]), start + size
         may_lack = size * (threshold.denominator - threshold.numerator) // threshold.denominator
         prefix = tokens[: may_lack + 1].astype(np.int64)
-        bits = (shingles % (64 * BITMAP_WORDS)).view(np.int64)
+        bits = shingles % (64 * BITMAP_WORDS)
         bitmap = np.packbits(np.bincount(bits, minlength=64 * BITMAP_WORDS) & 1).view(np.int64)
         keys = xxh3_128_digest(shingles.tobytes()), xxh3_128_digest(prefix.tobytes(), size)
         yield doc_id, size, *keys, prefix, bitmap
 
 
-def _verify(width: int, threshold: Fraction, pairs: Rows) -> Rows:
-    for a, b, text_a, text_b in pairs:
-        first, second = shingle_set(text_a, width), shingle_set(text_b, width)
-        shared = len(np.intersect1d(first, second, assume_unique=True))
-        if shared >= threshold * (len(first) + len(second) - shared):
+def _tokens(held: np.ndarray, answers: list[bytes]) -> np.ndarray:
+    """The token of each shingle that a lot holds. Great counts are rounded by about a percent."""
+    distinct, places, counts = np.unique(held, return_inverse=True, return_counts=True)
+    _, answered, totals = unpacked(answers, 3)
+    counts[np.searchsorted(distinct, answered)] = totals
+    great = counts > _EXACT_UP_TO
+    counts[great] = _EXACT_UP_TO + _STEPS_PER_DOUBLING * np.log2(counts[great] / _EXACT_UP_TO)
+    return (counts << HASH_BITS | distinct & (2**HASH_BITS - 1)).view(np.uint64)[places]
+
+
+def _verify(width: int, threshold: Fraction, _block: int, texts: Rows) -> Rows:
+    sets, pairs = {}, []
+    for doc_id, partners, text in texts:
+        sets[doc_id] = shingle_set(text, width)
+        pairs += [(doc_id, partner) for partner in partners]
+    for a, b in pairs:
+        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        if shared >= threshold * (len(sets[a]) + len(sets[b]) - shared):
             yield a, b

@@ -7,8 +7,12 @@ from fractions import Fraction
 
 import pytest
 
-from seqledger.llm import jaccard
+from seqledger.llm import jaccard, routing
+from seqledger.llm.corpus import texts_of
 from seqledger.llm.jaccard import near_duplicate_classes, similar_pairs
+from seqledger.llm.shingle_sets import HASH_BITS, signatures
+from seqledger.llm.tasks import map_groups
+from seqledger.llm.workspace import workspace
 from tests.llm.corpora import by_id, edited, frame, prose, results, with_odd_rows
 
 
@@ -52,9 +56,9 @@ def rows() -> list[tuple]:
     return with_odd_rows(" ".join(words) for words in texts)
 
 
-@pytest.mark.parametrize(("width", "threshold", "counter_bits"), [(3, "0.9", 16), (5, "0.8", 2)])
-def test_classes_are_the_components_of_all_links(spark, rows, width, threshold, counter_bits):
-    found = near_duplicate_classes(frame(spark, rows), width, float(threshold), counter_bits)
+@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8")])
+def test_classes_are_the_components_of_all_links(spark, rows, width, threshold):
+    found = near_duplicate_classes(frame(spark, rows), width, float(threshold))
     expected = classes(shingle_sets(by_id(rows), width), threshold)
     assert results(found, "n_shingles", "component_id") == expected
 
@@ -78,7 +82,7 @@ def test_no_link_between_different_sets_is_lost(spark, rows, monkeypatch):
     firsts = {}
     set_ids = {doc_id: firsts.setdefault(its or doc_id, doc_id) for doc_id, its in sets.items()}
     expected = all_links({doc_id: sets[doc_id] for doc_id in firsts.values()}, "0.9")
-    links, membership = pairs = similar_pairs(frame(spark, rows), 3, 0.9, counter_bits=16)
+    links, membership = pairs = similar_pairs(frame(spark, rows), 3, 0.9)
     assert sorted(map(tuple, links.collect())) == sorted(expected)
     assert dict(membership.collect()) == set_ids
     ends = Counter(itertools.chain.from_iterable(all_links(sets, "0.9")))
@@ -89,12 +93,13 @@ def test_no_link_between_different_sets_is_lost(spark, rows, monkeypatch):
 def test_isolated_near_copies_of_equal_size_are_linked(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_BLOCK_SIZE", 1)
     rng = random.Random(6)
-    originals = [prose(rng, 100) for _ in range(30)]
+    closing = prose(rng, 4)
+    originals = [prose(rng, 100) + closing for _ in range(30)]
     rows = list(enumerate(" ".join([*words, end]) for words in originals for end in ("one", "two")))
     expected = all_links(shingle_sets(by_id(rows), 5), "0.8")
     assert len(expected) == len(originals)
-    # So few counters cannot tell that a last shingle is rare, so most pairs have a single prefix.
-    pairs = similar_pairs(frame(spark, rows), counter_bits=2)
+    # Both last shingles are frequent, so every pair has a single prefix.
+    pairs = similar_pairs(frame(spark, rows))
     assert sorted(map(tuple, pairs.links.collect())) == sorted(expected)
     assert dict(pairs.link_counts().collect()) == dict.fromkeys(by_id(rows), 1)
 
@@ -111,11 +116,44 @@ def test_a_large_family_is_connected_by_about_one_comparison_per_member(spark, m
         return verified(pairs, *settings)
 
     monkeypatch.setattr(jaccard, "verified", counting)
-    found = near_duplicate_classes(frame(spark, family), counter_bits=16)
+    found = near_duplicate_classes(frame(spark, family))
     assert set(results(found, "component_id").values()) == {(0,)}
     assert sum(compared) < 2 * len(family)
 
 
+@pytest.mark.parametrize("fan_out", [4, routing.MAX_FAN_OUT])
+def test_prefixes_are_ordered_by_exact_counts(spark, rows, monkeypatch, fan_out):
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", fan_out)
+    sets = shingle_sets(by_id(rows), 3)
+    counts = Counter(itertools.chain.from_iterable(sets.values()))
+    with workspace(spark, "test") as store:
+        signed = signatures(texts_of(frame(spark, rows)), 3, Fraction(1, 2), store).collect()
+    found = {row.doc_id: [token % 2**64 >> HASH_BITS for token in row.prefix] for row in signed}
+    assert found == {
+        doc_id: sorted(map(counts.get, its))[: len(its) // 2 + 1] for doc_id, its in sets.items()
+    }
+
+
+def test_near_misses_are_shingled_once_per_block_not_per_pair(spark, monkeypatch):
+    rng, shingled = random.Random(7), spark.sparkContext.accumulator(0)
+    original = prose(rng, 200)
+    rows = [(doc_id, " ".join(edited(rng, original, 3))) for doc_id in range(150)]
+    pairs = frame(spark, list(itertools.combinations(range(150), 2)), "a long, b long")
+
+    def counting(rows, key, work, schema):
+        def counted(block, texts):
+            texts = list(texts)
+            shingled.add(len(texts))
+            return work(block, iter(texts))
+
+        return map_groups(rows, key, counted, schema)
+
+    monkeypatch.setattr("seqledger.llm.shingle_sets.map_groups", counting)
+    links = jaccard.verified(pairs, texts_of(frame(spark, rows)), 5, Fraction("0.8")).collect()
+    assert sorted(map(tuple, links)) == sorted(all_links(shingle_sets(by_id(rows), 5), "0.8"))
+    assert len(rows) <= shingled.value <= 5 * len(rows)
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_classes(frame(spark, []), threshold=0)
