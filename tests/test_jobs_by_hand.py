@@ -484,3 +484,48 @@ def test_a_lookback_saves_only_the_late_changes_of_its_thirty_days(site, result)
     site.add("object_changes", object_change("on time", OLD), *late)
     stored = result(operations.lookback_load, "cdc_timestamp", "load_datetime")
     assert stored == [(OLD, FIRST), (saved, SECOND)]
+
+
+def test_a_period_names_its_best_source_and_starts_at_its_first_sighting(site, result):
+    sheet = ((L1, "S1"), (L2, "S2"))
+    site.add("tracking_sheet", *(exported(OLD, library_id=a, sample_id=b) for a, b in sheet))
+    site.add(
+        "metadata_changes",
+        record("sample", "s", day(2), sample_id="S1"),
+        record("library", "l", day(2), library_id=L1, sample_ref="s"),
+    )
+    site.add(
+        "lims_sheet",
+        {"library_id": L3, "sample_id": "S3", "lims_timestamp": "2024-01-05"},
+        {"library_id": L3, "sample_id": "S4", "lims_timestamp": "no date"},
+    )
+    site.add("object_changes", object_change("a", day(3)))
+    periods = result(business.period_lineage, "model", "record_source", "effective_from")
+    assert [(model, source, start.date()) for model, source, start in periods] == [
+        ("object", "object_changes", date(2025, 1, 3)),
+        ("sample", "lims_sheet", date(2024, 1, 5)),
+        ("sample", "metadata_changes", OLD.date()),
+        ("sample", "tracking_sheet", OLD.date()),
+    ]
+
+
+def test_marts_follow_event_order_and_a_bucket_that_joins_the_feed(site, result):
+    folder, last_load = f"a/{RUN}/{L1}", datetime(2025, 3, 1)
+    site.add(
+        "object_changes",
+        object_change(f"{folder}/grown.bam", OLD, size_bytes=1),
+        object_change(f"{folder}/grown.bam", day(9), size_bytes=2),
+        object_change(f"{folder}/gone.bam", day(9), event_type="Deleted"),
+        object_change(f"{folder}/gone.bam", last_load, event_time=OLD, size_bytes=3),
+        object_change(f"{folder}/new.bam", last_load, bucket="joining", size_bytes=4),
+    )
+    for number, bucket in enumerate(["joining", "retired"]):
+        address = {"bucket": bucket, "object_key": f"{folder}/old.bam"}
+        site.add("legacy_objects", {"id": number, "size_bytes": 5, **address})
+    shown = ("mart", "bucket", "filename", "size_bytes", "key_count")
+    assert result(operations.warehouse_marts_after_daily_runs, *shown) == [
+        ("bam", "joining", "new.bam", 4, None),
+        ("bam", "main", "grown.bam", 2, None),
+        ("bam", "retired", "old.bam", 5, None),
+        ("workflow_output", "retired", None, None, 1),
+    ]
