@@ -33,10 +33,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(files.verbatim(table_location(folder, name)))
 
 
+def has_repeated_ids(rows: DataFrame, key: str = "doc_id") -> bool:
+    """Whether two rows share an id. Only the ids are read."""
+    return not rows.select(key).dropna().groupBy(key).count().where("count > 1").isEmpty()
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows with an id, each id once. Only the ids are shuffled unless one of them repeats."""
     rows = rows.where(F.col(key).isNotNull())
-    if rows.select(key).groupBy(key).count().where("count > 1").isEmpty():
+    if not has_repeated_ids(rows, key):
         return rows
     whole = F.struct("*")
     rank = F.struct(content, F.xxhash64(F.to_json(whole)))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seqledger import files
 from seqledger.functions.sql import one_of
-from seqledger.llm.corpus import single_spaced, texts_of
+from seqledger.llm.corpus import has_repeated_ids, single_spaced, texts_of
 from seqledger.llm.workspace import broadcast_if_few, stored, workspace
 from seqledger.operators.joins import splittable
 from seqledger.session import configured
@@ -50,11 +50,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     with files.passing_folder(docs.sparkSession, "landing") as folder:
         texts_of(docs).write.parquet(f"{folder}/documents", compression="zstd")
-        return exact_duplicates_at(docs.sparkSession, f"{folder}/documents")
+        return _streamed_at_once(docs.sparkSession, f"{folder}/documents")
 
 
 def exact_duplicates_at(spark: SparkSession, landing: str) -> DataFrame:
-    """Like ``exact_duplicates``, for documents that already lie in Parquet files."""
+    """Like ``exact_duplicates``, for Parquet files. They are copied only if an id repeats."""
+    docs = spark.read.schema(_LANDED).parquet(files.verbatim(landing))
+    return exact_duplicates(docs) if has_repeated_ids(docs) else _streamed_at_once(spark, landing)
+
+
+def _streamed_at_once(spark: SparkSession, landing: str) -> DataFrame:
     with files.passing_folder(spark, "dedup-state") as folder:
         stream = DedupStream(spark, landing, folder)
         stream.start().awaitTermination()

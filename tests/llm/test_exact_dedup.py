@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from seqledger.llm.exact_dedup import DedupStream, exact_duplicates
+from seqledger.llm.exact_dedup import DedupStream, exact_duplicates, exact_duplicates_at
 from tests.llm.corpora import by_id, frame, results, with_odd_rows, write
 
 VERDICT = ("keep_id", "group_size", "kept")
@@ -72,3 +72,11 @@ def test_a_hit_leaves_unrelated_files_unopened(spark, tmp_path):
     write(landing / "new.parquet", [(0, "same")])
     stream.start().awaitTermination()
     assert results(stream.verdicts(), "keep_id") == {0: (1,), 1: (1,), 2: (2,)}
+
+
+def test_a_landed_id_with_two_texts_is_one_document(spark, tmp_path):
+    rows = [(1, "apple"), (1, "pear"), (2, "apple"), (3, "pear"), (None, "pear")]
+    frame(spark, rows).write.parquet(str(tmp_path / "landed"))
+    verdicts = exact_duplicates_at(spark, str(tmp_path / "landed"))
+    found = verdicts.select("doc_id", "keep_id", "group_size").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2), (2, 2, 1), (3, 1, 2)]
