@@ -3,10 +3,12 @@
 Each stage takes the documents that the one before it kept, and the corpus folder, in which it finds
 ``labels`` or ``benchmark``. All but the last return documents with the columns they came with.
 Null and repeated ids, null texts and empty tables follow the rules of ``seqledger.llm.corpus``.
+Every stage judges a text whole, however long it is; packing cuts a long one into many pieces.
 """
 
 import logging
 from argparse import ArgumentParser
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from seqledger.llm.jaccard import near_duplicate_classes
 from seqledger.llm.packing import assemble_sequences, cut_documents, place_pieces
 from seqledger.llm.quality import score_quality
 from seqledger.llm.resuming import run_stages
-from seqledger.llm.workspace import stored
+from seqledger.llm.workspace import stored, workspace
 from seqledger.session import build_session
 
 
@@ -69,11 +71,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written and read again."""
+    """Apply the stages to the folder's ``documents``. Each result is written and read again.
+
+    A stage's result is released as soon as the next one is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for name, stage in filters:
+            with ExitStack() as current:
+                store = current.enter_context(workspace(spark, name))
+                docs = store(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.push(current.pop_all())
+        return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def run_into(spark: SparkSession, corpus_dir: str, output_dir: str) -> dict[str, DataFrame]:
