@@ -8,7 +8,7 @@ radix, so each pass is a permutation of exactly the valid values and nothing nee
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from seqledger.llm.corpus import let
@@ -16,13 +16,23 @@ from seqledger.llm.corpus import let
 _PASSES = 10
 
 
+def working_key(spark: SparkSession, key: str) -> Column:
+    """The key's digest, as a subquery on a table of one cell.
+
+    A literal would be printed with every query plan and event log; a table's contents are not.
+    Select it as a column of its own, since Spark allows no subquery inside a lambda.
+    """
+    if not key:
+        raise ValueError("the key must not be empty")
+    digest = hashlib.sha256(key.encode()).hexdigest()
+    return spark.sql("VALUES (:digest)", {"digest": digest}).scalar()
+
+
 class Feistel:
-    """The permutations of one key, or with ``inverse`` those that undo them."""
+    """The permutations of one working key, or with ``inverse`` those that undo them."""
 
-    def __init__(self, key: str, inverse: bool = False):
-        if not key:
-            raise ValueError("the key must not be empty")
-        self._key = hashlib.sha256(key.encode()).hexdigest()
+    def __init__(self, key: Column, inverse: bool = False):
+        self._key = key
         self._direction = -1 if inverse else 1
 
     def permute(self, digits: Column, radices: Column, domain: str) -> Column:
@@ -49,7 +59,7 @@ class Feistel:
             return F.when(rests(place), digit).otherwise(F.pmod(digit + amount, radices[place]))
 
         resting = F.filter(digits, lambda _, place: rests(place))
-        inputs = [F.lit(self._key), F.lit(domain), radices, number, resting]
+        inputs = [self._key, F.lit(domain), radices, number, resting]
         return let(
             F.sha2(F.concat_ws("|", *(part.cast("string") for part in inputs)), 256),
             lambda seed: F.transform(digits, lambda digit, place: shifted(seed, digit, place)),

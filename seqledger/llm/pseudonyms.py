@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqledger.llm.corpus import let
-from seqledger.llm.feistel import Feistel
+from seqledger.llm.feistel import Feistel, working_key
 from seqledger.llm.pii_formats import FORMATS, UNTREATED, Format
 
 
@@ -24,12 +24,12 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     value to itself once in as many times as its format has values. An address whose mailbox is
     wholly in a script without an alphabet here stays, and is reported as the kind 'untreated'.
 
-    Whoever has the key, or the digest of it that the query plan shows, can undo the mapping.
+    Whoever has the key can undo the mapping. Query plans show neither it nor its digest.
 
     Rows are treated one by one: null and repeated ids pass through, a null text stays null, a text
     may have any length, and other columns are ignored. An empty table gives an empty result.
     """
-    return _rewrite(docs, Feistel(key), formats)
+    return _rewrite(docs, key, formats, inverse=False)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -38,10 +38,13 @@ def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> D
     A card number that directly follows another group of four digits may not come back: one time in
     ten, that group and the start of the pseudonym form a valid number of their own.
     """
-    return _rewrite(docs, Feistel(key, inverse=True), formats)
+    return _rewrite(docs, key, formats, inverse=True)
 
 
-def _rewrite(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> DataFrame:
+def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
+    keyed = docs.select("doc_id", "text", working_key(docs.sparkSession, key).alias("key"))
+    cipher = Feistel(F.col("key"), inverse)
+
     def rewritten(line: Column) -> Column:
         # Every format has a digit or an at sign, and looking for those is far cheaper.
         changed = F.when(line.rlike("[0-9@]"), _rewrite_line(line, cipher, formats))
@@ -49,7 +52,7 @@ def _rewrite(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> Dat
 
     lines = F.transform(F.split(F.col("text").cast("string"), "\n"), rewritten)
     # Exploding a single element keeps the optimizer from repeating the work for each use.
-    found = docs.select("doc_id", F.explode(F.array(lines)).alias("lines"))
+    found = keyed.select("doc_id", F.explode(F.array(lines)).alias("lines"))
     kinds = F.coalesce(F.flatten("lines.kinds"), F.array())
     return found.select(
         "doc_id",

@@ -1,5 +1,6 @@
 """Format-preserving pseudonyms. All keys, numbers and addresses here are made up for the test."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -9,7 +10,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from seqledger.llm.feistel import Feistel
+from seqledger.llm.feistel import Feistel, working_key
 from seqledger.llm.pseudonyms import pseudonymize, restore
 from tests.llm.corpora import frame
 from tests.site import rows
@@ -167,7 +168,7 @@ def test_each_key_and_domain_has_its_own_permutation(spark):
     radices = [3, 10, 7]
     numbers = [list(digits) for digits in itertools.product(*map(range, radices))]
     permutations = [
-        Feistel(key).permute(F.col("digits"), F.lit(radices), domain)
+        Feistel(F.lit(key)).permute(F.col("digits"), F.lit(radices), domain)
         for key, domain in ((KEY, "one"), (KEY, "other"), ("other key", "one"))
     ]
     mapped = frame(spark, zip(numbers), "digits array<int>").select(permutations)
@@ -177,6 +178,19 @@ def test_each_key_and_domain_has_its_own_permutation(spark):
         assert sum(a == b for a, b in zip(first, second)) < 10
 
 
-def test_an_empty_key_is_refused():
+def test_an_empty_key_is_refused(spark):
     with pytest.raises(ValueError, match="empty"):
-        Feistel("")
+        working_key(spark, "")
+
+
+@pytest.mark.parametrize("rewrite", [pseudonymize, restore])
+def test_no_plan_shows_the_key(spark, capsys, rewrite):
+    docs = spark.range(1).selectExpr("id AS doc_id", "'123-45-6789' AS text", "'other' AS key")
+    result = rewrite(docs, KEY)
+    assert [row.n_replaced for row in result.collect()] == [1]
+    for mode in ("extended", "formatted", "codegen"):
+        result.explain(mode)
+    plans = capsys.readouterr().out
+    assert "sha2" in plans
+    assert KEY not in plans
+    assert hashlib.sha256(KEY.encode()).hexdigest() not in plans
