@@ -47,7 +47,7 @@ def signatures(texts: DataFrame, width: int, threshold: Fraction, store: Store)
     """Per ``doc_id``: the ``size`` of its set, its ``prefix`` and ``bitmap``, and two digests.
 
     The prefix holds the tokens of the set's rarest shingles, so many that two sets which reach the
-    threshold share one. Rarity is counted exactly, over all texts. Each shingle flips one bit of
+    threshold share one. Rarity is counted per token, over all texts. Each shingle flips one bit of
     the bitmap, so two sets differ in at least as many shingles as bits. ``set_key`` digests the
     whole set, and ``group_key`` its size and prefix.
     """
@@ -81,7 +81,8 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction
 
 
 def _end_to_end(sets: Iterable[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *sets])
+    """The shingles of all the sets, by the bits that a token keeps; no others need to travel."""
+    return np.concatenate([np.empty(0, np.int64), *sets]) & (2**HASH_BITS - 1)
 
 
 def _count(width: int, router: Router, lot: int, texts: Rows) -> Rows:
@@ -126,7 +127,7 @@ def _tokens(held: np.ndarray, answers: list[bytes]) -> np.ndarray:
     counts[np.searchsorted(distinct, answered)] = totals
     great = counts > _EXACT_UP_TO
     counts[great] = _EXACT_UP_TO + _STEPS_PER_DOUBLING * np.log2(counts[great] / _EXACT_UP_TO)
-    return (counts << HASH_BITS | distinct & (2**HASH_BITS - 1)).view(np.uint64)[places]
+    return (counts << HASH_BITS | distinct).view(np.uint64)[places]
 
 
 def _verify(width: int, threshold: Fraction, _block: int, texts: Rows) -> Rows:
