@@ -26,12 +26,14 @@ class Rule(NamedTuple):
         group: The group that is the secret, by default the whole match. It must end where the match
             does; put any context that follows into a lookahead.
         min_length: A match with a shorter secret is dropped, and its text is not searched again.
+        whole_match: The span is the whole match, so it also covers what announces the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
@@ -145,17 +147,19 @@ def _matches(number: int, rule: Rule, is_candidate: Column) -> Column:
     """A rule's matches, each with its ``advance`` from the end of the one before; null if none."""
     up_to_each_end = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
     secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group)
+    parts = [up_to_each_end.alias("stretch"), secrets.alias("secret")]
+    if rule.whole_match:
+        parts.append(F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias("whole"))
 
-    def measured(pair: Column, position: Column) -> Column:
-        length = F.length(pair["secret"])
+    def measured(match: Column, position: Column) -> Column:
         return F.struct(
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             position.alias("position"),
-            F.length(pair["stretch"]).alias("advance"),
-            length.alias("length"),
-            (length >= rule.min_length).alias("is_long_enough"),
+            F.length(match["stretch"]).alias("advance"),
+            F.length(match["whole" if rule.whole_match else "secret"]).alias("length"),
+            (F.length(match["secret"]) >= rule.min_length).alias("is_long_enough"),
         )
 
-    pairs = F.arrays_zip(up_to_each_end.alias("stretch"), secrets.alias("secret"))
-    return F.when(is_candidate & F.col("text").rlike(rule.pattern), F.transform(pairs, measured))
+    matches = F.transform(F.arrays_zip(*parts), measured)
+    return F.when(is_candidate & F.col("text").rlike(rule.pattern), matches)

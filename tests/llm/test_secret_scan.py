@@ -130,7 +130,7 @@ def test_redaction_masks_every_span_and_nothing_else(spark, rows):
 def test_the_job_counts_and_lists_spans_without_leaving_the_jvm(spark, tmp_path, capsys):
     texts = [f'😀 token = "{SAMPLES["hex"]}" {SAMPLES["slack"]}', "token=token: too-late", None]
     write(tmp_path / "documents.parquet", enumerate(texts))
-    found, base = jobs.secret_spans(spark, str(tmp_path)), "assign:11:43,hex:11:43"
+    found, base = jobs.secret_spans(spark, str(tmp_path)), "assign:2:43,hex:11:43"
     assert results(found, *found.columns[1:]) == {
         0: (1, 0, 1, sha(base), f"{base},slack:45:62"),
         1: (0, 0, 0, sha(""), ""),
@@ -140,6 +140,16 @@ def test_the_job_counts_and_lists_spans_without_leaving_the_jvm(spark, tmp_path,
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_a_listed_assignment_starts_at_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    texts = ["password = abcde é PASSWD:abcdef", f"{'0' * 23}apikey='{SAMPLES['access']}'"]
+    write(tmp_path / "documents.parquet", enumerate(texts))
+    found, base = jobs.secret_spans(spark, str(tmp_path)), "hex:0:24,assign:23:51,access:31:51"
+    assert results(found, *found.columns[1:]) == {
+        0: (1, 0, 0, sha("assign:19:32"), "assign:19:32"),
+        1: (1, 1, 1, sha(base), base),
+    }
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert find_secrets(frame(spark, [])).collect() == []
     assert redact_secrets(frame(spark, [])).collect() == []
