@@ -3,7 +3,7 @@
 import hashlib
 import itertools
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -51,6 +51,14 @@ def job_ids(spark: SparkSession) -> Iterator[list[int]]:
     found += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffles_of(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many shuffles Spark sets up for some work."""
+    next_id = spark.sparkContext._jsc.sc().newShuffleId
+    before = next_id()
+    work()
+    return next_id() - before - 1
+
+
 def write_source(path: Path, source: str, records: Sequence[dict]) -> None:
     """Write one Parquet file of a source table. Columns that a record leaves out are null."""
     types = SOURCE_SCHEMAS[source].types

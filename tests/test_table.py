@@ -14,7 +14,7 @@ from seqledger.session import configured
 from seqledger.storage.layout import BUCKETS_SETTING, TableSpec, bucket_count, in_catalog
 from seqledger.storage.schema import Schema, SchemaDriftError
 from seqledger.storage.table import StoredTable
-from tests.site import day, rows
+from tests.site import day, rows, shuffles_of
 
 SPEC = TableSpec("things", Schema("name, colour, size bigint"), key=("name",))
 BUCKETED = replace(SPEC, bucket_by="name")
@@ -101,6 +101,20 @@ def test_no_size_limit_changes_a_result(table, batch, monkeypatch, filter_bytes,
     assert matching(table, batch(("b", None, None)).select("name")) == [("b", "red", 5)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**26])
+@pytest.mark.parametrize(("write", "kept"), [("merge", "blue"), ("append_unseen", "red")])
+def test_a_batch_of_any_size_stays_in_its_buckets(
+    spark, bucketed, batch, monkeypatch, configure, broadcast_bytes, write, kept
+):
+    monkeypatch.setattr(affected, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = replace(bucketed, spec=replace(BUCKETED, name="source"))
+    source.append(batch(("b", "blue", 2), ("c", "blue", 3)))
+    bucketed.append(batch(("a", "red", 1), ("b", "red", 2)))
+    assert shuffles_of(spark, lambda: getattr(bucketed, write)(source.read())) == 0
+    assert rows(bucketed.read(), "name", "colour") == [("a", "red"), ("b", kept), ("c", "blue")]
+
+
 def test_a_lookup_by_a_changed_column_finds_no_old_row(table, batch):
     table.merge(batch(("a", "red", 1), ("b", "red", 2)))
     table.merge(batch(("b", "blue", 2)))
