@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from seqledger.files import checkpointed
 from seqledger.functions.sql import literal
+from seqledger.operators.affected import Affected
 from seqledger.operators.picking import aggregate
 
 # The columns that name a row of each mart. A file with several live versions repeats them.
@@ -27,7 +29,8 @@ def changed_keys(
 
     The change is 'added', 'removed' or 'changed', and only the last lists columns. Keys may repeat,
     and null is a value like any other. Rows are compared by sums of 64-bit hashes, which each task
-    reduces before the one shuffle, so a frequent key costs no more than another.
+    reduces before the shuffle, so a frequent key costs no more than another. Whole rows are
+    compared first, and only those of the changed keys column by column.
     """
     compared = [name for name in after.columns if name not in (*key, *ignored)]
 
@@ -37,18 +40,18 @@ def changed_keys(
 
     flags = ", ".join(f"IF({differs(name)}, {literal(name)}, NULL)" for name in compared)
     both = before.selectExpr("*", "-1 AS side").unionByName(after.selectExpr("*", "1 AS side"))
-    tallies = aggregate(
-        both,
-        key,
-        "count_if(side < 0) AS rows_before",
-        "count_if(side > 0) AS rows_after",
-        f"CAST(array_compact(array({flags})) AS array<string>) AS names",
-        f"{differs(*key, *compared)} AS differs",
-    )
-    return tallies.where("differs").selectExpr(
+    counts = ("count_if(side < 0) AS rows_before", "count_if(side > 0) AS rows_after")
+    on_both_sides = "least(rows_before, rows_after) > 0"
+    tallies = aggregate(both, key, *counts, f"{differs(*key, *compared)} AS differs")
+    differing = checkpointed(tallies.where("differs").drop("differs"))
+    changed = Affected.by(differing.where(on_both_sides).select(*key))
+    columns = f"concat_ws(',', {flags or 'NULL'}) AS changed_columns"
+    explained = aggregate(changed.among(both), key, *counts, columns)
+    came_or_went = differing.where(f"NOT {on_both_sides}")
+    return explained.unionByName(came_or_went, allowMissingColumns=True).selectExpr(
         *key,
         "IF(rows_before = 0, 'added', IF(rows_after = 0, 'removed', 'changed')) AS change",
-        "IF(least(rows_before, rows_after) > 0, concat_ws(',', names), NULL) AS changed_columns",
+        "changed_columns",
         "rows_before",
         "rows_after",
     )

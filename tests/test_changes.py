@@ -28,6 +28,15 @@ def test_every_kind_of_change_is_told(spark):
     ]
 
 
+def test_only_changed_keys_are_compared_column_by_column(spark, tmp_path):
+    states = {"before": [("same", 1, 1, 0)], "after": [("same", 1, 1, 1), ("new", 1, 1, 1)]}
+    for name, state in states.items():
+        spark.createDataFrame(state, LISTING).write.parquet(str(tmp_path / name))
+    found = changed_keys(*(spark.read.parquet(str(tmp_path / name)) for name in states), ["name"])
+    assert rows(found) == [("new", "added", None, 0, 1)]
+    assert found.inputFiles() == []
+
+
 def test_the_job_lists_exactly_the_keys_whose_mart_rows_differ(spark, odd_dir, monkeypatch):
     expected = []
 
