@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from seqledger import MODELS, Inputs, Load, Sources
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
 from seqledger.jobs.marts import mart_lims
+from seqledger.jobs.operations import object_vault_compaction
 from seqledger.jobs.trial import preview
 from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
 from seqledger.marts.objects import OBJECT_CATALOG
@@ -120,6 +121,14 @@ def test_the_object_tables_are_joined_where_they_lie(site, plan, configure):
         assert len(reader.rows(inputs).collect()) == n_rows
 
 
+def test_the_profile_of_compacted_tables_shuffles_no_hash_keys(spark, site, plan):
+    site.add("object_changes", *(object_change("a", day(2), version_id=each) for each in "12"))
+    profile = object_vault_compaction(spark, str(site.source_dir))
+    assert not re.search(r"Exchange hashpartitioning\(.*s3object_hk", plan(profile))
+    history = profile.where("model = 'sat_object_history'").first()
+    assert (history.row_count, history.object_count) == (2, 1)
+
+
 def test_the_laboratory_listing_and_its_seven_tables_need_few_jobs(spark, odd_dir):
     with job_ids(spark) as jobs:
         mart_lims(spark, odd_dir)
