@@ -233,6 +233,12 @@ def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path, table, batch)
     assert rows(odd_place.read()) == [("a", "blue", 1)]
 
 
+def test_hashes_are_stored_in_far_less_than_their_length(spark, table):
+    things = ("sha2(string(id), 256) AS name", "'red' AS colour", "1L AS size")
+    table.append(spark.range(20_000).selectExpr(*things))
+    assert sum(path.stat().st_size for path in data_files(table)) < 20_000 * 40
+
+
 def test_values_land_by_name(table, batch):
     table.append(batch(("a", "red", 1)).select("size", "colour", "name"))
     assert rows(table.read()) == [("a", "red", 1)]
