@@ -1,25 +1,27 @@
 """Properties of the physical plans that decide whether loads hold up on large, skewed data."""
 
 import re
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.sql import DataFrame
 
-from seqledger import MODELS, Inputs, Load, Sources
+from seqledger import MODELS, Inputs, Load, Sources, Upstream
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
 from seqledger.jobs.marts import mart_lims
 from seqledger.jobs.operations import object_vault_compaction
 from seqledger.jobs.trial import preview
 from seqledger.marts.files import MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT
 from seqledger.marts.objects import OBJECT_CATALOG
+from seqledger.operators import affected
 from seqledger.operators.affected import Affected
 from seqledger.operators.joins import with_keys
 from seqledger.search.index import PathIndex
 from seqledger.sources.objects import addresses
 from seqledger.vault.hubs import HUB_OBJECT
 from seqledger.vault.object_satellites import SAT_OBJECT_HISTORY
-from tests.site import day, job_ids, object_change
+from tests.site import day, job_ids, object_change, shuffles_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -100,6 +102,18 @@ def test_a_merged_table_is_neither_shuffled_nor_read_whole(site, plan, configure
     assert found.count() == 1
 
 
+def test_object_periods_are_made_and_revised_without_a_shuffle(spark, site, monkeypatch, configure):
+    monkeypatch.setattr(affected, "MAX_BROADCAST_BYTES", 0)
+    configure(NO_BROADCAST)
+    for number in (1, 2, 3):
+        change = partial(object_change, "a", day(number), size_bytes=number)
+        site.add("object_changes", change(), change(version_id=None))
+        site.load("sat_object_history", day(number))
+        load = partial(site.load, "sat_object_current", day(number), Upstream.STORED)
+        assert shuffles_of(spark, load) == 0
+    assert site.stored("sat_object_current", "size_bytes", "is_current") == [(1, 0), (2, 0), (3, 1)]
+
+
 def test_the_object_tables_are_joined_where_they_lie(site, plan, configure):
     configure(NO_BROADCAST)
     readers = (MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT, OBJECT_CATALOG)
