@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from seqledger import Load, Sources, Warehouse, select
+from seqledger.operators import affected
 from seqledger.sources import landing
 from seqledger.sources.spreadsheets import write_exports
 from seqledger.staging.sheets import ingest_csv, raw_sheet_table
@@ -112,3 +113,26 @@ def test_landing_a_delivery_again_adds_only_what_is_new(spark, site, tmp_path, l
     site.add("object_changes", object_change("c", day(1)))
     land(site.source("object_changes"), folder)
     assert rows(landing.read_landed(spark, folder), "object_key") == [("a",), ("b",), ("c",)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
+def test_exactly_the_landed_changes_are_skipped(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(affected, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    known, new = [-(2**63), -64, -1, 0, 63, 63, 2**63 - 1], [None, -65, -2, 1, 1, 64, 127, 2**40]
+    landed, records = (
+        spark.createDataFrame([(number,) for number in numbers], "change_seq bigint")
+        for numbers in ([None, 2, *known], known + new)
+    )
+    assert rows(landing.not_landed(records, landed)) == [(number,) for number in new]
+
+
+def test_a_delivery_with_more_numbers_than_fit_a_broadcast_is_not_shuffled(
+    spark, monkeypatch, configure, capsys
+):
+    monkeypatch.setattr(affected, "MAX_BROADCAST_BYTES", 10_000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = spark.range(10_000).selectExpr("id AS change_seq", "md5(string(id)) AS note")
+    new = landing.not_landed(records, records.where("change_seq % 4 > 0"))
+    new.explain()
+    assert "hashpartitioning(change_seq" not in capsys.readouterr().out
+    assert rows(new, "change_seq") == [(number,) for number in range(0, 10_000, 4)]
