@@ -1,12 +1,14 @@
 """What each kind of data test counts."""
 
 import logging
+import re
 
 import pytest
 
 from seqledger.quality import checks, source_checks
 from seqledger.storage.layout import TableSpec
 from seqledger.storage.schema import Schema
+from seqledger.storage.table import StoredTable
 from tests.site import day, object_change, rows
 
 CHILD = TableSpec("child", Schema("name, owner int"))
@@ -57,6 +59,28 @@ def test_every_check_gets_a_result(spark, read):
     checks.require_passed(results.where("model = 'parent'"))
 
 
+def test_the_keys_of_bucketed_tables_are_tested_where_they_lie(spark, tmp_path, capsys):
+    hub = TableSpec("hub", Schema("id"), ("id",), bucket_by="id")
+    child = TableSpec("child", CHILD.schema, CHILD.schema.names, bucket_by="name")
+    tables = {spec: StoredTable(spark, str(tmp_path), spec) for spec in (hub, child)}
+    for spec, records in ((hub, [("",), ("",), (None,)]), (child, CONTENTS[CHILD])):
+        tables[spec].append(spec.schema.frame(spark, records))
+    declared = [
+        checks.unique(child, "name"),
+        checks.unique(child, "name", "owner"),
+        checks.relationship(child, "name", hub, "id"),
+    ]
+    found = checks.violations(declared, lambda spec: tables[spec].read())
+    found.explain()
+    assert not re.search("Exchange (hash|range)", capsys.readouterr().out)
+    assert {(name, tuple(value), count) for name, value, count in found.collect()} == {
+        ("unique(name)", ("a",), 3),
+        ("unique(name, owner)", ("a", "2"), 2),
+        ("unique(name, owner)", (None, None), 2),
+        ("relationship(name)", ("a",), 3),
+    }
+
+
 def test_an_audit_reports_passes_as_well_as_failures(site, caplog):
     site.add("object_changes", object_change("a", day(1), op="X"))
     with caplog.at_level(logging.INFO, "seqledger"):
