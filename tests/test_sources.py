@@ -136,3 +136,9 @@ def test_a_delivery_with_more_numbers_than_fit_a_broadcast_is_not_shuffled(
     new.explain()
     assert "hashpartitioning(change_seq" not in capsys.readouterr().out
     assert rows(new, "change_seq") == [(number,) for number in range(0, 10_000, 4)]
+
+
+def test_landed_checksums_take_far_less_than_their_length(spark, tmp_path):
+    records = spark.range(20_000).selectExpr("id AS change_seq", "sha2(string(id), 256) AS sha256")
+    landing.land_records(records, str(tmp_path / "feed"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 20_000 * 40
