@@ -69,6 +69,16 @@ def test_the_latest_change_is_picked_before_the_only_shuffle(spark, odd_dir, pla
     assert re.findall("Exchange|partial_max|Window", text) == ["Exchange", "partial_max"]
 
 
+@pytest.mark.parametrize("model", [HUB_OBJECT, SAT_OBJECT_HISTORY], ids=repr)
+def test_feed_rows_get_their_hashes_only_once_they_lie_in_their_buckets(spark, site, plan, model):
+    site.add("object_changes", object_change("a", day(1)))
+    stored = {model: site.warehouse.table(model.table)}
+    text = plan(model.rows(Inputs(site.warehouse.sources, Load(day(1)), stored=stored)))
+    (shuffled,) = subtrees(text, r"Exchange hashpartitioning\(sha2")
+    assert "s3object_hk" not in shuffled and "hash_diff" not in shuffled
+    assert shuffles_of(spark, lambda: site.load(model.table.name, day(1))) == 2
+
+
 def test_a_listing_reads_only_the_stored_rows_of_its_format(site, plan):
     site.add("object_changes", object_change("L0000001.bam", day(1)))
     site.load("mart_bam", day(1))
