@@ -59,6 +59,34 @@ def test_every_check_gets_a_result(spark, read):
     checks.require_passed(results.where("model = 'parent'"))
 
 
+def test_the_values_of_checks_that_pass_are_neither_counted_nor_joined(spark, capsys):
+    frames = {
+        CHILD: spark.range(50).selectExpr("sha2(string(id), 256) AS name", "int(id % 5) AS owner"),
+        PARENT: spark.range(9).selectExpr("int(id) AS id"),
+    }
+    results = checks.check_results(spark, DECLARED[:4], frames.get)
+    results.explain()
+    assert not re.search("sha2|Join", capsys.readouterr().out)
+    assert rows(results, "checked_rows", "failures", "passed") == [(50, 0, True)] * 4
+
+
+def test_shared_fingerprints_and_marks_change_no_outcome(spark, monkeypatch):
+    monkeypatch.setattr(checks, "_CHILD_MARKS", 1)
+    pairs = TableSpec("pairs", Schema("one int, other int"))
+    # A fingerprint passes over nulls, so the first two rows have the same.
+    contents = {**CONTENTS, pairs: [(1, None), (None, 1), (1, 2)]}
+    declared = [
+        checks.unique(pairs, "one", "other"),
+        *(checks.relationship(pairs, name, PARENT, "id") for name in pairs.schema.names),
+    ]
+    frames = {table: table.schema.frame(spark, records) for table, records in contents.items()}
+    assert rows(checks.check_results(spark, declared, frames.get), "check_name", "failures") == [
+        ("relationship(one)", 0),
+        ("relationship(other)", 1),
+        ("unique(one, other)", 0),
+    ]
+
+
 def test_the_keys_of_bucketed_tables_are_tested_where_they_lie(spark, tmp_path, capsys):
     hub = TableSpec("hub", Schema("id"), ("id",), bucket_by="id")
     child = TableSpec("child", CHILD.schema, CHILD.schema.names, bucket_by="name")
