@@ -87,6 +87,15 @@ def test_shared_fingerprints_and_marks_change_no_outcome(spark, monkeypatch):
     ]
 
 
+def test_null_tests_reach_the_scan(spark, read, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), CHILD)
+    table.append(read(CHILD))
+    found = checks.violations(checks.not_null(CHILD, "name", "owner"), lambda spec: table.read())
+    found.explain()
+    assert "Or(IsNull(name),IsNull(owner))" in capsys.readouterr().out
+    assert rows(found, "row_count") == [(2,), (2,)]
+
+
 def test_the_keys_of_bucketed_tables_are_tested_where_they_lie(spark, tmp_path, capsys):
     hub = TableSpec("hub", Schema("id"), ("id",), bucket_by="id")
     child = TableSpec("child", CHILD.schema, CHILD.schema.names, bucket_by="name")

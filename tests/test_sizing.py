@@ -28,3 +28,12 @@ def test_a_larger_feed_gets_more_buckets_and_later_tables_get_the_same(site, n_o
     site.load("hub_object", day(1))
     for name in ("sat_object_history", "sat_object_current", "hub_object"):
         assert (file_count(site, name), len(site.stored(name))) == (buckets, n_objects)
+
+
+def test_the_buckets_leave_room_for_a_later_backfill(site):
+    add_objects(site, 1)
+    indexed = ({"id": name, "bucket": "old", "object_key": str(name)} for name in range(250))
+    site.add("legacy_objects", *indexed)
+    site.load("hub_object", day(1))
+    site.load("sat_object_legacy", day(2), legacy=True, active=False)
+    assert file_count(site, "sat_object_legacy") == 12
