@@ -1,9 +1,15 @@
 """Loads divide their work by the size of the sources, so that no task grows with them."""
 
+from collections.abc import Callable
+
 import pytest
+from pyspark.sql import DataFrame
 
-from seqledger import select
+from seqledger import Inputs, Load, select
+from seqledger.plans.model import Computed
 from seqledger.storage import layout
+from seqledger.storage.schema import Schema
+from seqledger.vault.hubs import HUB_OBJECT
 from tests.site import Site, day, object_change
 
 
@@ -20,6 +26,19 @@ def file_count(site: Site, name: str) -> int:
     return len(site.warehouse.read(*select([name])).inputFiles())
 
 
+def tasks_in_a_load(site: Site, step: Callable[[DataFrame], DataFrame]) -> int:
+    """How many tasks share a step between the file feed and a bucketed table."""
+
+    def compute(inputs: Inputs) -> DataFrame:
+        found = step(inputs.changes("object_changes"))
+        return found.selectExpr("object_key", "spark_partition_id() AS task")
+
+    table = layout.TableSpec("tasks", Schema("object_key, task int"), ("object_key",), "object_key")
+    model = Computed(table, compute, upstream=(HUB_OBJECT,))
+    site.warehouse.run([model], Load(day(1)))
+    return site.warehouse.read(model).select("task").distinct().count()
+
+
 @pytest.mark.parametrize(("n_objects", "buckets"), [(101, 8), (300, 12)])
 def test_a_larger_feed_gets_more_buckets_and_later_tables_get_the_same(site, n_objects, buckets):
     add_objects(site, n_objects)
@@ -37,3 +56,11 @@ def test_the_buckets_leave_room_for_a_later_backfill(site):
     site.load("hub_object", day(1))
     site.load("sat_object_legacy", day(2), legacy=True, active=False)
     assert file_count(site, "sat_object_legacy") == 12
+
+
+def test_a_larger_feed_is_read_in_more_splits(spark, site, configure):
+    configure({"spark.sql.files.openCostInBytes": "0"})
+    for _ in range(16):
+        add_objects(site, 25)
+    assert tasks_in_a_load(site, lambda changes: changes) == 16
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
