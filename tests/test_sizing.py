@@ -64,3 +64,10 @@ def test_a_larger_feed_is_read_in_more_splits(spark, site, configure):
         add_objects(site, 25)
     assert tasks_in_a_load(site, lambda changes: changes) == 16
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_larger_feed_is_grouped_in_more_partitions(spark, site, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    add_objects(site, 400)
+    assert tasks_in_a_load(site, lambda changes: changes.groupBy("object_key").count()) == 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
