@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether loads hold up on large, skewed data."""
 
 import re
+from datetime import timedelta
 from functools import partial
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 
-from seqledger import MODELS, Inputs, Load, Sources, Upstream
+from seqledger import MODELS, Inputs, Load, Sources, Upstream, files
 from seqledger.business.object_paths import OBJECT_BY_LIBRARY, OBJECT_BY_RUN
 from seqledger.jobs.marts import mart_lims
 from seqledger.jobs.operations import object_vault_compaction
@@ -124,6 +126,23 @@ def test_object_periods_are_made_and_revised_without_a_shuffle(spark, site, monk
     assert site.stored("sat_object_current", "size_bytes", "is_current") == [(1, 0), (2, 0), (3, 1)]
 
 
+def test_only_a_load_that_overlaps_the_history_sets_its_batch_aside(site, monkeypatch):
+    checkpointed = Mock(wraps=files.checkpointed)
+    monkeypatch.setattr(files, "checkpointed", checkpointed)
+    site.add("object_changes", *(object_change(str(n), day(n)) for n in range(1, 6)))
+    loads = [
+        (Load(day(1)), 1, 0),
+        (Load(day(2)), 2, 0),
+        (Load(day(3), lookback=timedelta(days=2)), 3, 1),
+        (Load(day(4), open_ended=True), 5, 1),
+        (Load(day(5)), 5, 2),
+    ]
+    for load, n_rows, n_checkpoints in loads:
+        site.warehouse.run([SAT_OBJECT_HISTORY], load)
+        assert len(site.stored("sat_object_history")) == n_rows
+        assert checkpointed.call_count == n_checkpoints
+
+
 def test_the_object_tables_are_joined_where_they_lie(site, plan, configure):
     configure(NO_BROADCAST)
     readers = (MART_BAM, MART_FASTQ, MART_WORKFLOW_OUTPUT, OBJECT_CATALOG)
